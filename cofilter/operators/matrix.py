@@ -1,0 +1,76 @@
+"""The sparse user-by-business matrix, with integers in place of ids."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cofilter.functions.ratings import KINDS, MAX_STARS, USER
+from cofilter.operators.ids import dense_index
+from cofilter.operators.ratings import interactions, usable
+from cofilter.runtime.scratch import materialize
+from cofilter.runtime.session import concurrently
+
+
+@dataclass(frozen=True)
+class RatedIds:
+    """The users and the businesses with usable ratings: `id`, `idx`, `n_ratings`, `mean_stars`.
+
+    Indexes are in the order of the ids, so "the smaller id" can be decided on either.
+    """
+
+    users: DataFrame
+    businesses: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> RatedIds:
+        """Count, average and number both kinds of id in rows that are all usable."""
+
+        def numbered(kind: str) -> DataFrame:
+            stats = rows.groupBy(F.col(f"{kind}_id").alias("id")).agg(
+                F.count("*").alias("n_ratings"), F.avg("stars").alias("mean_stars")
+            )
+            return dense_index(stats)
+
+        return cls(*concurrently(rows.sparkSession, *(partial(numbered, kind) for kind in KINDS)))
+
+    def side(self, kind: str) -> DataFrame:
+        """The table of one kind of id."""
+        return self.users if kind == USER else self.businesses
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add `<kind>_idx`, `<kind>_mean` and `<kind>_support`, which are null for unknown ids."""
+        for kind in KINDS:
+            known = self.side(kind).selectExpr(
+                f"id AS {kind}_id",
+                f"idx AS {kind}_idx",
+                f"mean_stars AS {kind}_mean",
+                f"n_ratings AS {kind}_support",
+            )
+            pairs = pairs.join(known, f"{kind}_id", "left")
+        return pairs
+
+
+@dataclass(frozen=True)
+class RatingMatrix:
+    """Each rated pair's current `stars`, with the columns that `RatedIds.look_up` adds."""
+
+    ids: RatedIds
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> RatingMatrix:
+        """Build the matrix of the usable ratings."""
+        ids = RatedIds.of(usable(ratings))
+        known = [f"{kind}_{name}" for kind in KINDS for name in ("idx", "mean", "support")]
+        current = F.max_by("stars", "seq").alias("stars")
+        return cls(ids, materialize(ids.look_up(usable(ratings)).groupBy(*known).agg(current)))
+
+    @classmethod
+    def of_interactions(cls, ratings: DataFrame) -> RatingMatrix:
+        """Build the matrix of who rated what, in which every cell has the same stars."""
+        alike = {"seq": F.lit(0), "stars": F.lit(MAX_STARS)}
+        return cls.of(interactions(ratings).withColumns(alike))
