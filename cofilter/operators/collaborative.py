@@ -193,17 +193,19 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     """Tally the requests for a hub as if every neighbour shared only hubs with the subject.
 
     Such a weight depends on the two directions alone, so directions vote in place of their
-    members, and the tally of one direction serves all its subjects.
+    members, and the tally of one direction serves all its subjects. A subject that is among the
+    voters then takes its own vote back out.
     """
     hubs = index.hubs
-    own_value = " ".join(f"WHEN {key} THEN {name}" for key, name in zip(hubs.keys, hubs.columns()))
+    own_value = hubs.value_at("via")
     askers = (
         requests.where(hubs.include("via"))
         .join(index.profiles.where("n_hubs > 0"), "subject")
         .selectExpr(
             *_REQUEST,
             f"array({', '.join(hubs.direction())}) AS direction",
-            f"coalesce(CASE via {own_value} END, 0) AS own_value",
+            f"coalesce({own_value}, 0) AS own_value",
+            f"int({own_value} IS NOT NULL AND {hubs.largest()} > 0) AS own_weight",
         )
     )
     scaled = zip(hubs.direction("peer_"), hubs.columns("peer_"))
@@ -222,7 +224,7 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
         .withColumn("weight", hubs.weight())
     )
     tallies = _add_up(ballots, _vote("weight", voters="n_voters"), ["via", "direction"])
-    own_vote = _vote("int(own_value != 0)", "own_value")
+    own_vote = _vote("own_weight", "own_value")
     return askers.join(tallies, ["via", "direction"]).selectExpr(
         *_REQUEST, *(f"{name} - {own} AS {name}" for name, own in zip(_VOTE, own_vote))
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import opposite
@@ -31,6 +31,8 @@ PAGE_PEERS = 1024
 MAX_BROADCAST_BYTES = 96 * 2**20
 MAX_SUBJECT_LOAD = PAIRS_PER_TASK // 2
 
+_PAIR = ["part", "subject", "peer"]
+
 # The four sums behind a comparison, in terms of the two values at one shared via.
 _SUMS = {
     "n_common": "1L",
@@ -58,6 +60,25 @@ class Shortlist:
     order: Sequence[str] = ("peer",)
 
 
+@dataclass(frozen=True)
+class _Spread:
+    """Over how many partitions the paths of some subjects go, by the `load` of each."""
+
+    tasks: int
+
+    @classmethod
+    def of(cls, seekers: DataFrame) -> _Spread:
+        load = seekers.selectExpr("sum(double(load))").first()[0]
+        return cls(task_count(seekers.sparkSession, load or 0))
+
+    def part(self, *columns: str) -> str:
+        return f"int(pmod(xxhash64({', '.join(columns)}), {self.tasks})) AS part"
+
+    def hashed(self, side: DataFrame) -> DataFrame:
+        # A partition fits into a hash table unless the number of tasks has hit its limit.
+        return side.hint("shuffle_hash" if self.tasks < MAX_TASKS else "merge")
+
+
 @dataclass(frozen=True)
 class CoRatingIndex:
     """The rating matrix, laid out for comparing the ids of one `kind`.
@@ -143,14 +164,12 @@ class CoRatingIndex:
             .join(self.profiles, "subject")
             .withColumn("load", F.expr("n_paths + n_wanted"))
         )
-        tasks = self._task_count(seekers)
-        keys = ["part", "subject", "peer"]
-        wanted = self._walk(requests.join(seekers, "subject"), tasks)
-        paths = self._paths(seekers, tasks).select(*keys, "own", "theirs")
-        # A partition is small enough for a hash table unless the number of tasks hit its limit.
-        strategy = "shuffle_hash" if tasks < MAX_TASKS else "merge"
-        shared = wanted.hint(strategy).join(paths, keys, "left" if self.hubs else "inner")
-        return self._compare(shared, [*keys, "via"], ["peer_value"]).select(
+        spread = _Spread.of(seekers)
+        wanted = self._walk(requests.join(seekers, "subject"), spread)
+        paths = self._paths(seekers, spread).join(spread.hashed(wanted), _PAIR, "left_semi")
+        sums = paths.groupBy(*_PAIR).agg(*_path_sums())
+        compared = wanted.join(spread.hashed(sums), _PAIR, "left" if self.hubs else "inner")
+        return self._with_weight(compared).select(
             "subject", "via", "peer", "peer_value", "n_common", "weight", "degree", "peer_degree"
         )
 
@@ -175,15 +194,16 @@ class CoRatingIndex:
         carried: Sequence[str] = (),
     ) -> DataFrame:
         seekers = seekers.withColumn("load", F.col("n_paths"))
-        paths = self._paths(seekers, self._task_count(seekers))
+        paths, keys = self._paths(seekers, _Spread.of(seekers)), _PAIR
         if self.hubs and shortlist:
             eligible = f"n_hubs > 0 AND ({shortlist.eligible})"
             if not seekers.where(eligible).isEmpty():
                 links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
                 extra = self._hub_peers(links, self.peer_profiles(eligible), shortlist)
-                paths = paths.unionByName(extra, allowMissingColumns=True)
-                return self._compare(paths, ["subject", "peer"], carried)
-        return self._compare(paths, ["part", "subject", "peer"], carried)
+                paths, keys = paths.unionByName(extra, allowMissingColumns=True), _PAIR[1:]
+        constants = [*carried, "degree", "peer_degree", *self.hubs.columns()]
+        constants += self.hubs.columns("peer_")
+        return self._with_weight(paths.groupBy(*keys, *constants).agg(*_path_sums()))
 
     def _hub_peers(self, links: DataFrame, peers: DataFrame, shortlist: Shortlist) -> DataFrame:
         """Pair each link from a subject to a hub with that hub's shortlisted peers."""
@@ -199,68 +219,70 @@ class CoRatingIndex:
             links, keys = links.withColumn("tier", tiers), ["via", "tier"]
         return tiled_join(materialize(links), peers, keys).where("subject != peer")
 
-    def _compare(self, shared: DataFrame, keys: list[str], carried: Sequence[str]) -> DataFrame:
-        """Sum the rows of `own` and `theirs` per pair, add the hubs' share, and take the cosine."""
-        constant = [*carried, "degree", "peer_degree", *self.hubs.columns()]
-        constant += self.hubs.columns("peer_")
-        summed = shared.groupBy(*keys).agg(
-            *(F.expr(f"max({name}) AS {name}") for name in constant),
-            *(
-                F.expr(f"sum(IF(own IS NULL, 0, {term.format(own='own', peer='theirs')})) {name}")
-                for name, term in _SUMS.items()
-            ),
-        )
+    def _with_weight(self, sums: DataFrame) -> DataFrame:
+        """Add the hubs' share to the sums over paths, and take the cosine."""
         with_hubs = {
-            name: F.expr(f"{name} + {self.hubs.shared_sum(term)}") for name, term in _SUMS.items()
+            name: F.expr(f"coalesce({name}, 0) + {self.hubs.shared_sum(term)}")
+            for name, term in _SUMS.items()
         }
         return (
-            summed.withColumns(with_hubs)
+            sums.withColumns(with_hubs)
             .where("n_common > 0")
             .withColumn("weight", cosine("dot", "squares", "peer_squares"))
         )
 
-    def _paths(self, seekers: DataFrame, tasks: int) -> DataFrame:
-        """One row per seeker, peer and via other than a hub, with the values `own` and `theirs`."""
+    def _paths(self, seekers: DataFrame, spread: _Spread) -> DataFrame:
+        """One row per seeker, peer and via other than a hub, with `value` and `peer_value`."""
         cells = self.cells.where(f"NOT {self.hubs.include('via')}").join(seekers, "subject")
-        return self._walk(cells, tasks).withColumnsRenamed({"value": "own", "peer_value": "theirs"})
+        return self._walk(cells, spread)
 
-    def _walk(self, links: DataFrame, tasks: int) -> DataFrame:
+    def _walk(self, links: DataFrame, spread: _Spread) -> DataFrame:
         """Follow links from subjects to vias on to all peers, partitioned by the column `part`.
 
         All rows of one subject and peer get the same `part`, so that joins and aggregations whose
         keys include it need no further shuffle.
         """
-        arrays = [name for name in self.pages.columns if name not in ("via", "page")]
+        fits = self.page_bytes <= MAX_BROADCAST_BYTES
+        walk = self._walk_broadcast_pages if fits else self._walk_shuffled_pages
+        return walk(links, spread).where("subject != peer")
+
+    def _walk_shuffled_pages(self, links: DataFrame, spread: _Spread) -> DataFrame:
+        """Send whole pages to a light subject's partition, and single peers for a heavy one."""
+        page = F.expr(f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1))")
+        fetched = links.withColumn("page", page).join(self.pages.hint("merge"), ["via", "page"])
+        light = fetched.where(f"load <= {MAX_SUBJECT_LOAD}").selectExpr("*", spread.part("subject"))
+        heavy = self._unpacked(fetched.where(f"load > {MAX_SUBJECT_LOAD}")).selectExpr(
+            *links.columns,
+            *(f"array({field}) AS {field}s" for field in self._page_fields()),
+            spread.part("subject", "peer"),
+        )
+        packed = light.drop("page").unionByName(heavy)
+        return self._unpacked(packed.repartitionById(spread.tasks, "part"))
+
+    def _walk_broadcast_pages(self, links: DataFrame, spread: _Spread) -> DataFrame:
+        """Move only the links. A heavy subject's go to several partitions, which share its peers."""
+        n_shares = f"greatest(ceil(load / {MAX_SUBJECT_LOAD}), 1)"
+        placed = (
+            links.withColumn("share", F.expr(f"explode(sequence(0L, {n_shares} - 1))"))
+            .selectExpr("*", f"{n_shares} AS n_shares", spread.part("subject", "share"))
+            .repartitionById(spread.tasks, "part")
+        )
+        peers = self._unpacked(placed.join(F.broadcast(self.pages), "via"))
+        return peers.where("n_shares = 1 OR peer % n_shares = share")
 
-        def part(*columns: str) -> str:
-            return f"int(pmod(xxhash64({', '.join(columns)}), {tasks})) AS part"
+    def _page_fields(self) -> list[str]:
+        return ["peer", "peer_value", "peer_degree", *self.hubs.columns("peer_")]
 
-        def unpacked(packed: DataFrame) -> DataFrame:
-            kept = [name for name in packed.columns if name not in arrays]
-            return packed.selectExpr("*", "posexplode(peers) AS (slot, entry)").selectExpr(
-                *kept, *(f"{name}[slot] AS {name[:-1]}" for name in arrays)
-            )
+    def _unpacked(self, packed: DataFrame) -> DataFrame:
+        entries = {f"{field}s": f"{field}s[slot] AS {field}" for field in self._page_fields()}
+        return packed.selectExpr("*", "posexplode(peers) AS (slot, entry)").selectExpr(
+            *(entries.get(name, name) for name in packed.columns)
+        )
 
-        if self.page_bytes <= MAX_BROADCAST_BYTES:
-            # The size check also bounds the paths of any one subject, so none has to be split.
-            placed = links.selectExpr("*", part("subject")).repartitionById(tasks, "part")
-            packed = placed.join(F.broadcast(self.pages), "via")
-        else:
-            page = F.expr(f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1))")
-            fetched = links.withColumn("page", page).join(self.pages.hint("merge"), ["via", "page"])
-            light = fetched.where(f"load <= {MAX_SUBJECT_LOAD}").selectExpr("*", part("subject"))
-            heavy = unpacked(fetched.where(f"load > {MAX_SUBJECT_LOAD}")).selectExpr(
-                *links.columns,
-                *(f"array({name[:-1]}) AS {name}" for name in arrays),
-                part("subject", "peer"),
-            )
-            packed = light.drop("page").unionByName(heavy).repartitionById(tasks, "part")
-        return unpacked(packed).where("subject != peer")
 
-    @staticmethod
-    def _task_count(seekers: DataFrame) -> int:
-        load = seekers.selectExpr("sum(double(load))").first()[0]
-        return task_count(seekers.sparkSession, load or 0)
+def _path_sums() -> list[Column]:
+    terms = {name: term.format(own="value", peer="peer_value") for name, term in _SUMS.items()}
+    return [F.expr(f"sum(IF(value IS NULL, 0, {term})) AS {name}") for name, term in terms.items()]
 
 
 def _of_peer(name: str) -> str:

@@ -53,6 +53,15 @@ class Hubs:
         cases = " ".join(f"WHEN {key} THEN {1 << n}L" for n, key in enumerate(self.keys))
         return f"CASE {column} {cases} ELSE 0L END" if self.keys else "0L"
 
+    def value_at(self, column: str) -> str:
+        """The hub column of the hub that `column` names."""
+        cases = " ".join(f"WHEN {key} THEN {name}" for key, name in zip(self.keys, self.columns()))
+        return f"CASE {column} {cases} END"
+
+    def largest(self, prefix: str = "") -> str:
+        """The largest absolute value among the hub columns of one side."""
+        return f"greatest(0D, {', '.join(f'abs({name})' for name in self.columns(prefix))})"
+
     def pivoted(self) -> list[Column]:
         """Aggregates that turn rows of `via` and `value` into the hub columns."""
         return [
@@ -87,6 +96,5 @@ class Hubs:
         Scaling does not change a cosine, so ids of one direction all have the same `weight` with
         anyone. With a single hub there are only three directions: -1, 0 and 1.
         """
-        names = self.columns(prefix)
-        largest = f"greatest(0D, {', '.join(f'abs({name})' for name in names)})"
+        names, largest = self.columns(prefix), self.largest(prefix)
         return [f"IF({name} = 0, 0D, try_divide({name}, {largest}))" for name in names]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.hashing import affine_hashes
+from cofilter.functions.hashing import affine_hashes, seeded_hashes
 from cofilter.functions.ratings import USER
 from cofilter.functions.scores import SIMILAR, jaccard
 from cofilter.operators.ids import dense_index, distinct_ids
@@ -35,10 +35,15 @@ BUCKET = ["band", "hashes"]
 
 @dataclass(frozen=True)
 class Banding:
-    """How a signature is cut: into `n_bands` runs of `band_width` consecutive values."""
+    """How a signature is made, and cut into `n_bands` runs of `band_width` consecutive values.
+
+    `affine` hashes can be reproduced in any other tool, and so suit exports and reports. They are
+    not independent of each other, and miss several times more pairs than the default ones.
+    """
 
     n_bands: int = 20
     band_width: int = 2
+    affine: bool = False
 
     def __post_init__(self) -> None:
         if self.n_bands < 1 or self.band_width < 1:
@@ -49,27 +54,37 @@ class Banding:
         """The length of the signature."""
         return self.n_bands * self.band_width
 
+    def hashes(self, number: str, n_numbers: int) -> list[Column]:
+        """The hashes of a column that numbers users from 0 to `n_numbers - 1`."""
+        if self.affine:
+            return affine_hashes(number, n_numbers, self.n_hashes)
+        return seeded_hashes(number, self.n_hashes)
+
+
+AFFINE_BANDING = Banding(affine=True)
+
 
 def signature_of(hashes: Sequence[Column]) -> Column:
     """Aggregate a group's rows into the minimum of each hash."""
     return F.array(*(F.min(value) for value in hashes)).alias("signature")
 
 
-def business_signatures(ratings: DataFrame, n_hashes: int = N_HASHES) -> DataFrame:
-    """Each business's `signature`, from affine hashes of its raters' numbers in id order."""
+def business_signatures(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
+    """Each business's `signature`, from hashes of its raters' numbers in id order."""
     edges = interactions(ratings)
     users = dense_index(distinct_ids(edges, USER)).withColumnRenamed("id", "user_id")
-    signature = signature_of(affine_hashes("idx", users.count(), n_hashes))
+    signature = signature_of(banding.hashes("idx", users.count()))
     return edges.join(users, "user_id").groupBy("business_id").agg(signature)
 
 
-def set_signatures(family: SetFamily, n_hashes: int) -> DataFrame:
-    """The same signatures as `business_signatures`, once per distinct set."""
-    signature = signature_of(affine_hashes("number", family.n_elements, n_hashes))
-    return materialize(family.element_numbers().groupBy("set_no", "size", "copies").agg(signature))
+def set_bands(family: SetFamily, banding: Banding) -> DataFrame:
+    """The bands of the same signatures, once per distinct set."""
+    signature = signature_of(banding.hashes("number", family.n_elements))
+    signatures = family.element_numbers().groupBy("set_no", "size", "copies").agg(signature)
+    return cut_into_bands(materialize(signatures), banding)
 
 
-def cut_into_bands(signatures: DataFrame, banding: Banding = Banding()) -> DataFrame:
+def cut_into_bands(signatures: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
     """Replace `signature` with one row per `band`, which holds that band's `hashes`."""
     width = banding.band_width
     runs = (f"slice(signature, {band * width + 1}, {width})" for band in range(banding.n_bands))
@@ -82,11 +97,11 @@ def _buckets_above(bands: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _colliding_businesses(ratings: DataFrame, banding: Banding) -> DataFrame:
-    bands = cut_into_bands(materialize(business_signatures(ratings, banding.n_hashes)), banding)
+    bands = cut_into_bands(materialize(business_signatures(ratings, banding)), banding)
     return bands.join(_buckets_above(bands, 1), BUCKET, "left_semi")
 
 
-def colliding_buckets(ratings: DataFrame, banding: Banding = Banding()) -> DataFrame:
+def colliding_buckets(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
     """List the buckets of two or more businesses, each with all of its members in a single row.
 
     A row grows with its bucket; `bucket_pages` suits data in which one account rates everything.
@@ -102,7 +117,7 @@ def colliding_buckets(ratings: DataFrame, banding: Banding = Banding()) -> DataF
 
 
 def bucket_pages(
-    ratings: DataFrame, banding: Banding = Banding(), page_size: int = PAGE_SIZE
+    ratings: DataFrame, banding: Banding = AFFINE_BANDING, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """List the buckets of two or more businesses, with one row per page of members."""
     pages = paginate(_colliding_businesses(ratings, banding), BUCKET, ["business_id"], page_size)
@@ -130,7 +145,7 @@ def lsh_set_pairs(
     One very active user can put most sets into one bucket. The sets of such crowded buckets go
     through the exact search instead, which finds all their similar pairs without trying each.
     """
-    bands = cut_into_bands(set_signatures(family, banding.n_hashes), banding)
+    bands = set_bands(family, banding)
     crowded = _buckets_above(bands, CROWDED_BUCKET)
     candidates = (
         collisions(bands.join(crowded, BUCKET, "left_anti").hint("merge"), CROWDED_BUCKET)
@@ -156,15 +171,15 @@ def similar_pairs_lsh(
     return listed_pairs(family, lsh_set_pairs(family, threshold, banding))
 
 
-def candidate_set_pairs(family: SetFamily, banding: Banding = Banding()) -> DataFrame:
+def candidate_set_pairs(family: SetFamily, banding: Banding) -> DataFrame:
     """Every set pair that agrees on a band, with `n_bands`, the number of bands it agrees on."""
-    bands = cut_into_bands(set_signatures(family, banding.n_hashes), banding)
+    bands = set_bands(family, banding)
     agreeing = collisions(bands).groupBy("set_1", "set_2").agg(F.expr("int(count(*)) AS n_bands"))
     identical = family.identical_pairs().withColumn("n_bands", F.lit(banding.n_bands))
     return materialize(family.measure(agreeing).unionByName(identical))
 
 
-def candidate_pairs(ratings: DataFrame, banding: Banding = Banding()) -> DataFrame:
+def candidate_pairs(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
     """List every pair of businesses that banding proposes, with its true overlap."""
     family = SetFamily.of(ratings)
     return family.id_pairs(candidate_set_pairs(family, banding)).select(

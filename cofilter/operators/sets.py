@@ -65,7 +65,7 @@ class SetFamily:
         edges = interactions(ratings).selectExpr(
             f"{kind}_id AS id", f"{opposite(kind)}_id AS element"
         )
-        tokens, (members, sets) = concurrently(
+        tokens, (fingerprints, sets) = concurrently(
             spark, lambda: _tokens(edges), lambda: _distinct_sets(edges)
         )
         page = F.expr(f"pmod(xxhash64(token), ceil(size / {PAGE_TOKENS})) AS page")
@@ -76,12 +76,14 @@ class SetFamily:
             .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
             .drop("page")
         )
-        pages, n_elements, (max_size, max_copies) = concurrently(
+        pages, members, n_elements, (max_size, max_copies) = concurrently(
             spark,
             lambda: materialize(pages),
+            lambda: materialize(fingerprints.join(sets, _FINGERPRINT).select("id", "set_no")),
             tokens.count,
             sets.agg(F.max("size"), F.max("copies")).first,
         )
+        sets = sets.select("set_no", "size", "copies", "first_id")
         return cls(kind, members, sets, pages, n_elements, max_size or 0, max_copies or 0)
 
     def element_numbers(self) -> DataFrame:
@@ -171,5 +173,4 @@ def _distinct_sets(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .withColumn("set_no", F.monotonically_increasing_id())
     )
-    members = materialize(fingerprints.join(sets, _FINGERPRINT).select("id", "set_no"))
-    return members, sets.select("set_no", "size", "copies", "first_id")
+    return fingerprints, sets

@@ -88,6 +88,10 @@ class PredictionRun:
     n_evaluated: int
     rmse: float | None
 
+    def summary(self) -> dict[str, Any]:
+        """The figures that the run reports."""
+        return {"n_evaluated": self.n_evaluated, "rmse": self.rmse}
+
 
 def publish_predictions(
     predictions: DataFrame,
@@ -99,14 +103,15 @@ def publish_predictions(
     spark = predictions.sparkSession
     predictions = materialize(predictions)
     evaluated = labelled(predictions if counts_fallbacks else predictions.where("NOT is_fallback"))
-    summary, _ = concurrently(
+    (n_evaluated, error), _ = concurrently(
         spark,
-        evaluated.agg(F.count("*").alias("n_evaluated"), rmse().alias("rmse")).first,
+        evaluated.agg(F.count("*"), rmse()).first,
         lambda: outputs.write_prediction_file(predictions, output, separator),
     )
-    outputs.write_summary(spark, output, summary.asDict())
-    log.info("Wrote %s, with RMSE %s over %d rows", output, summary.rmse, summary.n_evaluated)
-    return PredictionRun(predictions, *summary)
+    run = PredictionRun(predictions, n_evaluated, error)
+    outputs.write_summary(spark, output, run.summary())
+    log.info("Wrote %s, with RMSE %s over %d rows", output, error, n_evaluated)
+    return run
 
 
 def run_case(
@@ -124,7 +129,13 @@ def run_case(
 
 
 def run_case_on_csv(
-    spark: SparkSession, train_csv: str, test_csv: str, case_no: int, output: str, **options: Any
+    spark: SparkSession,
+    train_csv: str,
+    test_csv: str,
+    case_no: int,
+    output: str,
+    separator: str = outputs.SEPARATOR,
+    **options: Any,
 ) -> PredictionRun:
     """Run a predictor on CSV files. A wrong number or output path fails before anything is read."""
     _case(case_no)
@@ -132,7 +143,7 @@ def run_case_on_csv(
     train, test = concurrently(
         spark, lambda: read_ratings_csv(spark, train_csv), lambda: read_ratings_csv(spark, test_csv)
     )
-    return run_case(train, test, case_no, output, **options)
+    return run_case(train, test, case_no, output, separator, **options)
 
 
 def run_hybrid_on_files(

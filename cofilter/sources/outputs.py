@@ -75,11 +75,16 @@ def write_prediction_file(predictions: DataFrame, path: str, separator: str = SE
     _write_csv(predictions, ["seq"], ["user_id", "business_id", "prediction"], path, separator)
 
 
+def _read_csv(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
+    # With the default null value, a quoted empty id would come back as null too.
+    return spark.read.csv(path, schema, sep=separator, header=True, nullValue="\0")
+
+
 def read_pair_file(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:
     """Read what `write_pair_file` wrote."""
-    return spark.read.csv(path, PAIR_FILE_SCHEMA, sep=separator, header=True)
+    return _read_csv(spark, path, PAIR_FILE_SCHEMA, separator)
 
 
 def read_prediction_file(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:
     """Read what `write_prediction_file` wrote."""
-    return spark.read.csv(path, PREDICTION_FILE_SCHEMA, sep=separator, header=True)
+    return _read_csv(spark, path, PREDICTION_FILE_SCHEMA, separator)
