@@ -19,7 +19,7 @@ from cofilter.operators.minhash import Banding
 from cofilter.operators.neighbor_lists import LIST_LENGTH
 from cofilter.plans import loading, predict
 from cofilter.plans.refresh import CurrentRatings
-from cofilter.plans.similar_pairs import find_similar_pairs_in_csv
+from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs_in_csv
 from cofilter.queries import all_queries
 from cofilter.runtime.scratch import scratch_scope
 from cofilter.runtime.session import session_builder
@@ -45,6 +45,11 @@ def _similar_pairs(spark: SparkSession, args: Namespace) -> Figures:
     return {"n_pairs": run.n_pairs}
 
 
+def _compare_pairs(spark: SparkSession, args: Namespace) -> Figures:
+    """Measure the precision and recall of a pair file against the true one."""
+    return compare_pair_files(spark, args.found, args.truth).first().asDict()
+
+
 def _predict(spark: SparkSession, args: Namespace) -> Figures:
     """Predict test pairs: 1 by factors, 2 user-based, 3 item-based, 4 by similar businesses."""
     options = {1: {"policy": args.bounding}, 4: {"inclusive": args.inclusive}}.get(args.case, {})
@@ -128,6 +133,8 @@ def build_parser() -> ArgumentParser:
     pairs.add_argument("--bands", type=int, default=Banding.n_bands)
     pairs.add_argument("--band-width", type=int, default=Banding.band_width)
 
+    command(_compare_pairs, "found", "truth")
+
     cases = command(_predict, "train_csv", "test_csv", "case", "output", "--separator")
     cases.add_argument("--bounding", choices=BOUNDING_POLICIES, default="abs_cap", help="case 1")
     cases.add_argument("--inclusive", action="store_true", help="case 4: admit exactly 0.5")

@@ -19,6 +19,8 @@ NEUTRAL_STARS = 3.5
 # Anything smaller is what is left of a sum that cancels, and counts as zero.
 NOISE = 1e-12
 
+RANKING_DECIMALS = 9
+
 BOUNDING_POLICIES = ("none", "abs_cap", "reset_high", "clip")
 
 
@@ -62,8 +64,8 @@ def dot_product(left: str, right: str, length: int) -> Column:
 
 
 def ranking_key(score: Column) -> Column:
-    """A score in units of 1e-9, so that the order of a sum cannot decide between equal scores."""
-    return F.floor(score * 1e9 + 0.5)
+    """A score at `RANKING_DECIMALS`, so that the order of a sum cannot decide between equals."""
+    return F.floor(score * 10.0**RANKING_DECIMALS + 0.5)
 
 
 def bounded(score: Column, policy: str = "clip") -> Column:

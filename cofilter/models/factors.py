@@ -64,7 +64,7 @@ class Trainer:
         """
         model = self._starting_model(settings)
         if not self.n_ratings:
-            return model
+            return LeastSquares(self.rows).improve(model, 1)
         if self.max_ids > MAX_ALS_IDS or settings.passes == 1 or not settings.n_factors:
             return LeastSquares(self.rows).improve(model, settings.passes)
         if not settings.use_biases and self.max_support <= MAX_ALS_RATINGS_PER_ID:
@@ -139,7 +139,7 @@ class Trainer:
 
 
 def _stand_in(kind: str) -> str:
-    """The id under which ALS sees a rating: the real index, or a negative one for further shares."""
+    """The id under which ALS sees a rating: the real index, or a negative stand-in."""
     share = f"pmod(xxhash64(seq), ceil({kind}_n_ratings / {MAX_ALS_RATINGS_PER_ID}))"
     further = f"-1 - pmod(xxhash64({kind}_idx, {share}), {2**31 - 1})"
     return f"int(IF({share} = 0, {kind}_idx, {further})) AS {kind}"

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofilter.functions.ratings import KINDS, USER
+from cofilter.functions.ratings import BUSINESS, KINDS, USER
 from cofilter.functions.scores import bounded, dot_product
 from cofilter.sources.versions import VersionedFolder
 
@@ -64,7 +64,7 @@ class RatingModel:
 
     def terms(self, pairs: DataFrame, *kinds: str) -> DataFrame:
         """Add `<kind>_bias` and `<kind>_factors`, which are null for an unknown id."""
-        for kind in kinds or KINDS:
+        for kind in kinds:
             side = self.side(kind).selectExpr(
                 f"id AS {kind}_id", f"bias AS {kind}_bias", f"factors AS {kind}_factors"
             )
@@ -85,7 +85,9 @@ class RatingModel:
                     ELSE 'neither' END"""
         )
         score = self.mean + offsets + F.coalesce(taste, F.lit(0.0))
-        return self.terms(pairs).select(*pairs.columns, score.alias("score"), known.alias("known"))
+        return self.terms(pairs, BUSINESS, USER).select(
+            *pairs.columns, score.alias("score"), known.alias("known")
+        )
 
     def predict(self, pairs: DataFrame, policy: str = "clip") -> DataFrame:
         """Add `prediction`, the score brought to the star scale by `policy`, and `known`."""

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import USER, opposite
 from cofilter.functions.scores import NEUTRAL_STARS, SIMILAR, ranking_key, reaches
-from cofilter.operators.corating import CoRatingIndex, Shortlist
+from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import decode_column
 from cofilter.operators.matrix import RatingMatrix
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
+from cofilter.operators.shortlists import Shortlist, by_pull
 from cofilter.operators.tiling import tiled_join
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -49,11 +50,7 @@ def predict(index: CoRatingIndex, pairs: DataFrame, default: float = NEUTRAL_STA
     """
 
     def votes(requests: DataFrame) -> DataFrame:
-        steps = [lambda: _tally(index.ordinary_neighbors(requests))]
-        if index.hubs:
-            steps += [partial(step, index, requests) for step in (_hub_votes, _hub_corrections)]
-        tallies = concurrently(pairs.sparkSession, *steps)
-        return _add_up(stacked(tallies)) if index.hubs else tallies[0]
+        return _tally_all(index, requests, partial(index.ordinary_neighbors, requests))
 
     scored = _predict(index, pairs, votes, default)
     return scored.withColumn("is_fallback", F.expr("n_neighbors = 0")).drop("n_neighbors")
@@ -96,12 +93,15 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
     Adds `rank_no`, `neighbor_id`, `weight` and the signed `contribution` to the prediction.
     """
     located, requests = _locate(index, pairs)
-    neighbors = materialize(
-        index.neighbors(requests)
-        .where("weight != 0")
-        .select(*_REQUEST, "peer", "peer_value", "weight")
-    )
-    shares = neighbors.join(_tally(neighbors), _REQUEST).selectExpr(
+    columns = [*_REQUEST, "peer", "peer_value", "weight"]
+    ordinary = materialize(index.ordinary_neighbors(requests).where("weight != 0").select(columns))
+    neighbors, tallies = ordinary, _tally_all(index, requests, lambda: ordinary)
+    if index.hubs:
+        max_mass = tallies.agg(F.max("mass")).first()[0]
+        strongest = Shortlist(depth=f"n_paths + {k}", rank=by_pull(max_mass or 0))
+        via_hubs = index.hub_neighbors(requests, strongest).where("weight != 0")
+        neighbors = ordinary.unionByName(via_hubs.select(columns))
+    shares = neighbors.join(tallies, _REQUEST).selectExpr(
         *_REQUEST, "peer", "weight", "weight * peer_value / mass AS contribution"
     )
     order = [ranking_key(F.abs("contribution")).desc(), "peer"]
@@ -189,6 +189,21 @@ def _tally(neighbors: DataFrame) -> DataFrame:
     return _add_up(neighbors, _vote("weight"))
 
 
+def _tally_all(
+    index: CoRatingIndex, requests: DataFrame, ordinary_neighbors: Callable[[], DataFrame]
+) -> DataFrame:
+    """Tally every neighbour of every request, without listing those that a hub brings."""
+    if not index.hubs:
+        return _tally(ordinary_neighbors())
+    tallies = concurrently(
+        requests.sparkSession,
+        lambda: _tally(ordinary_neighbors()),
+        lambda: _hub_votes(index, requests),
+        lambda: _hub_corrections(index, requests),
+    )
+    return _add_up(stacked(tallies))
+
+
 def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     """Tally the requests for a hub as if every neighbour shared only hubs with the subject.
 
@@ -203,16 +218,16 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
         .join(index.profiles.where("n_hubs > 0"), "subject")
         .selectExpr(
             *_REQUEST,
-            f"array({', '.join(hubs.direction())}) AS direction",
+            f"{hubs.direction()} AS direction",
             f"coalesce({own_value}, 0) AS own_value",
             f"int({own_value} IS NOT NULL AND {hubs.largest()} > 0) AS own_weight",
         )
     )
-    scaled = zip(hubs.direction("peer_"), hubs.columns("peer_"))
     voters = (
-        hubs.unpivot_peers(index.peer_profiles("n_hubs > 0"))
-        .groupBy("via", *(F.expr(f"{value} AS {name}") for value, name in scaled))
+        index.hub_members()
+        .groupBy("via", "direction")
         .agg(F.count("*").alias("n_voters"), F.sum("peer_value").alias("peer_value"))
+        .selectExpr("via", "n_voters", "peer_value", *hubs.from_direction("peer_"))
     )
     askers, voters = concurrently(
         requests.sparkSession, partial(materialize, askers), partial(materialize, voters)
@@ -220,7 +235,7 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     directions = askers.select("via", "direction").distinct()
     ballots = (
         tiled_join(directions, voters, ["via"])
-        .selectExpr("*", *(f"direction[{n}] AS {name}" for n, name in enumerate(hubs.columns())))
+        .selectExpr("*", *hubs.from_direction())
         .withColumn("weight", hubs.weight())
     )
     tallies = _add_up(ballots, _vote("weight", voters="n_voters"), ["via", "direction"])

@@ -22,8 +22,8 @@ from cofilter.functions.ratings import opposite
 from cofilter.functions.scores import cosine, denoised
 from cofilter.operators.hubs import Hubs
 from cofilter.operators.matrix import RatedIds, RatingMatrix
-from cofilter.operators.ordering import number_within
-from cofilter.operators.tiling import MAX_TASKS, PAIRS_PER_TASK, task_count, tiled_join
+from cofilter.operators.shortlists import Shortlist
+from cofilter.operators.tiling import MAX_TASKS, PAIRS_PER_TASK, task_count
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
@@ -42,24 +42,6 @@ _SUMS = {
 }
 
 
-@dataclass(frozen=True)
-class Shortlist:
-    """Which of the peers that share only hubs with a subject can change the caller's result.
-
-    There may be as many such peers as there are ids. By default all of them are returned.
-
-    Attributes:
-        eligible: a condition on `degree` and `n_hubs` that both ends of a useful pair meet.
-        depth: how many peers of one direction a subject can use, in terms of `n_paths`, which is
-            at least its number of other peers. Peers of one direction tie on weight and `n_common`.
-        order: the columns by which the caller breaks that tie.
-    """
-
-    eligible: str = "true"
-    depth: str | None = None
-    order: Sequence[str] = ("peer",)
-
-
 @dataclass(frozen=True)
 class _Spread:
     """Over how many partitions the paths of some subjects go, by the `load` of each."""
@@ -181,10 +163,14 @@ class CoRatingIndex:
         pairs = self._pairs(seekers, requests, shortlist, carried=["asked"])
         return self.hubs.unpivot_peers(pairs, mask="asked")
 
-    def peer_profiles(self, condition: str) -> DataFrame:
-        """The profiles that meet a condition, under the names they have on the peer's side."""
-        fields = ["subject", "degree", *self.hubs.columns()]
-        return self.profiles.where(condition).select(fields).toDF(*map(_of_peer, fields))
+    def hub_members(self, condition: str = "n_hubs > 0") -> DataFrame:
+        """Per hub `via`, the profiles that meet a condition: as peers, with their `direction`."""
+        fields = ["subject", "degree", "n_hubs", *self.hubs.columns()]
+        peers = self.profiles.where(condition).selectExpr(
+            *(f"{name} AS {_of_peer(name)}" for name in fields),
+            f"{self.hubs.direction()} AS direction",
+        )
+        return self.hubs.unpivot_peers(peers)
 
     def _pairs(
         self,
@@ -199,26 +185,12 @@ class CoRatingIndex:
             eligible = f"n_hubs > 0 AND ({shortlist.eligible})"
             if not seekers.where(eligible).isEmpty():
                 links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
-                extra = self._hub_peers(links, self.peer_profiles(eligible), shortlist)
+                extra = shortlist.pair_up(links, self.hub_members(eligible))
                 paths, keys = paths.unionByName(extra, allowMissingColumns=True), _PAIR[1:]
         constants = [*carried, "degree", "peer_degree", *self.hubs.columns()]
         constants += self.hubs.columns("peer_")
         return self._with_weight(paths.groupBy(*keys, *constants).agg(*_path_sums()))
 
-    def _hub_peers(self, links: DataFrame, peers: DataFrame, shortlist: Shortlist) -> DataFrame:
-        """Pair each link from a subject to a hub with that hub's shortlisted peers."""
-        peers, keys = self.hubs.unpivot_peers(peers), ["via"]
-        if shortlist.depth:
-            # Tiers of doubling size turn "position < depth" into an equi-join.
-            direction = f"string(array({', '.join(self.hubs.direction('peer_'))})) AS direction"
-            peers = number_within(
-                peers.selectExpr("*", direction), ["via", "direction"], shortlist.order
-            )
-            peers = peers.withColumn("tier", F.expr("length(bin(position))"))
-            tiers = F.expr(f"explode(sequence(1, length(bin({shortlist.depth}))))")
-            links, keys = links.withColumn("tier", tiers), ["via", "tier"]
-        return tiled_join(materialize(links), peers, keys).where("subject != peer")
-
     def _with_weight(self, sums: DataFrame) -> DataFrame:
         """Add the hubs' share to the sums over paths, and take the cosine."""
         with_hubs = {
@@ -260,7 +232,7 @@ class CoRatingIndex:
         return self._unpacked(packed.repartitionById(spread.tasks, "part"))
 
     def _walk_broadcast_pages(self, links: DataFrame, spread: _Spread) -> DataFrame:
-        """Move only the links. A heavy subject's go to several partitions, which share its peers."""
+        """Move only the links; a heavy subject's to several partitions that share its peers."""
         n_shares = f"greatest(ceil(load / {MAX_SUBJECT_LOAD}), 1)"
         placed = (
             links.withColumn("share", F.expr(f"explode(sequence(0L, {n_shares} - 1))"))

@@ -72,11 +72,11 @@ def similar_groups(ratings: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     groups = sets.groupBy("component").agg(
         F.min("first_id").alias("group_id"), F.sum("copies").alias("group_size")
     )
-    return (
-        family.members.join(linked.withColumnRenamed("set_1", "set_no"), "set_no")
-        .join(components.withColumnRenamed("node", "set_no"), "set_no")
-        .join(materialize(groups), "component")
-        .selectExpr("id AS business_id", "group_id", "group_size", "n_links")
+    grouped = sets.join(linked.toDF("set_no", "n_links"), "set_no").join(
+        materialize(groups), "component"
+    )
+    return family.members.join(materialize(grouped), "set_no").selectExpr(
+        "id AS business_id", "group_id", "group_size", "n_links"
     )
 
 

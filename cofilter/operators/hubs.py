@@ -58,9 +58,9 @@ class Hubs:
         cases = " ".join(f"WHEN {key} THEN {name}" for key, name in zip(self.keys, self.columns()))
         return f"CASE {column} {cases} END"
 
-    def largest(self, prefix: str = "") -> str:
-        """The largest absolute value among the hub columns of one side."""
-        return f"greatest(0D, {', '.join(f'abs({name})' for name in self.columns(prefix))})"
+    def largest(self) -> str:
+        """The largest absolute value among the hub columns."""
+        return f"greatest(0D, {', '.join(f'abs({name})' for name in self.columns())})"
 
     def pivoted(self) -> list[Column]:
         """Aggregates that turn rows of `via` and `value` into the hub columns."""
@@ -90,11 +90,16 @@ class Hubs:
         terms = ("{own} * {peer}", "{own} * {own}", "{peer} * {peer}")
         return cosine(*map(self.shared_sum, terms))
 
-    def direction(self, prefix: str = "") -> list[str]:
-        """The hub columns, scaled so that the largest is 1 or -1.
+    def direction(self) -> str:
+        """The hub columns as an array, scaled so that the largest is 1 or -1.
 
         Scaling does not change a cosine, so ids of one direction all have the same `weight` with
         anyone. With a single hub there are only three directions: -1, 0 and 1.
         """
-        names, largest = self.columns(prefix), self.largest(prefix)
-        return [f"IF({name} = 0, 0D, try_divide({name}, {largest}))" for name in names]
+        largest = self.largest()
+        scaled = (f"IF({name} = 0, 0D, try_divide({name}, {largest}))" for name in self.columns())
+        return f"array({', '.join(scaled)})"
+
+    def from_direction(self, prefix: str = "") -> list[str]:
+        """The hub columns of one side, filled from the column `direction`."""
+        return [f"direction[{n}] AS {name}" for n, name in enumerate(self.columns(prefix))]

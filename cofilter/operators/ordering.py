@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cofilter.runtime.scratch import materialize
 
+# A group meets its own totals in chunks of this many rows.
+CHUNK_ROWS = 10_000
+
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _PARTITION = "int(shiftright(_slot, 33))"
 _ROW_IN_PARTITION = f"(_slot & {2**33 - 1})"
@@ -37,15 +40,17 @@ def number_within(
     columns must not be null.
     """
     numbered = number_rows(rows, [*group, *order], "_number")
+    chunks = f"sequence(_first DIV {CHUNK_ROWS}, (_first + group_size - 1) DIV {CHUNK_ROWS})"
     groups = materialize(
-        numbered.groupBy(*group).agg(
-            F.min("_number").alias("_first"), F.count("*").alias("group_size")
-        )
+        numbered.groupBy(*group)
+        .agg(F.min("_number").alias("_first"), F.count("*").alias("group_size"))
+        .withColumn("_chunk", F.explode(F.expr(chunks)))
     )
     return (
-        numbered.join(groups, list(group))
+        numbered.withColumn("_chunk", F.expr(f"_number DIV {CHUNK_ROWS}"))
+        .join(groups, [*group, "_chunk"])
         .withColumn("position", F.expr("_number - _first"))
-        .drop("_number", "_first")
+        .drop("_number", "_first", "_chunk")
     )
 
 

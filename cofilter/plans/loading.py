@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import KINDS, PAIR, has_stars
 from cofilter.operators.ids import decode_ids, dense_index, encode_ids, id_universe
-from cofilter.operators.reports import stacked
 from cofilter.runtime.files import child
 from cofilter.runtime.session import concurrently
 from cofilter.sources.catalog import current_catalog, parse_catalog_lines, rejected_listings
@@ -23,16 +22,16 @@ def load_ratings(lines: DataFrame, output: str) -> DataFrame:
     A rerun replaces both, so that no line is ever loaded twice.
     """
     parsed = parse_rating_lines(lines)
-    return _write_with_quarantine(accepted_ratings(parsed), rejected_lines(parsed), output, "ratings")
+    return _write_both(accepted_ratings(parsed), rejected_lines(parsed), output, "ratings")
 
 
 def load_catalog(lines: DataFrame, output: str) -> DataFrame:
     """Write catalogue lines to the tables `catalog` and `quarantine`, and return the first."""
     parsed = parse_catalog_lines(lines)
-    return _write_with_quarantine(current_catalog(parsed), rejected_listings(parsed), output, "catalog")
+    return _write_both(current_catalog(parsed), rejected_listings(parsed), output, "catalog")
 
 
-def _write_with_quarantine(kept: DataFrame, rejected: DataFrame, output: str, name: str) -> DataFrame:
+def _write_both(kept: DataFrame, rejected: DataFrame, output: str, name: str) -> DataFrame:
     table, _ = concurrently(
         kept.sparkSession,
         partial(write_table, kept, child(output, name)),
@@ -58,9 +57,11 @@ def export_encoded(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
         RuntimeError: if decoding what was written does not give back every row's ids.
     """
     dictionaries = write_dictionaries(train, test, output)
-    rows = stacked(
-        table.withColumn("source", F.lit(name)) for name, table in (("train", train), ("test", test))
-    ).withColumn("stars", F.when(has_stars(), F.col("stars")))
+    rows = (
+        train.withColumn("source", F.lit("train"))
+        .unionByName(test.withColumn("source", F.lit("test")))
+        .withColumn("stars", F.when(has_stars(), F.col("stars")))
+    )
     encoded = write_table(encode_ids(rows, *dictionaries), child(output, "ratings"))
 
     identity = ["source", "seq", *PAIR]

@@ -82,12 +82,10 @@ class ItemPredictions:
         Those are the pairs whose business has a new rating, or whose user rated one that has.
         """
         ratings = materialize(followed_by_feed(train, feed))
-        businesses = materialize(usable(feed).select("business_id").distinct())
-        users = ratings.join(businesses, "business_id", "left_semi").select("user_id").distinct()
-        stale = _touching(
-            self.table.read().select(*PAIR), user_id=materialize(users), business_id=businesses
-        )
-        self.table.upsert(predict_by_items(ratings, stale))
+        businesses = _distinct(usable(feed), "business_id")
+        users = _distinct(ratings.join(businesses, "business_id", "left_semi"), "user_id")
+        stale = _touching(self.table.read().select(*PAIR), business_id=businesses, user_id=users)
+        self.table.upsert(predict_by_items(ratings, materialize(stale)))
 
 
 class SimilarPairs:
@@ -95,7 +93,7 @@ class SimilarPairs:
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = SIMILAR) -> None:
         self.table = StoredTable(spark, child(path, "pairs"), PAIR_FILE_SCHEMA, BUSINESS_PAIR)
-        self._raters = StoredTable(spark, child(path, "raters"), _IDS, PAIR)
+        self._raters = StoredTable(spark, child(path, "raters"), _IDS, keys=[])
         self._threshold = threshold
 
     def exists(self) -> bool:
@@ -116,11 +114,11 @@ class SimilarPairs:
         Only pairs with a business that gained a rater can change. The raters are stored last: a
         run that stops before that finds the same work again when it is repeated.
         """
-        known = self._raters.read()
-        fresh = materialize(interactions(ratings).distinct().join(known, PAIR, "left_anti"))
+        known, given = self._raters.read(), _distinct(interactions(ratings), *PAIR)
+        fresh = materialize(given.join(known.join(given, PAIR, "left_semi"), PAIR, "left_anti"))
         if fresh.isEmpty():
             return
-        changed = materialize(fresh.select("business_id").distinct())
+        changed = _distinct(fresh, "business_id")
         found = self._search_around(changed, known.unionByName(fresh))
         old, new = (
             _touching(pairs, business_id_1=changed, business_id_2=changed)
@@ -135,15 +133,18 @@ class SimilarPairs:
     def _search_around(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
         """Search the businesses that share a rater with a changed one of comparable size."""
         size_class = F.expr("length(bin(count(*))) AS size_class")
-        classed = edges.join(materialize(edges.groupBy("business_id").agg(size_class)), "business_id")
+        classes = materialize(edges.groupBy("business_id").agg(size_class))
         reach = math.ceil(-math.log2(self._threshold))
-        probes = classed.join(changed, "business_id", "left_semi").selectExpr(
-            "user_id", f"explode(sequence(size_class - {reach}, size_class + {reach})) AS size_class"
+        comparable = classes.join(changed, "business_id").withColumn(
+            "size_class", F.expr(f"explode(sequence(size_class - {reach}, size_class + {reach}))")
         )
-        partners = classed.join(probes.distinct(), ["user_id", "size_class"], "left_semi")
-        nearby = materialize(partners.select("business_id").distinct())
-        family = SetFamily.of(materialize(edges.join(nearby, "business_id", "left_semi")))
-        sets = family.members.join(changed.toDF("id"), "id").select("set_no").distinct()
+        probe = ["user_id", "size_class"]
+        probes = _distinct(edges.join(materialize(comparable), "business_id"), *probe)
+        partners = edges.join(classes, "business_id").join(probes, probe, "left_semi")
+        nearby = edges.join(_distinct(partners, "business_id"), "business_id", "left_semi")
+
+        family = SetFamily.of(materialize(nearby))
+        sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
         similar = exact_set_pairs(family, self._threshold)
         return listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
 
@@ -160,9 +161,14 @@ def pair_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(rows: DataFrame, *columns: str) -> DataFrame:
+    return materialize(rows.select(*columns).distinct())
+
+
 def _touching(rows: DataFrame, **values_by_column: DataFrame) -> DataFrame:
     """Keep the rows in which any of the named columns holds one of its distinct given values."""
     marked = rows
     for name, values in values_by_column.items():
         marked = marked.join(values.toDF(name).withColumn(f"has_{name}", F.lit(True)), name, "left")
-    return marked.where(" OR ".join(f"has_{name}" for name in values_by_column)).select(rows.columns)
+    has_any = " OR ".join(f"has_{name}" for name in values_by_column)
+    return marked.where(has_any).select(rows.columns)

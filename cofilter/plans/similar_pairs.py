@@ -8,10 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cofilter.functions.scores import SIMILAR
+from cofilter.operators.evaluation import pair_recall
 from cofilter.operators.jaccard import similar_pairs_exact
 from cofilter.operators.minhash import Banding, similar_pairs_lsh
+from cofilter.operators.pairs import BUSINESS_PAIR, canonical_pairs
 from cofilter.runtime.scratch import materialize
-from cofilter.sources.outputs import SEPARATOR, check_replaceable, write_pair_file, write_summary
+from cofilter.sources.outputs import (
+    SEPARATOR,
+    check_replaceable,
+    read_pair_file,
+    write_pair_file,
+    write_summary,
+)
 from cofilter.sources.rating_files import read_ratings_csv
 
 log = logging.getLogger(__name__)
@@ -56,3 +64,11 @@ def find_similar_pairs_in_csv(
     check_replaceable(spark, output)
     ratings = read_ratings_csv(spark, ratings_csv)
     return find_similar_pairs(ratings, output, banding, threshold, separator)
+
+
+def compare_pair_files(
+    spark: SparkSession, found: str, truth: str, separator: str | None = None
+) -> DataFrame:
+    """The precision and recall of one pair file against another that is known to be right."""
+    pairs = (canonical_pairs(read_pair_file(spark, path, separator)) for path in (found, truth))
+    return pair_recall(*pairs, BUSINESS_PAIR)

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the standard tables.
 
 Each is a function of a session and that folder, and returns a DataFrame. What a query has to write
-on the way goes to a new folder below `spark.checkpoint.dir`; to choose those paths, call the jobs in
-`cofilter.plans` and `cofilter.streaming` instead.
+on the way goes to a new folder below `spark.checkpoint.dir`; to choose those paths, call the jobs
+in `cofilter.plans` and `cofilter.streaming` instead.
 
 Next to each module, one ending in `_sql` states its queries' results in plain DuckDB SQL. The tests
 compare the two.

@@ -109,7 +109,8 @@ RECOMMENDATION_HIT_RATE = f"""
 WITH {MATRIX}, {RECOMMENDATIONS},
 cutoffs (k) AS (VALUES (1), (5), (10)),
 targets AS (
-    SELECT DISTINCT user_id, business_id FROM test_ratings ANTI JOIN cells USING (user_id, business_id)
+    SELECT DISTINCT user_id, business_id
+    FROM test_ratings ANTI JOIN cells USING (user_id, business_id)
     WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars BETWEEN 4 AND 5
 ),
 per_user AS (

@@ -37,7 +37,8 @@ RATINGS_QUALITY_REPORT = " UNION ALL ".join(
 SELECT '{own}' AS table_name, count(*) AS n_rows,
        count(*) FILTER (NOT complete) AS n_null_id,
        count(*) FILTER (NOT regexp_full_match(user_id, '[A-Za-z0-9_-]{{22}}')
-                     OR NOT regexp_full_match(business_id, '[A-Za-z0-9_-]{{22}}')) AS n_malformed_id,
+                     OR NOT regexp_full_match(business_id, '[A-Za-z0-9_-]{{22}}'))
+           AS n_malformed_id,
        count(*) FILTER (stars IS NULL) AS n_null_stars,
        count(*) FILTER (isnan(stars) OR stars < 1 OR stars > 5) AS n_bad_stars,
        count(DISTINCT user_id) AS n_users, count(DISTINCT business_id) AS n_businesses,

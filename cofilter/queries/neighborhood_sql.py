@@ -81,7 +81,8 @@ TOP_SIMILAR_USERS = f"""
 WITH {MATRIX}, {USER_CF}
 SELECT id AS user_id,
        row_number() OVER (PARTITION BY id
-                          ORDER BY round(weight, 9) DESC, n_common DESC, neighbor_id)::INT AS rank_no,
+                          ORDER BY round(weight, 9) DESC, n_common DESC, neighbor_id)::INT
+           AS rank_no,
        neighbor_id, n_common, weight
 FROM user_weights WHERE n_common >= 2 AND weight > 0 QUALIFY rank_no <= 10
 """

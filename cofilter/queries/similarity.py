@@ -8,9 +8,10 @@ from cofilter.functions.ratings import USER
 from cofilter.functions.scores import reaches
 from cofilter.operators import graph, jaccard, lsh_tuning, minhash, pairs, sketches
 from cofilter.operators.neighbor_lists import most_similar_businesses
-from cofilter.plans.similar_pairs import find_similar_pairs
+from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs
 from cofilter.runtime.scratch import materialize, scratch_path
-from cofilter.sources.outputs import write_table
+from cofilter.runtime.session import concurrently
+from cofilter.sources.outputs import SEPARATOR, write_table
 from cofilter.sources.rating_files import data_rows, parse_rating_lines
 from cofilter.sources.tables import read_split, read_table, read_train
 
@@ -89,10 +90,22 @@ def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what the approximate search proposes, finds and misses."""
+    """Count what banding the affine signatures proposes, finds and misses."""
     return lsh_tuning.recall_report(read_train(spark, data_dir))
 
 
+def pair_file_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the approximate and the exact pair file, and compare the two as they were written."""
+    train = read_train(spark, data_dir)
+    found, truth = scratch_path(spark, "pairs"), scratch_path(spark, "pairs")
+    concurrently(
+        spark,
+        lambda: find_similar_pairs(train, found),
+        lambda: find_similar_pairs(train, truth, banding=None),
+    )
+    return compare_pair_files(spark, found, truth, SEPARATOR)
+
+
 def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh candidates against recall for five band widths."""
     return lsh_tuning.banding_sweep(read_train(spark, data_dir))

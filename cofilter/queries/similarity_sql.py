@@ -80,7 +80,8 @@ minima AS (
     FROM edges JOIN numbered USING (user_id) JOIN primes ON k < 40 GROUP BY ALL
 ),
 bands AS (
-    SELECT business_id, (k // 2)::INT AS band, arg_min(value, k) AS hash_1, arg_max(value, k) AS hash_2
+    SELECT business_id, (k // 2)::INT AS band,
+           arg_min(value, k) AS hash_1, arg_max(value, k) AS hash_2
     FROM minima GROUP BY ALL
 )"""
 

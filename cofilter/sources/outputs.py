@@ -71,17 +71,24 @@ def write_pair_file(pairs: DataFrame, path: str, separator: str = SEPARATOR) ->
 
 
 def write_prediction_file(predictions: DataFrame, path: str, separator: str = SEPARATOR) -> None:
-    """Write predictions in the order of their `seq` across the part files, each under the header."""
+    """Write predictions, ordered by `seq` across the part files, each under the header."""
     _write_csv(predictions, ["seq"], ["user_id", "business_id", "prediction"], path, separator)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: str, separator: str) -> DataFrame:
-    # With the default null value, a quoted empty id would come back as null too.
-    return spark.read.csv(path, schema, sep=separator, header=True, nullValue="\0")
+def _read_csv(spark: SparkSession, path: str, schema: str, separator: str | None) -> DataFrame:
+    return spark.read.csv(
+        path,
+        schema,
+        header=True,
+        sep=separator or ",",
+        ignoreLeadingWhiteSpace=not separator,
+        # With the default null value, a quoted empty id would come back as null too.
+        nullValue="\0",
+    )
 
 
-def read_pair_file(spark: SparkSession, path: str, separator: str = SEPARATOR) -> DataFrame:
-    """Read what `write_pair_file` wrote."""
+def read_pair_file(spark: SparkSession, path: str, separator: str | None = SEPARATOR) -> DataFrame:
+    """Read a pair file. Without a separator, take a comma with or without spaces after it."""
     return _read_csv(spark, path, PAIR_FILE_SCHEMA, separator)
 
 

@@ -12,6 +12,12 @@ from cofilter.sources.text import read_lines
 PADDING = " \t\r"
 STARS_PATTERN = r"\A[0-9]+([.][0-9]+)?\z"
 
+# How a header starts, without and with a byte order mark.
+COLUMN_NAMES = ("user_id,business_id", "\ufeffuser_id,business_id")
+
+# The lines of one file meet its header in this many tasks, or more.
+FILE_SALTS = 32
+
 # What a line can turn out to be. It is the first of these that fits.
 STATUSES = ("header", "blank", "short", "missing_id", "bad_stars", "accepted")
 
@@ -23,9 +29,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     empty or invalid ones become null, and those after the third are ignored.
     """
     headers = materialize(
-        lines.groupBy("file_name").agg(
-            F.min("seq").alias("header_seq"), F.min_by("line", "seq").alias("header")
-        )
+        lines.groupBy("file_name")
+        .agg(F.min("seq").alias("header_seq"), F.min_by("line", "seq").alias("header"))
+        .withColumn("salt", F.expr(f"explode(sequence(0L, {FILE_SALTS - 1}))"))
     )
     user, business, stars = (F.btrim(F.get("fields", n), F.lit(PADDING)) for n in range(3))
     status = F.expr(
@@ -42,7 +48,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         "stars": F.when(stars.rlike(STARS_PATTERN), stars.try_cast("double")),
     }
     return (
-        lines.join(headers, "file_name")
+        lines.withColumn("salt", F.expr(f"pmod(xxhash64(seq), {FILE_SALTS})"))
+        .join(headers, ["file_name", "salt"])
         # As the output of a generator, the split is not repeated inside later filters.
         .withColumn("fields", F.expr("explode(array(split(line, ',', 4)))"))
         .withColumns(values)
@@ -83,5 +90,4 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     are dropped wherever they stand, so exports with different headers may be concatenated.
     """
     rows = data_rows(parse_rating_lines(read_lines(spark, path)))
-    names = F.col("user_id").isin("user_id", "\ufeffuser_id") & F.expr("business_id = 'business_id'")
-    return materialize(rows.where(~names.eqNullSafe(True)))
+    return materialize(rows.where(~F.concat_ws(",", *PAIR).isin(*COLUMN_NAMES)))

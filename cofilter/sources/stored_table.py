@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cofilter.operators.reports import stacked
 from cofilter.sources.versions import VersionedFolder
 
-# A keyed table is rewritten in one piece once reading it would take more parts than this.
+# A table is rewritten in one piece once reading it would take more parts than this.
 MAX_PARTS = 16
 
 
@@ -22,7 +22,7 @@ class StoredTable:
 
     Args:
         schema: the columns, as DDL.
-        keys: the columns that identify a row.
+        keys: the columns that identify a row. Without any, changes are simply appended.
         merge: for a column whose changes add up, the SQL aggregate that combines them. Any other
             column takes its latest value.
     """
@@ -87,8 +87,8 @@ class StoredTable:
 
     def _merged(self, parts: list[str]) -> DataFrame:
         tables = [self._folder.read(part, f"{self._schema}, _deleted boolean") for part in parts]
-        rows = tables[0]
-        if len(tables) > 1:
+        rows = stacked(tables)
+        if len(tables) > 1 and self._keys:
             values = (name for name in rows.columns if name not in self._keys)
             merged = (
                 F.expr(self._merge.get(name, f"max_by({name}, _age)")).alias(name)

@@ -33,20 +33,19 @@ def ingest_ratings(feed: DataFrame, output: str, every: str | None = None) -> St
     clean = feed_ratings(feed).select(
         "rating_id", *PAIR, "stars", rated_day().alias("rated_day"), is_late().alias("is_late")
     )
-    invalid = (
-        feed.where(~is_usable()).dropDuplicates(["rating_id"]).withColumn("reason", rejection_reason())
-    )
+    invalid = feed.where(~is_usable()).dropDuplicates(["rating_id"])
     writers = {
         "ratings": clean.writeStream.partitionBy("rated_day"),
-        "quarantine": invalid.writeStream,
+        "quarantine": invalid.withColumn("reason", rejection_reason()).writeStream,
     }
-    queries = [
-        start(spark, writer.format("parquet").option("path", child(output, name)), output, name, every)
-        for name, writer in writers.items()
-    ]
+    queries = []
+    for name, writer in writers.items():
+        to_files = writer.format("parquet").option("path", child(output, name))
+        queries.append(start(spark, to_files, output, name, every))
 
     def read() -> DataFrame:
-        return spark.read.schema(clean.schema).parquet(child(output, "ratings")).select(clean.columns)
+        table = spark.read.schema(clean.schema).parquet(child(output, "ratings"))
+        return table.select(clean.columns)
 
     return StreamJob(queries, read)
 

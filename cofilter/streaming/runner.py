@@ -56,8 +56,8 @@ def start(
     """Start one of a job's queries."""
     writer = writer.option("checkpointLocation", child(output, "checkpoints", name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, STATE_SETTINGS | one_store_per_core):
+    state_stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_SETTINGS | state_stores):
         return writer.start()
 
 

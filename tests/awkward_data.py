@@ -97,7 +97,8 @@ def _feed(draw):
     for row in _numbered(ratings, draw):
         received = start + timedelta(hours=12 * draw.randrange(20))
         delay = draw.choice(delays)
-        rows.append((*row, None if delay is None else received - timedelta(seconds=delay), received))
+        rated = None if delay is None else received - timedelta(seconds=delay)
+        rows.append((*row, rated, received))
     rows.append((1, "u1", "b1", 2.0, datetime(1969, 12, 31, 23, 59, tzinfo=timezone.utc), start))
     rows += draw.choices(rows, k=40)
     draw.shuffle(rows)
@@ -123,12 +124,12 @@ def _rating_lines(draw):
 def _catalog_lines(draw):
     listed = BUSINESSES + ["new", "listing1", "stall3", "shop4", "never_rated"]
     valid = [
-        json.dumps({"attributes": {"stars": 1}, "stars": draw.choice([1, 2.5, 5]), "business_id": id_})
+        json.dumps({"extras": {"stars": 1}, "stars": draw.choice([1, 2.5, 5]), "business_id": id_})
         for id_ in listed + draw.choices(listed, k=40)
     ]
     # These lines are corrupted on purpose.
     broken = [None, "", "null", "[]", "4", '{"business_id": "b1", "stars": 4']
-    broken += [f'{{"business_id": "b2", "stars": {stars}}}' for stars in ('"4"', "null", "0", "true")]
+    broken += [f'{{"business_id": "b2", "stars": {bad}}}' for bad in ('"4"', "null", "0", "true")]
     broken += [
         '{"business_id": 7, "stars": 4}',
         '{"business_id": {"id": "b3"}, "stars": 4}',

@@ -28,6 +28,12 @@ def test_banding_misses_few_pairs_and_invents_none(spark, medium_dir):
     assert len(found) >= 0.98 * len(truth)
 
 
+def test_written_pair_files_agree(spark, small_dir):
+    report = similarity.pair_file_recall(spark, small_dir).first()
+    assert report.n_true == run_sql(small_dir, SIMILAR_BUSINESSES_EXACT).num_rows
+    assert report.precision == 1 and report.recall >= 0.9
+
+
 @pytest.mark.parametrize(
     ("query", "comparison"),
     [(neighborhood.lsh_neighbor_predict, ">"), (neighborhood.lsh_neighbor_inclusive_predict, ">=")],

@@ -60,6 +60,14 @@ def test_pair_file_is_sorted_and_a_rerun_replaces_it(folder, run):
     assert data_lines(folder / "pairs", header) == ["b1, b2, 1.0"]
 
 
+def test_pair_files_compare_whatever_their_separators(folder, run):
+    header = "business_id_1, business_id_2, similarity"
+    (folder / "found.csv").write_text(f"{header}\nb, a, 0.5\na, z, 0.5\n")
+    (folder / "truth.csv").write_text(f"{header}\na,b,0.5\na,c,1.0\na,d,1.0\nc,d,1.0\n")
+    figures = run("compare-pairs @found.csv @truth.csv")
+    assert figures == {"n_found": 2, "n_true": 4, "n_both": 1, "precision": 0.5, "recall": 0.25}
+
+
 def test_prediction_file_is_in_test_order(folder, run):
     figures = run("predict @train.csv @test.csv 2 @out")
     assert figures == {"n_evaluated": 8, "rmse": pytest.approx(0.863107, abs=1e-6)}

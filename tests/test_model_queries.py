@@ -127,8 +127,8 @@ def mf_fold_in_users(result, tables):
 
 
 def mf_warm_refresh(result, tables):
-    stars = tables.sql(f"WITH {USABLE}, {FEED} SELECT stars FROM usable UNION ALL BY NAME FROM feed")
-    assert np.allclose(result[result.known == "neither"].prediction, stars.stars.mean())
+    both = tables.sql(f"WITH {USABLE}, {FEED} SELECT stars FROM usable UNION ALL BY NAME FROM feed")
+    assert np.allclose(result[result.known == "neither"].prediction, both.stars.mean())
     assert tables.rmse(result) < 0.87 * tables.baseline
 
 

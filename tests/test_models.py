@@ -39,7 +39,8 @@ def best_vectors(model, ratings, own="user", other="business"):
     fixed, equations = vectors(model.side(other)), {}
     for row in usable(ratings).collect():
         if (partner := fixed.get(row[f"{other}_id"])) is not None:
-            equation = [model.settings.use_biases, *partner[1:], row.stars - model.mean - partner[0]]
+            target = row.stars - model.mean - partner[0]
+            equation = [model.settings.use_biases, *partner[1:], target]
             equations.setdefault(row[f"{own}_id"], []).append(equation)
     solutions = {}
     for id_, rows in equations.items():

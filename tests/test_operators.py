@@ -64,12 +64,6 @@ def test_errors_on_an_edge_go_to_the_higher_bin(spark):
     assert [row.n_rows for row in histogram.collect()] == [0, 2, 0, 0, 2]
 
 
-def test_pair_recall(spark):
-    found = frame(spark, [("a", "b"), ("a", "z")], "x string, y string")
-    truth = frame(spark, [("a", letter) for letter in "bcde"], "x string, y string")
-    assert as_tuples(evaluation.pair_recall(found, truth, ["x", "y"])) == [(2, 4, 1, 0.5, 0.25)]
-
-
 def test_a_hot_group_is_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -128,8 +122,9 @@ def test_a_business_that_everyone_rated_makes_no_pairs(spark):
     )
 
 
-@pytest.mark.parametrize(("kind", "sql"), [(USER, USER_CF_PREDICT), (BUSINESS, ITEM_CF_PREDICT)], ids=[USER, BUSINESS])
-def test_heavy_subjects_and_hubs_with_broadcast_pages(spark, awkward_dir, monkeypatch, kind, sql):
+@pytest.mark.parametrize("kind", [USER, BUSINESS])
+def test_heavy_subjects_and_hubs_with_broadcast_pages(spark, awkward_dir, monkeypatch, kind):
+    sql = USER_CF_PREDICT if kind == USER else ITEM_CF_PREDICT
     monkeypatch.setattr(corating, "MAX_SUBJECT_LOAD", 30)
     monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 5)
     train, test = read_split(spark, awkward_dir)

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from cofilter.operators import corating, graph, hubs, minhash, sets, tiling
+from cofilter.operators import corating, graph, hubs, minhash, ordering, sets, tiling
 from cofilter.queries import all_queries
 from tests.support import assert_same_rows, run_ahead, run_sql
 
@@ -24,6 +24,7 @@ LOW_LIMITS = [
     (hubs, "MAX_HUBS", 3),
     (hubs, "MIN_HUB_SUPPORT", 20),
     (minhash, "CROWDED_BUCKET", 3),
+    (ordering, "CHUNK_ROWS", 7),
     (sets, "PAGE_TOKENS", 8),
     (tiling, "TILE_ROWS", 5),
 ]
