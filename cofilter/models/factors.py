@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import BUSINESS, KINDS, USER
-from cofilter.functions.scores import TYPICAL_STARS
+from cofilter.functions.scores import NEUTRAL_STARS, TYPICAL_STARS
 from cofilter.models.biases import overall_mean
 from cofilter.models.least_squares import LeastSquares
 from cofilter.models.rating_model import RatingModel, Settings
 from cofilter.operators.fallbacks import fill_predictions
-from cofilter.operators.matrix import RatedIds
+from cofilter.operators.ids import RatedIds
 from cofilter.operators.ratings import usable
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -47,13 +47,14 @@ class Trainer:
     @classmethod
     def of(cls, rows: DataFrame) -> Trainer:
         """Prepare rows that all have both ids and finite stars. Repeated pairs all count."""
-        ids, mean = concurrently(
-            rows.sparkSession, lambda: RatedIds.of(rows), lambda: overall_mean(rows)
+        ids = RatedIds.of(rows)
+        totals = ids.users.unionByName(ids.businesses).selectExpr(
+            f"coalesce(sum(total_stars) / sum(n_ratings), {NEUTRAL_STARS}) AS mean",
+            "coalesce(sum(n_ratings) DIV 2, 0) AS n_ratings",
+            "coalesce(max(idx) + 1, 0) AS max_ids",
+            "coalesce(max(n_ratings), 0) AS max_support",
         )
-        sizes = ids.users.unionByName(ids.businesses).selectExpr(
-            "sum(n_ratings) DIV 2", "max(idx) + 1", "max(n_ratings)"
-        )
-        return cls(rows, ids, mean, *(size or 0 for size in sizes.first()))
+        return cls(rows, ids, **totals.first().asDict())
 
     def fit(self, settings: Settings) -> RatingModel:
         """Train a model in `settings.passes` passes.
@@ -62,25 +63,21 @@ class Trainer:
         ratings, and with every hot id split into stand-ins. Where there are biases or stand-ins,
         the last pass solves each real id's bias and factors together.
         """
-        model = self._starting_model(settings)
-        if not self.n_ratings:
-            return LeastSquares(self.rows).improve(model, 1)
-        if self.max_ids > MAX_ALS_IDS or settings.passes == 1 or not settings.n_factors:
-            return LeastSquares(self.rows).improve(model, settings.passes)
-        if not settings.use_biases and self.max_support <= MAX_ALS_RATINGS_PER_ID:
-            return self._with_als_factors(model, settings.passes)
-        model, solver = concurrently(
-            self.rows.sparkSession,
-            partial(self._with_als_factors, model, settings.passes - 1),
-            partial(LeastSquares, self.rows),
-        )
-        return solver.improve(model, 1)
+        model, solver = self._starting_model(settings), LeastSquares(self.rows, self.max_support)
+        if not self.n_ratings or settings.passes == 1:
+            return solver.improve(model, 1)
+        if self.max_ids > MAX_ALS_IDS or not settings.n_factors:
+            return solver.improve(model, settings.passes)
+        if settings.use_biases or self.max_support > MAX_ALS_RATINGS_PER_ID:
+            return solver.improve(self._with_als_factors(model, settings.passes - 1), 1)
+        return self._with_als_factors(model, settings.passes)
 
     def _starting_model(self, settings: Settings) -> RatingModel:
         """Small pseudo-random factors and, if wanted, the biases after one pass without factors."""
         mean = self.mean if settings.use_biases else 0.0
         scale = 1 / (1 + settings.regularization) if settings.use_biases else 0.0
-        businesses = self.ids.businesses.withColumn("bias", (F.col("mean_stars") - mean) * scale)
+        business_bias = (F.col("mean_stars") - mean) * scale
+        businesses = self.ids.side(BUSINESS).withColumn("bias", business_bias)
         users = self.ids.users.withColumn("bias", F.lit(0.0))
         if settings.use_biases:
             offsets = businesses.selectExpr("id AS business_id", "bias")

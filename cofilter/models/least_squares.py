@@ -7,12 +7,13 @@ a fit, continues a saved model, and folds new users into one.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions import linalg
-from cofilter.functions.ratings import BUSINESS, USER, opposite
+from cofilter.functions.ratings import BUSINESS, KINDS, USER, opposite
 from cofilter.models.rating_model import RatingModel
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -28,12 +29,13 @@ class LeastSquares:
     few rows of its QR factor, which leaves the solution as it is, until the rest fits in one task.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, max_support: float = math.inf) -> None:
+        """`max_support` is the most ratings that one id has, if the caller knows it."""
         self._rows = rows
-        crowded = concurrently(
-            rows.sparkSession, lambda: self._crowded(USER), lambda: self._crowded(BUSINESS)
-        )
-        self._crowded_ids = dict(zip((USER, BUSINESS), crowded))
+        self._crowded_ids = {}
+        if max_support > SHARD_ROWS:
+            found = concurrently(rows.sparkSession, *(partial(self._crowded, k) for k in KINDS))
+            self._crowded_ids = {kind: ids for kind, ids in zip(KINDS, found) if ids}
 
     def improve(self, model: RatingModel, passes: int) -> RatingModel:
         """Solve the businesses and then the users, `passes` times. No pass raises the loss."""
@@ -66,15 +68,17 @@ class LeastSquares:
             )
         )
 
-    def _crowded(self, kind: str) -> tuple[DataFrame, int]:
+    def _crowded(self, kind: str) -> tuple[DataFrame, int] | None:
+        """The ids that need shards with their `count`, and the highest count."""
         counts = self._rows.groupBy(F.col(f"{kind}_id").alias("id")).count()
         crowded = materialize(counts.where(f"count > {SHARD_ROWS}"))
-        return crowded, crowded.agg(F.max("count")).first()[0] or 0
+        most = crowded.agg(F.max("count")).first()[0]
+        return (crowded, most) if most else None
 
     def _condensed(self, equations: DataFrame, kind: str, width: int) -> DataFrame:
-        crowded, most = self._crowded_ids[kind]
-        if not most:
+        if kind not in self._crowded_ids:
             return equations
+        crowded, most = self._crowded_ids[kind]
         shard_rows = max(SHARD_ROWS, 2 * width)
         factor = F.arrow_udf(linalg.triangular_factors, "array<array<double>>")
         many = equations.join(crowded, "id")

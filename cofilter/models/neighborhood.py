@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cofilter.operators.collaborative import all_weights
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.hubs import Hubs
-from cofilter.operators.matrix import RatedIds
+from cofilter.operators.ids import RatedIds
+from cofilter.operators.paths import PeerPages
 from cofilter.sources.versions import VersionedFolder
 
 
@@ -19,17 +20,23 @@ def save_index(index: CoRatingIndex, path: str) -> None:
             "businesses": index.ids.businesses,
             "cells": index.cells,
             "profiles": index.profiles,
-            "pages": index.pages,
+            "pages": index.pages.table,
         },
-        {"kind": index.kind, "hubs": index.hubs.keys, "page_bytes": index.page_bytes},
+        {"kind": index.kind, "hubs": index.hubs.keys, "page_bytes": index.pages.n_bytes},
     )
 
 
 def load_index(spark: SparkSession, path: str) -> CoRatingIndex:
     """Read the latest index that `save_index` published."""
     tables, facts = VersionedFolder(spark, path).fetch()
-    ids = RatedIds(tables.pop("users"), tables.pop("businesses"))
-    return CoRatingIndex(ids=ids, hubs=Hubs(tuple(facts.pop("hubs"))), **tables, **facts)
+    return CoRatingIndex(
+        kind=facts["kind"],
+        ids=RatedIds(tables["users"], tables["businesses"]),
+        hubs=Hubs(tuple(facts["hubs"])),
+        cells=tables["cells"],
+        profiles=tables["profiles"],
+        pages=PeerPages(tables["pages"], facts["page_bytes"]),
+    )
 
 
 def save_weights(index: CoRatingIndex, path: str) -> DataFrame:

@@ -8,7 +8,9 @@ User-based filtering (Resnick et al. 1994) takes the user as the subject and the
 raters as neighbours. Item-based filtering (Sarwar et al. 2001) takes the business as the subject
 and the user's other businesses. Negative weights count, and predictions are not clipped.
 
-Predictors take a table with `user_id` and `business_id` and return all its rows and columns.
+Predictors take a `CoRatingIndex` of the matching kind and a table with `user_id` and `business_id`,
+and return all rows and columns of that table. The neighbours of a request are summed into a tally:
+the numerator `pull`, the denominator `mass`, and `n_neighbors`, which counts the non-zero weights.
 """
 
 from __future__ import annotations
@@ -19,11 +21,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.ratings import USER, opposite
+from cofilter.functions.ratings import USER
 from cofilter.functions.scores import NEUTRAL_STARS, SIMILAR, ranking_key, reaches
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import decode_column
-from cofilter.operators.matrix import RatingMatrix
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
 from cofilter.operators.shortlists import Shortlist, by_pull
@@ -38,11 +39,6 @@ _REQUEST = ["subject", "via"]
 _VOTE = ["pull", "mass", "n_neighbors"]
 
 
-def build_index(ratings: DataFrame, kind: str) -> CoRatingIndex:
-    """Index ratings for user-based (`kind` "user") or item-based ("business") filtering."""
-    return CoRatingIndex.of(RatingMatrix.of(ratings), kind)
-
-
 def predict(index: CoRatingIndex, pairs: DataFrame, default: float = NEUTRAL_STARS) -> DataFrame:
     """Add `prediction` from all neighbours, and `is_fallback` where there are none.
 
@@ -92,7 +88,7 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
 
     Adds `rank_no`, `neighbor_id`, `weight` and the signed `contribution` to the prediction.
     """
-    located, requests = _locate(index, pairs)
+    requests = index.requests(pairs)
     columns = [*_REQUEST, "peer", "peer_value", "weight"]
     ordinary = materialize(index.ordinary_neighbors(requests).where("weight != 0").select(columns))
     neighbors, tallies = ordinary, _tally_all(index, requests, lambda: ordinary)
@@ -108,16 +104,14 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
     reasons = decode_column(
         top_k(shares, _REQUEST, order, k), index.ids.side(index.kind), "peer", "neighbor_id"
     )
-    return located.join(materialize(reasons), _REQUEST).select(
-        *pairs.columns, "rank_no", "neighbor_id", "weight", "contribution"
-    )
+    explained = index.locate(pairs).join(materialize(reasons), _REQUEST)
+    return explained.select(*pairs.columns, "rank_no", "neighbor_id", "weight", "contribution")
 
 
 def needed_weights(index: CoRatingIndex, pairs: DataFrame) -> DataFrame:
     """List once each weight that predicting `pairs` takes: id, `neighbor_id` and `n_common`."""
-    _, requests = _locate(index, pairs)
     weights = (
-        index.neighbors(requests)
+        index.neighbors(index.requests(pairs))
         .groupBy("subject", "peer")
         .agg(F.max("n_common").alias("n_common"), F.max("weight").alias("weight"))
     )
@@ -148,27 +142,15 @@ def union_size() -> Column:
     return F.expr("degree + peer_degree - n_common")
 
 
-def _locate(index: CoRatingIndex, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs with their indexes and means, and the distinct requests among them."""
-    other = opposite(index.kind)
-    roles = {
-        f"{index.kind}_idx": "subject",
-        f"{other}_idx": "via",
-        f"{other}_support": "via_support",
-    }
-    located = materialize(index.ids.look_up(pairs).withColumnsRenamed(roles))
-    return located, located.select(*roles.values()).dropna().distinct()
-
-
 def _predict(
     index: CoRatingIndex,
     pairs: DataFrame,
     votes: Callable[[DataFrame], DataFrame],
     default: float,
 ) -> DataFrame:
-    located, requests = _locate(index, pairs)
+    tallied = index.locate(pairs).join(votes(index.requests(pairs)), _REQUEST, "left")
     base = F.coalesce(f"{index.kind}_mean", f"{USER}_mean", F.lit(default))
-    return located.join(votes(requests), _REQUEST, "left").select(
+    return tallied.select(
         *pairs.columns,
         (base + F.expr("IF(n_neighbors > 0 AND mass > 0, pull / mass, 0)")).alias("prediction"),
         F.expr("coalesce(n_neighbors, 0) AS n_neighbors"),

@@ -4,10 +4,8 @@ One implementation serves both. The ids being compared are the `subject` and its
 of the other kind that links them is the `via`. A `value` is a current rating minus its subject's
 mean, and the `weight` of two ids is the cosine of their values over the vias they share.
 
-There are far more subject-via-peer paths than ratings, so they are never shuffled one by one. The
-ratings of each via are packed into pages, the pages travel to the subject's partition, and paths
-are unpacked and summed inside that partition. A subject with very many paths is split by peer, and
-hubs (see `cofilter.operators.hubs`) make no paths at all.
+A comparison adds up two parts: the paths between the two ids (`cofilter.operators.paths`), and the
+hubs they share, which make no paths (`cofilter.operators.hubs`).
 """
 
 from __future__ import annotations
@@ -21,15 +19,14 @@ from pyspark.sql import functions as F
 from cofilter.functions.ratings import opposite
 from cofilter.functions.scores import cosine, denoised
 from cofilter.operators.hubs import Hubs
-from cofilter.operators.matrix import RatedIds, RatingMatrix
+from cofilter.operators.ids import RatedIds
+from cofilter.operators.paths import PeerPages, Spread
+from cofilter.operators.ratings import usable
 from cofilter.operators.shortlists import Shortlist
-from cofilter.operators.tiling import MAX_TASKS, PAIRS_PER_TASK, task_count
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
-PAGE_PEERS = 1024
-MAX_BROADCAST_BYTES = 96 * 2**20
-MAX_SUBJECT_LOAD = PAIRS_PER_TASK // 2
+LINK = ["subject", "via", "via_support"]
 
 _PAIR = ["part", "subject", "peer"]
 
@@ -42,34 +39,14 @@ _SUMS = {
 }
 
 
-@dataclass(frozen=True)
-class _Spread:
-    """Over how many partitions the paths of some subjects go, by the `load` of each."""
-
-    tasks: int
-
-    @classmethod
-    def of(cls, seekers: DataFrame) -> _Spread:
-        load = seekers.selectExpr("sum(double(load))").first()[0]
-        return cls(task_count(seekers.sparkSession, load or 0))
-
-    def part(self, *columns: str) -> str:
-        return f"int(pmod(xxhash64({', '.join(columns)}), {self.tasks})) AS part"
-
-    def hashed(self, side: DataFrame) -> DataFrame:
-        # A partition fits into a hash table unless the number of tasks has hit its limit.
-        return side.hint("shuffle_hash" if self.tasks < MAX_TASKS else "merge")
-
-
 @dataclass(frozen=True)
 class CoRatingIndex:
-    """The rating matrix, laid out for comparing the ids of one `kind`.
+    """The rating matrix, with indexes for ids, laid out for comparing the ids of one `kind`.
 
     Attributes:
-        cells: `subject`, `via`, `value` and `via_support`.
+        cells: one row per rated pair: `subject`, `via`, `via_support`, `stars` and `value`.
         profiles: per `subject`, its `degree`, `n_hubs`, `n_paths` and hub columns.
-        pages: per `via` and `page`, parallel arrays of its peers, their values and profiles.
-        page_bytes: an upper bound on the size of `pages` in memory.
+        pages: the peers of each via, with their values, degrees and hub columns.
     """
 
     kind: str
@@ -77,24 +54,24 @@ class CoRatingIndex:
     hubs: Hubs
     cells: DataFrame
     profiles: DataFrame
-    pages: DataFrame
-    page_bytes: int
+    pages: PeerPages
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, kind: str) -> CoRatingIndex:
-        """Index the matrix for comparing users, or for comparing businesses."""
-        other = opposite(kind)
-        vias = matrix.ids.side(other)
-        hubs, (n_ratings, n_pages) = concurrently(
-            vias.sparkSession,
-            lambda: Hubs.among(vias),
-            vias.selectExpr("sum(n_ratings)", f"sum(ceil(n_ratings / {PAGE_PEERS}))").first,
+    def of(cls, ratings: DataFrame, kind: str, ids: RatedIds | None = None) -> CoRatingIndex:
+        """Index the usable ratings for comparing each "user", or each "business", with others.
+
+        Two indexes of the same ratings can share their `ids`.
+        """
+        rows, other = usable(ratings), opposite(kind)
+        ids = ids or RatedIds.of(rows)
+        current = (
+            _in_roles(ids.look_up(rows), kind)
+            .groupBy(*LINK, f"{kind}_mean")
+            .agg(F.max_by("stars", "seq").alias("stars"))
+            .select(*LINK, "stars", denoised(f"stars - {kind}_mean").alias("value"))
         )
-        cells = matrix.cells.select(
-            F.col(f"{kind}_idx").alias("subject"),
-            F.col(f"{other}_idx").alias("via"),
-            denoised(f"stars - {kind}_mean").alias("value"),
-            F.col(f"{other}_support").alias("via_support"),
+        cells, hubs = concurrently(
+            rows.sparkSession, lambda: materialize(current), lambda: Hubs.among(ids.side(other))
         )
         profiles = materialize(
             cells.groupBy("subject").agg(
@@ -104,22 +81,23 @@ class CoRatingIndex:
                 *hubs.pivoted(),
             )
         )
-        fields = ["subject", "value", "degree", *hubs.columns()]
-        page = F.expr(f"pmod(xxhash64(subject), ceil(via_support / {PAGE_PEERS})) AS page")
-        pages = materialize(
-            cells.join(profiles, "subject")
-            .groupBy("via", page)
-            .agg(F.collect_list(F.struct(*fields)).alias("peers"))
-            .selectExpr("via", "page", *(f"peers.{name} AS {_of_peer(name)}s" for name in fields))
+        entries = cells.join(profiles, "subject").selectExpr(
+            "via", "via_support", *_as_peer("value", "degree", *hubs.columns())
         )
-        page_bytes = 8 * len(fields) * ((n_ratings or 0) + 5 * (n_pages or 0))
-        return cls(kind, matrix.ids, hubs, cells, profiles, pages, page_bytes)
+        return cls(kind, ids, hubs, cells, profiles, PeerPages.pack(entries, ids.side(other)))
 
-    def pairs(self, shortlist: Shortlist | None = Shortlist()) -> DataFrame:
+    def locate(self, pairs: DataFrame) -> DataFrame:
+        """Add `subject`, `via`, `via_support` and both means, which are null for unknown ids."""
+        return _in_roles(self.ids.look_up(pairs), self.kind)
+
+    def requests(self, pairs: DataFrame) -> DataFrame:
+        """The distinct links that pairs of a known user and a known business ask about."""
+        return materialize(self.locate(pairs).select(LINK).dropna().distinct())
+
+    def pairs(self, shortlist: Shortlist = Shortlist()) -> DataFrame:
         """Compare every subject with its peers, in both directions.
 
-        Returns `subject`, `peer`, `n_common`, `weight`, `degree` and `peer_degree`. Without a
-        shortlist, peers that share only hubs are left out.
+        Returns `subject`, `peer`, `n_common`, `weight`, `degree` and `peer_degree`.
         """
         hub_links = self.cells.where(self.hubs.include("via"))
         return self._pairs(self.profiles, hub_links, shortlist).select(
@@ -127,7 +105,7 @@ class CoRatingIndex:
         )
 
     def neighbors(self, requests: DataFrame, shortlist: Shortlist = Shortlist()) -> DataFrame:
-        """For distinct requests of `subject`, `via` and `via_support`, list the via's peers.
+        """For each of the `requests`, compare the subject with the other peers of the via.
 
         Adds the columns of `pairs` and `peer_value`, the peer's value at the requested via. Peers
         that share nothing with the subject are left out.
@@ -146,8 +124,8 @@ class CoRatingIndex:
             .join(self.profiles, "subject")
             .withColumn("load", F.expr("n_paths + n_wanted"))
         )
-        spread = _Spread.of(seekers)
-        wanted = self._walk(requests.join(seekers, "subject"), spread)
+        spread = Spread.of(seekers)
+        wanted = self.pages.walk(requests.join(seekers, "subject"), spread)
         paths = self._paths(seekers, spread).join(spread.hashed(wanted), _PAIR, "left_semi")
         sums = paths.groupBy(*_PAIR).agg(*_path_sums())
         compared = wanted.join(spread.hashed(sums), _PAIR, "left" if self.hubs else "inner")
@@ -156,7 +134,10 @@ class CoRatingIndex:
         )
 
     def hub_neighbors(self, requests: DataFrame, shortlist: Shortlist | None) -> DataFrame:
-        """The `neighbors` of those requests whose via is a hub, with both sides' hub columns."""
+        """The `neighbors` of those requests whose via is a hub, with both sides' hub columns.
+
+        Without a shortlist, the peers that share only hubs with the subject are left out.
+        """
         requests = requests.where(self.hubs.include("via"))
         asked = F.expr(f"bit_or({self.hubs.bit_of('via')}) AS asked")
         seekers = materialize(requests.groupBy("subject").agg(asked).join(self.profiles, "subject"))
@@ -165,9 +146,8 @@ class CoRatingIndex:
 
     def hub_members(self, condition: str = "n_hubs > 0") -> DataFrame:
         """Per hub `via`, the profiles that meet a condition: as peers, with their `direction`."""
-        fields = ["subject", "degree", "n_hubs", *self.hubs.columns()]
         peers = self.profiles.where(condition).selectExpr(
-            *(f"{name} AS {_of_peer(name)}" for name in fields),
+            *_as_peer("degree", "n_hubs", *self.hubs.columns()),
             f"{self.hubs.direction()} AS direction",
         )
         return self.hubs.unpivot_peers(peers)
@@ -180,7 +160,7 @@ class CoRatingIndex:
         carried: Sequence[str] = (),
     ) -> DataFrame:
         seekers = seekers.withColumn("load", F.col("n_paths"))
-        paths, keys = self._paths(seekers, _Spread.of(seekers)), _PAIR
+        paths, keys = self._paths(seekers, Spread.of(seekers)), _PAIR
         if self.hubs and shortlist:
             eligible = f"n_hubs > 0 AND ({shortlist.eligible})"
             if not seekers.where(eligible).isEmpty():
@@ -203,53 +183,16 @@ class CoRatingIndex:
             .withColumn("weight", cosine("dot", "squares", "peer_squares"))
         )
 
-    def _paths(self, seekers: DataFrame, spread: _Spread) -> DataFrame:
+    def _paths(self, seekers: DataFrame, spread: Spread) -> DataFrame:
         """One row per seeker, peer and via other than a hub, with `value` and `peer_value`."""
         cells = self.cells.where(f"NOT {self.hubs.include('via')}").join(seekers, "subject")
-        return self._walk(cells, spread)
-
-    def _walk(self, links: DataFrame, spread: _Spread) -> DataFrame:
-        """Follow links from subjects to vias on to all peers, partitioned by the column `part`.
+        return self.pages.walk(cells, spread)
 
-        All rows of one subject and peer get the same `part`, so that joins and aggregations whose
-        keys include it need no further shuffle.
-        """
-        fits = self.page_bytes <= MAX_BROADCAST_BYTES
-        walk = self._walk_broadcast_pages if fits else self._walk_shuffled_pages
-        return walk(links, spread).where("subject != peer")
-
-    def _walk_shuffled_pages(self, links: DataFrame, spread: _Spread) -> DataFrame:
-        """Send whole pages to a light subject's partition, and single peers for a heavy one."""
-        page = F.expr(f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1))")
-        fetched = links.withColumn("page", page).join(self.pages.hint("merge"), ["via", "page"])
-        light = fetched.where(f"load <= {MAX_SUBJECT_LOAD}").selectExpr("*", spread.part("subject"))
-        heavy = self._unpacked(fetched.where(f"load > {MAX_SUBJECT_LOAD}")).selectExpr(
-            *links.columns,
-            *(f"array({field}) AS {field}s" for field in self._page_fields()),
-            spread.part("subject", "peer"),
-        )
-        packed = light.drop("page").unionByName(heavy)
-        return self._unpacked(packed.repartitionById(spread.tasks, "part"))
-
-    def _walk_broadcast_pages(self, links: DataFrame, spread: _Spread) -> DataFrame:
-        """Move only the links; a heavy subject's to several partitions that share its peers."""
-        n_shares = f"greatest(ceil(load / {MAX_SUBJECT_LOAD}), 1)"
-        placed = (
-            links.withColumn("share", F.expr(f"explode(sequence(0L, {n_shares} - 1))"))
-            .selectExpr("*", f"{n_shares} AS n_shares", spread.part("subject", "share"))
-            .repartitionById(spread.tasks, "part")
-        )
-        peers = self._unpacked(placed.join(F.broadcast(self.pages), "via"))
-        return peers.where("n_shares = 1 OR peer % n_shares = share")
 
-    def _page_fields(self) -> list[str]:
-        return ["peer", "peer_value", "peer_degree", *self.hubs.columns("peer_")]
-
-    def _unpacked(self, packed: DataFrame) -> DataFrame:
-        entries = {f"{field}s": f"{field}s[slot] AS {field}" for field in self._page_fields()}
-        return packed.selectExpr("*", "posexplode(peers) AS (slot, entry)").selectExpr(
-            *(entries.get(name, name) for name in packed.columns)
-        )
+def _in_roles(located: DataFrame, kind: str) -> DataFrame:
+    other = opposite(kind)
+    names = (f"{kind}_idx", f"{other}_idx", f"{other}_support")
+    return located.withColumnsRenamed(dict(zip(names, LINK)))
 
 
 def _path_sums() -> list[Column]:
@@ -257,5 +200,5 @@ def _path_sums() -> list[Column]:
     return [F.expr(f"sum(IF(value IS NULL, 0, {term})) AS {name}") for name, term in terms.items()]
 
 
-def _of_peer(name: str) -> str:
-    return "peer" if name == "subject" else f"peer_{name}"
+def _as_peer(*columns: str) -> list[str]:
+    return ["subject AS peer", *(f"{name} AS peer_{name}" for name in columns)]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.ratings import KINDS
+from cofilter.functions.ratings import KINDS, USER
 from cofilter.operators.ordering import number_rows
+from cofilter.runtime.session import concurrently
 
 
 def distinct_ids(ratings: DataFrame, kind: str) -> DataFrame:
@@ -49,3 +53,43 @@ def decode_ids(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> Data
     for kind, dictionary in zip(KINDS, (users, businesses)):
         rows = decode_column(rows, dictionary, f"{kind}_idx", f"{kind}_id")
     return rows
+
+
+@dataclass(frozen=True)
+class RatedIds:
+    """The users and the businesses of some ratings: `id`, `idx`, `n_ratings` and `total_stars`.
+
+    Indexes are in the order of the ids, so "the smaller id" can be decided on either.
+    """
+
+    users: DataFrame
+    businesses: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> RatedIds:
+        """Count, sum and number both kinds of id in rows that are all usable."""
+
+        def numbered(kind: str) -> DataFrame:
+            totals = rows.groupBy(F.col(f"{kind}_id").alias("id")).agg(
+                F.count("*").alias("n_ratings"), F.sum("stars").alias("total_stars")
+            )
+            return dense_index(totals)
+
+        return cls(*concurrently(rows.sparkSession, *(partial(numbered, kind) for kind in KINDS)))
+
+    def side(self, kind: str) -> DataFrame:
+        """The table of one kind of id, with `mean_stars`."""
+        table = self.users if kind == USER else self.businesses
+        return table.selectExpr("*", "total_stars / n_ratings AS mean_stars")
+
+    def look_up(self, pairs: DataFrame) -> DataFrame:
+        """Add `<kind>_idx`, `<kind>_mean` and `<kind>_support`, which are null for unknown ids."""
+        for kind in KINDS:
+            known = self.side(kind).selectExpr(
+                f"id AS {kind}_id",
+                f"idx AS {kind}_idx",
+                f"mean_stars AS {kind}_mean",
+                f"n_ratings AS {kind}_support",
+            )
+            pairs = pairs.join(known, f"{kind}_id", "left")
+        return pairs

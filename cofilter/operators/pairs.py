@@ -97,7 +97,8 @@ def co_ratings(pairs: DataFrame, ratings: DataFrame, kind: str = BUSINESS) -> Da
 
 
 def _rows_of(ratings: DataFrame, pairs: DataFrame, kind: str) -> DataFrame:
-    return ratings.join(materialize(paired_ids(pairs, kind)), f"{kind}_id", "left_semi")
+    wanted = materialize(paired_ids(pairs, kind))
+    return materialize(ratings.join(wanted, f"{kind}_id", "left_semi"))
 
 
 def _with_sizes(pairs: DataFrame, cells: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:

@@ -12,9 +12,10 @@ from cofilter.models.blending import Blend
 from cofilter.operators import collaborative
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.evaluation import compare, labelled
+from cofilter.operators.ids import RatedIds
 from cofilter.operators.jaccard import exact_set_pairs
-from cofilter.operators.matrix import RatingMatrix
 from cofilter.operators.neighbor_scores import neighbor_scores, predict_from_scores
+from cofilter.operators.ratings import usable
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.predict import predict_by_biases
 from cofilter.runtime.session import concurrently
@@ -48,10 +49,10 @@ def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
 
 
 def _by_agreement(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
-    matrix = RatingMatrix.of(train)
+    ids = RatedIds.of(usable(train))
 
     def predict(kind: str) -> DataFrame:
-        return collaborative.predict(CoRatingIndex.of(matrix, kind), test)
+        return collaborative.predict(CoRatingIndex.of(train, kind, ids), test)
 
     by_users, by_items = concurrently(
         train.sparkSession, partial(predict, USER), partial(predict, BUSINESS)

@@ -15,8 +15,9 @@ from cofilter.models.biases import fit_biases
 from cofilter.models.factors import fit_factors, predict_or_default
 from cofilter.models.rating_model import BIASED_FACTORS, PLAIN_FACTORS, RatingModel
 from cofilter.operators import collaborative
+from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.evaluation import labelled, rmse
-from cofilter.operators.fallbacks import with_catalog_fallback
+from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
 from cofilter.operators.neighbor_scores import predict_from_lsh_neighbors
 from cofilter.runtime import files
 from cofilter.runtime.scratch import materialize
@@ -39,12 +40,12 @@ def predict_by_factors(train: DataFrame, test: DataFrame, policy: str = "abs_cap
 
 def predict_by_users(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict from the business's other raters, weighted by their agreement with the user."""
-    return collaborative.predict(collaborative.build_index(train, USER), test)
+    return collaborative.predict(CoRatingIndex.of(train, USER), test)
 
 
 def predict_by_items(train: DataFrame, test: DataFrame) -> DataFrame:
     """Predict from the user's other ratings, weighted by agreement between the businesses."""
-    return collaborative.predict(collaborative.build_index(train, BUSINESS), test)
+    return collaborative.predict(CoRatingIndex.of(train, BUSINESS), test)
 
 
 def predict_by_biases(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -57,10 +58,12 @@ def predict_hybrid(
     train: DataFrame, test: DataFrame, catalog: DataFrame, max_support: int = THIN_SUPPORT
 ) -> DataFrame:
     """Predict from the biased factor model, but from the catalogue for thinly rated businesses."""
-    model, catalog = concurrently(
-        train.sparkSession, lambda: fit_factors(train, BIASED_FACTORS), lambda: materialize(catalog)
+    model, listings = concurrently(
+        train.sparkSession,
+        lambda: fit_factors(train, BIASED_FACTORS),
+        lambda: thin_listings(train, catalog, max_support),
     )
-    return with_catalog_fallback(model.predict(test), train, catalog, max_support)
+    return with_catalog_fallback(model.predict(test), listings)
 
 
 @dataclass(frozen=True)

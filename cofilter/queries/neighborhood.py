@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cofilter.functions.ratings import BUSINESS, PREDICTION_COLUMNS, USER
 from cofilter.models.neighborhood import save_weights
 from cofilter.operators import collaborative
-from cofilter.operators.collaborative import build_index
-from cofilter.operators.fallbacks import with_catalog_fallback
+from cofilter.operators.corating import CoRatingIndex
+from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
 from cofilter.operators.jaccard import exact_set_pairs
 from cofilter.operators.neighbor_lists import most_agreeing_users, recommend_from_neighbors
 from cofilter.operators.neighbor_scores import neighbor_scores
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.predict import predict_by_items, run_case
 from cofilter.runtime.scratch import scratch_path
+from cofilter.runtime.session import concurrently
 from cofilter.sources.outputs import write_table
 from cofilter.sources.tables import read_catalog, read_split, read_train
 
@@ -47,50 +48,53 @@ def lsh_neighbor_inclusive_predict(spark: SparkSession, data_dir: str) -> DataFr
 def item_cf_top_k_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from only the 20 of the user's businesses that agree most with the target."""
     train, test = read_split(spark, data_dir)
-    predictions = collaborative.predict_from_top_k(build_index(train, BUSINESS), test)
+    predictions = collaborative.predict_from_top_k(CoRatingIndex.of(train, BUSINESS), test)
     return predictions.selectExpr(*PREDICTION_COLUMNS, "int(n_neighbors) AS n_neighbors")
 
 
 def user_cf_top_k_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from only the 20 of the business's raters who agree most with the user."""
     train, test = read_split(spark, data_dir)
-    predictions = collaborative.predict_from_top_k(build_index(train, USER), test)
+    predictions = collaborative.predict_from_top_k(CoRatingIndex.of(train, USER), test)
     return predictions.selectExpr(*PREDICTION_COLUMNS, "int(n_neighbors) AS n_neighbors")
 
 
 def item_cf_similar_only_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from only those of the user's businesses that have nearly the target's raters."""
     train, test = read_split(spark, data_dir)
-    predictions = collaborative.predict_from_similar(build_index(train, BUSINESS), test)
+    predictions = collaborative.predict_from_similar(CoRatingIndex.of(train, BUSINESS), test)
     return predictions.select(*PREDICTION_COLUMNS, "n_neighbors")
 
 
 def item_cf_catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict item-based, but from the catalogue for unseen and thinly rated businesses."""
     train, test = read_split(spark, data_dir)
-    catalog = read_catalog(spark, data_dir)
-    predictions = with_catalog_fallback(predict_by_items(train, test), train, catalog)
-    return predictions.select(*PREDICTION_COLUMNS, "source")
+    predictions, listings = concurrently(
+        spark,
+        lambda: predict_by_items(train, test),
+        lambda: thin_listings(train, read_catalog(spark, data_dir)),
+    )
+    return with_catalog_fallback(predictions, listings).select(*PREDICTION_COLUMNS, "source")
 
 
 def item_cf_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three of the user's own ratings that moved each item-based prediction most."""
     train, test = read_split(spark, data_dir)
-    return collaborative.explain(build_index(train, BUSINESS), test).select(
+    return collaborative.explain(CoRatingIndex.of(train, BUSINESS), test).select(
         "seq", "rank_no", "neighbor_id", "weight", "contribution"
     )
 
 
 def business_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the weight of every two businesses that have a rater in common."""
-    index = build_index(read_train(spark, data_dir), BUSINESS)
+    index = CoRatingIndex.of(read_train(spark, data_dir), BUSINESS)
     return save_weights(index, scratch_path(spark, "weights"))
 
 
 def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights between users that predicting the test pairs takes."""
     train, test = read_split(spark, data_dir)
-    return collaborative.needed_weights(build_index(train, USER), test)
+    return collaborative.needed_weights(CoRatingIndex.of(train, USER), test)
 
 
 def top_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

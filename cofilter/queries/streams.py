@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cofilter.functions.ratings import BUSINESS
 from cofilter.models.biases import fit_biases
 from cofilter.models.neighborhood import save_index
-from cofilter.operators.collaborative import build_index
+from cofilter.operators.corating import CoRatingIndex
 from cofilter.runtime.scratch import scratch_path
 from cofilter.sources.tables import read_train, stream_table
 from cofilter.streaming import catalog, feed, serving
@@ -56,7 +56,7 @@ def stream_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the test pairs, read as a stream of requests, from a stored item-based model."""
     index_path = scratch_path(spark, "index")
-    save_index(build_index(read_train(spark, data_dir), BUSINESS), index_path)
+    save_index(CoRatingIndex.of(read_train(spark, data_dir), BUSINESS), index_path)
     requests = stream_table(spark, data_dir, "test_ratings")
     return serving.score_requests(index_path, requests, scratch_path(spark, "answers")).wait()
 

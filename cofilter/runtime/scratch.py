@@ -22,6 +22,12 @@ from cofilter.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITE_OPTIONS = {
+    # Without dictionary encoding, the size on disk stays close to the size in memory.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,8 +57,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once, into a scratch table, and read that in their own or a given session."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    # Without dictionary encoding, the size on disk stays close to the size in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

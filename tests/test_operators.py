@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cofilter.functions.hashing import affine_coefficients
 from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.functions.scores import bounded
-from cofilter.operators import collaborative, corating, evaluation, hubs, tiling
-from cofilter.operators.fallbacks import fill_predictions, with_catalog_fallback
+from cofilter.operators import collaborative, evaluation, hubs, paths, tiling
+from cofilter.operators.corating import CoRatingIndex
+from cofilter.operators.fallbacks import fill_predictions, thin_listings, with_catalog_fallback
 from cofilter.operators.graph import connected_components
 from cofilter.operators.jaccard import exact_candidates, similar_pairs_exact
 from cofilter.operators.ordering import number_within
@@ -52,7 +53,7 @@ def test_catalogue_replaces_up_to_three_ratings(spark):
     catalog = frame(spark, listed, "business_id string, stars double")
     scores = frame(spark, [(id_, 2.0) for id_ in supports], "business_id string, prediction double")
     assert_same_rows(
-        with_catalog_fallback(scores, train, catalog),
+        with_catalog_fallback(scores, thin_listings(train, catalog)),
         [(id_, 4.5, "catalog") for id_ in ("unseen", "three")]
         + [(id_, 2.0, "model") for id_ in ("four", "unlisted")],
     )
@@ -116,7 +117,7 @@ def test_a_business_that_everyone_rated_makes_no_pairs(spark):
         "double(array(5, 3, 1, 5)[int(id % 4)]) AS stars",
     )
     test = train.where("business_id = 'hot'")
-    predictions = collaborative.predict(collaborative.build_index(train, USER), test)
+    predictions = collaborative.predict(CoRatingIndex.of(train, USER), test)
     assert_same_rows(
         predictions.groupBy(F.round("prediction", 3)).count(), [(5.5, 50_000), (1.5, 50_000)]
     )
@@ -125,17 +126,17 @@ def test_a_business_that_everyone_rated_makes_no_pairs(spark):
 @pytest.mark.parametrize("kind", [USER, BUSINESS])
 def test_heavy_subjects_and_hubs_with_broadcast_pages(spark, awkward_dir, monkeypatch, kind):
     sql = USER_CF_PREDICT if kind == USER else ITEM_CF_PREDICT
-    monkeypatch.setattr(corating, "MAX_SUBJECT_LOAD", 30)
+    monkeypatch.setattr(paths, "MAX_SUBJECT_LOAD", 30)
     monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 5)
     train, test = read_split(spark, awkward_dir)
-    index = collaborative.build_index(train, kind)
+    index = CoRatingIndex.of(train, kind)
     assert len(index.hubs) > 3
     assert_same_rows(collaborative.predict(index, test.drop("stars")), run_sql(awkward_dir, sql))
 
 
 def test_paths_are_never_shuffled_one_by_one(spark, awkward_dir, capsys):
-    index = collaborative.build_index(read_train(spark, awkward_dir), USER)
-    index.neighbors(index.cells.drop("value")).explain()
+    index = CoRatingIndex.of(read_train(spark, awkward_dir), USER)
+    index.neighbors(index.cells.drop("value", "stars")).explain()
     index.pairs().explain()
     shuffles = re.findall(r"Exchange \w+\(.*", capsys.readouterr().out)
     assert shuffles and not [shuffle for shuffle in shuffles if "peer" in shuffle]

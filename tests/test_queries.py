@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from cofilter.operators import corating, graph, hubs, minhash, ordering, sets, tiling
+from cofilter.operators import graph, hubs, minhash, ordering, paths, sets, tiling
 from cofilter.queries import all_queries
 from tests.support import assert_same_rows, run_ahead, run_sql
 
@@ -17,14 +17,14 @@ STATEMENTS = {
 
 # With limits this low, a few hundred rows take the paths that hot keys and large tables take.
 LOW_LIMITS = [
-    (corating, "MAX_BROADCAST_BYTES", 0),
-    (corating, "MAX_SUBJECT_LOAD", 80),
-    (corating, "PAGE_PEERS", 4),
     (graph, "PEELS_PER_REWRITE", 2),
     (hubs, "MAX_HUBS", 3),
     (hubs, "MIN_HUB_SUPPORT", 20),
     (minhash, "CROWDED_BUCKET", 3),
     (ordering, "CHUNK_ROWS", 7),
+    (paths, "MAX_BROADCAST_BYTES", 0),
+    (paths, "MAX_SUBJECT_LOAD", 80),
+    (paths, "PAGE_PEERS", 4),
     (sets, "PAGE_TOKENS", 8),
     (tiling, "TILE_ROWS", 5),
 ]

@@ -8,7 +8,7 @@ import pytest
 from cofilter.functions.ratings import BUSINESS
 from cofilter.models.biases import fit_biases
 from cofilter.models.neighborhood import save_index
-from cofilter.operators.collaborative import build_index
+from cofilter.operators.corating import CoRatingIndex
 from cofilter.queries import streams_sql
 from cofilter.queries.common_sql import CATALOG, FEED
 from cofilter.sources.tables import read_train, stream_table
@@ -30,7 +30,7 @@ def saved_biases(train, folder):
 
 
 def saved_index(train, folder):
-    save_index(build_index(train, BUSINESS), folder)
+    save_index(CoRatingIndex.of(train, BUSINESS), folder)
     return [folder]
 
 
