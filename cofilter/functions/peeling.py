@@ -1,0 +1,34 @@
+"""Peeling a bounded block of the rating graph inside one task.
+
+The module is pickled by value, so executors need PyArrow but not this package.
+"""
+
+import sys
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def doomed_ids(links: pa.Table) -> pa.Table:
+    """List the `kind` and `id` of everyone that these links alone push out of the core.
+
+    Each link has both ids and, as `<kind>_spare`, how many links that id can still afford to lose.
+    """
+    spare, partners = {}, defaultdict(list)
+    for link in links.to_pylist():
+        user, business = ("user", link["user_id"]), ("business", link["business_id"])
+        spare[user], spare[business] = link["user_spare"], link["business_spare"]
+        partners[user].append(business)
+        partners[business].append(user)
+
+    doomed = [member for member, n_links in spare.items() if n_links < 0]
+    for member in doomed:
+        for partner in partners[member]:
+            spare[partner] -= 1
+            if spare[partner] == -1:
+                doomed.append(partner)
+    schema = pa.schema({"kind": pa.string(), "id": pa.string()})
+    return pa.Table.from_pylist([dict(zip(schema.names, member)) for member in doomed], schema)

@@ -28,8 +28,10 @@ from cofilter.runtime.session import concurrently
 MAX_ALS_IDS = 2**31 - 1
 MAX_ALS_RATINGS_PER_ID = 250_000
 
-RATINGS_PER_BLOCK = 5_000_000
-MIN_RATINGS_PER_BLOCK = 20_000
+# ALS exchanges factors between every block of users and every block of businesses.
+MAX_RATINGS_PER_BLOCK = 5_000_000
+MIN_RATINGS_PER_BLOCK_PAIR = 2_500
+
 REFRESH_PASSES = 3
 
 
@@ -107,9 +109,10 @@ class Trainer:
         encoded = materialize(
             rows.select(*(F.expr(_stand_in(kind)) for kind in KINDS), target.alias("target"))
         )
+        worthwhile = math.isqrt(self.n_ratings // MIN_RATINGS_PER_BLOCK_PAIR)
         blocks = max(
-            math.ceil(self.n_ratings / RATINGS_PER_BLOCK),
-            min(spark.sparkContext.defaultParallelism, self.n_ratings // MIN_RATINGS_PER_BLOCK),
+            math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK),
+            min(spark.sparkContext.defaultParallelism, worthwhile),
         )
         fitted = ALS(
             rank=settings.n_factors,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofilter.functions.peeling import doomed_ids
 from cofilter.functions.ratings import KINDS, PAIR, THIN_SUPPORT
 from cofilter.functions.scores import SIMILAR
 from cofilter.operators.jaccard import exact_set_pairs
@@ -15,8 +16,11 @@ from cofilter.operators.sets import SetFamily
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
-# Peeling filters the stored links by the ids removed so far, and rewrites them this rarely.
-PEELS_PER_REWRITE = 8
+# Peeling filters the stored links by the ids removed so far. After this many passes it rewrites
+# them, and peels ahead among the ids with fewer than FRAGILE_FACTOR times the links they need.
+PEELS_PER_REWRITE = 6
+FRAGILE_FACTOR = 3
+LINKS_PER_BLOCK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -89,21 +93,40 @@ def rating_core(ratings: DataFrame, min_links: int = THIN_SUPPORT + 1) -> DataFr
     links = materialize(usable(ratings).select(*PAIR).distinct())
     all_degrees = degrees = _degrees(links)
     peeled: list[DataFrame] = []
-    while not (thin := degrees.where(f"count < {min_links}")).isEmpty():
-        peeled.append(thin)
-        remaining = links
-        for kind in KINDS:
-            gone = stacked(peeled).where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id")
-            remaining = remaining.join(gone, f"{kind}_id", "left_anti")
-        if len(peeled) == PEELS_PER_REWRITE:
-            links = remaining = materialize(remaining)
-            peeled = []
-        degrees = _degrees(remaining)
+    while not (thin := materialize(degrees.where(f"count < {min_links}").drop("count"))).isEmpty():
+        if len(peeled) < PEELS_PER_REWRITE:
+            peeled.append(thin)
+        else:
+            links = materialize(_without(links, peeled))
+            peeled = [thin, _chain_reactions(links, degrees, min_links)]
+        degrees = _degrees(_without(links, peeled))
     return all_degrees.withColumnRenamed("count", "n_links").join(
         degrees.withColumnRenamed("count", "n_core_links"), ["kind", "id"]
     )
 
 
 def _degrees(links: DataFrame) -> DataFrame:
-    ends = (links.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id") for kind in KINDS)
-    return materialize(stacked(ends).groupBy("kind", "id").count())
+    ends = ", ".join(f"struct('{kind}' AS kind, {kind}_id AS id)" for kind in KINDS)
+    return materialize(links.selectExpr(f"inline(array({ends}))").groupBy("kind", "id").count())
+
+
+def _without(links: DataFrame, peeled: list[DataFrame]) -> DataFrame:
+    for kind in KINDS:
+        ids = stacked(peeled).where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id")
+        links = links.join(ids, f"{kind}_id", "left_anti")
+    return links
+
+
+def _chain_reactions(links: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
+    """Peel ahead among the ids with few links to spare, block by block.
+
+    A chain in which each removal causes one more would otherwise take a pass per member.
+    """
+    fragile = degrees.where(f"count < {FRAGILE_FACTOR * min_links}")
+    for kind in KINDS:
+        ids = fragile.where(f"kind = '{kind}'")
+        spare = ids.selectExpr(f"id AS {kind}_id", f"count - {min_links} AS {kind}_spare")
+        links = links.join(spare, f"{kind}_id")
+    links = materialize(links)
+    block = F.pmod(F.xxhash64("business_id"), links.count() // LINKS_PER_BLOCK + 1)
+    return materialize(links.groupBy(block).applyInArrow(doomed_ids, "kind string, id string"))

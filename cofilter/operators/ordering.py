@@ -27,7 +27,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     ordered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     counts = dict(ordered.groupBy(F.expr(_PARTITION)).count().collect())
     starts = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
-    start = f"array({', '.join(f'{n}L' for n in starts)})[{_PARTITION}]"
+    start = f"cast(split('{','.join(map(str, starts))}', ',') AS array<bigint>)[{_PARTITION}]"
     return ordered.withColumn(name, F.expr(f"{start} + {_ROW_IN_PARTITION}")).drop("_slot")
 
 

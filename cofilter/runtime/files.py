@@ -38,11 +38,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """Count the files and folders that match a glob pattern."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return 0 if matches is None else len(matches)
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Tell whether the name of everything in an existing folder matches a glob pattern."""
+    system, location = locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(location)) == len(system.listStatus(location, matching))
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -6,6 +6,8 @@ Jobs write every intermediate result that they use twice, or look rows up in, as
 * Spark plans the next join from its measured size, and so broadcasts it only while it is small;
 * beyond that size both sides of the join are plain shuffles, which is the shape in which adaptive
   execution splits a hot key over many tasks.
+
+The tables are removed at the end of their `scratch_scope`, or else when the application exits.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ _WRITE_OPTIONS = {
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_until_exit: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,13 +53,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    return files.child(_scope.get() or shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return _new_path(_scope.get() or shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and read that in their own or a given session."""
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = _new_path(_scope.get() or _folder_until_exit(spark), "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -76,3 +79,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         system.delete(location, True)
+
+
+def _folder_until_exit(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _until_exit:
+        own_folder = _new_path(shared, "tables")
+        system, location = files.locate(spark, own_folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _until_exit[shared] = own_folder
+    return _until_exit[shared]
+
+
+def _new_path(folder: str, label: str) -> str:
+    return files.child(folder, f"{label}-{uuid.uuid4().hex}")

@@ -1,7 +1,7 @@
 """Result files: ordered CSV, Parquet tables and small reports.
 
-An output is a folder of part files. Writing it again replaces it, but only if it is empty or looks
-like an earlier output, so that a mistyped path cannot cost anyone their data.
+An output is a folder of part files. Writing it again replaces it, but only if this library wrote
+all that it holds, so that a mistyped path cannot cost anyone their data.
 """
 
 from __future__ import annotations
@@ -18,21 +18,22 @@ PAIR_FILE_SCHEMA = "business_id_1 string, business_id_2 string, similarity doubl
 PREDICTION_FILE_SCHEMA = "user_id string, business_id string, prediction double"
 SUMMARY_FILE = "_summary.json"
 
-_OUTPUT_FILES = "{part-*,.part-*,_SUCCESS,_temporary,_summary.json*,._*.crc,.spark-staging-*}"
+# Part files carry this name, by which a later run knows them as its own to replace.
+_PART_NAME = "part-cofilter"
+_OUTPUT_FILES = f"{{,.}}{{{_PART_NAME}-,{SUMMARY_FILE},_SUCCESS,_temporary,spark-staging-}}*"
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Raise `FileExistsError` if `path` holds anything but an earlier output."""
-    n_entries = files.count_matches(spark, files.child(path, "*"))
-    if files.is_file(spark, path) or (
-        n_entries and n_entries > files.count_matches(spark, files.child(path, _OUTPUT_FILES))
+    if files.exists(spark, path) and (
+        files.is_file(spark, path) or not files.holds_only(spark, path, _OUTPUT_FILES)
     ):
         raise FileExistsError(f"{path} is not an earlier output, and will not be replaced")
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     check_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("mapreduce.output.basename", _PART_NAME)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -82,6 +83,7 @@ def _read_csv(spark: SparkSession, path: str, schema: str, separator: str | None
         header=True,
         sep=separator or ",",
         ignoreLeadingWhiteSpace=not separator,
+        multiLine=bool(separator),
         # With the default null value, a quoted empty id would come back as null too.
         nullValue="\0",
     )

@@ -118,8 +118,9 @@ def test_an_unknown_case_writes_nothing(spark, folder):
     assert not (folder / "out").exists()
 
 
-@pytest.mark.parametrize("output", ["@", "@train.csv"])
-def test_other_files_are_never_replaced(folder, run, output):
+@pytest.mark.parametrize("output", ["@", "@train.csv", "@table"])
+def test_other_files_are_never_replaced(spark, folder, run, output):
+    spark.range(1).write.parquet(str(folder / "table"))
     with pytest.raises(FileExistsError):
         run(f"similar-pairs @train.csv {output}")
     assert (folder / "train.csv").is_file()
@@ -144,6 +145,6 @@ def test_unlabelled_and_incomplete_rows_stay(spark, tmp_path):
 
 @pytest.mark.parametrize("separator", [", ", ","])
 def test_odd_ids_survive_a_pair_file(spark, tmp_path, separator):
-    rows = [(" a", "b ", 0.5), ('"a"', "b, c", 2 / 3), ("", "-é", 1.0), ("#a", "b\\", 0.75)]
+    rows = [(" a", "b ", 0.5), ('"a"', "b, c", 2 / 3), ("", "-é\n", 1.0), ("#a", "b\\", 0.75)]
     outputs.write_pair_file(frame(spark, rows, outputs.PAIR_FILE_SCHEMA), str(tmp_path), separator)
     assert_same_rows(outputs.read_pair_file(spark, str(tmp_path), separator), rows)

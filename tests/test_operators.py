@@ -13,7 +13,7 @@ from cofilter.functions.scores import bounded
 from cofilter.operators import collaborative, evaluation, hubs, paths, tiling
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.fallbacks import fill_predictions, thin_listings, with_catalog_fallback
-from cofilter.operators.graph import connected_components
+from cofilter.operators.graph import connected_components, rating_core
 from cofilter.operators.jaccard import exact_candidates, similar_pairs_exact
 from cofilter.operators.ordering import number_within
 from cofilter.operators.sets import SetFamily
@@ -92,6 +92,17 @@ def test_a_long_chain_is_one_component(spark):
     assert labels[500] == labels[501]
 
 
+def test_a_long_chain_reaction_leaves_only_the_core(spark):
+    chain = [(f"u{n}", f"b{n + k}", 3.0) for n in range(2000) for k in range(4)]
+    clique = [(f"cu{n}", f"cb{k}", 3.0) for n in range(4) for k in range(4)]
+    core = rating_core(ratings_frame(spark, [*chain, *clique, ("cu0", "b0", 3.0)]))
+    assert_same_rows(
+        core,
+        [("user", f"cu{n}", 4 + (n == 0), 4) for n in range(4)]
+        + [("business", f"cb{n}", 4, 4) for n in range(4)],
+    )
+
+
 @pytest.mark.parametrize("percent", [10, 75])
 def test_exact_search_at_other_thresholds(spark, awkward_dir, percent):
     sql = f"""

@@ -17,7 +17,8 @@ STATEMENTS = {
 
 # With limits this low, a few hundred rows take the paths that hot keys and large tables take.
 LOW_LIMITS = [
-    (graph, "PEELS_PER_REWRITE", 2),
+    (graph, "LINKS_PER_BLOCK", 40),
+    (graph, "PEELS_PER_REWRITE", 1),
     (hubs, "MAX_HUBS", 3),
     (hubs, "MIN_HUB_SUPPORT", 20),
     (minhash, "CROWDED_BUCKET", 3),
