@@ -13,14 +13,14 @@ from cofilter.functions.ratings import THIN_SUPPORT
 from cofilter.functions.scores import BOUNDING_POLICIES, SIMILAR
 from cofilter.models import retrieval
 from cofilter.models.biases import fit_biases
-from cofilter.models.factors import fit_factors
+from cofilter.models.factors import continue_training, fit_factors, fold_in_users
 from cofilter.models.rating_model import BIASED_FACTORS, PLAIN_FACTORS, RatingModel
 from cofilter.operators.minhash import Banding
 from cofilter.operators.neighbor_lists import LIST_LENGTH
 from cofilter.plans import loading, predict
 from cofilter.plans.refresh import CurrentRatings
 from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs_in_csv
-from cofilter.queries import all_queries
+from cofilter.queries import all_queries, streams
 from cofilter.runtime.scratch import scratch_scope
 from cofilter.runtime.session import session_builder
 from cofilter.sources.outputs import SEPARATOR, write_table
@@ -68,7 +68,18 @@ def _hybrid(spark: SparkSession, args: Namespace) -> Figures:
 
 def _train(spark: SparkSession, args: Namespace) -> Figures:
     """Train a model and save it as the next version in a folder."""
-    model = _TRAINERS[args.kind](read_ratings_csv(spark, args.train_csv)).save(args.model)
+    model = _TRAINERS[args.kind](read_ratings_csv(spark, args.train_csv))
+    return _model_size(model.save(args.model))
+
+
+def _update_model(spark: SparkSession, args: Namespace) -> Figures:
+    """Train a saved model further on all ratings, old and new, and save the next version."""
+    model, ratings = RatingModel.load(spark, args.model), read_ratings_csv(spark, args.ratings_csv)
+    update = fold_in_users if args.new_users_only else continue_training
+    return _model_size(update(model, ratings).save(args.model))
+
+
+def _model_size(model: RatingModel) -> Figures:
     return {"n_users": model.users.count(), "n_businesses": model.businesses.count()}
 
 
@@ -109,13 +120,21 @@ def _query(spark: SparkSession, args: Namespace) -> Figures:
     return {"n_rows": write_table(result, args.output).count()}
 
 
+def _stream(spark: SparkSession, args: Namespace) -> Figures:
+    """Start or resume a streaming query, which keeps its tables and progress in a folder."""
+    result = getattr(streams, args.job)(spark, args.data_dir, args.output, args.every)
+    return {"n_rows": result.count()}
+
+
 def build_parser() -> ArgumentParser:
     """Describe all commands and their arguments."""
     parser = ArgumentParser(prog="cofilter", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    stream_jobs = [name for name in all_queries() if hasattr(streams, name)]
     special = {
         "case": {"type": int, "choices": sorted(predict.CASES)},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
+        "job": {"choices": stream_jobs, "metavar": "job", "help": "%(choices)s"},
         "--separator": {"default": SEPARATOR, "help": "between the fields of the output"},
     }
 
@@ -144,6 +163,8 @@ def build_parser() -> ArgumentParser:
 
     train = command(_train, "train_csv", "model")
     train.add_argument("--kind", choices=sorted(_TRAINERS), default="biased-factors")
+    update = command(_update_model, "model", "ratings_csv")
+    update.add_argument("--new-users-only", action="store_true", help="change no existing value")
     command(_score, "model", "test_csv", "output", "--separator")
     recommend = command(_recommend, "model", "ratings_csv", "output")
     recommend.add_argument("-k", type=int, default=LIST_LENGTH, help="businesses per user")
@@ -153,6 +174,8 @@ def build_parser() -> ArgumentParser:
     command(_load_catalog, "catalog_json", "output")
     command(_merge_ratings, "ratings_csv", "table")
     command(_query, "name", "data_dir", "output")
+    stream = command(_stream, "job", "data_dir", "output")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
 

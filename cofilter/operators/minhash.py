@@ -78,10 +78,11 @@ def business_signatures(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -
 
 
 def set_bands(family: SetFamily, banding: Banding) -> DataFrame:
-    """The bands of the same signatures, once per distinct set."""
+    """The bands of the same signatures, once per distinct set, with a hash of each as `digest`."""
     signature = signature_of(banding.hashes("number", family.n_elements))
     signatures = family.element_numbers().groupBy("set_no", "size", "copies").agg(signature)
-    return cut_into_bands(materialize(signatures), banding)
+    bands = cut_into_bands(materialize(signatures), banding)
+    return bands.withColumn("digest", F.xxhash64(*BUCKET))
 
 
 def cut_into_bands(signatures: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
@@ -92,13 +93,13 @@ def cut_into_bands(signatures: DataFrame, banding: Banding = AFFINE_BANDING) ->
     return signatures.selectExpr("*", bands).drop("signature")
 
 
-def _buckets_above(bands: DataFrame, n_rows: int) -> DataFrame:
-    return materialize(bands.groupBy(*BUCKET).count().where(f"count > {n_rows}").drop("count"))
+def _buckets_above(bands: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    return materialize(bands.groupBy(*keys).count().where(f"count > {n_rows}").drop("count"))
 
 
 def _colliding_businesses(ratings: DataFrame, banding: Banding) -> DataFrame:
     bands = cut_into_bands(materialize(business_signatures(ratings, banding)), banding)
-    return bands.join(_buckets_above(bands, 1), BUCKET, "left_semi")
+    return bands.join(_buckets_above(bands, BUCKET, 1), BUCKET, "left_semi")
 
 
 def colliding_buckets(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
@@ -126,15 +127,20 @@ def bucket_pages(
     )
 
 
-def collisions(bands: DataFrame, max_bucket: int | None = None) -> DataFrame:
-    """One row for every band on which two different sets agree, the lower `set_no` first."""
+def collisions(
+    bands: DataFrame, keys: Sequence[str] = ("digest", *BUCKET), max_bucket: int | None = None
+) -> DataFrame:
+    """One row for every band on which two different sets agree, the lower `set_no` first.
+
+    The digest leads the keys because it sorts fast. On its own it may add a stray pair.
+    """
     first, second = (
         bands.selectExpr(
-            *BUCKET, f"set_no AS set_{end}", f"size AS size_{end}", f"copies AS copies_{end}"
+            *keys, f"set_no AS set_{end}", f"size AS size_{end}", f"copies AS copies_{end}"
         )
         for end in (1, 2)
     )
-    return tiled_join(first, second, BUCKET, max_bucket).where("set_1 < set_2")
+    return tiled_join(first, second, keys, max_bucket).where("set_1 < set_2")
 
 
 def lsh_set_pairs(
@@ -146,14 +152,15 @@ def lsh_set_pairs(
     through the exact search instead, which finds all their similar pairs without trying each.
     """
     bands = set_bands(family, banding)
-    crowded = _buckets_above(bands, CROWDED_BUCKET)
+    crowded = _buckets_above(bands, ["digest"], CROWDED_BUCKET)
+    uncrowded = bands.join(crowded, "digest", "left_anti").hint("merge")
     candidates = (
-        collisions(bands.join(crowded, BUCKET, "left_anti").hint("merge"), CROWDED_BUCKET)
+        collisions(uncrowded, ["digest"], CROWDED_BUCKET)
         .where(f"least(size_1, size_2) >= floor(greatest(size_1, size_2) * {threshold})")
         .select("set_1", "set_2")
     )
     if not crowded.isEmpty():
-        crowd = bands.join(crowded, BUCKET, "left_semi").select("set_no").distinct()
+        crowd = bands.join(crowded, "digest", "left_semi").select("set_no").distinct()
         pages = family.pages.join(materialize(crowd), "set_no", "left_semi")
         candidates = candidates.unionByName(
             exact_candidates(pages, threshold).selectExpr(

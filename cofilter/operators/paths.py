@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.operators.tiling import MAX_TASKS, PAIRS_PER_TASK, task_count
+from cofilter.operators.tiling import MAX_TASKS, ROWS_PER_TASK, task_count
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
 PAGE_PEERS = 1024
 MAX_BROADCAST_BYTES = 96 * 2**20
-MAX_SUBJECT_LOAD = PAIRS_PER_TASK // 2
+MAX_SUBJECT_LOAD = ROWS_PER_TASK // 2
 
 
 @dataclass(frozen=True)

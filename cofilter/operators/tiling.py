@@ -17,23 +17,27 @@ from pyspark.sql import functions as F
 from cofilter.runtime.scratch import materialize
 
 TILE_ROWS = 1024
-PAIRS_PER_TASK = 500_000
+ROWS_PER_TASK = 500_000
 MAX_TASKS = 200_000
 
+# Passing this many pairs on costs a task about as much as shuffling and sorting one row.
+STREAMED_PAIRS_PER_ROW = 8
+
 
 class Tiles(NamedTuple):
-    """Two sides that meet on `keys` in groups of bounded size, and form `n_pairs` pairs."""
+    """Two sides of `n_rows` in all, which meet on `keys` in bounded groups and form `n_pairs`."""
 
     left: DataFrame
     right: DataFrame
     keys: list[str]
+    n_rows: int
     n_pairs: float
 
 
-def task_count(spark: SparkSession, n_pairs: float, per_task: int = PAIRS_PER_TASK) -> int:
-    """How many tasks should share `n_pairs` pairs: full waves over the cores, up to a limit."""
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should share `n_rows` rows: full waves over the cores, up to a limit."""
     cores = spark.sparkContext.defaultParallelism
-    return min(MAX_TASKS, cores * max(1, math.ceil(n_pairs / per_task / cores)))
+    return min(MAX_TASKS, cores * max(1, math.ceil(n_rows / ROWS_PER_TASK / cores)))
 
 
 def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> Tiles:
@@ -47,11 +51,12 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int)
         .groupBy(*keys)
         .agg(F.sum("n_left").alias("n_left"), F.sum("n_right").alias("n_right"))
     )
-    n_pairs, largest = counts.selectExpr(
-        "sum(double(n_left) * n_right)", "max(greatest(n_left, n_right))"
-    ).first()
-    if (largest or 0) <= tile_rows:
-        return Tiles(left, right, list(keys), n_pairs or 0)
+    sizes = counts.selectExpr(
+        "sum(n_left + n_right)", "sum(double(n_left) * n_right)", "max(greatest(n_left, n_right))"
+    )
+    n_rows, n_pairs, largest = (size or 0 for size in sizes.first())
+    if largest <= tile_rows:
+        return Tiles(left, right, list(keys), n_rows, n_pairs)
 
     crowded = materialize(
         counts.where(f"greatest(n_left, n_right) > {tile_rows}").selectExpr(
@@ -72,6 +77,7 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int)
         salted(left, "left", "right"),
         salted(right, "right", "left"),
         [*keys, "_left_tile", "_right_tile"],
+        n_rows,
         n_pairs,
     )
 
@@ -87,7 +93,7 @@ def tiled_join(
     if max_matches is not None and max_matches <= TILE_ROWS:
         return left.join(right, list(keys))
     tiles = tile(left, right, keys, TILE_ROWS)
-    tasks = task_count(left.sparkSession, tiles.n_pairs, per_task=8 * PAIRS_PER_TASK)
+    tasks = task_count(left.sparkSession, tiles.n_rows + tiles.n_pairs / STREAMED_PAIRS_PER_ROW)
     return (
         tiles.left.repartition(tasks, *tiles.keys)
         .join(tiles.right.repartition(tasks, *tiles.keys).hint("merge"), tiles.keys)

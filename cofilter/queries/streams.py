@@ -1,4 +1,8 @@
-"""The streaming jobs, each run until it has caught up with its input."""
+"""The streaming jobs on the standard tables.
+
+By default each runs in a new folder until it has caught up with its input. Given an `output`
+folder it resumes what it stored there, and given an interval in `every` it keeps running.
+"""
 
 from __future__ import annotations
 
@@ -8,63 +12,90 @@ from cofilter.functions.ratings import BUSINESS
 from cofilter.models.biases import fit_biases
 from cofilter.models.neighborhood import save_index
 from cofilter.operators.corating import CoRatingIndex
+from cofilter.runtime.files import child
 from cofilter.runtime.scratch import scratch_path
 from cofilter.sources.tables import read_train, stream_table
+from cofilter.sources.versions import VersionedFolder
 from cofilter.streaming import catalog, feed, serving
 
 
-def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ratings_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Turn the feed into a clean table with each rating once, setting invalid ones aside."""
-    return feed.ingest_ratings(_feed(spark, data_dir), scratch_path(spark, "ingest")).wait()
+    output = output or scratch_path(spark, "ingest")
+    return feed.ingest_ratings(_feed(spark, data_dir), output, every).wait()
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each user's current rating of each business."""
-    return feed.track_latest_ratings(_feed(spark, data_dir), scratch_path(spark, "latest")).wait()
+    output = output or scratch_path(spark, "latest")
+    return feed.track_latest_ratings(_feed(spark, data_dir), output, every).wait()
 
 
-def stream_business_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_business_stats(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each business's support and mean over the training ratings and the feed."""
-    train, output = read_train(spark, data_dir), scratch_path(spark, "stats")
-    return feed.track_business_stats(train, _feed(spark, data_dir), output).wait()
+    train, output = read_train(spark, data_dir), output or scratch_path(spark, "stats")
+    return feed.track_business_stats(train, _feed(spark, data_dir), output, every).wait()
 
 
-def stream_weekly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each business's volume and mean over sliding weeks."""
-    return feed.track_weekly_ratings(_feed(spark, data_dir), scratch_path(spark, "weeks")).wait()
+    output = output or scratch_path(spark, "weeks")
+    return feed.track_weekly_ratings(_feed(spark, data_dir), output, every).wait()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch, day by day, how well a fixed bias model predicts the ratings that arrive."""
-    model_path, output = scratch_path(spark, "model"), scratch_path(spark, "errors")
-    fit_biases(read_train(spark, data_dir)).save(model_path)
-    return feed.monitor_errors(model_path, _feed(spark, data_dir), output).wait()
+    output = output or scratch_path(spark, "errors")
+    model = VersionedFolder(spark, child(output, "model"))
+    if not model.latest():
+        fit_biases(read_train(spark, data_dir)).save(model.path)
+    return feed.monitor_errors(model.path, _feed(spark, data_dir), output, every).wait()
 
 
-def stream_fallback_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fallback_exits(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Detect the rating with which a business stops needing the catalogue fallback."""
-    train, output = read_train(spark, data_dir), scratch_path(spark, "exits")
-    return feed.track_fallback_exits(train, _feed(spark, data_dir), output).wait()
+    train, output = read_train(spark, data_dir), output or scratch_path(spark, "exits")
+    return feed.track_fallback_exits(train, _feed(spark, data_dir), output, every).wait()
 
 
-def stream_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_similar_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the table of similar businesses current, adding and withdrawing pairs."""
-    train, output = read_train(spark, data_dir), scratch_path(spark, "pairs")
-    return serving.track_similar_pairs(train, _feed(spark, data_dir), output).wait()
+    train, output = read_train(spark, data_dir), output or scratch_path(spark, "pairs")
+    return serving.track_similar_pairs(train, _feed(spark, data_dir), output, every).wait()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Answer the test pairs, read as a stream of requests, from a stored item-based model."""
-    index_path = scratch_path(spark, "index")
-    save_index(CoRatingIndex.of(read_train(spark, data_dir), BUSINESS), index_path)
+    output = output or scratch_path(spark, "answers")
+    model = VersionedFolder(spark, child(output, "model"))
+    if not model.latest():
+        save_index(CoRatingIndex.of(read_train(spark, data_dir), BUSINESS), model.path)
     requests = stream_table(spark, data_dir, "test_ratings")
-    return serving.score_requests(index_path, requests, scratch_path(spark, "answers")).wait()
+    return serving.score_requests(model.path, requests, output, every).wait()
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalog_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the catalogue current from its stream of JSON lines."""
     lines = stream_table(spark, data_dir, "catalog_lines")
-    return catalog.track_catalog(lines, scratch_path(spark, "catalog")).wait()
+    return catalog.track_catalog(lines, output or scratch_path(spark, "catalog"), every).wait()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ def test_a_saved_model_scores_and_recommends(folder, run):
     assert run("recommend @model @train.csv @lists -k 2 --min-support 1") == {"n_rows": 14}
 
 
+def test_a_saved_model_takes_new_users(folder, run):
+    (folder / "new.csv").write_text(f"{HEADER}\nu8,b1,4\nu9,b9,4\n")
+    run("train @train.csv @model --kind biases")
+    assert run("update-model @model @new.csv --new-users-only") == {"n_users": 8, "n_businesses": 7}
+
+
 def test_loading_twice_loads_nothing_twice(spark, folder, run):
     (folder / "export.csv").write_text(f"{HEADER}\nu1,b1,4\nu1,b2,five\n")
     assert run("load-ratings @export.csv @loaded") == {"n_ratings": 1}
@@ -112,6 +118,12 @@ def test_a_query_runs_by_name(run, small_dir):
     assert run(f"query ratings_quality_report {small_dir} @report") == {"n_rows": 2}
 
 
+def test_a_stream_that_is_run_again_adds_nothing(run, small_dir):
+    command = f"stream stream_ratings_ingest {small_dir} @clean"
+    first = run(command)
+    assert first["n_rows"] > 0 and run(command) == first
+
+
 def test_an_unknown_case_writes_nothing(spark, folder):
     with pytest.raises(ValueError, match="case must be"):
         run_case_on_csv(spark, f"{folder}/train.csv", f"{folder}/test.csv", 5, f"{folder}/out")
