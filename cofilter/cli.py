@@ -7,10 +7,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cofilter.functions.ratings import THIN_SUPPORT
-from cofilter.functions.scores import BOUNDING_POLICIES, SIMILAR
+from cofilter.functions.scores import BOUNDING_POLICIES, SIMILAR, as_fraction
 from cofilter.models import retrieval
 from cofilter.models.biases import fit_biases
 from cofilter.models.factors import continue_training, fit_factors, fold_in_users
@@ -126,6 +127,11 @@ def _stream(spark: SparkSession, args: Namespace) -> Figures:
     return {"n_rows": result.count()}
 
 
+def threshold(text: str) -> float:
+    """Parse a similarity threshold."""
+    return float(as_fraction(float(text)))
+
+
 def build_parser() -> ArgumentParser:
     """Describe all commands and their arguments."""
     parser = ArgumentParser(prog="cofilter", description=__doc__)
@@ -148,7 +154,7 @@ def build_parser() -> ArgumentParser:
 
     pairs = command(_similar_pairs, "ratings_csv", "output", "--separator")
     pairs.add_argument("--exact", action="store_true", help="miss no pair")
-    pairs.add_argument("--threshold", type=float, default=SIMILAR)
+    pairs.add_argument("--threshold", type=threshold, default=SIMILAR)
     pairs.add_argument("--bands", type=int, default=Banding.n_bands)
     pairs.add_argument("--band-width", type=int, default=Banding.band_width)
 
@@ -183,5 +189,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its scratch tables afterwards."""
     args = build_parser().parse_args(argv)
     spark = session_builder().getOrCreate()
-    with scratch_scope(spark):
-        print(json.dumps(args.run(spark, args)))
+    try:
+        with scratch_scope(spark):
+            print(json.dumps(args.run(spark, args)))
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"cofilter: {error}") from error

@@ -52,11 +52,10 @@ def triangular_factors(problems: pa.Array) -> pa.Array:
 
 def closest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """List for each vector the `count` centres with the highest dot product, best first."""
-    matrix = to_matrix(vectors)
-    closest = [
-        np.argsort(-matrix[start : start + QUERIES_PER_PRODUCT] @ centres.T)[:, :count].astype("i4")
-        for start in range(0, len(matrix), QUERIES_PER_PRODUCT)
-    ]
+    matrix, count, closest = to_matrix(vectors), min(count, len(centres)), []
+    for start in range(0, len(matrix), QUERIES_PER_PRODUCT):
+        distances = -matrix[start : start + QUERIES_PER_PRODUCT] @ centres.T
+        closest.append(np.argpartition(distances, [0, count - 1])[:, :count].astype(np.int32))
     return to_lists(np.concatenate(closest))
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import BUSINESS, KINDS, USER
 from cofilter.functions.scores import bounded, dot_product
+from cofilter.operators.ids import narrowed
+from cofilter.runtime.session import concurrently
 from cofilter.sources.versions import VersionedFolder
 
 
@@ -57,6 +60,11 @@ class RatingModel:
         """A copy in which one kind of id has a new table."""
         return replace(self, users=table) if kind == USER else replace(self, businesses=table)
 
+    def restricted_to(self, pairs: DataFrame) -> RatingModel:
+        """The part of the model that a few pairs need, so that the rest is never shuffled."""
+        steps = (partial(narrowed, self.side(k), "id", pairs.select(f"{k}_id")) for k in KINDS)
+        return RatingModel(self.settings, self.mean, *concurrently(pairs.sparkSession, *steps))
+
     def export(self) -> DataFrame:
         """Both tables as one, with each row's `kind` and the `overall_mean`."""
         users, businesses = (self.side(kind).withColumn("kind", F.lit(kind)) for kind in KINDS)

@@ -11,7 +11,7 @@ hubs they share, which make no paths (`cofilter.operators.hubs`).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cofilter.functions.ratings import opposite
 from cofilter.functions.scores import cosine, denoised
 from cofilter.operators.hubs import Hubs
-from cofilter.operators.ids import RatedIds
+from cofilter.operators.ids import RatedIds, narrowed
 from cofilter.operators.paths import PeerPages, Spread
 from cofilter.operators.ratings import usable
 from cofilter.operators.shortlists import Shortlist
@@ -86,6 +86,25 @@ class CoRatingIndex:
         )
         return cls(kind, ids, hubs, cells, profiles, PeerPages.pack(entries, ids.side(other)))
 
+    def restricted_to(self, pairs: DataFrame) -> CoRatingIndex:
+        """The part of a large index that a few pairs need, so that the rest is never shuffled."""
+        if self.pages.is_small():
+            return self
+        ids = RatedIds(
+            narrowed(self.ids.users, "id", pairs.select("user_id")),
+            narrowed(self.ids.businesses, "id", pairs.select("business_id")),
+        )
+        subjects, vias = (ids.side(kind).select("idx") for kind in (self.kind, opposite(self.kind)))
+        cells = narrowed(self.cells, "subject", subjects)
+        pages = narrowed(self.pages.table, "via", cells.select("via").union(vias))
+        return replace(
+            self,
+            ids=ids,
+            cells=cells,
+            profiles=self.profiles if self.hubs else narrowed(self.profiles, "subject", subjects),
+            pages=replace(self.pages, table=pages),
+        )
+
     def locate(self, pairs: DataFrame) -> DataFrame:
         """Add `subject`, `via`, `via_support` and both means, which are null for unknown ids."""
         return _in_roles(self.ids.look_up(pairs), self.kind)
@@ -169,7 +188,8 @@ class CoRatingIndex:
                 paths, keys = paths.unionByName(extra, allowMissingColumns=True), _PAIR[1:]
         constants = [*carried, "degree", "peer_degree", *self.hubs.columns()]
         constants += self.hubs.columns("peer_")
-        return self._with_weight(paths.groupBy(*keys, *constants).agg(*_path_sums()))
+        kept = (F.expr(f"max({name}) AS {name}") for name in constants)
+        return self._with_weight(paths.groupBy(*keys).agg(*kept, *_path_sums()))
 
     def _with_weight(self, sums: DataFrame) -> DataFrame:
         """Add the hubs' share to the sums over paths, and take the cosine."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import KINDS, USER
 from cofilter.operators.ordering import number_rows
+from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
 
@@ -18,6 +19,11 @@ def distinct_ids(ratings: DataFrame, kind: str) -> DataFrame:
     return ratings.select(F.col(f"{kind}_id").alias("id")).dropna().distinct()
 
 
+def narrowed(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Keep the rows whose `column` is among `values`. With few values, `table` is only scanned."""
+    return materialize(table.join(materialize(values.toDF(column).distinct()), column, "left_semi"))
+
+
 def id_universe(train: DataFrame, test: DataFrame, kind: str) -> DataFrame:
     """List the users or businesses of two tables together: `id`, `in_train` and `in_test`."""
     return (

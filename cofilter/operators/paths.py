@@ -71,14 +71,17 @@ class PeerPages:
         table, (n_words,) = concurrently(vias.sparkSession, lambda: materialize(pages), words.first)
         return cls(table, 8 * len(fields) * (n_words or 0))
 
+    def is_small(self) -> bool:
+        """Tell whether the pages are sure to fit into a broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def walk(self, links: DataFrame, spread: Spread) -> DataFrame:
         """Repeat links of `subject`, `load`, `via` and `via_support` for the via's other peers.
 
         The result is partitioned by `part`, which is the same for all rows of one subject and peer,
         so joins and aggregations whose keys include it need no further shuffle.
         """
-        fits = self.n_bytes <= MAX_BROADCAST_BYTES
-        paths = self._broadcast(links, spread) if fits else self._shuffled(links, spread)
+        paths = self._broadcast(links, spread) if self.is_small() else self._shuffled(links, spread)
         return paths.where("subject != peer")
 
     def _shuffled(self, links: DataFrame, spread: Spread) -> DataFrame:

@@ -29,7 +29,7 @@ from cofilter.sources.rating_files import read_ratings_csv
 log = logging.getLogger(__name__)
 
 # The files that the hybrid job looks for in its input folder.
-TRAINING_FILES = "*train*.csv"
+TRAINING_FILE = "*train*.csv"
 CATALOG_FILE = "business.json"
 
 
@@ -159,9 +159,10 @@ def run_hybrid_on_files(
 ) -> PredictionRun:
     """Run the hybrid predictor on a folder that holds the training CSV and the catalogue."""
     outputs.check_replaceable(spark, output)
+    train_csv = files.only_match(spark, files.child(folder, TRAINING_FILE))
     train, test, catalog = concurrently(
         spark,
-        lambda: read_ratings_csv(spark, files.child(folder, TRAINING_FILES)),
+        lambda: read_ratings_csv(spark, train_csv),
         lambda: read_ratings_csv(spark, test_csv),
         lambda: read_catalog_json(spark, files.child(folder, CATALOG_FILE)),
     )

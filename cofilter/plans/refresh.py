@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import PAIR
 from cofilter.functions.scores import SIMILAR
+from cofilter.operators.ids import narrowed
 from cofilter.operators.jaccard import exact_set_pairs, listed_pairs, similar_pairs_exact
 from cofilter.operators.pairs import BUSINESS_PAIR
 from cofilter.operators.ratings import current_ratings, followed_by_feed, interactions, usable
@@ -131,22 +132,40 @@ class SimilarPairs:
         self._raters.upsert(fresh)
 
     def _search_around(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
-        """Search the businesses that share a rater with a changed one of comparable size."""
+        family = SetFamily.of(narrowed(edges, "business_id", self._within_reach(changed, edges)))
+        sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
+        similar = exact_set_pairs(family, self._threshold)
+        return listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
+
+    def _within_reach(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
+        """The changed businesses, and those of comparable size that share a rater with one.
+
+        Sizes are compared by their powers of two. A business far larger than all others changes
+        with every batch, but has nobody within reach and so costs no search.
+        """
         size_class = F.expr("length(bin(count(*))) AS size_class")
         classes = materialize(edges.groupBy("business_id").agg(size_class))
         reach = math.ceil(-math.log2(self._threshold))
-        comparable = classes.join(changed, "business_id").withColumn(
-            "size_class", F.expr(f"explode(sequence(size_class - {reach}, size_class + {reach}))")
+        comparable = materialize(
+            classes.join(changed, "business_id")
+            .selectExpr(
+                "business_id",
+                "size_class AS own_class",
+                f"explode(sequence(size_class - {reach}, size_class + {reach})) AS size_class",
+            )
+            # There are at most 64 classes.
+            .join(F.broadcast(classes.groupBy("size_class").count()), "size_class")
+            .where("count > 1 OR size_class != own_class")
         )
         probe = ["user_id", "size_class"]
-        probes = _distinct(edges.join(materialize(comparable), "business_id"), *probe)
-        partners = edges.join(classes, "business_id").join(probes, probe, "left_semi")
-        nearby = edges.join(_distinct(partners, "business_id"), "business_id", "left_semi")
-
-        family = SetFamily.of(materialize(nearby))
-        sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
-        similar = exact_set_pairs(family, self._threshold)
-        return listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
+        probes = _distinct(edges.join(comparable, "business_id"), *probe)
+        return (
+            edges.join(probes, "user_id", "left_semi")
+            .join(classes, "business_id")
+            .join(probes, probe, "left_semi")
+            .select("business_id")
+            .union(comparable.select("business_id"))
+        )
 
 
 def pair_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -45,6 +45,15 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(system.listStatus(location)) == len(system.listStatus(location, matching))
 
 
+def only_match(spark: SparkSession, pattern: str) -> str:
+    """Return the one path that matches a glob pattern."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    if len(matches) != 1:
+        raise FileNotFoundError(f"Expected one match for {pattern}, but found {len(matches)}")
+    return matches[0].getPath().toString()
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON document."""
     system, location = locate(spark, path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofilter.operators.ordering import running_total
 from cofilter.runtime.scratch import materialize
 
 
@@ -24,10 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.orderBy(*split))
-    offsets = materialize(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("slot").alias("last_slot"))
-        .select(*split, (lines_so_far - F.col("last_slot")).alias("offset"))
-    )
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("slot").alias("last"))
+    ends = running_total(splits, split, "n_lines", "lines_so_far")
+    offsets = materialize(ends.selectExpr(*split, "lines_so_far - last AS offset"))
     return lines.join(offsets, split).selectExpr("slot + offset AS seq", "file_name", "line")

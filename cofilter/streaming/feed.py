@@ -147,7 +147,8 @@ def monitor_errors(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = (
-            model.predict(batch)
+            model.restricted_to(batch)
+            .predict(batch)
             .groupBy(rated_day().alias("rated_day"))
             .agg(
                 F.expr("count(*) AS n_ratings"),

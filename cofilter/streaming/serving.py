@@ -29,7 +29,8 @@ def score_requests(
     make_folder(spark, answers)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_table(collaborative.predict(index, batch), child(answers, f"batch={batch_id}"))
+        predictions = collaborative.predict(index.restricted_to(batch), batch)
+        write_table(predictions, child(answers, f"batch={batch_id}"))
 
     def read() -> DataFrame:
         return spark.read.schema(ANSWER_SCHEMA).parquet(answers).drop("batch")

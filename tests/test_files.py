@@ -85,6 +85,12 @@ def test_hybrid_takes_unseen_businesses_from_the_catalogue(folder, run):
     assert predictions_in(folder / "out")[5::2] == [2.5, 2.5]
 
 
+def test_hybrid_does_not_guess_between_training_files(folder, run):
+    (folder / "old_train.csv").write_text(HEADER)
+    with pytest.raises(SystemExit, match="found 2"):
+        run("hybrid @ @test.csv @out")
+
+
 def test_a_saved_model_scores_and_recommends(folder, run):
     assert run("train @train.csv @model --kind biases") == {"n_users": 7, "n_businesses": 7}
     assert run("score @model @test.csv @out")["n_evaluated"] == 8
@@ -133,7 +139,7 @@ def test_an_unknown_case_writes_nothing(spark, folder):
 @pytest.mark.parametrize("output", ["@", "@train.csv", "@table"])
 def test_other_files_are_never_replaced(spark, folder, run, output):
     spark.range(1).write.parquet(str(folder / "table"))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="is not an earlier output"):
         run(f"similar-pairs @train.csv {output}")
     assert (folder / "train.csv").is_file()
 
@@ -145,6 +151,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_same_rows(read_lines(session, str(tmp_path)).select("seq", "line"), enumerate(lines, 1))
 
 

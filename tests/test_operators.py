@@ -145,6 +145,17 @@ def test_heavy_subjects_and_hubs_with_broadcast_pages(spark, awkward_dir, monkey
     assert_same_rows(collaborative.predict(index, test.drop("stars")), run_sql(awkward_dir, sql))
 
 
+def test_a_restricted_index_gives_the_same_predictions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(paths, "MAX_BROADCAST_BYTES", 0)
+    train, test = read_split(spark, awkward_dir)
+    batch = "user_id IN ('w3', 'owner', 'stranger') AND business_id NOT IN ('hot', 'warm')"
+    whole, pairs = CoRatingIndex.of(train, BUSINESS), test.where(batch).drop("stars")
+    part = whole.restricted_to(pairs)
+    assert part.pages.table.count() < whole.pages.table.count()
+    expected = run_sql(awkward_dir, f"FROM ({ITEM_CF_PREDICT}) WHERE {batch}")
+    assert_same_rows(collaborative.predict(part, pairs), expected)
+
+
 def test_paths_are_never_shuffled_one_by_one(spark, awkward_dir, capsys):
     index = CoRatingIndex.of(read_train(spark, awkward_dir), USER)
     index.neighbors(index.cells.drop("value", "stars")).explain()
