@@ -40,7 +40,7 @@ def load_index(spark: SparkSession, path: str) -> CoRatingIndex:
 
 
 def save_weights(index: CoRatingIndex, path: str) -> DataFrame:
-    """Publish the tables `weights` and `means` for use outside Spark, and return the weights."""
+    """Publish `weights` and `means`, from which scoring takes only lookups; return the weights."""
     folder = VersionedFolder(index.cells.sparkSession, path)
     means = index.ids.side(index.kind).selectExpr(f"id AS {index.kind}_id", "mean_stars")
     version = folder.publish({"weights": all_weights(index), "means": means}, {"kind": index.kind})

@@ -18,7 +18,7 @@ from cofilter.operators.ordering import number_within
 from cofilter.operators.tiling import tiled_join
 from cofilter.runtime.scratch import materialize
 
-# Adds to a hub's members their `position`: how many of the same direction are sure to beat them.
+# Adds to a hub's members their `position`: how many other members are sure to beat them.
 Ranking = Callable[[DataFrame], DataFrame]
 
 # Values lie within 4 stars of 0, so a direction has at most 40,000 levels of this width.
@@ -27,9 +27,19 @@ MIN_STEP = 1e-4
 _DIRECTION = ["via", "direction"]
 
 
-def by_columns(*order: str) -> Ranking:
-    """For jobs that break the tie within a direction by these columns."""
-    return lambda members: number_within(members, _DIRECTION, order)
+def by_id(members: DataFrame) -> DataFrame:
+    """For jobs that rank by weight and by what is in common, and then by id."""
+    return number_within(members, _DIRECTION, ["peer"])
+
+
+def by_size(members: DataFrame) -> DataFrame:
+    """For jobs that rank by Jaccard similarity, and then by id.
+
+    Values play no part there: among all members with the same hubs, the smallest are the best.
+    """
+    hub_set = F.expr("transform(direction, value -> value IS NOT NULL)")
+    with_hub_set = members.withColumn("hub_set", hub_set)
+    return number_within(with_hub_set, ["via", "hub_set"], ["peer_degree", "peer"])
 
 
 def by_pull(max_mass: float) -> Ranking:
@@ -73,7 +83,7 @@ class Shortlist:
 
     eligible: str = "true"
     depth: str | None = None
-    rank: Ranking = by_columns("peer")
+    rank: Ranking = by_id
 
     def pair_up(self, links: DataFrame, members: DataFrame) -> DataFrame:
         """Pair each link from a subject to a hub with the shortlisted members of that hub."""

@@ -10,18 +10,19 @@ from cofilter.sources import outputs
 from cofilter.sources.rating_files import read_ratings_csv
 from cofilter.sources.text import read_lines
 from tests.support import as_tuples, assert_same_rows, frame
-from tests.test_known_answers import STARS_BY_USER, TEST_ROWS
+from tests.worked_example import TEST_ROWS, TRAIN_ROWS
 
 HEADER = "user_id, business_id, stars"
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    train = [f"{u},{b},{stars}" for u, rated in STARS_BY_USER.items() for b, stars in rated.items()]
+    train = [f"{user},{business},{stars}" for user, business, stars in TRAIN_ROWS]
     test = [f"{user}, {business}, {stars}" for user, business, stars in TEST_ROWS]
     listings = [json.dumps({"business_id": "b9", "stars": stars}) for stars in (1, 2.5)]
     (tmp_path / "train.csv").write_text("\n".join([HEADER, *train[:5], HEADER, *train[5:], ""]))
     (tmp_path / "test.csv").write_text("\r\n".join(["user,business,rating", *test]))
+    # The last line is cut off on purpose; all of these files are made up for the tests.
     (tmp_path / "business.json").write_text("\n".join([*listings, '{"business_id": "b9", "sta']))
     return tmp_path
 

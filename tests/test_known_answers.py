@@ -1,4 +1,4 @@
-"""Sixteen ratings whose results were worked out by hand."""
+"""The known results of the worked example."""
 
 import pytest
 
@@ -8,33 +8,12 @@ from cofilter.operators.minhash import business_signatures, similar_pairs_lsh
 from cofilter.operators.neighbor_scores import predict_from_lsh_neighbors
 from cofilter.plans.predict import predict_by_items, predict_by_users
 from tests.support import assert_same_rows, ratings_frame
-
-STARS_BY_USER = {
-    "u1": {"b1": 5, "b2": 3, "b3": 4},
-    "u2": {"b1": 4, "b2": 2, "b3": 5, "b4": 1},
-    "u3": {"b1": 1, "b2": 5, "b4": 4},
-    "u4": {"b3": 2, "b4": 5},
-    "u5": {"b5": 3},
-    "u6": {"b6": 4},
-    "u7": {"b6": 2, "b7": 5},
-}
-
-TEST_ROWS = [
-    ("u1", "b4", 2),
-    ("u3", "b3", 2),
-    ("u4", "b1", 1),
-    ("u5", "b1", 4),
-    ("u6", "b7", 5),
-    ("u1", "b9", 4),
-    ("u9", "b2", 3),
-    ("u9", "b9", 5),
-]
+from tests.worked_example import TEST_ROWS, TRAIN_ROWS
 
 
 @pytest.fixture(scope="module")
 def train(spark):
-    rows = [(user, *rating) for user, stars in STARS_BY_USER.items() for rating in stars.items()]
-    return ratings_frame(spark, rows)
+    return ratings_frame(spark, TRAIN_ROWS)
 
 
 @pytest.mark.parametrize("search", [similar_pairs_exact, similar_pairs_lsh])

@@ -13,6 +13,14 @@ from cofilter.queries.neighborhood_sql import (
 )
 from tests.support import run_ahead, run_sql
 
+CHECKS = {}
+
+
+def check(assertions):
+    """Register the assertions on the result of the query with the same name."""
+    CHECKS[assertions.__name__] = assertions
+    return assertions
+
 
 class Tables:
     """The given ratings in pandas, as the yardstick for a query's result."""
@@ -42,6 +50,7 @@ class Tables:
         ]
 
 
+@check
 def als_factors(result, tables):
     users, businesses = tables.sides(result)
     scores = (np.stack(users.factors) * np.stack(businesses.factors)).sum(axis=1)
@@ -49,6 +58,7 @@ def als_factors(result, tables):
     assert result.n_ratings.sum() == 2 * len(tables.train)
 
 
+@check
 def als_predict(result, tables):
     cold = tables.by_seq(BIAS_BASELINE_PREDICT).is_fallback
     assert result.sort_values("seq").is_fallback.tolist() == cold.tolist()
@@ -57,12 +67,14 @@ def als_predict(result, tables):
     assert tables.rmse(result[~result.is_fallback]) < 1.8
 
 
+@check
 def als_grid_search(result, tables):
     assert len(result.drop_duplicates(["n_factors", "reg_pct"])) == 9
     assert result[result.is_best].rmse.tolist() == [result.rmse.min()]
     assert result.rmse.min() < 1.2
 
 
+@check
 def biased_mf_model(result, tables):
     users, businesses = (np.c_[side.bias, np.stack(side.factors)] for side in tables.sides(result))
     taste = (users[:, 1:] * businesses[:, 1:]).sum(axis=1)
@@ -73,11 +85,13 @@ def biased_mf_model(result, tables):
     assert ((errors + taste) ** 2).sum() > (errors**2).sum()
 
 
+@check
 def biased_mf_predict(result, tables):
     assert tables.rmse(result) < 0.87 * tables.baseline
     assert np.allclose(result[result.known == "neither"].prediction, tables.mean)
 
 
+@check
 def hybrid_predict(result, tables):
     found, expected = result.set_index("seq").sort_index(), tables.by_seq(ITEM_CF_CATALOG_FALLBACK)
     listed = expected.source == "catalog"
@@ -86,6 +100,7 @@ def hybrid_predict(result, tables):
     assert tables.rmse(result) < 0.87 * tables.baseline
 
 
+@check
 def hybrid_error_report(result, tables):
     assert sorted(result.bin) == [0, 1, 2, 3, 4]
     assert {result.n_rows.sum()} == set(result.n_labelled) == {len(tables.labels)}
@@ -93,11 +108,13 @@ def hybrid_error_report(result, tables):
     assert result.rmse.max() < 0.87 * tables.baseline
 
 
+@check
 def mf_cross_validation(result, tables):
     assert sorted(result.fold) == [0, 1, 2, 3, 4]
     assert (result.rmse / result.baseline_rmse).between(0.6, 0.95).all()
 
 
+@check
 def mf_recommendations(result, tables):
     businesses = tables.train.groupby("business_id").stars.agg(["size", "mean"])
     recommended = businesses.loc[result.business_id]
@@ -107,6 +124,7 @@ def mf_recommendations(result, tables):
     assert recommended["mean"].mean() > tables.mean + 0.4
 
 
+@check
 def mf_similar_businesses(result, tables):
     raters = tables.train.groupby("business_id").user_id.agg(set)
     pairs = zip(raters[result.business_id], raters[result.neighbor_id])
@@ -115,6 +133,7 @@ def mf_similar_businesses(result, tables):
     assert any(own.isdisjoint(other) for own, other in pairs)
 
 
+@check
 def mf_fold_in_users(result, tables):
     expected = tables.sql(
         f"""WITH {MATRIX}, {FEED} SELECT rating_id FROM feed
@@ -126,12 +145,14 @@ def mf_fold_in_users(result, tables):
     assert np.allclose((after - 0.17 * result.user_bias).groupby(result.user_id).mean(), 0)
 
 
+@check
 def mf_warm_refresh(result, tables):
     both = tables.sql(f"WITH {USABLE}, {FEED} SELECT stars FROM usable UNION ALL BY NAME FROM feed")
     assert np.allclose(result[result.known == "neither"].prediction, both.stars.mean())
     assert tables.rmse(result) < 0.87 * tables.baseline
 
 
+@check
 def blend_weights_fit(result, tables):
     statements = (USER_CF_PREDICT, ITEM_CF_PREDICT, BIAS_BASELINE_PREDICT)
     columns = [tables.by_seq(statement).prediction[tables.labels.seq] for statement in statements]
@@ -144,6 +165,7 @@ def blend_weights_fit(result, tables):
     assert np.allclose([*result.term_rmse[1:], result.blend_rmse[0]], np.sqrt((errors**2).mean(0)))
 
 
+@check
 def predict_all_cases(result, tables):
     cases = result.set_index("case_no").sort_index()
     exact = [tables.rmse(tables.sql(statement)) for statement in (USER_CF_PREDICT, ITEM_CF_PREDICT)]
@@ -152,9 +174,6 @@ def predict_all_cases(result, tables):
     assert np.allclose(cases.rmse[[2, 3]], exact)
 
 
-CHECKS = {name: globals()[name] for name in all_queries() if name in globals()}
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, medium_dir):
     def compute(name):

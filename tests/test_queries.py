@@ -6,7 +6,8 @@ import pytest
 
 from cofilter.operators import graph, hubs, minhash, ordering, paths, sets, tiling
 from cofilter.queries import all_queries
-from tests.support import assert_same_rows, run_ahead, run_sql
+from tests import awkward_data
+from tests.support import assert_same_rows, run_ahead, run_sql, write_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -30,6 +31,18 @@ LOW_LIMITS = [
     (tiling, "TILE_ROWS", 5),
 ]
 
+# Queries that return rows even when there is nothing to learn from.
+NEVER_EMPTY = [
+    "compare_predictors",
+    "item_cf_refresh",
+    "lsh_banding_sweep",
+    "lsh_recall_report",
+    "ratings_quality_report",
+    "recommendation_hit_rate",
+    "requested_pair_overlap",
+    "similarity_threshold_sweep",
+]
+
 
 def _runner(spark, data_dir):
     return lambda name: QUERIES[name](spark, data_dir).toArrow()
@@ -65,3 +78,21 @@ class TestAwkwardTables:
         expected = run_sql(awkward_dir, STATEMENTS[name])
         assert expected.num_rows > 0
         assert_same_rows(results[name].result(), expected)
+
+
+class TestWithoutTrainingRatings:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        tables = awkward_data.tables() | {"train_ratings": []}
+        return write_tables(tmp_path_factory.mktemp("untrained"), tables)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        with run_ahead(request, "test_equals_sql_untrained", _runner(spark, data_dir)) as running:
+            yield running
+
+    @pytest.mark.parametrize("name", NEVER_EMPTY)
+    def test_equals_sql_untrained(self, results, data_dir, name):
+        assert_same_rows(results[name].result(), run_sql(data_dir, STATEMENTS[name]))
