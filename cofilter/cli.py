@@ -23,7 +23,7 @@ from cofilter.plans.refresh import CurrentRatings
 from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs_in_csv
 from cofilter.queries import all_queries, streams
 from cofilter.runtime.scratch import scratch_scope
-from cofilter.runtime.session import session_builder
+from cofilter.runtime.session import default_settings, local_settings, session_builder
 from cofilter.sources.outputs import SEPARATOR, write_table
 from cofilter.sources.rating_files import read_ratings_csv
 from cofilter.sources.text import read_lines
@@ -190,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = session_builder().getOrCreate()
     try:
-        with scratch_scope(spark):
+        with default_settings(spark, local_settings(spark)), scratch_scope(spark):
             print(json.dumps(args.run(spark, args)))
     except (AnalysisException, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"cofilter: {error}") from error

@@ -21,6 +21,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cofilter.runtime import files
+from cofilter.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     registered = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or registered
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cofilter-")
     if not registered:

@@ -27,6 +27,17 @@ def session_builder(app_name: str = "cofilter") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core in place of Spark's 200."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `settings` that the session leaves unset."""

@@ -2,11 +2,13 @@
 
 import pytest
 
-from cofilter.plans.refresh import CurrentRatings, SimilarPairs
+from cofilter.plans.refresh import CurrentRatings, ItemPredictions, SimilarPairs
+from cofilter.queries.updates_sql import ITEM_CF_REFRESH
 from cofilter.sources import stored_table
 from cofilter.sources.stored_table import StoredTable
+from cofilter.sources.tables import read_split, read_table
 from cofilter.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, frame, ratings_frame
+from tests.support import assert_same_rows, frame, ratings_frame, run_sql
 
 SCHEMA = "id string, label string, amount bigint"
 
@@ -101,3 +103,18 @@ def test_a_stopped_pair_refresh_can_be_repeated(spark, tmp_path, stop_before_com
     stored.add(new)
     stored.add(new)
     assert_same_rows(stored.table.read(), [("b", "c", 2 / 3)])
+
+
+def test_a_stopped_prediction_refresh_can_be_repeated(
+    spark, awkward_dir, tmp_path, stop_before_commit
+):
+    train, test = read_split(spark, awkward_dir)
+    feed = read_table(spark, awkward_dir, "rating_feed")
+    stored = ItemPredictions(spark, str(tmp_path / "predictions"))
+    stored.build(train, test)
+    stop_before_commit("predictions")
+    with pytest.raises(Stopped):
+        stored.refresh(train, feed)
+    stored.refresh(train, feed)
+    expected = run_sql(awkward_dir, ITEM_CF_REFRESH).drop_columns("old_prediction")
+    assert_same_rows(stored.table.read(), expected)
