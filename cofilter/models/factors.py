@@ -5,149 +5,43 @@ The plain model follows Zhou et al. (2008) and the biased one Koren, Bell and Vo
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.ratings import BUSINESS, KINDS, USER
-from cofilter.functions.scores import NEUTRAL_STARS, TYPICAL_STARS
-from cofilter.models.biases import overall_mean
+from cofilter.functions.ratings import USER
+from cofilter.functions.scores import TYPICAL_STARS
 from cofilter.models.least_squares import LeastSquares
 from cofilter.models.rating_model import RatingModel, Settings
 from cofilter.operators.fallbacks import fill_predictions
-from cofilter.operators.ids import RatedIds
+from cofilter.operators.ids import distinct_ids
 from cofilter.operators.ratings import usable
 from cofilter.runtime.scratch import materialize
-from cofilter.runtime.session import concurrently
-
-# Spark ML's ALS takes 32-bit ids, and solves each id inside one task.
-MAX_ALS_IDS = 2**31 - 1
-MAX_ALS_RATINGS_PER_ID = 250_000
-
-# ALS exchanges factors between every block of users and every block of businesses.
-MAX_RATINGS_PER_BLOCK = 5_000_000
-MIN_RATINGS_PER_BLOCK_PAIR = 2_500
 
 REFRESH_PASSES = 3
 
 
-@dataclass(frozen=True)
-class Trainer:
-    """Ratings, counted and indexed once for any number of fits."""
-
-    rows: DataFrame
-    ids: RatedIds
-    mean: float
-    n_ratings: int
-    max_ids: int
-    max_support: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Trainer:
-        """Prepare rows that all have both ids and finite stars. Repeated pairs all count."""
-        ids = RatedIds.of(rows)
-        totals = ids.users.unionByName(ids.businesses).selectExpr(
-            f"coalesce(sum(total_stars) / sum(n_ratings), {NEUTRAL_STARS}) AS mean",
-            "coalesce(sum(n_ratings) DIV 2, 0) AS n_ratings",
-            "coalesce(max(idx) + 1, 0) AS max_ids",
-            "coalesce(max(n_ratings), 0) AS max_support",
-        )
-        return cls(rows, ids, **totals.first().asDict())
-
-    def fit(self, settings: Settings) -> RatingModel:
-        """Train a model in `settings.passes` passes.
-
-        Spark ML's ALS does the bulk of them, on what a first estimate of the biases leaves of the
-        ratings, and with every hot id split into stand-ins. Where there are biases or stand-ins,
-        the last pass solves each real id's bias and factors together.
-        """
-        model, solver = self._starting_model(settings), LeastSquares(self.rows, self.max_support)
-        if not self.n_ratings or settings.passes == 1:
-            return solver.improve(model, 1)
-        if self.max_ids > MAX_ALS_IDS or not settings.n_factors:
-            return solver.improve(model, settings.passes)
-        if settings.use_biases or self.max_support > MAX_ALS_RATINGS_PER_ID:
-            return solver.improve(self._with_als_factors(model, settings.passes - 1), 1)
-        return self._with_als_factors(model, settings.passes)
-
-    def _starting_model(self, settings: Settings) -> RatingModel:
-        """Small pseudo-random factors and, if wanted, the biases after one pass without factors."""
-        mean = self.mean if settings.use_biases else 0.0
-        scale = 1 / (1 + settings.regularization) if settings.use_biases else 0.0
-        business_bias = (F.col("mean_stars") - mean) * scale
-        businesses = self.ids.side(BUSINESS).withColumn("bias", business_bias)
-        users = self.ids.users.withColumn("bias", F.lit(0.0))
-        if settings.use_biases:
-            offsets = businesses.selectExpr("id AS business_id", "bias")
-            biases = (
-                self.rows.join(offsets, "business_id")
-                .groupBy(F.col("user_id").alias("id"))
-                .agg(((F.expr("avg(stars - bias)") - mean) * scale).alias("bias"))
-            )
-            users = materialize(self.ids.users.join(biases, "id"))
-        draws = (
-            f"pmod(xxhash64(id, {settings.seed}, {k}), 1000) / 2000D"
-            for k in range(settings.n_factors)
-        )
-        factors = f"cast(array({', '.join(draws)}) AS array<double>) AS factors"
-        columns = ("id", "idx", "n_ratings", "bias", factors)
-        return RatingModel(
-            settings, mean, users.selectExpr(*columns), businesses.selectExpr(*columns)
-        )
-
-    def _with_als_factors(self, model: RatingModel, passes: int) -> RatingModel:
-        spark, settings = self.rows.sparkSession, model.settings
-        rows = self.rows
-        for kind in KINDS:
-            side = model.side(kind).select("id", "idx", "n_ratings", "bias")
-            rows = rows.join(side.toDF(*(f"{kind}_{name}" for name in side.columns)), f"{kind}_id")
-        target = F.expr("stars - user_bias - business_bias") - model.mean
-        encoded = materialize(
-            rows.select(*(F.expr(_stand_in(kind)) for kind in KINDS), target.alias("target"))
-        )
-        worthwhile = math.isqrt(self.n_ratings // MIN_RATINGS_PER_BLOCK_PAIR)
-        blocks = max(
-            math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK),
-            min(spark.sparkContext.defaultParallelism, worthwhile),
-        )
-        fitted = ALS(
-            rank=settings.n_factors,
-            maxIter=passes,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            userCol=USER,
-            itemCol=BUSINESS,
-            ratingCol="target",
-        ).fit(encoded)
-
-        def with_factors(kind: str, vectors: DataFrame) -> DataFrame:
-            found = vectors.selectExpr("id AS idx", "cast(features AS array<double>) AS factors")
-            return materialize(model.side(kind).drop("factors").join(found, "idx").drop("idx"))
-
-        users, businesses = concurrently(
-            spark,
-            partial(with_factors, USER, fitted.userFactors),
-            partial(with_factors, BUSINESS, fitted.itemFactors),
-        )
-        return replace(model, users=users, businesses=businesses)
-
-
-def _stand_in(kind: str) -> str:
-    """The id under which ALS sees a rating: the real index, or a negative stand-in."""
-    share = f"pmod(xxhash64(seq), ceil({kind}_n_ratings / {MAX_ALS_RATINGS_PER_ID}))"
-    further = f"-1 - pmod(xxhash64({kind}_idx, {share}), {2**31 - 1})"
-    return f"int(IF({share} = 0, {kind}_idx, {further})) AS {kind}"
-
-
 def fit_factors(ratings: DataFrame, settings: Settings) -> RatingModel:
     """Train one factor model on the usable ratings."""
-    return Trainer.of(usable(ratings)).fit(settings)
+    return fit_from_scratch(LeastSquares(usable(ratings)), settings)
+
+
+def fit_from_scratch(problem: LeastSquares, settings: Settings) -> RatingModel:
+    """Train a model in `settings.passes` passes, from factors that are hashes of the users' ids.
+
+    Factors start around zero if biases carry the level of the stars, and above zero if not.
+    """
+    lowest = -0.25 if settings.use_biases else 0.0
+    draws = (
+        f"pmod(xxhash64(id, {settings.seed}, {k}), 1000) / 2000D + {lowest}D"
+        for k in range(settings.n_factors)
+    )
+    users = distinct_ids(problem.rows, USER).selectExpr(
+        "id", "0D AS bias", f"cast(array({', '.join(draws)}) AS array<double>) AS factors"
+    )
+    mean = problem.mean if settings.use_biases else 0.0
+    return problem.improve(RatingModel(settings, mean, users, users.limit(0)), settings.passes)
 
 
 def predict_or_default(
@@ -163,9 +57,9 @@ def continue_training(
     model: RatingModel, ratings: DataFrame, passes: int = REFRESH_PASSES
 ) -> RatingModel:
     """Train a model further on all `ratings`, old and new. New ids start from zero."""
-    rows = materialize(usable(ratings).select("user_id", "business_id", "stars"))
-    mean = overall_mean(rows) if model.settings.use_biases else 0.0
-    return LeastSquares(rows).improve(replace(model, mean=mean), passes)
+    problem = LeastSquares(materialize(usable(ratings)))
+    mean = problem.mean if model.settings.use_biases else 0.0
+    return problem.improve(replace(model, mean=mean), passes)
 
 
 def newcomer_ratings(model: RatingModel, ratings: DataFrame) -> DataFrame:

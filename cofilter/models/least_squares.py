@@ -1,108 +1,165 @@
-"""Refitting one side of a model exactly while the other stays fixed.
+"""Alternating least squares with biases, from any starting vectors, and exact for hot ids.
 
-Spark ML's ALS has no biases and cannot start from given factors. This step adds both: it finishes
-a fit, continues a saved model, and folds new users into one.
+Spark ML's ALS offers none of the three: it solves every id inside one task. Here the ratings are
+dealt into blocks once for each side, and a half-pass is one shuffle of vectors followed by one
+task per block (`cofilter.functions.rating_blocks`). The sums of a hot id are split, never the id,
+so the model is the same for any number of blocks, apart from rounding.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions import linalg
+from cofilter.functions.rating_blocks import LAYOUT, MESSAGE, SOLUTION, BlockSolver, lay_out
 from cofilter.functions.ratings import BUSINESS, KINDS, USER, opposite
+from cofilter.functions.scores import NEUTRAL_STARS
 from cofilter.models.rating_model import RatingModel
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
-# The most equations of one id that a task receives together.
-SHARD_ROWS = 32_768
+# There is a block for each core, as far as that leaves them within these numbers of ratings.
+MIN_BLOCK_RATINGS = 50_000
+MAX_BLOCK_RATINGS = 1_000_000
+
+# An id is hot if its ratings would fill more than this share of a block.
+HOT_SHARE = 0.5
+
+# After this many passes the vectors are written out, so a lost executor costs no more than those.
+PASSES_PER_TABLE = 8
 
 
 class LeastSquares:
-    """The ridge regressions that usable `rows` pose for each user and for each business.
+    """The ridge regressions that usable `rows` pose, laid out once for any number of fits.
 
-    An id with more than `SHARD_ROWS` ratings is split into shards. Each shard is replaced with the
-    few rows of its QR factor, which leaves the solution as it is, until the rest fits in one task.
+    Repeated pairs all count. The rows of a hot id are dealt out by a hash of all their columns, so
+    they should have one that tells repeats apart.
     """
 
-    def __init__(self, rows: DataFrame, max_support: float = math.inf) -> None:
-        """`max_support` is the most ratings that one id has, if the caller knows it."""
-        self._rows = rows
-        self._crowded_ids = {}
-        if max_support > SHARD_ROWS:
-            found = concurrently(rows.sparkSession, *(partial(self._crowded, k) for k in KINDS))
-            self._crowded_ids = {kind: ids for kind, ids in zip(KINDS, found) if ids}
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, self._spark = rows, rows.sparkSession
+        totals = rows.agg(F.count("*"), F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS)))
+        n_ratings, self.mean = totals.first()
+        self.n_ratings = n_ratings
+        self._n_blocks = max(
+            math.ceil(n_ratings / MAX_BLOCK_RATINGS),
+            min(self._spark.sparkContext.defaultParallelism, n_ratings // MIN_BLOCK_RATINGS + 1),
+        )
+        self._hot = self._hot_ids(math.ceil(HOT_SHARE * n_ratings / self._n_blocks))
+        layouts = concurrently(self._spark, *(partial(self._lay_out, kind) for kind in KINDS))
+        self._layouts = dict(zip(KINDS, layouts))
 
     def improve(self, model: RatingModel, passes: int) -> RatingModel:
-        """Solve the businesses and then the users, `passes` times. No pass raises the loss."""
-        for kind in (BUSINESS, USER) * passes:
-            model = model.with_side(kind, self.solve(model, kind))
-        return model
+        """Solve the businesses and then the users, `passes` times. No pass raises the loss.
+
+        Users that the model lacks start from zero.
+        """
+        solver = self._solver(model)
+        inbox = self._announce(model, USER)
+        for passes_left in reversed(range(passes - 1)):
+            for kind in (BUSINESS, USER):
+                inbox = self._in_blocks(kind, inbox, solver.relay, MESSAGE)
+            if passes_left % PASSES_PER_TABLE == 0:
+                inbox = materialize(inbox)
+        last_inbox = self._in_blocks(BUSINESS, inbox, solver.relay, MESSAGE)
+        users, businesses = concurrently(
+            self._spark,
+            partial(self._table, USER, last_inbox, solver),
+            partial(self._table, BUSINESS, inbox, solver),
+        )
+        return replace(model, users=users, businesses=businesses)
 
     def solve(self, model: RatingModel, kind: str) -> DataFrame:
         """The best `bias` and `factors` for each id of `kind`, given the model's other side."""
-        settings, other = model.settings, opposite(kind)
-        intercept = int(settings.use_biases)
-        equation = F.concat(
-            F.expr(f"array_repeat(1D, {intercept})"),
-            F.expr(f"coalesce({other}_factors, array_repeat(0D, {settings.n_factors}))"),
-            F.array(F.expr(f"stars - coalesce({other}_bias, 0)") - model.mean),
+        return self._table(kind, self._announce(model, opposite(kind)), self._solver(model))
+
+    def _hot_ids(self, shard_ratings: int) -> dict[str, DataFrame]:
+        """For the kinds that have any: each hot `id`, its number `hot` and its `n_shards`.
+
+        A kind has fewer of them than `1 / HOT_SHARE` for each block, so they can be broadcast.
+        """
+        if self._n_blocks == 1:
+            return {}
+        ends = ", ".join(f"struct('{kind}' AS kind, {kind}_id AS id)" for kind in KINDS)
+        counts = self.rows.selectExpr(f"inline(array({ends}))").groupBy("kind", "id").count()
+        found: dict[str, list] = {}
+        for kind, id_, count in sorted(counts.where(f"count > {shard_ratings}").collect()):
+            hot = found.setdefault(kind, [])
+            n_shards = min(self._n_blocks, math.ceil(count / shard_ratings))
+            hot.append({"id": id_, "hot": len(hot), "n_shards": n_shards})
+        tables = {kind: pa.Table.from_pylist(hot) for kind, hot in found.items()}
+        return {kind: self._spark.createDataFrame(table) for kind, table in tables.items()}
+
+    def _placed(self, rows: DataFrame, kind: str, salt: str = "0") -> DataFrame:
+        """Add `<kind>_hot`, which is -1 for an ordinary id, and the row's `<kind>_block`."""
+        if kind in self._hot:
+            hot = self._hot[kind].withColumnRenamed("id", f"{kind}_id")
+            rows = rows.join(F.broadcast(hot), f"{kind}_id", "left")
+        else:
+            rows = rows.withColumns({"hot": F.lit(-1), "n_shards": F.lit(1)})
+        home = f"pmod(xxhash64({kind}_id), {self._n_blocks})"
+        shard = f"pmod({salt}, coalesce(n_shards, 1))"
+        return rows.selectExpr(
+            "* EXCEPT (hot, n_shards)",
+            f"coalesce(hot, -1) AS {kind}_hot",
+            f"int(({home} + {shard}) % {self._n_blocks}) AS {kind}_block",
         )
-        equations = model.terms(self._rows, other).select(
-            F.col(f"{kind}_id").alias("id"), equation.alias("equation"), F.expr("1L AS n_ratings")
+
+    def _lay_out(self, kind: str) -> DataFrame:
+        rows = self.rows.selectExpr("user_id", "business_id", "stars", "xxhash64(*) AS salt")
+        for side in KINDS:
+            rows = self._placed(rows, side, "salt")
+        roles = (
+            f"{side}_{name} AS {role}{name}"
+            for side, role in ((kind, ""), (opposite(kind), "partner_"))
+            for name in ("id", "block", "hot")
         )
-        solver = F.arrow_udf(linalg.solve_ridge, "array<double>")
-        penalty = F.col("n_ratings") * float(settings.regularization)
-        return materialize(
-            _gathered(self._condensed(equations, kind, intercept + settings.n_factors + 1), "id")
-            .withColumn("solution", solver("equations", penalty))
-            .selectExpr(
-                "id",
-                "n_ratings",
-                f"{'solution[0]' if intercept else '0D'} AS bias",
-                f"slice(solution, {intercept + 1}, {settings.n_factors}) AS factors",
-            )
+        blocks = rows.selectExpr(*roles, "stars").repartitionById(self._n_blocks, "block")
+        return materialize(blocks.groupBy("block").applyInArrow(lay_out, LAYOUT))
+
+    def _solver(self, model: RatingModel) -> BlockSolver:
+        settings = model.settings
+        width = settings.use_biases + settings.n_factors
+        return BlockSolver(
+            self._n_blocks, width, settings.use_biases, model.mean, settings.regularization
         )
 
-    def _crowded(self, kind: str) -> tuple[DataFrame, int] | None:
-        """The ids that need shards with their `count`, and the highest count."""
-        counts = self._rows.groupBy(F.col(f"{kind}_id").alias("id")).count()
-        crowded = materialize(counts.where(f"count > {SHARD_ROWS}"))
-        most = crowded.agg(F.max("count")).first()[0]
-        return (crowded, most) if most else None
-
-    def _condensed(self, equations: DataFrame, kind: str, width: int) -> DataFrame:
-        if kind not in self._crowded_ids:
-            return equations
-        crowded, most = self._crowded_ids[kind]
-        shard_rows = max(SHARD_ROWS, 2 * width)
-        factor = F.arrow_udf(linalg.triangular_factors, "array<array<double>>")
-        many = equations.join(crowded, "id")
-        while most > shard_rows:
-            # Equal equations must not all land in one shard, so they are dealt out by position,
-            # which is fixed once the rows are written.
-            shard = F.expr(f"monotonically_increasing_id() % ceil(count / {shard_rows})")
-            shards = _gathered(materialize(many.withColumn("shard", shard)), "id", "count", "shard")
-            many = shards.select(
-                "*", F.posexplode(factor("equations")).alias("row", "equation")
-            ).selectExpr(
-                "id",
-                "equation",
-                "IF(row = 0, n_ratings, 0) AS n_ratings",
-                f"ceil(count / {shard_rows}) * {width} AS count",
-            )
-            most = math.ceil(most / shard_rows) * width
-        return equations.join(crowded, "id", "left_anti").unionByName(many.drop("count"))
-
-
-def _gathered(equations: DataFrame, *keys: str) -> DataFrame:
-    # Lists do not shrink when they are built early, so the rows are shuffled first.
-    return (
-        equations.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.collect_list("equation").alias("equations"), F.sum("n_ratings").alias("n_ratings"))
-    )
+    def _announce(self, model: RatingModel, kind: str) -> DataFrame:
+        """The messages that bring one side's present vectors to the blocks of the other."""
+        vector = "concat(array(bias), factors)" if model.settings.use_biases else "factors"
+        given = model.side(kind).selectExpr(f"id AS {kind}_id", f"{vector} AS vector")
+        given = self._placed(given, kind).toDF("id", "vector", "hot", "block")
+        return self._in_blocks(kind, given, self._solver(model).announce, MESSAGE, with_ids=True)
+
+    def _table(self, kind: str, inbox: DataFrame, solver: BlockSolver) -> DataFrame:
+        solved = materialize(self._in_blocks(kind, inbox, solver.report, SOLUTION, with_ids=True))
+        if kind in self._hot:
+            shares = solved.where("share IS NOT NULL").groupBy("id")
+            combined = shares.applyInArrow(lambda reported: solver.combine(reported), SOLUTION)
+            solved = solved.where("share IS NULL").union(materialize(combined))
+        n_biases = int(solver.use_biases)
+        return solved.selectExpr(
+            "id",
+            "n_ratings",
+            f"{'solution[0]' if n_biases else '0D'} AS bias",
+            f"slice(solution, {n_biases + 1}, {solver.width - n_biases}) AS factors",
+        )
+
+    def _in_blocks(
+        self, kind: str, rows: DataFrame, task: Callable, returns: str, with_ids: bool = False
+    ) -> DataFrame:
+        """Run `task` on each block of `kind`, with the rows that are addressed to that block."""
+        layouts = self._layouts[kind] if with_ids else self._layouts[kind].drop("ids")
+        stored, addressed = (
+            side.toDF(*side.columns).repartitionById(self._n_blocks, "block").groupBy("block")
+            for side in (layouts, rows)
+        )
+        return stored.cogroup(addressed).applyInArrow(
+            lambda key, layout, inbox: task(key, layout, inbox), returns
+        )

@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cofilter.functions import rating_blocks
 from cofilter.functions.ratings import BUSINESS
-from cofilter.models import factors, least_squares, selection
+from cofilter.models import least_squares, selection
 from cofilter.models.blending import Blend
 from cofilter.models.factors import continue_training, fit_factors, fold_in_users
 from cofilter.models.least_squares import LeastSquares
@@ -73,24 +74,49 @@ def test_biased_fit_leaves_the_users_optimal(train, model):
 
 def test_plain_fit_leaves_the_users_optimal(train):
     plain = fit_factors(train, PLAIN_FACTORS)
-    assert_same_vectors(vectors(plain.users), best_vectors(plain, train), tolerance=1e-4)
+    assert_same_vectors(vectors(plain.users), best_vectors(plain, train))
 
 
-@pytest.mark.parametrize("limit", ["MAX_ALS_RATINGS_PER_ID", "MAX_ALS_IDS"])
-def test_fit_beyond_the_limits_of_als_is_as_good(train, model, monkeypatch, limit):
-    monkeypatch.setattr(factors, limit, 60)
-    refitted = fit_factors(train, QUICK)
-    assert_same_vectors(vectors(refitted.users), best_vectors(refitted, train))
-    assert mean_loss(refitted, train) < 1.05 * mean_loss(model, train)
+@pytest.fixture
+def split_into_blocks(monkeypatch):
+    """Lower every limit, so that many ids on both sides are hot and spread over the blocks."""
 
+    def lower(block_ratings):
+        monkeypatch.setattr(least_squares, "MAX_BLOCK_RATINGS", block_ratings)
+        monkeypatch.setattr(least_squares, "HOT_SHARE", 0.1)
+        monkeypatch.setattr(least_squares, "PASSES_PER_TABLE", 3)
+        monkeypatch.setattr(rating_blocks, "RATINGS_PER_PRODUCT", 5)
 
-def test_hot_ids_solved_in_shards_get_the_same_solution(train, model, monkeypatch):
-    monkeypatch.setattr(least_squares, "SHARD_ROWS", 20)
+    return lower
+
+
+@pytest.mark.parametrize("settings", [PLAIN_FACTORS, BIASED_FACTORS], ids=["plain", "biased"])
+def test_the_model_is_the_same_for_any_limits(spark, awkward_dir, split_into_blocks, settings):
+    train, test = read_split(spark, awkward_dir)
+
+    def scores():
+        return dict(fit_factors(train, settings).score(test).select("seq", "score").collect())
+
+    in_one_block = scores()
+    split_into_blocks(200)
+    assert scores() == pytest.approx(in_one_block, abs=1e-6)
+
+
+def test_hot_ids_solved_in_shards_get_the_same_solution(train, model, split_into_blocks):
+    split_into_blocks(40)
     solved = LeastSquares(usable(train)).solve(model, BUSINESS)
     assert_same_vectors(vectors(solved), best_vectors(model, train, "business", "user"))
     assert_same_rows(solved.select("id", "n_ratings"), model.businesses.select("id", "n_ratings"))
 
 
+@pytest.mark.parametrize("rows", [[], [("u1", "hot", 4.0), ("new", "b2", 1.0), ("u1", "new", 2.0)]])
+def test_blocks_may_be_empty(spark, model, split_into_blocks, rows):
+    split_into_blocks(1)
+    ratings = ratings_frame(spark, rows)
+    trained = continue_training(model, ratings, passes=2)
+    assert_same_vectors(vectors(trained.users), best_vectors(trained, ratings))
+
+
 def test_saved_model_scores_by_its_formula(spark, model, awkward_dir, tmp_path):
     model.save(str(tmp_path))
     loaded = RatingModel.load(spark, str(tmp_path))
