@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUERIES_PER_PRODUCT = 256
 
+# More than the rounding error of an angle that is taken from its cosine.
+ANGLE_SLACK = 1e-6
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long lists as a matrix."""
@@ -27,36 +30,50 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def solve_ridge(problems: pa.Array, penalties: pa.Array) -> pa.Array:
-    """Solve one ridge regression per entry; each of its rows is the features, then the target."""
-    lengths = problems.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    rows = to_matrix(problems.flatten())
-    width = rows.shape[1] - 1
-    solutions = np.empty((len(problems), width))
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        stacked = rows[starts[alike, None] + np.arange(length)]
-        moments = stacked[:, :, :width].transpose(0, 2, 1) @ stacked
-        ridge = penalties.to_numpy()[alike, None, None] * np.eye(width)
-        solved = np.linalg.solve(moments[:, :, :width] + ridge, moments[:, :, width:])
-        solutions[alike] = solved[:, :, 0]
-    return to_lists(solutions)
-
-
-def triangular_factors(problems: pa.Array) -> pa.Array:
-    """Replace each entry's rows with the R of their QR decomposition: few rows, the same fit."""
-    factors = [np.linalg.qr(to_matrix(problem.values), mode="r").tolist() for problem in problems]
-    return pa.array(factors, pa.list_(pa.list_(pa.float64())))
-
-
-def closest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
-    """List for each vector the `count` centres with the highest dot product, best first."""
-    matrix, count, closest = to_matrix(vectors), min(count, len(centres)), []
+def closest_centres(vectors: pa.Array, counts: pa.Array, centres: np.ndarray) -> pa.Array:
+    """For each vector, the `cell` among the first `count` unit centres at the smallest `angle`.
+
+    A zero vector is at the angle 0 to every centre.
+    """
+    matrix, counts, cells = to_matrix(vectors), counts.to_numpy(), []
     for start in range(0, len(matrix), QUERIES_PER_PRODUCT):
-        distances = -matrix[start : start + QUERIES_PER_PRODUCT] @ centres.T
-        closest.append(np.argpartition(distances, [0, count - 1])[:, :count].astype(np.int32))
-    return to_lists(np.concatenate(closest))
+        chunk = slice(start, start + QUERIES_PER_PRODUCT)
+        products = matrix[chunk] @ centres[: counts[chunk].max()].T
+        allowed = np.arange(products.shape[1]) < counts[chunk, None]
+        cells.append(np.where(allowed, products, -np.inf).argmax(axis=1))
+    cells = np.concatenate(cells).astype(np.int32)
+    angles = _angles((matrix * centres[cells]).sum(axis=1), np.linalg.norm(matrix, axis=1))
+    return pa.StructArray.from_arrays([cells, angles], ["cell", "angle"])
+
+
+def promising_cells(
+    vectors: pa.Array, floors: pa.Array, groups: pa.Array, centres: np.ndarray, cones: dict
+) -> pa.Array:
+    """List for each query the cells of its group in which an item may score `floor` or more.
+
+    `cones` holds the columns of a table with one row per cell, in order of `group`. No item of a
+    cell is further from its centre than `angle`, which bounds the `pull` of a query: its product
+    with the item's direction. An item scores `offset + pull * length`, and the best of those lines
+    lies below the straight line that starts at the highest `offset` and rises by `slope`.
+    """
+    matrix, floors, groups = to_matrix(vectors), floors.to_numpy(), groups.to_numpy()
+    found = [None] * len(matrix)
+    for group in np.unique(groups):
+        own = slice(*np.searchsorted(cones["group"], [group, group + 1]))
+        cell, angle, offset, slope = (cones[k][own] for k in ("cell", "angle", "offset", "slope"))
+        members = np.flatnonzero(groups == group)
+        for chunk in np.array_split(members, len(members) // QUERIES_PER_PRODUCT + 1):
+            lengths = np.linalg.norm(matrix[chunk], axis=1, keepdims=True)
+            gaps = _angles(matrix[chunk] @ centres[cell].T, lengths) - angle - ANGLE_SLACK
+            pulls = lengths * np.cos(np.clip(gaps, 0, np.pi / 2))
+            for query, reached in zip(chunk, offset + pulls * slope >= floors[chunk, None]):
+                found[query] = cell[reached]
+    return pa.array(found, pa.list_(pa.int32()))
+
+
+def _angles(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    cosines = np.divide(products, lengths, out=np.ones_like(products), where=lengths > 0)
+    return np.arccos(np.clip(cosines, -1, 1))
 
 
 def best_products(queries: pa.Table, items: pa.Table) -> pa.Table:
