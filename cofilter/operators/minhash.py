@@ -60,6 +60,15 @@ class Banding:
             return affine_hashes(number, n_numbers, self.n_hashes)
         return seeded_hashes(number, self.n_hashes)
 
+    def first_shared_band(self) -> str:
+        """SQL for the first band on which `signature_1` and `signature_2` agree; null if none."""
+        equal = [f"signature_1[{k}] = signature_2[{k}]" for k in range(self.n_hashes)]
+        cases = (
+            f"WHEN {' AND '.join(equal[band * self.band_width :][: self.band_width])} THEN {band}"
+            for band in range(self.n_bands)
+        )
+        return f"CASE {' '.join(cases)} END"
+
 
 AFFINE_BANDING = Banding(affine=True)
 
@@ -77,12 +86,24 @@ def business_signatures(ratings: DataFrame, banding: Banding = AFFINE_BANDING) -
     return edges.join(users, "user_id").groupBy("business_id").agg(signature)
 
 
-def set_bands(family: SetFamily, banding: Banding) -> DataFrame:
-    """The bands of the same signatures, once per distinct set, with a hash of each as `digest`."""
+def set_signatures(family: SetFamily, banding: Banding) -> DataFrame:
+    """The same signatures, stored once per distinct set."""
     signature = signature_of(banding.hashes("number", family.n_elements))
-    signatures = family.element_numbers().groupBy("set_no", "size", "copies").agg(signature)
-    bands = cut_into_bands(materialize(signatures), banding)
-    return bands.withColumn("digest", F.xxhash64(*BUCKET))
+    return materialize(family.element_numbers().groupBy("set_no", "size", "copies").agg(signature))
+
+
+def set_bands(signatures: DataFrame, banding: Banding) -> DataFrame:
+    """The bands of `set_signatures`, with a hash of each as `digest` and the whole `signature`."""
+    bands = cut_into_bands(signatures.withColumn("whole", F.col("signature")), banding)
+    return bands.withColumnRenamed("whole", "signature").withColumn("digest", F.xxhash64(*BUCKET))
+
+
+def with_signatures(set_pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add `signature_1` and `signature_2` to rows that name `set_1` and `set_2`."""
+    for end in (1, 2):
+        own = signatures.selectExpr(f"set_no AS set_{end}", f"signature AS signature_{end}")
+        set_pairs = set_pairs.join(own, f"set_{end}")
+    return set_pairs
 
 
 def cut_into_bands(signatures: DataFrame, banding: Banding = AFFINE_BANDING) -> DataFrame:
@@ -134,10 +155,9 @@ def collisions(
 
     The digest leads the keys because it sorts fast. On its own it may add a stray pair.
     """
+    sets = bands.select(*keys, "set_no", "size", "copies", "signature")
     first, second = (
-        bands.selectExpr(
-            *keys, f"set_no AS set_{end}", f"size AS size_{end}", f"copies AS copies_{end}"
-        )
+        sets.toDF(*keys, f"set_{end}", f"size_{end}", f"copies_{end}", f"signature_{end}")
         for end in (1, 2)
     )
     return tiled_join(first, second, keys, max_bucket).where("set_1 < set_2")
@@ -146,12 +166,14 @@ def collisions(
 def lsh_set_pairs(
     family: SetFamily, threshold: float = SIMILAR, banding: Banding = Banding()
 ) -> DataFrame:
-    """The set pairs that reach `threshold` and are found by banding. Their overlap is exact.
+    """The set pairs that reach `threshold` and agree on a band. Their overlap is exact.
 
-    One very active user can put most sets into one bucket. The sets of such crowded buckets go
-    through the exact search instead, which finds all their similar pairs without trying each.
+    One very active user can put most sets into one bucket. The pairs of such crowded buckets are
+    not listed: the exact prefix filter proposes all that may be similar, and those that agree on
+    a band stay. So the result does not depend on which buckets count as crowded.
     """
-    bands = set_bands(family, banding)
+    signatures = set_signatures(family, banding)
+    bands = set_bands(signatures, banding)
     crowded = _buckets_above(bands, ["digest"], CROWDED_BUCKET)
     uncrowded = bands.join(crowded, "digest", "left_anti").hint("merge")
     candidates = (
@@ -162,8 +184,9 @@ def lsh_set_pairs(
     if not crowded.isEmpty():
         crowd = bands.join(crowded, "digest", "left_semi").select("set_no").distinct()
         pages = family.pages.join(materialize(crowd), "set_no", "left_semi")
+        proposed = with_signatures(exact_candidates(pages, threshold), signatures)
         candidates = candidates.unionByName(
-            exact_candidates(pages, threshold).selectExpr(
+            proposed.where(f"{banding.first_shared_band()} IS NOT NULL").selectExpr(
                 "least(set_1, set_2) AS set_1", "greatest(set_1, set_2) AS set_2"
             )
         )
@@ -180,7 +203,7 @@ def similar_pairs_lsh(
 
 def candidate_set_pairs(family: SetFamily, banding: Banding) -> DataFrame:
     """Every set pair that agrees on a band, with `n_bands`, the number of bands it agrees on."""
-    bands = set_bands(family, banding)
+    bands = set_bands(set_signatures(family, banding), banding)
     agreeing = collisions(bands).groupBy("set_1", "set_2").agg(F.expr("int(count(*)) AS n_bands"))
     identical = family.identical_pairs().withColumn("n_bands", F.lit(banding.n_bands))
     return materialize(family.measure(agreeing).unionByName(identical))
