@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.peeling import doomed_ids
 from cofilter.functions.ratings import KINDS, PAIR, THIN_SUPPORT
 from cofilter.functions.scores import SIMILAR
 from cofilter.operators.jaccard import exact_set_pairs
 from cofilter.operators.pairs import both_directions
 from cofilter.operators.ratings import usable
-from cofilter.operators.reports import stacked
 from cofilter.operators.sets import SetFamily
+from cofilter.operators.skew import spread_join
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
-# Peeling filters the stored links by the ids removed so far. After this many passes it rewrites
-# them, and peels ahead among the ids with fewer than FRAGILE_FACTOR times the links they need.
-PEELS_PER_REWRITE = 6
-FRAGILE_FACTOR = 3
-LINKS_PER_BLOCK = 200_000
+# Every so many passes, peeling follows a chain reaction to its end in one step.
+PEELS_PER_LEAP = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,10 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node_1 AS node", "explode(array(node_1, node_2)) AS target"
         )
         first = F.expr(f"min_by(target, xxhash64({len(merges)}, target)) AS component")
-        merged = materialize(reach.groupBy("node").agg(first))
-        merges.append(merged)
+        merged = materialize(reach.groupBy("node").agg(first, F.expr("count(*) DIV 2 AS degree")))
+        merges.append(merged.drop("degree"))
         for end in (1, 2):
-            edges = edges.join(merged.toDF(f"node_{end}", f"into_{end}"), f"node_{end}")
+            targets = merged.toDF(f"node_{end}", f"into_{end}", "degree")
+            edges = spread_join(edges, targets, [f"node_{end}"], "degree", ["node_1", "node_2"])
+            edges = edges.drop("degree")
         edges = materialize(
             edges.where("into_1 != into_2")
             .selectExpr("least(into_1, into_2) AS node_1", "greatest(into_1, into_2) AS node_2")
@@ -87,46 +87,41 @@ def similar_groups(ratings: DataFrame, threshold: float = SIMILAR) -> DataFrame:
 def rating_core(ratings: DataFrame, min_links: int = THIN_SUPPORT + 1) -> DataFrame:
     """Find the largest set of users and businesses that all have `min_links` links inside it.
 
-    Ids with too few links are peeled off until none is left, however many passes that takes.
-    Returns `kind`, `id`, `n_links` in the whole graph and `n_core_links`.
+    Ids with too few links are peeled off until none is left, however many passes that takes. Each
+    pass only subtracts the links of the ids that it removes. Returns `kind`, `id`, `n_links` in the
+    whole graph and `n_core_links`.
     """
+    ends = (f"struct('{kind}' AS kind, {kind}_id AS id)" for kind in KINDS)
     links = materialize(usable(ratings).select(*PAIR).distinct())
-    all_degrees = degrees = _degrees(links)
-    peeled: list[DataFrame] = []
-    while not (thin := materialize(degrees.where(f"count < {min_links}").drop("count"))).isEmpty():
-        if len(peeled) < PEELS_PER_REWRITE:
-            peeled.append(thin)
-        else:
-            links = materialize(_without(links, peeled))
-            peeled = [thin, _chain_reactions(links, degrees, min_links)]
-        degrees = _degrees(_without(links, peeled))
-    return all_degrees.withColumnRenamed("count", "n_links").join(
-        degrees.withColumnRenamed("count", "n_core_links"), ["kind", "id"]
-    )
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    ends = ", ".join(f"struct('{kind}' AS kind, {kind}_id AS id)" for kind in KINDS)
-    return materialize(links.selectExpr(f"inline(array({ends}))").groupBy("kind", "id").count())
-
-
-def _without(links: DataFrame, peeled: list[DataFrame]) -> DataFrame:
-    for kind in KINDS:
-        ids = stacked(peeled).where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id")
-        links = links.join(ids, f"{kind}_id", "left_anti")
-    return links
+    links = links.selectExpr(*ends).toDF("node_1", "node_2")
+    outgoing = both_directions(links).toDF("node", "other")
+    degrees = materialize(outgoing.groupBy("node").agg(F.count("*").alias("n_links")))
+    members = degrees.withColumn("n_core_links", F.col("n_links"))
+
+    for n_passes in count(1):
+        frontier = materialize(members.where(f"n_core_links < {min_links}").select("node"))
+        if frontier.isEmpty():
+            return members.select("node.*", "n_links", "n_core_links")
+        if n_passes % PEELS_PER_LEAP == 0:
+            fragile = members.where(f"n_core_links <= {min_links}")
+            frontier = _chain_reactions(frontier, fragile, links)
+        lost = outgoing.join(frontier, "node", "left_semi").groupBy(F.col("other").alias("node"))
+        members = materialize(
+            members.join(frontier, "node", "left_anti")
+            .join(lost.count(), "node", "left")
+            .selectExpr("node", "n_links", "n_core_links - coalesce(count, 0) AS n_core_links")
+        )
 
 
-def _chain_reactions(links: DataFrame, degrees: DataFrame, min_links: int) -> DataFrame:
-    """Peel ahead among the ids with few links to spare, block by block.
+def _chain_reactions(frontier: DataFrame, fragile: DataFrame, links: DataFrame) -> DataFrame:
+    """The frontier, and all that it reaches through `fragile` ids, which have no link to spare.
 
-    A chain in which each removal causes one more would otherwise take a pass per member.
+    Each of those falls with any one of its neighbours, so a chain of them falls as a whole.
     """
-    fragile = degrees.where(f"count < {FRAGILE_FACTOR * min_links}")
-    for kind in KINDS:
-        ids = fragile.where(f"kind = '{kind}'")
-        spare = ids.selectExpr(f"id AS {kind}_id", f"count - {min_links} AS {kind}_spare")
-        links = links.join(spare, f"{kind}_id")
-    links = materialize(links)
-    block = F.pmod(F.xxhash64("business_id"), links.count() // LINKS_PER_BLOCK + 1)
-    return materialize(links.groupBy(block).applyInArrow(doomed_ids, "kind string, id string"))
+    fragile = materialize(fragile.select("node"))
+    for end in ("node_1", "node_2"):
+        links = links.join(fragile.toDF(end), end, "left_semi")
+    chains = connected_components(materialize(links))
+    falling = chains.join(frontier, "node", "left_semi").select("component").distinct()
+    fallen = chains.join(materialize(falling), "component", "left_semi").select("node")
+    return materialize(frontier.union(fallen).distinct())

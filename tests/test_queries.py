@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from cofilter.operators import graph, hubs, minhash, ordering, paths, sets, tiling
+from cofilter.operators import graph, hubs, minhash, ordering, paths, sets, skew, tiling
 from cofilter.queries import all_queries
 from tests import awkward_data
 from tests.support import assert_same_rows, run_ahead, run_sql, write_tables
@@ -18,8 +18,7 @@ STATEMENTS = {
 
 # With limits this low, a few hundred rows take the paths that hot keys and large tables take.
 LOW_LIMITS = [
-    (graph, "LINKS_PER_BLOCK", 40),
-    (graph, "PEELS_PER_REWRITE", 1),
+    (graph, "PEELS_PER_LEAP", 1),
     (hubs, "MAX_HUBS", 3),
     (hubs, "MIN_HUB_SUPPORT", 20),
     (minhash, "CROWDED_BUCKET", 3),
@@ -28,6 +27,7 @@ LOW_LIMITS = [
     (paths, "MAX_SUBJECT_LOAD", 80),
     (paths, "PAGE_PEERS", 4),
     (sets, "PAGE_TOKENS", 8),
+    (skew, "MIN_SHARD_ROWS", 1),
     (tiling, "TILE_ROWS", 5),
 ]
 
