@@ -54,13 +54,15 @@ def compare(predictions_by_model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def error_histogram(predictions: DataFrame) -> DataFrame:
+def error_histogram(predictions: DataFrame, decimals: int | None = None) -> DataFrame:
     """Count absolute errors in [0, 1), [1, 2), [2, 3), [3, 4) and from 4 on.
 
     Every `bin` has its `n_rows` and `share`, and repeats the overall `n_labelled` and `rmse`.
+    With `decimals`, errors are rounded before they are binned, which suits predictors that often
+    miss by whole stars.
     """
     binned = labelled(predictions).withColumn(
-        "error_bin", F.least(F.floor(_absolute_error()), F.lit(N_BINS - 1))
+        "error_bin", F.least(F.floor(_absolute_error(decimals)), F.lit(N_BINS - 1))
     )
     overall = {"n_labelled": F.count("*"), "rmse": rmse()}
     bins = (
@@ -121,7 +123,7 @@ def worst_businesses(predictions: DataFrame, k: int = 100) -> DataFrame:
         .groupBy("business_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(_absolute_error() >= LARGE_ERROR).alias("n_large"),
+            F.count_if(_absolute_error(ERROR_DECIMALS) >= LARGE_ERROR).alias("n_large"),
             rmse().alias("rmse"),
         )
         .where("n_large > 0")
@@ -186,5 +188,6 @@ def pair_recall(found: DataFrame, truth: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def _absolute_error() -> Column:
-    return F.expr(f"round(abs(prediction - stars), {ERROR_DECIMALS})")
+def _absolute_error(decimals: int | None) -> Column:
+    error = F.expr("abs(prediction - stars)")
+    return error if decimals is None else F.round(error, decimals)
