@@ -28,7 +28,7 @@ from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
 from cofilter.operators.shortlists import Shortlist, by_pull
-from cofilter.operators.tiling import tiled_join
+from cofilter.operators.votes import TALLY, add_up, tally_directions, vote
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
@@ -36,7 +36,6 @@ N_NEIGHBORS = 20
 N_REASONS = 3
 
 _REQUEST = ["subject", "via"]
-_VOTE = ["pull", "mass", "n_neighbors"]
 
 
 def predict(index: CoRatingIndex, pairs: DataFrame, default: float = NEUTRAL_STARS) -> DataFrame:
@@ -157,18 +156,8 @@ def _predict(
     )
 
 
-def _vote(weight: str, value: str = "peer_value", voters: str = "1L") -> list[str]:
-    """What `voters` neighbours of one weight, whose values sum to `value`, add to each total."""
-    return [f"{weight} * {value}", f"abs({weight}) * {voters}", f"IF({weight} != 0, {voters}, 0)"]
-
-
-def _add_up(rows: DataFrame, terms: list[str] = _VOTE, keys: list[str] = _REQUEST) -> DataFrame:
-    sums = (F.expr(f"sum({term}) AS {name}") for term, name in zip(terms, _VOTE))
-    return materialize(rows.groupBy(*keys).agg(*sums))
-
-
 def _tally(neighbors: DataFrame) -> DataFrame:
-    return _add_up(neighbors, _vote("weight"))
+    return add_up(neighbors, _REQUEST, vote("weight"))
 
 
 def _tally_all(
@@ -183,15 +172,14 @@ def _tally_all(
         lambda: _hub_votes(index, requests),
         lambda: _hub_corrections(index, requests),
     )
-    return _add_up(stacked(tallies))
+    return add_up(stacked(tallies), _REQUEST)
 
 
 def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     """Tally the requests for a hub as if every neighbour shared only hubs with the subject.
 
-    Such a weight depends on the two directions alone, so directions vote in place of their
-    members, and the tally of one direction serves all its subjects. A subject that is among the
-    voters then takes its own vote back out.
+    Such a weight depends on the two directions alone, so the tally of one direction serves all its
+    subjects. A subject that is among the voters then takes its own vote back out.
     """
     hubs = index.hubs
     own_value = hubs.value_at("via")
@@ -209,26 +197,19 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
         index.hub_members()
         .groupBy("via", "direction")
         .agg(F.count("*").alias("n_voters"), F.sum("peer_value").alias("peer_value"))
-        .selectExpr("via", "n_voters", "peer_value", *hubs.from_direction("peer_"))
     )
     askers, voters = concurrently(
         requests.sparkSession, partial(materialize, askers), partial(materialize, voters)
     )
-    directions = askers.select("via", "direction").distinct()
-    ballots = (
-        tiled_join(directions, voters, ["via"])
-        .selectExpr("*", *hubs.from_direction())
-        .withColumn("weight", hubs.weight())
-    )
-    tallies = _add_up(ballots, _vote("weight", voters="n_voters"), ["via", "direction"])
-    own_vote = _vote("own_weight", "own_value")
+    tallies = tally_directions(hubs, askers.select("via", "direction").distinct(), voters)
+    own_vote = vote("own_weight", "own_value")
     return askers.join(tallies, ["via", "direction"]).selectExpr(
-        *_REQUEST, *(f"{name} - {own} AS {name}" for name, own in zip(_VOTE, own_vote))
+        *_REQUEST, *(f"{name} - {own} AS {name}" for name, own in zip(TALLY, own_vote))
     )
 
 
 def _hub_corrections(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     """Swap the assumed vote for the true one, for neighbours that share more than hubs."""
     linked = index.hub_neighbors(requests, None).withColumn("assumed", index.hubs.weight())
-    swaps = [f"{true} - {assumed}" for true, assumed in zip(_vote("weight"), _vote("assumed"))]
-    return _add_up(linked, swaps)
+    swaps = [f"{true} - {assumed}" for true, assumed in zip(vote("weight"), vote("assumed"))]
+    return add_up(linked, _REQUEST, swaps)

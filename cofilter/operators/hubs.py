@@ -100,6 +100,13 @@ class Hubs:
         scaled = (f"IF({name} = 0, 0D, try_divide({name}, {largest}))" for name in self.columns())
         return f"array({', '.join(scaled)})"
 
-    def from_direction(self, prefix: str = "") -> list[str]:
-        """The hub columns of one side, filled from the column `direction`."""
-        return [f"direction[{n}] AS {name}" for n, name in enumerate(self.columns(prefix))]
+    def from_direction(self, prefix: str = "", mask: str = "-1") -> list[str]:
+        """The hub columns of one side, from the column `direction`, for the hubs in `mask`."""
+        return [
+            f"IF(({mask} & {1 << n}) != 0, direction[{n}], NULL) AS {name}"
+            for n, name in enumerate(self.columns(prefix))
+        ]
+
+    def mask_of_direction(self) -> str:
+        """A mask with the bits of the hubs that the column `direction` has."""
+        return " + ".join(f"IF(direction[{n}] IS NULL, 0, {1 << n})" for n in range(len(self)))

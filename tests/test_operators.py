@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cofilter.functions.hashing import affine_coefficients
 from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.functions.scores import bounded
-from cofilter.operators import collaborative, evaluation, hubs, paths, tiling
+from cofilter.operators import collaborative, evaluation, graph, hubs, minhash, paths, tiling, votes
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.fallbacks import fill_predictions, thin_listings, with_catalog_fallback
 from cofilter.operators.graph import connected_components, rating_core
@@ -19,8 +19,9 @@ from cofilter.operators.ordering import number_within
 from cofilter.operators.sets import SetFamily
 from cofilter.queries.common_sql import EDGES, OVERLAP
 from cofilter.queries.neighborhood_sql import ITEM_CF_PREDICT, USER_CF_PREDICT
+from cofilter.queries.similarity_sql import WELL_RATED_CORE
 from cofilter.sources.tables import read_split, read_train
-from tests.support import as_tuples, assert_same_rows, frame, ratings_frame, run_sql
+from tests.support import as_tuples, assert_same_rows, frame, ratings_frame, run_sql, write_tables
 
 NAN = float("nan")
 
@@ -61,8 +62,10 @@ def test_catalogue_replaces_up_to_three_ratings(spark):
 
 def test_errors_on_an_edge_go_to_the_higher_bin(spark):
     rows = [(2.0, 1.0), (4.1 - 0.1, 3.0), (5.0, 1.0), (-7.0, 5.0), (3.0, None), (3.0, NAN)]
-    histogram = evaluation.error_histogram(frame(spark, rows, "prediction double, stars double"))
-    assert [row.n_rows for row in histogram.collect()] == [0, 2, 0, 0, 2]
+    predictions = frame(spark, rows, "prediction double, stars double")
+    for decimals, expected in [(6, [0, 2, 0, 0, 2]), (None, [1, 1, 0, 0, 2])]:
+        histogram = evaluation.error_histogram(predictions, decimals)
+        assert [row.n_rows for row in histogram.collect()] == expected
 
 
 def test_a_hot_group_is_numbered_across_partitions(spark):
@@ -103,6 +106,27 @@ def test_a_long_chain_reaction_leaves_only_the_core(spark):
     )
 
 
+def test_chain_reactions_spare_what_has_links_to_lose(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(graph, "PEELS_PER_LEAP", 3)
+    draw = random.Random(5)
+    rows = [(n, f"u{draw.randrange(60)}", f"b{draw.randrange(60)}", 3.0) for n in range(370)]
+    data_dir = write_tables(tmp_path, {"train_ratings": rows})
+    expected = run_sql(data_dir, WELL_RATED_CORE)
+    assert 0 < expected.num_rows < 110
+    assert_same_rows(rating_core(read_train(spark, data_dir)), expected)
+
+
+def test_banding_finds_the_same_pairs_whichever_buckets_are_crowded(spark, small_dir, monkeypatch):
+    train = read_train(spark, small_dir)
+    owner = train.selectExpr("seq", "'owner' AS user_id", "business_id", "stars")
+    ratings, found = train.union(owner), []
+    for limit in (3, 10**9):
+        monkeypatch.setattr(minhash, "CROWDED_BUCKET", limit)
+        found.append(as_tuples(minhash.similar_pairs_lsh(ratings, banding=minhash.Banding(3, 2))))
+    assert_same_rows(*found)
+    assert 0 < len(found[0]) < similar_pairs_exact(ratings).count()
+
+
 @pytest.mark.parametrize("percent", [10, 75])
 def test_exact_search_at_other_thresholds(spark, awkward_dir, percent):
     sql = f"""
@@ -145,6 +169,34 @@ def test_heavy_subjects_and_hubs_with_broadcast_pages(spark, awkward_dir, monkey
     assert_same_rows(collaborative.predict(index, test.drop("stars")), run_sql(awkward_dir, sql))
 
 
+def test_five_hubs_pair_up_only_those_who_share_three(spark, monkeypatch, tmp_path):
+    draw = random.Random(1)
+    visits = [(f"u{n}", f"hub{k}") for n in range(400) for k in range(5) if draw.random() < 0.5]
+    visits += [(f"u{n}", f"b{draw.randrange(100)}") for n in range(300)]
+    asked = [(f"u{n}", f"hub{draw.randrange(5)}") for n in range(400)]
+    tables = {
+        name: [(seq, *pair, float(draw.randint(1, 5))) for seq, pair in enumerate(pairs)]
+        for name, pairs in [("train_ratings", visits), ("test_ratings", asked)]
+    }
+    data_dir = write_tables(tmp_path, tables)
+    one_by_one, ballots = votes._one_by_one, Counter()
+
+    def counted(hubs, askers, voters, keys):
+        by_hubs = askers.join(voters, keys).groupBy(F.bit_count("shared")).count()
+        ballots.update(dict(by_hubs.collect()))
+        return one_by_one(hubs, askers, voters, keys)
+
+    monkeypatch.setattr(votes, "_one_by_one", counted)
+    monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 50)
+    train, test = read_split(spark, data_dir)
+    index = CoRatingIndex.of(train, USER)
+    predictions = collaborative.predict(index, test.drop("stars"))
+    assert len(index.hubs) == 5
+    assert_same_rows(predictions, run_sql(data_dir, USER_CF_PREDICT))
+    # Each hub's voters have 16 sets of hubs, with 48 members in all, and 3 directions meet 3.
+    assert ballots[1] <= 5 * 48 * 9 and ballots[2] == 0 < ballots[3]
+
+
 def test_a_restricted_index_gives_the_same_predictions(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(paths, "MAX_BROADCAST_BYTES", 0)
     train, test = read_split(spark, awkward_dir)
