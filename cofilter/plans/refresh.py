@@ -6,17 +6,19 @@ Every update writes only the rows that change, becomes visible as a whole, and m
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import PAIR
-from cofilter.functions.scores import SIMILAR
+from cofilter.functions.scores import NOISE, SIMILAR
 from cofilter.operators.ids import narrowed
-from cofilter.operators.jaccard import exact_set_pairs, listed_pairs, similar_pairs_exact
-from cofilter.operators.pairs import BUSINESS_PAIR
-from cofilter.operators.ratings import current_ratings, followed_by_feed, interactions, usable
+from cofilter.operators.jaccard import exact_candidates, listed_pairs, similar_pairs_exact, verified
+from cofilter.operators.pairs import BUSINESS_PAIR, paired_ids
+from cofilter.operators.ratings import current_ratings, followed_by_feed, interactions
+from cofilter.operators.reports import stacked
 from cofilter.operators.sets import SetFamily
 from cofilter.operators.sketches import MERGED_SKETCH, estimate_raters, rater_sketches
 from cofilter.plans.predict import predict_by_items
@@ -27,6 +29,7 @@ from cofilter.sources.outputs import PAIR_FILE_SCHEMA, PREDICTION_FILE_SCHEMA
 from cofilter.sources.stored_table import StoredTable
 
 _IDS = "user_id string, business_id string"
+_SIZES = "business_id string, count bigint"
 
 
 class CurrentRatings:
@@ -78,15 +81,14 @@ class ItemPredictions:
         self.table.replace(predict_by_items(train, interactions(pairs).distinct()))
 
     def refresh(self, train: DataFrame, feed: DataFrame) -> None:
-        """Predict again the pairs that the feed can have moved.
+        """Predict every pair again, and write the predictions that moved.
 
-        Those are the pairs whose business has a new rating, or whose user rated one that has.
+        A new rating moves its business's mean, and through that most weights around it, so
+        hardly any pair could be spared.
         """
-        ratings = materialize(followed_by_feed(train, feed))
-        businesses = _distinct(usable(feed), "business_id")
-        users = _distinct(ratings.join(businesses, "business_id", "left_semi"), "user_id")
-        stale = _touching(self.table.read().select(*PAIR), business_id=businesses, user_id=users)
-        self.table.upsert(predict_by_items(ratings, materialize(stale)))
+        stored = self.table.read().withColumnRenamed("prediction", "stored")
+        predicted = predict_by_items(materialize(followed_by_feed(train, feed)), stored)
+        self.table.upsert(predicted.where(f"abs(prediction - stored) > {NOISE}"))
 
 
 class SimilarPairs:
@@ -95,77 +97,90 @@ class SimilarPairs:
     def __init__(self, spark: SparkSession, path: str, threshold: float = SIMILAR) -> None:
         self.table = StoredTable(spark, child(path, "pairs"), PAIR_FILE_SCHEMA, BUSINESS_PAIR)
         self._raters = StoredTable(spark, child(path, "raters"), _IDS, keys=[])
+        self._sizes = StoredTable(
+            spark, child(path, "sizes"), _SIZES, ["business_id"], {"count": "sum(count)"}
+        )
         self._threshold = threshold
 
     def exists(self) -> bool:
         """Tell whether `build` has completed."""
-        return self.table.exists() and self._raters.exists()
+        return all(table.exists() for table in (self.table, self._raters, self._sizes))
 
     def build(self, ratings: DataFrame) -> None:
         """Fill the table from scratch."""
+
+        def store_raters() -> None:
+            self._raters.replace(interactions(ratings).distinct())
+            self._sizes.replace(self._raters.read().groupBy("business_id").count())
+
         concurrently(
             ratings.sparkSession,
             lambda: self.table.replace(similar_pairs_exact(ratings, threshold=self._threshold)),
-            partial(self._raters.replace, interactions(ratings).distinct()),
+            store_raters,
         )
 
     def add(self, ratings: DataFrame) -> None:
         """Insert, update and delete pairs, so that the table equals a rebuild with these ratings.
 
-        Only pairs with a business that gained a rater can change. The raters are stored last: a
-        run that stops before that finds the same work again when it is repeated.
+        Only pairs with a business that gained a rater can change, and a pair can only become
+        similar if that rater has rated both. So the changed businesses are searched against their
+        stored partners and their new raters' other businesses. The stored tables are filtered by
+        those ids as they are scanned; none is shuffled or regrouped.
+
+        The raters are stored last. A run that stops before that must be repeated with the same
+        ratings, and then finds the same work again.
         """
         known, given = self._raters.read(), _distinct(interactions(ratings), *PAIR)
-        fresh = materialize(given.join(known.join(given, PAIR, "left_semi"), PAIR, "left_anti"))
+        histories = narrowed(known, "user_id", given.select("user_id"))
+        fresh = materialize(given.join(histories, PAIR, "left_anti"))
         if fresh.isEmpty():
             return
-        changed = _distinct(fresh, "business_id")
-        found = self._search_around(changed, known.unionByName(fresh))
-        old, new = (
-            _touching(pairs, business_id_1=changed, business_id_2=changed)
-            for pairs in (self.table.read(), found)
+        gains = materialize(fresh.groupBy("business_id").count())
+        changed = gains.select("business_id")
+        as_first, as_second = (self.table.read(changed.toDF(end)) for end in BUSINESS_PAIR)
+        old, _ = concurrently(
+            ratings.sparkSession,
+            partial(materialize, as_first.union(as_second).distinct()),
+            partial(self._sizes.upsert, gains, batch_id=self._raters.version()),
         )
-        changes = pair_changes(old, new).where("change != 'unchanged'")
+        co_rated = histories.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+        involved = stacked([changed, paired_ids(old), co_rated.select("business_id")])
+        edges = narrowed(known.unionByName(fresh), "business_id", self._comparable(involved))
+
+        changes = pair_changes(old, self._pairs_of(changed, edges)).where("change != 'unchanged'")
         self.table.upsert(
             changes.withColumnRenamed("new_similarity", "similarity"), delete="change = 'removed'"
         )
         self._raters.upsert(fresh)
 
-    def _search_around(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
-        family = SetFamily.of(narrowed(edges, "business_id", self._within_reach(changed, edges)))
-        sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
-        similar = exact_set_pairs(family, self._threshold)
-        return listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
-
-    def _within_reach(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
-        """The changed businesses, and those of comparable size that share a rater with one.
+    def _comparable(self, businesses: DataFrame) -> DataFrame:
+        """Those of the businesses whose size is close enough to that of any other among them.
 
         Sizes are compared by their powers of two. A business far larger than all others changes
-        with every batch, but has nobody within reach and so costs no search.
+        with every batch, but has nobody to compare with, and so its raters are never fetched.
         """
-        size_class = F.expr("length(bin(count(*))) AS size_class")
-        classes = materialize(edges.groupBy("business_id").agg(size_class))
+        sizes = self._sizes.read(_distinct(businesses, "business_id"))
+        classes = materialize(sizes.selectExpr("business_id", "length(bin(count)) AS size_class"))
+        # There are at most 64 classes.
+        counts = Counter(dict(classes.groupBy("size_class").count().collect()))
         reach = math.ceil(-math.log2(self._threshold))
-        comparable = materialize(
-            classes.join(changed, "business_id")
-            .selectExpr(
-                "business_id",
-                "size_class AS own_class",
-                f"explode(sequence(size_class - {reach}, size_class + {reach})) AS size_class",
-            )
-            # There are at most 64 classes.
-            .join(F.broadcast(classes.groupBy("size_class").count()), "size_class")
-            .where("count > 1 OR size_class != own_class")
-        )
-        probe = ["user_id", "size_class"]
-        probes = _distinct(edges.join(comparable, "business_id"), *probe)
-        return (
-            edges.join(probes, "user_id", "left_semi")
-            .join(classes, "business_id")
-            .join(probes, probe, "left_semi")
-            .select("business_id")
-            .union(comparable.select("business_id"))
+        company = {n: sum(counts[m] for m in range(n - reach, n + reach + 1)) for n in counts}
+        shared = [size_class for size_class, count in company.items() if count > 1]
+        return classes.where(F.col("size_class").isin(shared)).select("business_id")
+
+    def _pairs_of(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
+        """The similar pairs among the businesses of `edges` that include a changed one."""
+        family = SetFamily.of(edges)
+        sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
+        moved, rest = (family.pages.join(sets, "set_no", how) for how in ("semi", "anti"))
+        candidates = concurrently(
+            edges.sparkSession,
+            partial(exact_candidates, moved, self._threshold, family.pages),
+            partial(exact_candidates, rest, self._threshold, moved),
         )
+        similar = verified(family, stacked(candidates), self._threshold)
+        pairs = listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
+        return _touching(pairs, business_id_1=changed, business_id_2=changed)
 
 
 def pair_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -45,6 +45,18 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(system.listStatus(location)) == len(system.listStatus(location, matching))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything in an existing folder."""
+    system, location = locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
 def only_match(spark: SparkSession, pattern: str) -> str:
     """Return the one path that matches a glob pattern."""
     system, location = locate(spark, pattern)

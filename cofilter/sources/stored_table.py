@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cofilter.operators.reports import stacked
+from cofilter.runtime import files
 from cofilter.sources.versions import VersionedFolder
 
-# A table is rewritten in one piece once reading it would take more parts than this.
+# The newest parts of a table are merged once reading it would take more parts than this.
 MAX_PARTS = 16
+KEEP_VERSIONS = 100
 
 
 class StoredTable:
@@ -25,6 +28,8 @@ class StoredTable:
         keys: the columns that identify a row. Without any, changes are simply appended.
         merge: for a column whose changes add up, the SQL aggregate that combines them. Any other
             column takes its latest value.
+        keep_versions: how many of the latest versions stay readable. Parts that this object wrote,
+            and that none of them uses, are removed. With None, everything stays.
     """
 
     def __init__(
@@ -34,30 +39,45 @@ class StoredTable:
         schema: str,
         keys: Sequence[str],
         merge: Mapping[str, str] | None = None,
+        keep_versions: int | None = KEEP_VERSIONS,
     ) -> None:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._merge = dict(merge or {})
+        self._recent_parts: deque[list[str]] = deque(maxlen=keep_versions or 0)
 
     def exists(self) -> bool:
         """Tell whether anything was ever stored."""
-        return self._folder.latest() > 0
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned DataFrame."""
+    def version(self) -> int:
+        """The number of the latest change; 0 if there is none."""
+        return self._folder.latest()
+
+    def superseded_parts(self) -> list[str]:
+        """The subfolders that the latest version does not use, also those of earlier runs."""
+        spark, path = self._folder.spark, self._folder.path
+        unused = set(files.names_in(spark, path)).difference(self._state()[1])
+        return sorted(files.child(path, name) for name in unused if not name.startswith("_"))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned DataFrame.
+
+        With `among`, a table of key columns, only the rows with those keys are read and merged.
+        """
         _, parts, _ = self._state()
         if not parts:
             blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
             return self._folder.spark.range(0).select(*blank)
-        return self._merged(parts).drop("_deleted")
+        return self._merged(parts, among).where("NOT _deleted").drop("_deleted")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
         version, _, last_batch = self._state()
         part = self._folder.stage(self._conformed(rows), "base")
-        self._folder.commit(version + 1, {"parts": [part], "batch_id": last_batch})
+        self._commit(version + 1, [part], last_batch)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: str = "false") -> None:
         """Merge `rows`, one per key, into the table, and drop the keys of those that meet `delete`.
@@ -70,9 +90,29 @@ class StoredTable:
             return
         parts = [*parts, self._folder.stage(self._conformed(rows, delete), "change")]
         if len(parts) > MAX_PARTS:
-            parts = [self._folder.stage(self._merged(parts), "base")]
-        applied = last_batch if batch_id is None else batch_id
-        self._folder.commit(version + 1, {"parts": parts, "batch_id": applied})
+            parts = self._compacted(parts)
+        self._commit(version + 1, parts, last_batch if batch_id is None else batch_id)
+
+    def _compacted(self, parts: list[str]) -> list[str]:
+        """Merge the newest parts, back to one that is larger than all after it together.
+
+        The base is thus rewritten only when the changes have grown as large as it is.
+        """
+        spark, path = self._folder.spark, self._folder.path
+        sizes = [files.size_of(spark, files.child(path, part)) for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._merged(parts[first:])
+        if first:
+            return [*parts[:first], self._folder.stage(merged, "change")]
+        return [self._folder.stage(merged.where("NOT _deleted"), "base")]
+
+    def _commit(self, version: int, parts: list[str], batch_id: int) -> None:
+        self._folder.commit(version, {"parts": parts, "batch_id": batch_id})
+        self._recent_parts.append(parts)
+        if self._recent_parts:
+            self._folder.retire(in_use=set().union(*self._recent_parts))
 
     def _state(self) -> tuple[int, list[str], int]:
         version = self._folder.latest()
@@ -85,8 +125,10 @@ class StoredTable:
         columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
         return rows.select(*columns, F.expr(f"({delete}) IS TRUE AS _deleted"))
 
-    def _merged(self, parts: list[str]) -> DataFrame:
+    def _merged(self, parts: list[str], among: DataFrame | None = None) -> DataFrame:
         tables = [self._folder.read(part, f"{self._schema}, _deleted boolean") for part in parts]
+        if among is not None:
+            tables = [part.join(among, among.columns, "semi").to(part.schema) for part in tables]
         rows = stacked(tables)
         if len(tables) > 1 and self._keys:
             values = (name for name in rows.columns if name not in self._keys)
@@ -96,4 +138,4 @@ class StoredTable:
             )
             aged = stacked(table.withColumn("_age", F.lit(n)) for n, table in enumerate(tables))
             rows = aged.groupBy(*self._keys).agg(*merged).select(rows.columns)
-        return rows.where("NOT _deleted")
+        return rows

@@ -1,16 +1,16 @@
 """Folders whose content changes by whole versions, for models and stored tables.
 
 A version's data goes into a new subfolder, and only then does a small numbered record point to it.
-A job that stops halfway leaves the previous version current. Nothing is changed or removed, and
-one job at a time may write.
+A job that stops halfway leaves the previous version current. Nothing is changed, a job can remove
+only the subfolders that it wrote itself, and one job at a time may write.
 """
 
 from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -26,6 +26,7 @@ class VersionedFolder:
 
     spark: SparkSession
     path: str
+    _staged: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def latest(self) -> int:
         """The number of the current version; 0 if there is none."""
@@ -49,8 +50,16 @@ class VersionedFolder:
         """Write rows that no version points to yet, and return the name of their subfolder."""
         name = f"{label}-{uuid.uuid4().hex}"
         rows.write.parquet(files.child(self.path, name))
+        self._staged.add(name)
         return name
 
+    def retire(self, in_use: Collection[str]) -> None:
+        """Remove those of the subfolders staged through this object that are not `in_use`."""
+        for name in self._staged.difference(in_use):
+            system, location = files.locate(self.spark, files.child(self.path, name))
+            system.delete(location, True)
+            self._staged.remove(name)
+
     def commit(self, version: int, record: dict[str, Any]) -> None:
         """Make `version` the current one."""
         files.create_json(self.spark, self._record_path(version), record)

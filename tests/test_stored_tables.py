@@ -2,6 +2,8 @@
 
 import pytest
 
+from cofilter.operators.jaccard import similar_pairs_exact
+from cofilter.operators.sets import SetFamily
 from cofilter.plans.refresh import CurrentRatings, ItemPredictions, SimilarPairs
 from cofilter.queries.updates_sql import ITEM_CF_REFRESH
 from cofilter.sources import stored_table
@@ -52,6 +54,22 @@ def test_changes_merge_across_compactions(spark, table, monkeypatch):
     assert_same_rows(table.read(), [("a", "v3", 4), ("k0", None, 2), ("k1", None, 4)])
 
 
+def test_small_changes_leave_a_large_base_alone_and_old_parts_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+    earlier_run = StoredTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for _ in range(2):
+        earlier_run.replace(frame(spark, [(str(n), "old", n) for n in range(5000)], SCHEMA))
+    bases = set(tmp_path.glob("base-*"))
+
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id"], keep_versions=1)
+    for n in range(4):
+        table.upsert(frame(spark, [(str(n), "new", n)], SCHEMA), delete="amount = 0")
+    assert set(tmp_path.glob("base-*")) == bases and len(list(tmp_path.glob("change-*"))) == 1
+    assert len(table.superseded_parts()) == 1 and table.read().count() == 4999
+    some = table.read(among=frame(spark, [("0",), ("3",), ("4",)], "id string"))
+    assert_same_rows(some, [("3", "new", 3), ("4", "old", 4)])
+
+
 def test_a_replayed_batch_counts_once(spark, table):
     for batch_id in (0, 0, 1, 1):
         table.upsert(frame(spark, [("a", "x", 1)], SCHEMA), batch_id)
@@ -105,6 +123,24 @@ def test_a_stopped_pair_refresh_can_be_repeated(spark, tmp_path, stop_before_com
     assert_same_rows(stored.table.read(), [("b", "c", 2 / 3)])
 
 
+def test_a_small_batch_searches_only_the_businesses_of_its_users(spark, tmp_path, monkeypatch):
+    old = [(f"u{n}", f"b{(n + k) % 100}", 1.0) for n in range(100) for k in range(3)]
+    old += [(f"u{n}", "hot", 1.0) for n in range(100)]
+    new = [("u50", "b49", 1.0), ("u7", "b49", 1.0), ("guest", "hot", 1.0)]
+    stored, searched, gather = SimilarPairs(spark, str(tmp_path)), set(), SetFamily.of
+    stored.build(ratings_frame(spark, old))
+
+    def noting(edges):
+        searched.update(row.business_id for row in edges.collect())
+        return gather(edges)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SetFamily, "of", noting)
+        stored.add(ratings_frame(spark, new))
+    assert searched == {f"b{n}" for n in (7, 8, 9, 48, 49, 50, 51, 52)}
+    assert_same_rows(stored.table.read(), similar_pairs_exact(ratings_frame(spark, old + new)))
+
+
 def test_a_stopped_prediction_refresh_can_be_repeated(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):
