@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cofilter.functions.ratings import KINDS, PAIR, has_stars
 from cofilter.operators.ids import decode_ids, dense_index, encode_ids, id_universe
 from cofilter.runtime.files import child
+from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 from cofilter.sources.catalog import current_catalog, parse_catalog_lines, rejected_listings
 from cofilter.sources.outputs import write_table
@@ -21,16 +22,21 @@ def load_ratings(lines: DataFrame, output: str) -> DataFrame:
 
     A rerun replaces both, so that no line is ever loaded twice.
     """
-    parsed = parse_rating_lines(lines)
+    parsed = _parsed_once(parse_rating_lines(lines), is_good="status = 'accepted'")
     return _write_both(accepted_ratings(parsed), rejected_lines(parsed), output, "ratings")
 
 
 def load_catalog(lines: DataFrame, output: str) -> DataFrame:
     """Write catalogue lines to the tables `catalog` and `quarantine`, and return the first."""
-    parsed = parse_catalog_lines(lines)
+    parsed = _parsed_once(parse_catalog_lines(lines), is_good="reason IS NULL")
     return _write_both(current_catalog(parsed), rejected_listings(parsed), output, "catalog")
 
 
+def _parsed_once(parsed: DataFrame, is_good: str) -> DataFrame:
+    """Store parsed lines for both outputs, with the raw text of only the bad ones."""
+    return materialize(parsed.withColumn("line", F.expr(f"IF({is_good}, NULL, line)")))
+
+
 def _write_both(kept: DataFrame, rejected: DataFrame, output: str, name: str) -> DataFrame:
     table, _ = concurrently(
         kept.sparkSession,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import PAIR, has_stars
 from cofilter.runtime.scratch import materialize
-from cofilter.sources.text import read_lines
+from cofilter.sources.text import numbered, scan_lines
 
 PADDING = " \t\r"
 STARS_PATTERN = r"\A[0-9]+([.][0-9]+)?\z"
@@ -33,28 +33,34 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("header_seq"), F.min_by("line", "seq").alias("header"))
         .withColumn("salt", F.expr(f"explode(sequence(0L, {FILE_SALTS - 1}))"))
     )
-    user, business, stars = (F.btrim(F.get("fields", n), F.lit(PADDING)) for n in range(3))
     status = F.expr(
         """CASE WHEN seq = header_seq OR line = header THEN 'header'
-                WHEN line IS NULL OR (array_size(fields) = 1 AND user_id IS NULL) THEN 'blank'
+                WHEN is_blank THEN 'blank'
                 WHEN array_size(fields) < 3 THEN 'short'
                 WHEN user_id IS NULL OR business_id IS NULL THEN 'missing_id'
                 WHEN stars IS NULL THEN 'bad_stars'
                 ELSE 'accepted' END"""
     )
+    salted = lines.withColumn("salt", F.expr(f"pmod(xxhash64(seq), {FILE_SALTS})"))
+    return _with_fields(salted.join(headers, ["file_name", "salt"])).select(
+        "seq", "file_name", "line", *PAIR, "stars", status.alias("status")
+    )
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's raw `fields`, the two ids and the stars among them, and `is_blank`."""
+    user, business, stars = (F.btrim(F.get("fields", n), F.lit(PADDING)) for n in range(3))
     values = {
         "user_id": F.nullif(user, F.lit("")),
         "business_id": F.nullif(business, F.lit("")),
         "stars": F.when(stars.rlike(STARS_PATTERN), stars.try_cast("double")),
     }
+    is_blank = F.expr("line IS NULL OR (array_size(fields) = 1 AND user_id IS NULL)")
     return (
-        lines.withColumn("salt", F.expr(f"pmod(xxhash64(seq), {FILE_SALTS})"))
-        .join(headers, ["file_name", "salt"])
         # As the output of a generator, the split is not repeated inside later filters.
-        .withColumn("fields", F.expr("explode(array(split(line, ',', 4)))"))
+        lines.withColumn("fields", F.expr("explode(array(split(line, ',', 4)))"))
         .withColumns(values)
-        .withColumn("stars", F.when(has_stars(), F.col("stars")))
-        .select("seq", "file_name", "line", *values, status.alias("status"))
+        .withColumns({"stars": F.when(has_stars(), F.col("stars")), "is_blank": is_blank})
     )
 
 
@@ -89,5 +95,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     The stars may be absent, as in a file of pairs to score. Lines that spell out the column names
     are dropped wherever they stand, so exports with different headers may be concatenated.
     """
-    rows = data_rows(parse_rating_lines(read_lines(spark, path)))
-    return materialize(rows.where(~F.concat_ws(",", *PAIR).isin(*COLUMN_NAMES)))
+    parsed = _with_fields(scan_lines(spark, path)).drop("fields")
+    rows = numbered(parsed.withColumn("line", F.xxhash64("line")))
+    is_header = F.expr("line = first_line") | F.concat_ws(",", *PAIR).isin(*COLUMN_NAMES)
+    return rows.where(~is_header & ~F.col("is_blank")).select("seq", *PAIR, "stars")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cofilter.runtime import files
-from cofilter.sources.catalog import current_catalog, parse_catalog_lines
+from cofilter.sources.catalog import current_catalog, listing_details, parse_catalog_lines
 
 RATINGS_SCHEMA = "seq bigint, user_id string, business_id string, stars double"
 
@@ -45,6 +45,11 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_catalog(parse_catalog_lines(read_table(spark, data_dir, "catalog_lines")))
 
 
+def read_listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the same listings with their city, categories, `review_count` and `is_open`."""
+    return listing_details(read_table(spark, data_dir, "catalog_lines"))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

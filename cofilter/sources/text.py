@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofilter.operators.ordering import running_total
 from cofilter.runtime.scratch import materialize
 
+# Lines are in the order of their files when they are sorted by these columns.
+LINE_ORDER = ["file_name", "split_start", "slot"]
+
+_SPLIT = LINE_ORDER[:2]
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, a folder or a pattern as `line` and the columns of `LINE_ORDER`."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("slot"),
+        F.col("value").alias("line"),
+    )
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, a folder or a pattern as `seq`, `file_name` and `line`.
+
+def numbered(scanned: DataFrame) -> DataFrame:
+    """Store one row for each scanned line, and add its `seq` and the `first_line` of its file.
 
     `seq` counts from 1 through all files in the order of their names, however Spark splits them.
-    The lines themselves are not shuffled: each split numbers its own, and a running total over
-    one row per split says where its numbers start.
+    The lines are not shuffled: each split numbers its own, and only one row per split is collected
+    to find where its numbers start.
     """
-    split = ["file_name", "split_start"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("slot"),
-            F.col("value").alias("line"),
-        )
+    lines = materialize(scanned)
+    summary = ("count(*) AS n_lines", "max(slot) AS last", "min_by(line, slot) AS first_line")
+    splits = lines.groupBy(*_SPLIT).agg(*map(F.expr, summary)).toArrow()
+    splits = splits.sort_by([(name, "ascending") for name in _SPLIT])
+    offsets = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last"])
+    first_lines = splits["first_line"].take(pc.index_in(splits["file_name"], splits["file_name"]))
+    starts = splits.select(_SPLIT).append_column("offset", offsets)
+    starts = lines.sparkSession.createDataFrame(starts.append_column("first_line", first_lines))
+    return lines.join(starts, _SPLIT).selectExpr(
+        "slot + offset AS seq", "* EXCEPT (split_start, slot, offset)"
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("slot").alias("last"))
-    ends = running_total(splits, split, "n_lines", "lines_so_far")
-    offsets = materialize(ends.selectExpr(*split, "lines_so_far - last AS offset"))
-    return lines.join(offsets, split).selectExpr("slot + offset AS seq", "file_name", "line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a file, a folder or a pattern as `seq` from 1, `file_name` and `line`."""
+    return numbered(scan_lines(spark, path)).select("seq", "file_name", "line")
