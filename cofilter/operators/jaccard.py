@@ -25,12 +25,17 @@ from cofilter.runtime.scratch import materialize
 SWEEP_PERCENTS = tuple(range(20, 101, 10))
 
 
-def exact_candidates(pages: DataFrame, threshold: float) -> DataFrame:
-    """List, as `set_1` and `set_2`, all pairs among a family's `pages` that may be similar."""
+def exact_candidates(
+    pages: DataFrame, threshold: float, larger_pages: DataFrame | None = None
+) -> DataFrame:
+    """List, as `set_1` and `set_2`, all pairs among a family's `pages` that may be similar.
+
+    With `larger_pages`, only the smaller set of a pair is from `pages`, and the larger from those.
+    """
     limit = as_fraction(threshold)
     low, high = limit.numerator, limit.denominator
     smaller = _rarest_tokens(pages, 2 * limit / (1 + limit), end=1)
-    larger = _rarest_tokens(pages, limit, end=2)
+    larger = _rarest_tokens(pages if larger_pages is None else larger_pages, limit, end=2)
     best_overlap = "(count + greatest(unseen_1, unseen_2))"
     return (
         tiled_join(smaller, larger, ["token"])
