@@ -54,16 +54,33 @@ def predict_by_biases(train: DataFrame, test: DataFrame) -> DataFrame:
     return scored.withColumn("is_fallback", F.expr("known != 'both'")).drop("known")
 
 
+@dataclass(frozen=True)
+class Hybrid:
+    """The biased factor model, and the `thin_listings` whose catalogue stars replace its scores."""
+
+    model: RatingModel
+    listings: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, catalog: DataFrame, max_support: int = THIN_SUPPORT) -> Hybrid:
+        """Train the model, and find the listed businesses with at most `max_support` ratings."""
+        model, listings = concurrently(
+            train.sparkSession,
+            lambda: fit_factors(train, BIASED_FACTORS),
+            lambda: thin_listings(train, catalog, max_support),
+        )
+        return cls(model, listings)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add `prediction`, its `source`, and which ids are `known` to the model."""
+        return with_catalog_fallback(self.model.predict(pairs), self.listings)
+
+
 def predict_hybrid(
     train: DataFrame, test: DataFrame, catalog: DataFrame, max_support: int = THIN_SUPPORT
 ) -> DataFrame:
     """Predict from the biased factor model, but from the catalogue for thinly rated businesses."""
-    model, listings = concurrently(
-        train.sparkSession,
-        lambda: fit_factors(train, BIASED_FACTORS),
-        lambda: thin_listings(train, catalog, max_support),
-    )
-    return with_catalog_fallback(model.predict(test), listings)
+    return Hybrid.fit(train, catalog, max_support).predict(test)
 
 
 @dataclass(frozen=True)

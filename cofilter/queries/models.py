@@ -8,12 +8,14 @@ from cofilter.functions.ratings import PREDICTION_COLUMNS
 from cofilter.models import retrieval, selection
 from cofilter.models.biases import fit_biases
 from cofilter.models.factors import fit_factors
+from cofilter.models.listing_features import predict_from_listings
 from cofilter.models.rating_model import BIASED_FACTORS, PLAIN_FACTORS
 from cofilter.plans import predict
 from cofilter.plans.comparison import fit_blend
+from cofilter.plans.newcomers import best_by_city_and_category
 from cofilter.runtime.scratch import scratch_path
 from cofilter.sources.outputs import write_table
-from cofilter.sources.tables import read_catalog, read_split, read_train
+from cofilter.sources.tables import read_catalog, read_listing_details, read_split, read_train
 
 
 def bias_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,21 @@ def hybrid_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select(*PREDICTION_COLUMNS, "source")
 
 
+def catalog_feature_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each test pair from both rating histories and the business's catalogue details."""
+    train, test = read_split(spark, data_dir)
+    predictions = predict_from_listings(train, test, read_listing_details(spark, data_dir))
+    run = predict.publish_predictions(predictions, scratch_path(spark, "predictions"))
+    return run.predictions.drop("stars")
+
+
+def new_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list the ten best open businesses of every city and category, for new users."""
+    model = fit_biases(read_train(spark, data_dir))
+    lists = best_by_city_and_category(model, read_listing_details(spark, data_dir))
+    return write_table(lists, scratch_path(spark, "recommendations"))
+
+
 def mf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the 20-factor model on five folds of the training ratings."""
     return selection.cross_validate(read_train(spark, data_dir))

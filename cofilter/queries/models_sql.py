@@ -1,6 +1,6 @@
 """The results of the queries on the bias model, in DuckDB SQL."""
 
-from cofilter.queries.common_sql import BIASES, MATRIX, bias_predictions
+from cofilter.queries.common_sql import BIASES, CATALOG, MATRIX, bias_predictions
 
 BIAS_BASELINE_FIT = f"""
 WITH {MATRIX}, {BIASES}
@@ -15,3 +15,29 @@ BIAS_BASELINE_PREDICT = f"""
 WITH {MATRIX}, {BIASES}
 SELECT seq, user_id, business_id, prediction, is_fallback FROM ({bias_predictions("test_ratings")})
 """
+
+NEW_USER_RECOMMENDATIONS = f"""
+WITH {MATRIX}, {BIASES}, {CATALOG},
+offers AS (
+    SELECT DISTINCT business_id, stars, trim(document ->> '$.city', ' ') AS city,
+           trim(unnest(string_split(document ->> '$.categories', ',')), ' ') AS category
+    FROM catalog JOIN documents USING (seq)
+    WHERE json_type(document, '$.is_open') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+      AND try_cast((document ->> '$.is_open') AS DOUBLE) = 1
+      AND json_type(document, '$.city') = 'VARCHAR'
+      AND json_type(document, '$.categories') = 'VARCHAR'
+),
+scored AS (
+    SELECT city, category, business_id,
+           IF(n > 3, least(5, greatest(1, (SELECT mu FROM overall) + bias)), stars) AS score,
+           IF(n > 3, 'model', 'catalog') AS source, coalesce(n, 0) AS n_ratings
+    FROM offers LEFT JOIN business_bias_3 USING (business_id)
+    WHERE city != '' AND category != ''
+)
+SELECT city, category,
+       row_number() OVER (
+           PARTITION BY city, category ORDER BY round(score, 9) DESC, n_ratings DESC, business_id
+       )::INT AS rank_no,
+       business_id, score, source, n_ratings
+FROM scored QUALIFY rank_no <= 10
+"""

@@ -146,7 +146,17 @@ def _catalog_lines(draw):
         ' { "stars" : 45e-1 , "business_id" : "\\u00e9\\"" } \r',
         '{"business_id": "b5", "stars": 3, "end_of_line": "text"}',
     ]
-    return valid + broken + unusual
+    cities = ["Ulm", " Ulm ", "Ulm", "ulm", "Ulm", "", 7]
+    categories = ["Pub, Books", "Pub,Pub , ,", " Pub", "Pub", ["Pub"]]
+    openings = [1, 1.0, 1, 1, 1, 1, 1, 0, "1", True, None]
+    detailed = [
+        json.dumps(
+            {"business_id": id_, "stars": 1 + n % 3, "review_count": [n, -1, "many"][n % 3]}
+            | {"city": cities[n % 7], "categories": categories[n % 5], "is_open": openings[n % 11]}
+        )
+        for n, id_ in enumerate([*listed[10:], *(f"stall{n}" for n in range(10, 30))])
+    ]
+    return valid + broken + unusual + detailed
 
 
 def _pair_requests(draw):

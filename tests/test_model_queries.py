@@ -1,10 +1,11 @@
 """The queries that train factor models, judged by their accuracy on held-out ratings."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cofilter.queries import all_queries
-from cofilter.queries.common_sql import FEED, LABELLED, MATRIX, USABLE
+from cofilter.queries.common_sql import CATALOG, FEED, LABELLED, MATRIX, USABLE
 from cofilter.queries.models_sql import BIAS_BASELINE_PREDICT
 from cofilter.queries.neighborhood_sql import (
     ITEM_CF_CATALOG_FALLBACK,
@@ -25,8 +26,8 @@ def check(assertions):
 class Tables:
     """The given ratings in pandas, as the yardstick for a query's result."""
 
-    def __init__(self, data_dir):
-        self.data_dir = data_dir
+    def __init__(self, spark, data_dir):
+        self.spark, self.data_dir = spark, data_dir
         self.train = self.sql(f"WITH {USABLE} FROM usable")
         self.labels = self.sql(f"WITH {LABELLED} SELECT seq, stars FROM labelled")
         self.mean = self.train.stars.mean()
@@ -35,6 +36,9 @@ class Tables:
     def sql(self, statement):
         return run_sql(self.data_dir, statement).to_pandas()
 
+    def query(self, name):
+        return all_queries()[name](self.spark, self.data_dir).toArrow().to_pandas()
+
     def by_seq(self, statement):
         return self.sql(statement).set_index("seq").sort_index()
 
@@ -65,6 +69,8 @@ def als_predict(result, tables):
     assert set(result[result.is_fallback].prediction) == {3.8}
     assert result.prediction.between(0, 5).all()
     assert tables.rmse(result[~result.is_fallback]) < 1.8
+    scored = result[~result.is_fallback].merge(tables.labels, on="seq")
+    assert scored.prediction.corr(scored.stars) > 0.15
 
 
 @check
@@ -108,6 +114,39 @@ def hybrid_error_report(result, tables):
     assert result.rmse.max() < 0.87 * tables.baseline
 
 
+@check
+def catalog_feature_predict(result, tables):
+    expected = tables.by_seq(
+        f"""WITH {MATRIX}, {CATALOG}
+            SELECT t.seq, coalesce(u.n, 0) AS user_support, coalesce(b.n, 0) AS business_support,
+                   c.stars AS catalog_stars
+            FROM test_ratings t LEFT JOIN users u USING (user_id)
+            LEFT JOIN businesses b USING (business_id) LEFT JOIN catalog c USING (business_id)"""
+    )
+    assert result.set_index("seq").sort_index()[expected.columns].equals(expected)
+    assert result.prediction.between(1, 5).all()
+    assert tables.rmse(result) < 0.87 * tables.baseline
+    thin = result[(result.business_support <= 3) & result.catalog_stars.notna()]
+    assert tables.rmse(thin) < tables.rmse(thin.assign(prediction=thin.catalog_stars))
+
+
+@check
+def retraining_backtest(result, tables):
+    feed = tables.sql(f"WITH {FEED} SELECT *, epoch(received_at) AS seconds FROM feed")
+    weeks = pd.to_datetime(feed.seconds, unit="s").dt.to_period("W-SUN").dt.start_time.dt.date
+    assert result.week_start.tolist() == sorted(set(weeks))
+    for row in result.itertuples():
+        history = pd.concat([tables.train, feed[weeks < row.week_start][tables.train.columns[1:]]])
+        own = feed[weeks == row.week_start]
+        warm = own.user_id.isin(history.user_id) & own.business_id.isin(history.business_id)
+        assert (row.n_history, row.n_ratings, row.n_cold) == (len(history), len(own), sum(~warm))
+        errors = own.stars - history.stars.mean()
+        assert row.baseline_rmse == pytest.approx(np.sqrt((errors**2).mean()))
+    baseline, frozen, retrained = np.sqrt(result.n_ratings @ result.filter(like="_rmse") ** 2)
+    assert result.frozen_rmse[0] == result.retrained_rmse[0]
+    assert retrained < 0.9 * baseline and 0.93 < retrained / frozen < 1
+
+
 @check
 def mf_cross_validation(result, tables):
     assert sorted(result.fold) == [0, 1, 2, 3, 4]
@@ -172,17 +211,22 @@ def predict_all_cases(result, tables):
     assert cases.n_written.tolist() == [len(tables.sql("FROM test_ratings"))] * 4
     assert cases.n_evaluated[1] < cases.n_evaluated[2] == cases.n_evaluated[4] == len(tables.labels)
     assert np.allclose(cases.rmse[[2, 3]], exact)
+    factors, similar = map(tables.query, ("als_predict", "lsh_neighbor_predict"))
+    assert cases.rmse[1] == pytest.approx(tables.rmse(factors[~factors.is_fallback]))
+    assert cases.rmse[4] == pytest.approx(tables.rmse(similar))
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, medium_dir):
-    def compute(name):
-        return all_queries()[name](spark, medium_dir).toArrow().to_pandas()
+def tables(spark, medium_dir):
+    return Tables(spark, medium_dir)
 
-    with run_ahead(request, "test_is_accurate", compute) as running:
+
+@pytest.fixture(scope="module")
+def results(request, tables):
+    with run_ahead(request, "test_is_accurate", tables.query) as running:
         yield running
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_is_accurate(results, medium_dir, name):
-    CHECKS[name](results[name].result(), Tables(medium_dir))
+def test_is_accurate(results, tables, name):
+    CHECKS[name](results[name].result(), tables)
