@@ -25,7 +25,7 @@ from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
 # There is a block for each core, as far as that leaves them within these numbers of ratings.
-MIN_BLOCK_RATINGS = 50_000
+MIN_BLOCK_RATINGS = 25_000
 MAX_BLOCK_RATINGS = 1_000_000
 
 # An id is hot if its ratings would fill more than this share of a block.
@@ -156,9 +156,10 @@ class LeastSquares:
     ) -> DataFrame:
         """Run `task` on each block of `kind`, with the rows that are addressed to that block."""
         layouts = self._layouts[kind] if with_ids else self._layouts[kind].drop("ids")
+        # The columns are named anew because a plan reads the same layouts once in every pass.
         stored, addressed = (
-            side.toDF(*side.columns).repartitionById(self._n_blocks, "block").groupBy("block")
-            for side in (layouts, rows)
+            side.repartitionById(self._n_blocks, "block").groupBy("block")
+            for side in (layouts.toDF(*layouts.columns), rows)
         )
         return stored.cogroup(addressed).applyInArrow(
             lambda key, layout, inbox: task(key, layout, inbox), returns
