@@ -64,9 +64,17 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
         .withColumn("digest", F.expr("struct(xxhash64(1, role, text), xxhash64(2, role, text))"))
     )
     prefixes = _prefix_hashes(turns.select(*_TURN).distinct())
-    kept = prefixes.join(_maximal_parts(prefixes), _PART)
-    wanted = kept.select(*_TURN, "part", "position", "n_copies")
-    return _rendered(turns.dropDuplicates(_TURN).join(wanted, _TURN), template)
+    later_parts = materialize(prefixes.where("part > 0").select(*_TURN, "part"))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    kept = (
+        turns.join(later_parts, _TURN, "left")
+        .fillna(0, ["part"])
+        .groupBy(*_PART)
+        .agg(in_order.alias("turns"))
+        .join(_maximal_parts(prefixes).hint("shuffle_hash"), _PART)
+        .selectExpr(*_PART, "n_copies", "posexplode(turns) AS (position, entry)")
+    )
+    return _rendered(kept.select("*", "entry.role", "entry.text"), template)
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
