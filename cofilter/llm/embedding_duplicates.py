@@ -18,7 +18,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.linalg import to_lists, to_matrix
+from cofilter.functions.linalg import to_matrix
 from cofilter.llm.components import label_components, smallest_linked, with_component
 from cofilter.llm.cover_tree import SLACK, CoverTree, arrange, chord, close_node_pairs
 from cofilter.llm.texts import offsets_of
@@ -28,17 +28,14 @@ from cofilter.operators.tiling import tiled_join
 from cofilter.runtime.scratch import materialize
 
 MIN_COSINE = 0.93
-BLOCK_VECTORS = 1024
+BLOCK_VECTORS = 2048
 
 # Vectors are ordered by the signs of this many components, which near ones mostly share.
 _ORDERING_SIGNS = 24
 
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('Infinity'))"""
-_TREE_ROWS = (
-    "space string, block long, node long, copies long, point array<double>, place long, "
-    "level int, radius double"
-)
+_TREE = "place long, level int, radius double, centre array<double>"
 _FINDINGS = "node long, n_close long, root long"
 
 
@@ -87,24 +84,21 @@ def find_embedding_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE
 
 
 def _build_trees(nodes: DataFrame) -> DataFrame:
-    """Each node with its `block`, its `place` and `level` in that tree, and the tree's `radius`."""
+    """Add each node's `block`, `place` and `level`, and on a root its `radius` and `centre`."""
     signs = f"aggregate(slice(embedding, 1, {_ORDERING_SIGNS}), 0, (n, x) -> 2 * n + int(x > 0))"
     directed = nodes.selectExpr("space", "node", "copies", "embedding", f"{signs} AS signs")
     blocks = number_within(directed, ["space"], ["signs", "node"]).selectExpr(
-        "space",
-        f"position DIV {BLOCK_VECTORS} AS block",
-        "node",
-        "copies",
-        "cast(embedding AS array<double>) AS point",
+        "space", f"position DIV {BLOCK_VECTORS} AS block", "node", "copies", "embedding"
     )
-    return materialize(blocks.groupBy("space", "block").applyInArrow(_tree_rows, _TREE_ROWS))
+    columns = f"{blocks.schema.toDDL()}, {_TREE}"
+    return materialize(blocks.groupBy("space", "block").applyInArrow(_tree_rows, columns))
 
 
 def _traverse(trees: DataFrame, min_cosine: float) -> DataFrame:
     """For each two trees that may touch: a linked `node`, its `n_close` there, and its `root`."""
-    roots = trees.where("level = 0").select("space", "block", "point", "radius")
-    left, right = (roots.toDF("space", f"block_{n}", f"point_{n}", f"radius_{n}") for n in (1, 2))
-    squares = "zip_with(point_1, point_2, (a, b) -> (a - b) * (a - b))"
+    roots = trees.where("level = 0").select("space", "block", "centre", "radius")
+    left, right = (roots.toDF("space", f"block_{n}", f"centre_{n}", f"radius_{n}") for n in (1, 2))
+    squares = "zip_with(centre_1, centre_2, (a, b) -> (a - b) * (a - b))"
     gap = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) - radius_1 - radius_2")
     seats = materialize(
         tiled_join(left, right, ["space"])
@@ -113,28 +107,36 @@ def _traverse(trees: DataFrame, min_cosine: float) -> DataFrame:
         .withColumn("block", F.expr("explode(array_distinct(array(block_1, block_2)))"))
     )
     return (
-        tiled_join(seats, trees.drop("radius"), ["space", "block"])
+        tiled_join(seats, trees.drop("radius", "centre"), ["space", "block"])
         .groupBy("space", "block_1", "block_2")
         .applyInArrow(lambda tile: _findings(tile, min_cosine), _FINDINGS)
     )
 
 
-def _tree_rows(block: pa.Table) -> pa.Table:
-    block = block.sort_by("node")
-    points = to_matrix(block["point"])
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    points = to_matrix(rows["embedding"]).astype(np.float64)
     # Scaling by a power of two first keeps the squares from overflowing, and rounds nothing.
     points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _tree_rows(block: pa.Table) -> pa.Table:
+    block = block.sort_by("node")
+    points = _unit_vectors(block)
     order, levels = arrange(points)
-    radius = np.linalg.norm(points - points[order[0]], axis=1).max()
-    columns = {name: block[name].take(order) for name in ("space", "block", "node", "copies")}
-    tree = {"place": np.arange(len(order)), "level": levels, "radius": np.full(len(order), radius)}
-    return pa.table({**columns, "point": to_lists(points[order]), **tree})
+    centre = points[order[0]]
+    tree = {
+        "place": np.arange(len(order)),
+        "level": levels,
+        "radius": np.full(len(order), np.linalg.norm(points - centre, axis=1).max()),
+        "centre": [centre, *[None] * (len(order) - 1)],
+    }
+    return pa.table({name: block[name].take(order) for name in block.column_names} | tree)
 
 
 def _findings(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("place", "ascending")])
-    points, levels = to_matrix(tile["point"]), tile["level"].to_numpy()
+    points, levels = _unit_vectors(tile), tile["level"].to_numpy()
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_left = pc.sum(pc.equal(tile["block"], tile["block_1"])).as_py()
     # A tree that is compared with itself is both sides, and finds each pair in both directions.
