@@ -7,17 +7,22 @@ happens to null and repeated rows is stated with each stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofilter.llm.corpus import read_corpus_table, tokenizer_file, without_rejected
 from cofilter.llm.near_duplicates import drop_near_duplicates
-from cofilter.llm.packing import pack_documents
+from cofilter.llm.packing import assemble_sequences, pack_documents
 from cofilter.llm.quality_classifier import classify_quality, fit_text_classifier
 from cofilter.llm.quality_rules import judge_by_rules
 from cofilter.llm.queries import PACKING_TOKENIZER
 from cofilter.llm.secret_scan import redact_secrets
-from cofilter.runtime.scratch import materialize
+from cofilter.runtime.scratch import materialize, scratch_scope
+from cofilter.runtime.session import default_settings, local_settings, session_builder
+from cofilter.sources.outputs import check_replaceable, write_table
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a folder's documents, one per row, and print their number."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args(argv)
+    spark = session_builder("corpus_pipeline").getOrCreate()
+    check_replaceable(spark, args.output)
+    with default_settings(spark, local_settings(spark)), scratch_scope(spark):
+        print(write_table(assemble_sequences(run(spark, args.data_dir)), args.output).count())
+
+
+if __name__ == "__main__":
+    main()

@@ -68,5 +68,8 @@ def test_stages_pass_odd_rows_and_clashing_columns_through(spark, corpus_dir, na
     assert {None, 7} <= {row.doc_id for row in kept}
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
+def test_an_empty_corpus_from_the_command_line(spark, tmp_path):
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([write_corpus(spark, tmp_path, {}), output])
+    sequences = spark.read.parquet(output)
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "lengths"] and sequences.isEmpty()
