@@ -5,14 +5,17 @@ Candidate pairs are never listed as rows, since a group of n near copies would h
 1. Documents with equal shingle sets become one *node*, named by the smallest of their ids.
 2. Buckets that have the same smallest node are pooled into a *cell*. Any two nodes that agree on
    a band thus share a cell, while a node travels to a few cells and not to one bucket per band.
-3. A cell is cut into blocks of bounded size, each of which also gets the cell's smallest node. A
+3. A cell is cut into blocks of bounded size, each of which also gets one node as the *pivot*. A
    task compares the full sets of a block, and returns only links that span what is similar.
-4. That connects most of a large cell. Only its nodes outside the largest component are then held
-   against the other blocks, so no candidate is left out that could still change a component.
+4. That connects most of a large cell. While many *strays* remain outside its largest component,
+   those that cannot reach the threshold are counted out, and the most typical node is the pivot.
+5. The remaining strays are held against all blocks of their cell, so that no candidate is left out
+   that could still change a component. Only this step can cost more than linear time.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -34,6 +37,9 @@ from cofilter.runtime.scratch import materialize
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 500_000
 
+# Up to this many blocks of strays, copying their cell for each costs less than counting shingles.
+FEW_STRAY_BLOCKS = 4
+
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -59,6 +65,11 @@ class Resemblance:
         )
 
     def shingles(self, texts: Texts) -> pa.Array:
+        """Each full set, as a list of its hashes."""
+        hashes, offsets = shingle_sets(texts, self.shingle_words)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+    def packed_shingles(self, texts: Texts) -> pa.Array:
         """Each full set, as the bytes of its hashes."""
         return binary_runs(*shingle_sets(texts, self.shingle_words)).cast(pa.binary())
 
@@ -135,37 +146,52 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 def _components(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Label the nodes that have a link to another member of one of their cells."""
 
-    def verified(seats: DataFrame) -> DataFrame:
-        seats = materialize(seats)
-        texts = join_ids(docs, seats.select("node"), "semi").dropDuplicates(["doc_id"])
-        shingles = per_text(resemblance.shingles, "binary")
-        sets = texts.select(F.col("doc_id").alias("node"), shingles.alias("shingles"))
-        tiles = sets.join(seats.hint("shuffle_hash"), "node").groupBy("cell", "tile")
-        return materialize(tiles.applyInArrow(lambda tile: resemblance.spanning_links(tile), LINKS))
-
-    cells = materialize(
-        members.groupBy("cell").agg(F.count("*").alias("size"), _n_blocks("true").alias("n_blocks"))
-    )
-    members = spread_join(members, cells, ["cell"], "size", ["node"])
-    others = members.where("node != cell").selectExpr(
-        "cell", "node", "pmod(xxhash64(cell, node), n_blocks) AS tile"
-    )
-    smallest = cells.selectExpr("cell", "cell", "explode(sequence(0L, n_blocks - 1))")
-    labels = label_components(verified(others.union(smallest)))
+    def relabelled(seats: DataFrame, known: DataFrame) -> DataFrame:
+        return label_components(_verified(docs, seats, resemblance).union(known))
 
+    cells = _cells(members, pivot="min(node)")
+    labels = label_components(_verified(docs, _seats_with_pivot(members, cells), resemblance))
     if cells.where("n_blocks > 1").isEmpty():
         return labels
-    crowded = members.where("n_blocks > 1").select("cell", "node", "n_shingles")
-    seats = _seats_across_blocks(materialize(with_component(crowded, labels)))
-    return labels if seats is None else label_components(verified(seats).union(labels))
+
+    crowd, strays_before = _with_cell(members, cells.where("n_blocks > 1")), math.inf
+    while True:
+        divided = _with_strays(materialize(with_component(crowd.select(members.columns), labels)))
+        strays = divided.where("stray").groupBy("cell").count().agg(F.max("count")).first()[0]
+        if not strays:
+            return labels
+        if strays <= FEW_STRAY_BLOCKS * BLOCK_SETS or 2 * strays > strays_before:
+            return relabelled(_seats_across_blocks(divided), labels)
+        crowd, strays_before = _without_hopeless(docs, divided, resemblance), strays
+        cells = _cells(crowd, pivot="min(struct(n_own, node)).node")
+        labels = relabelled(_seats_with_pivot(crowd, cells), labels)
+
+
+def _cells(members: DataFrame, pivot: str) -> DataFrame:
+    """Each cell's `size` and `n_blocks`, and the `pivot` that an SQL aggregate picks."""
+    sizes = (F.count("*").alias("size"), _n_blocks("true").alias("n_blocks"))
+    return materialize(members.groupBy("cell").agg(*sizes, F.expr(pivot).alias("pivot")))
+
+
+def _seats_with_pivot(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """Seat every member in one block of its cell, and the pivot in all of them."""
+    others = _with_cell(members, cells).where("node != pivot")
+    return others.selectExpr("cell", "node", "pmod(xxhash64(cell, node), n_blocks) AS tile").union(
+        cells.selectExpr("cell", "pivot", "explode(sequence(0L, n_blocks - 1))")
+    )
 
 
-def _seats_across_blocks(members: DataFrame) -> DataFrame | None:
-    """Seat every node outside its cell's largest component in a tile with each other node.
+def _verified(docs: DataFrame, seats: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Bring each `node`'s full set to its `cell` and `tile`, and return the links found there."""
+    seats = materialize(seats)
+    shingles = per_text(resemblance.packed_shingles, "binary").alias("shingles")
+    sets = _texts_of(docs, seats).select("node", shingles)
+    tiles = sets.join(seats.hint("shuffle_hash"), "node").groupBy("cell", "tile")
+    return materialize(tiles.applyInArrow(lambda tile: resemblance.spanning_links(tile), LINKS))
 
-    Those strays take the first blocks of a cell, and the rest the following ones. A tile is a block
-    of strays together with itself or with a later block. Returns nothing if there are no strays.
-    """
+
+def _with_strays(members: DataFrame) -> DataFrame:
+    """Keep the cells with several components, and mark what lies outside the largest as `stray`."""
     mains = materialize(
         members.groupBy("cell", "component_id")
         .count()
@@ -177,28 +203,64 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame | None:
         )
         .where("n_components > 1")
     )
-    if mains.isEmpty():
-        return None
-    members = spread_join(members, mains, ["cell"], "size", ["node"]).selectExpr(
-        "cell", "node", "n_shingles", "component_id != main AS stray"
+    return _with_cell(members, mains).selectExpr(*members.columns, "component_id != main AS stray")
+
+
+def _without_hopeless(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Drop the members that share too few shingles with other components to be linked to any.
+
+    Pages on one template crowd a cell without being similar. Counting shingles rules them out in
+    linear time and without error: what a node shares bounds each of its intersections, and what
+    its partner does not share, `n_own`, adds to their union.
+    """
+    nodes = materialize(members.select("node", "component_id").distinct())
+    sets = _texts_of(docs, nodes).withColumn("set", per_text(resemblance.shingles, "array<long>"))
+    shingles = materialize(sets.drop("text").join(nodes, "node")).selectExpr(
+        "node", "component_id", "explode(set) AS shingle"
+    )
+    is_shared = F.expr("min(component_id) != max(component_id) AS is_shared")
+    shared = materialize(
+        shingles.groupBy("shingle").agg(F.count("*").alias("size"), is_shared).where("is_shared")
     )
-    layout = materialize(
-        members.groupBy("cell").agg(
-            F.count("*").alias("size"),
-            _n_blocks("stray").alias("n_stray"),
-            _n_blocks("NOT stray").alias("n_main"),
-        )
+    found = spread_join(shingles, shared, ["shingle"], "size", ["node"])
+    counted = materialize(members.join(found.groupBy("node").count(), "node"))
+    counted = counted.withColumn("n_own", F.expr("n_shingles - count"))
+    least_own = F.min("n_own").alias("least_own")
+    cells = materialize(counted.groupBy("cell").agg(F.count("*").alias("size"), least_own))
+    hopeful = f"count >= floor({resemblance.threshold} * (n_shingles + least_own))"
+    return _with_cell(counted, cells).where(hopeful).select(*members.columns, "n_own")
+
+
+def _seats_across_blocks(members: DataFrame) -> DataFrame:
+    """Seat every stray in a tile with each other member of its cell.
+
+    Strays take the first blocks of a cell, and the rest the following ones. A tile is a block of
+    strays together with itself or with a later block.
+    """
+    layout = members.groupBy("cell").agg(
+        F.count("*").alias("size"),
+        _n_blocks("stray").alias("n_stray"),
+        _n_blocks("NOT stray").alias("n_main"),
     )
     block = "IF(stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
     partners = "explode(sequence(0L, n_stray - 1 + IF(stray, n_main, 0)))"
     tile = "shiftleft(least(own, other), 32) + greatest(own, other)"
     return (
-        spread_join(members, layout, ["cell"], "size", ["node"])
+        _with_cell(members, materialize(layout.where("n_stray > 0")))
         .selectExpr("cell", "node", f"{block} AS own", f"{partners} AS other")
         .selectExpr("cell", "node", f"{tile} AS tile")
     )
 
 
+def _with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
+    return spread_join(members, cells, ["cell"], "size", ["node"])
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    texts = join_ids(docs, nodes.select("node"), "semi").dropDuplicates(["doc_id"])
+    return texts.withColumnRenamed("doc_id", "node")
+
+
 def _n_blocks(condition: str) -> Column:
     """How many blocks the members of a cell need that meet a condition."""
     by_sets = F.expr(f"count_if({condition})") / BLOCK_SETS

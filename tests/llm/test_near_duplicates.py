@@ -71,6 +71,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, low_limits
     assert_same_rows(found, groups_by_hand(dict(enumerate(texts)), width, percent))
 
 
+@pytest.mark.parametrize("original", [[], [prose(0, 150)]], ids=["unlinked", "linked"])
+def test_pages_that_resemble_only_their_template_are_not_all_compared(spark, monkeypatch, original):
+    texts = [f"{prose(0, 150)} {prose(n, 25)}" for n in range(1, 400)]
+    texts += [f"{text} again" for text in texts[100:120]] + original
+    verify, n_seats = near_duplicates._verified, []
+
+    def counting(docs, seats, resemblance):
+        n_seats.append(seats.count())
+        return verify(docs, seats, resemblance)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    found = find_near_duplicates(documents(spark, texts), Resemblance(3, 0.85))
+    assert_same_rows(found, groups_by_hand(dict(enumerate(texts)), 3, 85))
+    assert sum(n_seats) <= 2 * n_seats[0]
+
+
 def test_sample_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small_dir, "documents")}
     expected = groups_by_hand(texts, 3, 85)
