@@ -33,7 +33,9 @@ from cofilter.llm.texts import Texts, binary_runs, per_text, struct_of
 from cofilter.operators.skew import spread_join
 from cofilter.runtime.scratch import materialize
 
-# A block holds about this many sets, or fewer if they would have more shingles than this.
+# A block holds about this many sets, or fewer if they would have more shingles than this. Blocks
+# that are compared with each other are larger, so that fewer copies of them are needed.
+PIVOT_BLOCK_SETS = 128
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 500_000
 
@@ -169,7 +171,7 @@ def _components(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -
 
 def _cells(members: DataFrame, pivot: str) -> DataFrame:
     """Each cell's `size` and `n_blocks`, and the `pivot` that an SQL aggregate picks."""
-    sizes = (F.count("*").alias("size"), _n_blocks("true").alias("n_blocks"))
+    sizes = (F.count("*").alias("size"), _n_blocks("true", PIVOT_BLOCK_SETS).alias("n_blocks"))
     return materialize(members.groupBy("cell").agg(*sizes, F.expr(pivot).alias("pivot")))
 
 
@@ -239,8 +241,8 @@ def _seats_across_blocks(members: DataFrame) -> DataFrame:
     """
     layout = members.groupBy("cell").agg(
         F.count("*").alias("size"),
-        _n_blocks("stray").alias("n_stray"),
-        _n_blocks("NOT stray").alias("n_main"),
+        _n_blocks("stray", BLOCK_SETS).alias("n_stray"),
+        _n_blocks("NOT stray", BLOCK_SETS).alias("n_main"),
     )
     block = "IF(stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
     partners = "explode(sequence(0L, n_stray - 1 + IF(stray, n_main, 0)))"
@@ -261,9 +263,9 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.withColumnRenamed("doc_id", "node")
 
 
-def _n_blocks(condition: str) -> Column:
+def _n_blocks(condition: str, block_sets: int) -> Column:
     """How many blocks the members of a cell need that meet a condition."""
-    by_sets = F.expr(f"count_if({condition})") / BLOCK_SETS
+    by_sets = F.expr(f"count_if({condition})") / block_sets
     by_shingles = F.expr(f"sum(IF({condition}, least(n_shingles, {BLOCK_SHINGLES}), 0))")
     return F.ceil(F.greatest(by_sets, by_shingles / BLOCK_SHINGLES))
 

@@ -60,6 +60,7 @@ def edited_copies():
 @pytest.mark.parametrize("low_limits", [False, True])
 def test_groups_equal_brute_force(spark, monkeypatch, width, percent, low_limits):
     if low_limits:
+        monkeypatch.setattr(near_duplicates, "PIVOT_BLOCK_SETS", 4)
         monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
         monkeypatch.setattr(components, "LINKS_PER_BLOCK", 150)
@@ -81,6 +82,7 @@ def test_pages_that_resemble_only_their_template_are_not_all_compared(spark, mon
         n_seats.append(seats.count())
         return verify(docs, seats, resemblance)
 
+    monkeypatch.setattr(near_duplicates, "PIVOT_BLOCK_SETS", 8)
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     found = find_near_duplicates(documents(spark, texts), Resemblance(3, 0.85))
