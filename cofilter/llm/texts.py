@@ -127,6 +127,9 @@ class Texts:
         starts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(self)]):
             yield Texts(self.values[start:end])
+        # Allocators would keep the slices' working memory even while the worker is idle.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def blanks(self) -> np.ndarray:
         """Which bytes are a space, tab, line feed, vertical tab, form feed or carriage return."""
