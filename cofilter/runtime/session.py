@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     # Jobs run many similar small plans, whose generated code can then be reused.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort starts by clearing a page, which Spark would make as large as 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
