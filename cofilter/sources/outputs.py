@@ -90,7 +90,11 @@ def _read_csv(spark: SparkSession, path: str, schema: str, separator: str | None
 
 
 def read_pair_file(spark: SparkSession, path: str, separator: str | None = SEPARATOR) -> DataFrame:
-    """Read a pair file. Without a separator, take a comma with or without spaces after it."""
+    """Read a pair file. Without a separator, take a comma with or without spaces after it.
+
+    With a separator the file is one of this library's: ids may hold line breaks, and each part is
+    read by one task. Without one, a single large file is split over many tasks.
+    """
     return _read_csv(spark, path, PAIR_FILE_SCHEMA, separator)
 
 
