@@ -15,10 +15,9 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cofilter.llm.feistel import Permutation
-from cofilter.llm.texts import Texts, per_text, struct_of, with_fields
+from cofilter.llm.texts import Texts, per_text, with_fields
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
