@@ -53,7 +53,7 @@ def predict_from_listings(train: DataFrame, pairs: DataFrame, listings: DataFram
 
     def described(requests: DataFrame) -> DataFrame:
         known = requests.join(users, "user_id", "left").join(businesses, "business_id", "left")
-        return known.fillna(0, [f"{kind}_{name}" for kind in KINDS for name in ("support", "total")])
+        return known.fillna(0, ["user_support", "user_total", "business_support", "business_total"])
 
     without_own = {f"{kind}_support": F.col(f"{kind}_support") - 1 for kind in KINDS}
     without_own |= {f"{kind}_total": F.col(f"{kind}_total") - F.col("stars") for kind in KINDS}

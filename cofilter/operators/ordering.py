@@ -24,28 +24,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     Each range partition numbers its own rows. Only one count per partition is collected, to find
     where its numbers start.
     """
-    ordered, start = _in_ranges(rows, order, "1")
-    return ordered.withColumn(name, F.expr(f"{start} + {_ROW_IN_PARTITION}")).drop("_slot")
-
-
-def running_total(
-    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
-) -> DataFrame:
-    """Sum an integer column over each row and all rows before it, in the same way."""
-    ordered, start = _in_ranges(rows, order, amount)
-    in_partition = f"sum({amount}) OVER (PARTITION BY {_PARTITION} ORDER BY _slot)"
-    return ordered.withColumn(name, F.expr(f"{start} + {in_partition}")).drop("_slot")
-
-
-def _in_ranges(
-    rows: DataFrame, order: Sequence[Column | str], amount: str
-) -> tuple[DataFrame, str]:
-    """The sorted rows with their `_slot`, and SQL for the `amount` in all earlier partitions."""
     ordered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    totals = dict(ordered.groupBy(F.expr(_PARTITION)).agg(F.expr(f"sum({amount})")).collect())
-    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    counts = dict(ordered.groupBy(F.expr(_PARTITION)).count().collect())
+    starts = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
     all_starts = f"cast(split('{','.join(map(str, starts))}', ',') AS array<bigint>)"
-    return ordered, f"{all_starts}[{_PARTITION}]"
+    number = F.expr(f"{all_starts}[{_PARTITION}] + {_ROW_IN_PARTITION}")
+    return ordered.withColumn(name, number).drop("_slot")
 
 
 def number_within(
