@@ -52,9 +52,9 @@ def promising_cells(
     """List for each query the cells of its group in which an item may score `floor` or more.
 
     `cones` holds the columns of a table with one row per cell, in order of `group`. No item of a
-    cell is further from its centre than `angle`, which bounds the `pull` of a query: its product
-    with the item's direction. An item scores `offset + pull * length`, and the best of those lines
-    lies below the straight line that starts at the highest `offset` and rises by `slope`.
+    cell is further from its centre than `angle`, or closer to another centre. Both bound the `pull`
+    of a query: its product with the item's direction. An item scores `offset + pull * length`, and
+    the best of those lies below the line that starts at the highest `offset` and rises by `slope`.
     """
     matrix, floors, groups = to_matrix(vectors), floors.to_numpy(), groups.to_numpy()
     found = [None] * len(matrix)
@@ -64,13 +64,23 @@ def promising_cells(
         members = np.flatnonzero(groups == group)
         for chunk in np.array_split(members, len(members) // QUERIES_PER_PRODUCT + 1):
             lengths = np.linalg.norm(matrix[chunk], axis=1, keepdims=True)
-            gaps = _angles(matrix[chunk] @ centres[cell].T, lengths) - angle - ANGLE_SLACK
+            products = matrix[chunk] @ centres[cell].T
+            outside_cone = _angles(products, lengths) - angle
+            to_border = np.pi / 2 - _angles(_border_distances(products, centres[cell]), lengths)
+            gaps = np.maximum(outside_cone, to_border) - ANGLE_SLACK
             pulls = lengths * np.cos(np.clip(gaps, 0, np.pi / 2))
             for query, reached in zip(chunk, offset + pulls * slope >= floors[chunk, None]):
                 found[query] = cell[reached]
     return pa.array(found, pa.list_(pa.int32()))
 
 
+def _border_distances(products: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each query is, at least, from the plane between its closest centre and each other."""
+    closest, squares = products.argmax(axis=1), (centres * centres).sum(axis=1)
+    apart = np.abs(squares[closest, None] + squares - 2 * centres[closest] @ centres.T)
+    return (products.max(axis=1, keepdims=True) - products) / (np.sqrt(apart) + ANGLE_SLACK)
+
+
 def _angles(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     cosines = np.divide(products, lengths, out=np.ones_like(products), where=lengths > 0)
     return np.arccos(np.clip(cosines, -1, 1))
