@@ -11,6 +11,7 @@ centre. A node is then a run of points that starts with its centre.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -100,18 +101,48 @@ def close_node_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np
     pending = [(0, left.levels[0], right.levels[0])]
     while pending:
         level, ours, theirs = pending.pop()
-        cosines = left.points[ours.starts] @ right.points[theirs.starts].T
-        widest = reach + SLACK + ours.radii[:, None] + theirs.radii
-        i, j = np.nonzero(cosines >= 1 - widest * widest / 2)
-
+        i, j, cosines = _touching(left.points, ours, right.points, theirs, reach + SLACK)
         pairs = np.stack([ours.starts[i], ours.ends[i], theirs.starts[j], theirs.ends[j]])
         single = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
-        inside = chord(cosines[i, j]) + ours.radii[i] + theirs.radii[j] <= reach - SLACK
-        found.append(pairs[:, np.where(single, cosines[i, j] >= min_cosine, inside)])
-
-        undecided = pairs[:, ~single & ~inside]
-        if undecided.size:
-            for own in np.hsplit(undecided, np.flatnonzero(np.diff(undecided[0])) + 1):
-                children = left.levels[level + 1].within(*own[:2, :1])
-                pending.append((level + 1, children, right.levels[level + 1].within(*own[2:])))
+        inside = chord(cosines) + ours.radii[i] + theirs.radii[j] <= reach - SLACK
+        found.append(pairs[:, np.where(single, cosines >= min_cosine, inside)])
+
+        for own, other in _fans(pairs[:, ~single & ~inside]):
+            children = left.levels[level + 1].within(*own), right.levels[level + 1].within(*other)
+            pending.append((level + 1, *children))
     return np.hstack(found)
+
+
+def _touching(
+    our_points: np.ndarray, ours: Level, their_points: np.ndarray, theirs: Level, reach: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the nodes that come within `reach` of each other, and their centres' cosine.
+
+    Unit vectors are at most `a + b` apart if `cosine + a * b + b * b / 2 >= 1 - a * a / 2`. With
+    two more columns, one matrix product gives the left side for all pairs.
+    """
+    a, b = ours.radii + reach, theirs.radii
+    rows = np.column_stack([our_points[ours.starts], a, np.ones(len(a))])
+    columns = np.column_stack([their_points[theirs.starts], b, b * b / 2])
+    sums = rows @ columns.T
+    i, j = np.divmod(np.flatnonzero(sums >= (1 - a * a / 2)[:, None]), len(b))
+    return i, j, sums[i, j] - (a[i] + b[j] / 2) * b[j]
+
+
+def _fans(pairs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Group pairs of nodes into one node of either side with all its partners on the other.
+
+    A single point is never the one node, since there are many of them and each group costs a step.
+    """
+    is_point = pairs[1] - pairs[0] == 1
+    for fan in _grouped(pairs[:, ~is_point], 0):
+        yield fan[:2, :1], fan[2:]
+    for fan in _grouped(pairs[:, is_point], 2):
+        yield fan[:2], fan[2:, :1]
+
+
+def _grouped(pairs: np.ndarray, row: int) -> list[np.ndarray]:
+    if not pairs.size:
+        return []
+    pairs = pairs[:, np.argsort(pairs[row], kind="stable")]
+    return np.hsplit(pairs, np.flatnonzero(np.diff(pairs[row])) + 1)

@@ -1,9 +1,11 @@
 """Groups of near-duplicate embeddings, found exactly with cover trees.
 
 Equal vectors become one *node*. The nodes of a label are ordered by direction and cut into blocks,
-and each block is built into a cover tree once. Spark compares the roots, and sends two trees to a
-task only if their covering radii allow a link. That task traverses both, and returns counts and
-spanning links in place of pairs, so a crowd of near copies costs no more than its size.
+and each block is built into a cover tree once. Neighbouring trees form a *grove*, and a task takes
+two groves, so that a tree is copied once for each grove and not for each tree. Spark compares the
+roots, and sends a tree only where the covering radii allow a link. The task traverses the trees two
+at a time, and returns counts and spanning links in place of pairs, so a crowd of near copies costs
+no more than its size.
 
 The bounds save much on clustered or low-dimensional data. On vectors spread evenly over many
 dimensions they save little, and the time then grows with the square of a label's size.
@@ -11,9 +13,10 @@ dimensions they save little, and the time then grows with the square of a label'
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +33,16 @@ from cofilter.runtime.scratch import materialize
 MIN_COSINE = 0.93
 BLOCK_VECTORS = 2048
 
+# A grove has as many trees as fit into this many components, which are 16 MB, and one at least.
+GROVE_COMPONENTS = 2**21
+
 # Vectors are ordered by the signs of this many components, which near ones mostly share.
 _ORDERING_SIGNS = 24
 
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('Infinity'))"""
+_SAME_VECTOR = ["space", "print_1", "print_2"]
+_TILE = ["space", "grove_1", "grove_2"]
 _TREE = "place long, level int, radius double, centre array<double>"
 _FINDINGS = "node long, n_close long, root long"
 
@@ -55,26 +63,23 @@ def find_embedding_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE
         "xxhash64(2, embedding) AS print_2",
         f"coalesce({_USABLE}, false) AS usable",
     )
-    same_vector = ["space", "print_1", "print_2"]
+    usable = rows.where("usable")
+    signs = f"aggregate(slice(embedding, 1, {_ORDERING_SIGNS}), 0, (n, x) -> 2 * n + int(x > 0))"
     nodes = materialize(
-        rows.where("usable")
-        .groupBy(*same_vector)
-        .agg(
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
+        usable.groupBy(*_SAME_VECTOR, F.expr(signs).alias("signs")).agg(
+            F.min("vec_id").alias("node"), F.count("*").alias("copies")
         )
     )
-    findings = materialize(_traverse(_build_trees(nodes), min_cosine))
+    findings = materialize(_traverse(_build_trees(usable, nodes), min_cosine))
     links = findings.where("node != root").selectExpr("node AS node_1", "root AS node_2")
     n_close = findings.groupBy("node").agg(F.sum("n_close").alias("n_close"))
     classes = materialize(
-        with_component(nodes.drop("embedding"), label_components(links))
+        with_component(nodes.drop("signs"), label_components(links))
         .join(n_close, "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_close, 0) + copies - 1"))
     )
 
-    linked = spread_join(rows.where("usable"), classes, same_vector, "copies", ["vec_id"])
+    linked = spread_join(usable, classes, _SAME_VECTOR, "copies", ["vec_id"])
     alone = rows.where("NOT usable").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return (
         linked.select(*alone.columns)
@@ -83,32 +88,40 @@ def find_embedding_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE
     )
 
 
-def _build_trees(nodes: DataFrame) -> DataFrame:
-    """Add each node's `block`, `place` and `level`, and on a root its `radius` and `centre`."""
-    signs = f"aggregate(slice(embedding, 1, {_ORDERING_SIGNS}), 0, (n, x) -> 2 * n + int(x > 0))"
-    directed = nodes.selectExpr("space", "node", "copies", "embedding", f"{signs} AS signs")
-    blocks = number_within(directed, ["space"], ["signs", "node"]).selectExpr(
-        "space", f"position DIV {BLOCK_VECTORS} AS block", "node", "copies", "embedding"
+def _build_trees(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's `embedding`, `block`, `place` and `level`, and a root's `radius` and `centre`.
+
+    The nodes are ordered without their vectors, which join them only on the way to their blocks.
+    """
+    places = number_within(nodes, ["space"], ["signs", "node"]).selectExpr(
+        *_SAME_VECTOR, f"position DIV {BLOCK_VECTORS} AS block", "node", "copies"
+    )
+    blocks = (
+        rows.select(*_SAME_VECTOR, "embedding")
+        .dropDuplicates(_SAME_VECTOR)
+        .join(places, _SAME_VECTOR)
+        .select("space", "block", "node", "copies", "embedding")
     )
     columns = f"{blocks.schema.toDDL()}, {_TREE}"
     return materialize(blocks.groupBy("space", "block").applyInArrow(_tree_rows, columns))
 
 
 def _traverse(trees: DataFrame, min_cosine: float) -> DataFrame:
-    """For each two trees that may touch: a linked `node`, its `n_close` there, and its `root`."""
-    roots = trees.where("level = 0").select("space", "block", "centre", "radius")
-    left, right = (roots.toDF("space", f"block_{n}", f"centre_{n}", f"radius_{n}") for n in (1, 2))
+    """For each two groves that may touch: a linked `node`, its `n_close` there, and its `root`."""
+    grove = f"block DIV greatest({GROVE_COMPONENTS // BLOCK_VECTORS} DIV size(centre), 1) AS grove"
+    roots = trees.where("level = 0").selectExpr("space", grove, "block", "centre", "radius")
+    left, right = (roots.toDF("space", *(f"{c}_{n}" for c in roots.columns[1:])) for n in (1, 2))
     squares = "zip_with(centre_1, centre_2, (a, b) -> (a - b) * (a - b))"
     gap = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) - radius_1 - radius_2")
     seats = materialize(
         tiled_join(left, right, ["space"])
         .where(F.expr("block_1 <= block_2") & (gap <= float(chord(min_cosine)) + SLACK))
-        .select("space", "block_1", "block_2")
-        .withColumn("block", F.expr("explode(array_distinct(array(block_1, block_2)))"))
+        .selectExpr(*_TILE, "stack(2, grove_1, block_1, grove_2, block_2) AS (grove, block)")
+        .distinct()
     )
     return (
         tiled_join(seats, trees.drop("radius", "centre"), ["space", "block"])
-        .groupBy("space", "block_1", "block_2")
+        .groupBy(*_TILE)
         .applyInArrow(lambda tile: _findings(tile, min_cosine), _FINDINGS)
     )
 
@@ -138,28 +151,33 @@ def _findings(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("place", "ascending")])
     points, levels = _unit_vectors(tile), tile["level"].to_numpy()
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_left = pc.sum(pc.equal(tile["block"], tile["block_1"])).as_py()
-    # A tree that is compared with itself is both sides, and finds each pair in both directions.
-    shift = n_left % len(tile)
-    left = CoverTree(points[:n_left], levels[:n_left])
-    right = CoverTree(points[shift:], levels[shift:]) if shift else left
-    ours, theirs = close_node_pairs(left, right, min_cosine).reshape(2, 2, -1)
-    theirs += shift
+    cuts, groves = np.append(np.flatnonzero(levels == 0), len(tile)), tile["grove"].to_numpy()
+    trees = {root: CoverTree(points[root:end], levels[root:end]) for root, end in pairwise(cuts)}
 
     weights = offsets_of(copies)
-    n_close = _painted(len(tile), *ours, weights[theirs[1]] - weights[theirs[0]])
-    if shift:
-        n_close += _painted(len(tile), *theirs, weights[ours[1]] - weights[ours[0]])
-    else:
-        n_close = np.maximum(n_close - copies, 0)
+    n_close, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in combinations_with_replacement(trees, 2):
+        # Two trees of the same grove meet only in the tile that has no other grove.
+        if (groves[left], groves[right]) != (groves[0], groves[-1]):
+            continue
+        pairs = close_node_pairs(trees[left], trees[right], min_cosine)
+        ours, theirs = pairs[:2] + left, pairs[2:] + right
+        found = _painted(len(tile), *ours, weights[theirs[1]] - weights[theirs[0]])
+        if left == right:
+            # A tree that meets itself finds each pair in both directions, and each point's own.
+            n_close += np.maximum(found - copies, 0)
+        else:
+            n_close += found + _painted(len(tile), *theirs, weights[ours[1]] - weights[ours[0]])
+        roots = _connected(roots, ours, theirs)
+    return pa.table({"node": nodes, "n_close": n_close, "root": nodes[roots]}).filter(n_close > 0)
+
 
-    # All points of a close pair of nodes are connected: chain each node's, and link the centres.
+def _connected(roots: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Merge the `roots` within close pairs of nodes: chain each node, and link the centres."""
     starts, ends = np.hstack([ours, theirs])
-    chained = np.flatnonzero(_painted(len(tile), starts, ends - 1, 1))
-    roots = smallest_linked(
-        len(tile), np.concatenate([ours[0], chained]), np.concatenate([theirs[0], chained + 1])
-    )
-    return pa.table({"node": nodes, "n_close": n_close, "root": nodes[roots]}).filter(n_close > 0)
+    chained = np.flatnonzero(_painted(len(roots), starts, ends - 1, 1))
+    first, second = np.append(ours[0], chained), np.append(theirs[0], chained + 1)
+    return smallest_linked(len(roots), roots[first], roots[second])[roots]
 
 
 def _painted(size: int, starts: np.ndarray, ends: np.ndarray, amounts: ArrayLike) -> np.ndarray:

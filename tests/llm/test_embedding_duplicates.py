@@ -59,9 +59,12 @@ def test_node_pairs_cover_each_close_pair_once(n_dimensions, min_cosine):
     assert pairs.shape[1] < times.sum() / 2
 
 
-@pytest.mark.parametrize(("n_dimensions", "block"), [(64, 1024), (64, 16), (4, 5)])
-def test_groups_equal_brute_force(spark, monkeypatch, n_dimensions, block):
+@pytest.mark.parametrize(
+    ("n_dimensions", "block", "grove"), [(64, 1024, 1), (64, 16, 1), (64, 16, 3), (4, 5, 4)]
+)
+def test_groups_equal_brute_force(spark, monkeypatch, n_dimensions, block, grove):
     monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(embedding_duplicates, "GROVE_COMPONENTS", grove * block * n_dimensions)
     monkeypatch.setattr(tiling, "TILE_ROWS", block)
     points = [*clouds(3, n_dimensions), *[clouds(3, n_dimensions)[0]] * 150]
     rows = [(n * 7 % 450, list(p * (1 + n % 2)), int(n % 5 == 0)) for n, p in enumerate(points)]
