@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofilter.operators.ordering import number_within
+from cofilter.operators.skew import spread_join
 from cofilter.runtime.scratch import materialize
 
 PART_TURNS = 1024
@@ -63,55 +64,62 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
         )
         .withColumn("digest", F.expr("struct(xxhash64(1, role, text), xxhash64(2, role, text))"))
     )
-    prefixes = _prefix_hashes(turns.select(*_TURN).distinct())
-    later_parts = materialize(prefixes.where("part > 0").select(*_TURN, "part"))
+    turns = _with_parts(turns)
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     kept = (
-        turns.join(later_parts, _TURN, "left")
-        .fillna(0, ["part"])
-        .groupBy(*_PART)
+        turns.groupBy(*_PART)
         .agg(in_order.alias("turns"))
-        .join(_maximal_parts(prefixes).hint("shuffle_hash"), _PART)
+        .join(_maximal_parts(_prefix_hashes(turns)).hint("shuffle_hash"), _PART)
         .selectExpr(*_PART, "n_copies", "posexplode(turns) AS (position, entry)")
     )
     return _rendered(kept.select("*", "entry.role", "entry.text"), template)
 
 
+def _with_parts(turns: DataFrame) -> DataFrame:
+    """Add each turn's `part`. Only conversations that may need several are numbered for that."""
+    lengthy = materialize(turns.groupBy("conv_id").count().where(f"count > {PART_TURNS}"))
+    keys = spread_join(turns.select(*_TURN), lengthy, ["conv_id"], "count", ["turn", "digest"])
+    numbered = number_within(materialize(keys.distinct()), ["conv_id"], ["turn", "digest"])
+    parts = numbered.selectExpr(*_TURN, f"int(position DIV {PART_TURNS}) AS part")
+    return turns.join(materialize(parts.where("part > 0")), _TURN, "left").fillna(0, ["part"])
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Add each turn's `position` and `part`, `group_size`, and the hashes of all turns up to it."""
-    own = {name: F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
-    numbered = number_within(materialize(turns), ["conv_id"], ["turn", "digest"]).withColumns(
-        {"part": F.expr(f"int(position DIV {PART_TURNS})"), **own}
-    )
-    earlier = Window.partitionBy("conv_id").orderBy("part")
-    carried = (
-        numbered.where(f"(part + 1L) * {PART_TURNS} < group_size")
-        .groupBy(*_PART)
-        .agg(*(F.bit_xor(name).alias(name) for name in _HASHES))
-        .select(
-            "conv_id",
-            (F.col("part") + 1).alias("part"),
-            *(F.bit_xor(name).over(earlier).alias(f"carried_{name}") for name in _HASHES),
-        )
-    )
+    """For each turn: the hashes of all turns up to it, and whether that prefix `is_whole`."""
+    digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
     so_far = Window.partitionBy(*_PART).orderBy("position")
     rolled = (
-        F.bit_xor(name).over(so_far).bitwiseXOR(F.expr(f"coalesce(carried_{name}, 0)")).alias(name)
+        F.bit_xor(F.xxhash64(F.lit(name), "part", "position", "digest")).over(so_far).alias(name)
         for name in _HASHES
     )
-    return materialize(
-        numbered.join(carried, _PART, "left").select(
-            *_TURN, "part", "position", "group_size", *rolled
+    within_parts = materialize(
+        turns.groupBy(*_PART)
+        .agg(digests.alias("digests"))
+        .selectExpr(*_PART, "size(digests) AS n_turns", "posexplode(digests) AS (position, digest)")
+        .select(*_PART, "n_turns", F.expr("position = n_turns - 1 AS ends_part"), *rolled)
+    )
+
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    seams = materialize(
+        within_parts.where(f"ends_part AND (part > 0 OR n_turns = {PART_TURNS})").select(
+            *_PART,
+            F.lead("part").over(in_order).alias("next_part"),
+            *(F.bit_xor(name).over(earlier).alias(f"carried_{name}") for name in _HASHES),
         )
     )
+    return within_parts.join(seams, _PART, "left").selectExpr(
+        *_PART,
+        "ends_part AND next_part IS NULL AS is_whole",
+        *(f"{name} ^ coalesce(carried_{name}, 0) AS {name}" for name in _HASHES),
+    )
 
 
 def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     """The parts of the conversations that stay, with their `n_copies`."""
-    is_whole = F.expr("position = group_size - 1")
-    continued = prefixes.where(~is_whole).select(*_HASHES).distinct()
+    continued = prefixes.where("NOT is_whole").select(*_HASHES).distinct()
     return (
-        prefixes.where(is_whole)
+        prefixes.where("is_whole")
         .groupBy(*_HASHES)
         .agg(
             F.min("conv_id").alias("conv_id"),

@@ -57,6 +57,14 @@ def test_snapshots_branches_and_copies_across_parts(spark, monkeypatch):
     assert_same_rows(whole_conversations(parts), maximal_by_hand(rows))
 
 
+def test_conversations_that_end_where_a_part_does(spark, monkeypatch):
+    monkeypatch.setattr(chats, "PART_TURNS", 2)
+    logs = ["ab", "abcd", "abcdef", "cdab", "xy", "xy", "ef"]
+    rows = [(n, turn, "user", text) for n, log in enumerate(logs) for turn, text in enumerate(log)]
+    parts = format_chats(frame(spark, rows + rows[-2:], TURNS)).collect()
+    assert_same_rows(whole_conversations(parts), maximal_by_hand(rows))
+
+
 def test_sample_conversations_need_no_python(spark, medium_dir):
     result = formatted_chats(spark, medium_dir)
     rows = [tuple(row.values()) for row in table_rows(medium_dir, "conversations")]
@@ -65,6 +73,18 @@ def test_sample_conversations_need_no_python(spark, medium_dir):
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian"))
 
 
+def test_texts_are_shuffled_once(spark, small_dir):
+    def shuffled_schemas(step):
+        if step.nodeName() == "Exchange":
+            yield step.schema().catalogString()
+        for n in range(step.children().size()):
+            yield from shuffled_schemas(step.children().apply(n))
+
+    plan = formatted_chats(spark, small_dir)._jdf.queryExecution().executedPlan().initialPlan()
+    # Collected turns travel as the binary state of their aggregate.
+    assert sum("binary" in found or "string" in found for found in shuffled_schemas(plan)) == 1
+
+
 def test_nulls_and_forged_markers(spark):
     rows = [
         (None, 0, "user", "lost"),
