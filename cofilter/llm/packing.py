@@ -10,21 +10,17 @@ and Fleszar and Hindi (2002), who open each bin with the longest piece that is l
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from cofilter.llm.encoding import DocumentEncoder
 from cofilter.llm.texts import (
-    Memo,
     Texts,
     binary_runs,
     offsets_of,
@@ -39,7 +35,6 @@ from cofilter.runtime.scratch import materialize
 CAPACITY = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_TEXTS_PER_CALL = 256
 
 
 def pack_documents(
@@ -59,7 +54,7 @@ def cut_into_pieces(
     cut, also one that is repeated or lacks an id. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = once_per_worker(docs.sparkSession, lambda: _Encoder(definition, end_id))
+    encode = once_per_worker(docs.sparkSession, lambda: DocumentEncoder(definition, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,51 +181,6 @@ def _place(bins: list[tuple[Counter, int]]) -> Column:
     return F.arrow_udf(look_up, "sequence_id long, offset long")("rank")
 
 
-class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it makes nothing of white space."""
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        # Spark runs one task on each core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._by_word = Memo(self._ids) if self._drops_blanks() else None
-
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, each text's with the end id, and their offsets."""
-        if self._by_word:
-            words = texts.words()
-            lists = self._by_word(words.values)
-            offsets = lists.offsets.to_numpy()[words.offsets]
-        else:
-            lists = self._ids(texts.values)
-            offsets = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
-        return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
-
-    def _ids(self, values: pa.Array) -> pa.Array:
-        ids, offsets = array("I"), [0]
-        for start in range(0, len(values), _TEXTS_PER_CALL):
-            strings = values[start : start + _TEXTS_PER_CALL].view(pa.large_string())
-            strings = strings.to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                offsets.append(len(ids))
-        return pa.LargeListArray.from_arrays(offsets, np.frombuffer(ids, np.uint32))
-
-    def _drops_blanks(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(token.content.split() != [token.content] for token in added):
-            return False
-        probe = " a b  1\t2\n.\v,\fc\rd "
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str(probe)]
-        whole, *words = self._ids(pa.array([probe, *probe.split()], pa.large_binary())).to_pylist()
-        return pieces == probe.split() and whole == list(chain.from_iterable(words))
-
-
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int
 ) -> pa.RecordBatch:
