@@ -27,7 +27,7 @@ from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
-from cofilter.operators.shortlists import Shortlist, by_pull
+from cofilter.operators.shortlists import MostAgreeing, Shortlist, by_pull
 from cofilter.operators.votes import TALLY, add_up, tally_directions, vote
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -60,7 +60,7 @@ def predict_from_top_k(
     """
 
     def votes(requests: DataFrame) -> DataFrame:
-        agreeing = index.neighbors(requests, Shortlist(depth=f"n_paths + {k}")).where("weight > 0")
+        agreeing = index.neighbors(requests, MostAgreeing.top(k)).where("weight > 0")
         return _tally(top_k(agreeing, _REQUEST, by_agreement(), k))
 
     return _predict(index, pairs, votes, default)

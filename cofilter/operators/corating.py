@@ -184,7 +184,7 @@ class CoRatingIndex:
             eligible = f"n_hubs > 0 AND ({shortlist.eligible})"
             if not seekers.where(eligible).isEmpty():
                 links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
-                extra = shortlist.pair_up(links, self.hub_members(eligible))
+                extra = shortlist.pair_up(self.hubs, links, self.hub_members(eligible))
                 paths, keys = paths.unionByName(extra, allowMissingColumns=True), _PAIR[1:]
         constants = [*carried, "degree", "peer_degree", *self.hubs.columns()]
         constants += self.hubs.columns("peer_")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofilter.functions.scores import RANKING_DECIMALS
+from cofilter.operators.arcs import pair_nearest
+from cofilter.operators.hubs import Hubs
 from cofilter.operators.ordering import number_within
 from cofilter.operators.tiling import tiled_join
 from cofilter.runtime.scratch import materialize
@@ -85,7 +87,7 @@ class Shortlist:
     depth: str | None = None
     rank: Ranking = by_id
 
-    def pair_up(self, links: DataFrame, members: DataFrame) -> DataFrame:
+    def pair_up(self, hubs: Hubs, links: DataFrame, members: DataFrame) -> DataFrame:
         """Pair each link from a subject to a hub with the shortlisted members of that hub."""
         keys = ["via"]
         if self.depth:
@@ -94,3 +96,32 @@ class Shortlist:
             tiers = F.expr(f"explode(sequence(1, length(bin({self.depth}))))")
             links, keys = links.withColumn("tier", tiers), ["via", "tier"]
         return tiled_join(materialize(links), members, keys).where("subject != peer")
+
+
+@dataclass(frozen=True)
+class MostAgreeing(Shortlist):
+    """For jobs that keep the highest positive weights over `min_common` vias, ranked `by_id`."""
+
+    min_common: int = 1
+
+    @classmethod
+    def top(cls, k: int, min_common: int = 1) -> MostAgreeing:
+        """The shortlist that holds every subject's best `k` peers."""
+        return cls(f"n_hubs >= {min_common}", f"n_paths + {k}", min_common=min_common)
+
+    def pair_up(self, hubs: Hubs, links: DataFrame, members: DataFrame) -> DataFrame:
+        """As for any shortlist, but with several hubs also leave out what is too far in angle."""
+        if len(hubs) == 1:
+            return super().pair_up(hubs, links, members)
+        askers = links.selectExpr(
+            "subject",
+            "via",
+            f"{hubs.direction()} AS direction",
+            f"{self.depth} AS depth",
+            "struct(* EXCEPT (via)) AS own",
+        )
+        peers = members.selectExpr(
+            "peer", "via", "direction", "struct(* EXCEPT (via, direction, peer_value)) AS other"
+        )
+        pairs = pair_nearest(hubs, askers, peers, self.min_common)
+        return pairs.select("own.*", "other.*").where("subject != peer")

@@ -30,7 +30,7 @@ TALLY = ["pull", "mass", "n_neighbors"]
 N_SECTORS = 4096
 
 # The voters of one hub that have the same hubs, seen by the subjects that share the same of them.
-_POLL = ["via", "peer_mask", "shared"]
+POLL = ["via", "peer_mask", "shared"]
 _SUMS = ["x_pull", "y_pull", "x_mass", "y_mass", "n_voters"]
 
 
@@ -55,35 +55,40 @@ def tally_directions(hubs: Hubs, askers: DataFrame, voters: DataFrame) -> DataFr
 
     askers = materialize(askers.selectExpr("*", f"{hubs.mask_of_direction()} AS mask"))
     voters = voters.selectExpr("*", f"{hubs.mask_of_direction()} AS peer_mask")
-    masks = askers.select("via", "mask").distinct()
-    overlaps = materialize(
-        tiled_join(masks, voters.select("via", "peer_mask").distinct(), ["via"])
-        .withColumn("shared", F.expr("mask & peer_mask"))
-        .where("shared != 0")
-    )
+    overlaps = shared_hubs(askers, voters)
 
     def ask() -> DataFrame:
         asked = tiled_join(askers, overlaps, ["via", "mask"]).selectExpr("*", "direction AS asker")
-        return materialize(_over_shared_hubs(hubs, asked))
+        return materialize(over_shared_hubs(hubs, asked))
 
     def form_blocs() -> DataFrame:
-        polled = tiled_join(voters, overlaps.select(*_POLL).distinct(), ["via", "peer_mask"])
+        polled = tiled_join(voters, overlaps.select(*POLL).distinct(), ["via", "peer_mask"])
         sums = (F.sum(name).alias(name) for name in ("n_voters", "peer_value"))
-        return materialize(_over_shared_hubs(hubs, polled).groupBy(*_POLL, "direction").agg(*sums))
+        return materialize(over_shared_hubs(hubs, polled).groupBy(*POLL, "direction").agg(*sums))
 
     questions, blocs = concurrently(askers.sparkSession, ask, form_blocs)
-    distinct = materialize(questions.select(*_POLL, "direction").distinct())
+    distinct = materialize(questions.select(*POLL, "direction").distinct())
     two = F.expr("bit_count(shared) = 2")
     answers = concurrently(
         askers.sparkSession,
         partial(_in_order_of_angle, distinct.where(two), blocs.where(two)),
-        partial(_one_by_one, hubs, distinct.where(~two), blocs.where(~two), _POLL),
+        partial(_one_by_one, hubs, distinct.where(~two), blocs.where(~two), POLL),
     )
-    answered = tiled_join(questions, stacked(answers), [*_POLL, "direction"])
+    answered = tiled_join(questions, stacked(answers), [*POLL, "direction"])
     return add_up(answered, ["via", "asker"]).withColumnRenamed("asker", "direction")
 
 
-def _over_shared_hubs(hubs: Hubs, rows: DataFrame) -> DataFrame:
+def shared_hubs(askers: DataFrame, voters: DataFrame) -> DataFrame:
+    """For each `via`, its askers' `mask` and its voters' `peer_mask` that have hubs `shared`."""
+    masks = askers.select("via", "mask").distinct()
+    return materialize(
+        tiled_join(masks, voters.select("via", "peer_mask").distinct(), ["via"])
+        .withColumn("shared", F.expr("mask & peer_mask"))
+        .where("shared != 0")
+    )
+
+
+def over_shared_hubs(hubs: Hubs, rows: DataFrame) -> DataFrame:
     """Replace `direction` with the direction over the hubs in the mask `shared`."""
     cut = rows.selectExpr("*", *hubs.from_direction(mask="shared"))
     return cut.withColumn("direction", F.expr(hubs.direction())).select(rows.columns)
@@ -108,7 +113,7 @@ def _in_order_of_angle(askers: DataFrame, voters: DataFrame) -> DataFrame:
     """
     voters = _on_circle(voters).selectExpr("*", "explode(array(1, -1)) AS side")
     stops = voters.selectExpr(
-        *_POLL,
+        *POLL,
         "atan2(side * y, side * x) AS angle",
         "x * peer_value AS x_pull",
         "y * peer_value AS y_pull",
@@ -127,7 +132,7 @@ def _in_order_of_angle(askers: DataFrame, voters: DataFrame) -> DataFrame:
         "side * (x * x_mass + y * y_mass) * IF(x < 0, -1, 1)",
         "side * n_voters",
     ]
-    return add_up(swept.where("direction IS NOT NULL"), [*_POLL, "direction"], terms)
+    return add_up(swept.where("direction IS NOT NULL"), [*POLL, "direction"], terms)
 
 
 def _on_circle(rows: DataFrame) -> DataFrame:
@@ -142,9 +147,9 @@ def _on_circle(rows: DataFrame) -> DataFrame:
 
 def _with_running_sums(rows: DataFrame) -> DataFrame:
     """Replace `_SUMS` with their totals over the rows of the same poll up to each row's `angle`."""
-    sector = [*_POLL, "sector"]
+    sector = [*POLL, "sector"]
     rows = rows.fillna(0, _SUMS).selectExpr("*", f"floor(angle / pi() / 2 * {N_SECTORS}) AS sector")
-    in_order = Window.partitionBy(*_POLL).orderBy("sector")
+    in_order = Window.partitionBy(*POLL).orderBy("sector")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy(*sector).agg(
         *(F.sum(F.sum(name)).over(earlier).alias(f"{name}_before") for name in _SUMS)
