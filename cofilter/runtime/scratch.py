@@ -30,6 +30,7 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_COMPACT_OPTIONS = {"parquet.writer.version": "v2", "compression": "zstd"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _until_exit: dict[str, str] = {}
@@ -57,11 +58,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _new_path(_scope.get() or shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, into a scratch table, and read that in their own or a given session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compact: bool = False
+) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and read that in their own or a given session.
+
+    A `compact` table is far smaller on disk than in memory, so it is for scans and not for joins.
+    """
     spark = spark or rows.sparkSession
     path = _new_path(_scope.get() or _folder_until_exit(spark), "table")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS, **(_COMPACT_OPTIONS if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
