@@ -7,10 +7,13 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofilter.llm.alignment import align_tokens, count_id_pairs, score_links
 from cofilter.llm.bpe import BpeModel, encode_and_decode
 from cofilter.llm.chats import format_chats
 from cofilter.llm.corpus import read_corpus_table, tokenizer_file
 from cofilter.llm.embedding_duplicates import find_embedding_duplicates
+from cofilter.llm.filter_audit import audit_orders, document_facts
+from cofilter.llm.languages import fit_language_model, identify_languages
 from cofilter.llm.near_duplicates import Resemblance, find_near_duplicates
 from cofilter.llm.packing import cut_into_pieces, pack_pieces
 from cofilter.llm.pseudonyms import pseudonymize
@@ -18,9 +21,11 @@ from cofilter.llm.quality_classifier import classify_quality, fit_text_classifie
 from cofilter.llm.quality_rules import judge_by_rules
 from cofilter.llm.secret_scan import PATTERNS, scan_secrets
 from cofilter.llm.token_counts import UnigramVocabulary, count_tokens
+from cofilter.llm.tokenizer_pairs import TokenizerPair
+from cofilter.runtime.scratch import materialize
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
-COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Spark keeps settings with "secret" in their name out of its logs.
@@ -36,7 +41,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens under the best unigram segmentation."""
-    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
+    vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_TOKENIZER))
     return count_tokens(_texts(spark, data_dir), vocabulary).drop("text")
 
 
@@ -106,5 +111,30 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(_texts(spark, data_dir), key.encode())
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and language spans, learned without a `held_out` quarter of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~held_out))
+    unlabelled = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_languages(unlabelled, model).drop("text")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's two tokenizations line up, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair.from_files(*map(tokenizer_file, (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    aligned = align_tokens(_texts(spark, data_dir), tokenizers, ["groups", "id_pairs"])
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    aligned = materialize(aligned.selectExpr("* EXCEPT (text, groups)", digest), compact=True)
+    scored = score_links(aligned, count_id_pairs(aligned))
+    return scored.selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five standard filters removes from each language, in all their orders."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_orders(document_facts(docs, labels))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

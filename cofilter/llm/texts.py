@@ -120,11 +120,11 @@ class Texts:
             results[number] = compute(strings[number].as_py())
         return results
 
-    def slices(self) -> Iterator[Texts]:
-        """Consecutive groups of whole texts, each of about `SLICE_BYTES` or a single long text."""
+    def slices(self, cost: int = 1) -> Iterator[Texts]:
+        """Consecutive groups of whole texts: about `SLICE_BYTES / cost`, or one long text."""
         # Every text counts as 256 bytes at least, for the results that are kept per text.
         sizes = offsets_of(np.maximum(np.diff(self.offsets), 256))[:-1]
-        starts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(sizes * cost // SLICE_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(self)]):
             yield Texts(self.values[start:end])
         # Allocators would keep the slices' working memory even while the worker is idle.
@@ -207,12 +207,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def per_text(compute: Callable[[Texts], pa.Array], returns: str) -> Column:
-    """One value for each `whole_text`, computed slice by slice."""
+def per_text(compute: Callable[[Texts], pa.Array], returns: str, cost: int = 1) -> Column:
+    """One value for each `whole_text`, computed in slices that a higher `cost` makes smaller."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, Texts(batch).slices())
+            yield from map(compute, Texts(batch).slices(cost))
 
     # Without the mark, a filter on the result would compute it a second time.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text())

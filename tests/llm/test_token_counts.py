@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from cofilter.llm.corpus import tokenizer_file
-from cofilter.llm.queries import COUNTING_VOCABULARY, document_token_counts
+from cofilter.llm.queries import PIECE_TOKENIZER, document_token_counts
 from cofilter.llm.texts import Texts
 from cofilter.llm.token_counts import SPACE_MARK, TokenCounter, UnigramVocabulary, count_tokens
 from tests.llm.samples import documents, noise, prose, table_rows, varied_texts
@@ -18,7 +18,7 @@ from tests.support import assert_same_rows
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return UnigramVocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
+    return UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_TOKENIZER))
 
 
 def library_counts(vocabulary, texts):
@@ -60,7 +60,7 @@ def test_ties_and_unknown_characters_in_random_vocabularies(seed, byte_fallback)
 
 def test_sentencepiece_counts_the_same_when_it_reads_the_file_as_a_unigram_model(vocabulary):
     # Appended to a model file, these bytes set its type to unigram.
-    as_unigram = tokenizer_file(COUNTING_VOCABULARY).read_bytes() + b"\x12\x02\x18\x01"
+    as_unigram = tokenizer_file(PIECE_TOKENIZER).read_bytes() + b"\x12\x02\x18\x01"
     texts = [prose(seed, 50).replace("\n", "") for seed in range(50)]
     expected = map(len, SentencePieceProcessor(model_proto=as_unigram).encode(texts))
     assert TokenCounter(vocabulary)(Texts(pa.array(texts))).to_pylist() == list(expected)
