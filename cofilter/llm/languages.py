@@ -53,8 +53,10 @@ MAX_WORD_EVIDENCE = 6.0
 _UNIT = 2**-10
 _RULED_OUT = -(2**29)
 
-# With more languages than this, the texts that are scored together are fewer in proportion.
-_LANGUAGES_PER_SLICE = 8
+# Texts are taken in slices that are this many times smaller than usual, since each of their letters
+# has several n-grams, and once more for every few languages that score them.
+_SLICE_COST = 4
+_LANGUAGES_PER_COST = 8
 
 _RESULT = (
     "lang_pred string, score double, "
@@ -100,7 +102,7 @@ def fit_language_model(
         for batch in batches:
             numbers = batch["language"].to_numpy()
             for number in np.unique(numbers):
-                for texts in Texts(batch["text"].filter(numbers == number)).slices():
+                for texts in Texts(batch["text"].filter(numbers == number)).slices(_SLICE_COST):
                     totals[number] += _counts(script_words(texts, table), n_buckets)
         for number, counts in totals.items():
             used = np.flatnonzero(counts)
@@ -145,12 +147,13 @@ def identify_languages(
     if not 0 <= switch_penalty / _UNIT < -_RULED_OUT / 4:
         raise ValueError("The switch penalty is out of range")
     shared = docs.sparkSession.sparkContext.broadcast((model, script_table()))
-    penalty, cost = round(switch_penalty / _UNIT), len(model.languages) // _LANGUAGES_PER_SLICE + 1
+    penalty = round(switch_penalty / _UNIT)
 
     def identify(texts: Texts) -> pa.Array:
         known, table = shared.value
         return _identify(script_words(texts, table), known, penalty)
 
+    cost = _SLICE_COST + len(model.languages) // _LANGUAGES_PER_COST
     return with_fields(docs, per_text(identify, _RESULT, cost))
 
 
@@ -165,7 +168,9 @@ def word_scores(found: ScriptWords, model: LanguageModel) -> tuple[np.ndarray, n
     allowed = allowed[candidates]
 
     buckets, offsets = _ngrams(encoded.dictionary, model.weights.shape[1])
-    sums = np.stack([run_sums(model.weights[n][buckets].sum(axis=0), offsets) for n in candidates])
+    sums = np.empty(allowed.shape, np.int64)
+    for own, number in zip(sums, candidates):
+        own[:] = run_sums(sum(map(model.weights[number].take, buckets)), offsets)
     best = sums.max(axis=0, where=allowed, initial=sums.min(initial=0))
     scores = np.maximum(sums - best, -round(MAX_WORD_EVIDENCE / _UNIT)) * known
     return candidates, np.where(allowed, scores, _RULED_OUT).astype(np.int32).take(entries, axis=1)
@@ -210,7 +215,7 @@ def _counts(found: ScriptWords, n_buckets: int) -> np.ndarray:
     return np.append(ngrams, np.bincount(found.scripts, minlength=len(SCRIPTS) + 1))
 
 
-def _ngrams(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(words: pa.Array, n_buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
     """A row of buckets for each n-gram length, and each word's offset in those rows.
 
     Words stand between blanks, and n-grams start at the blank before a word and at each letter.
@@ -221,5 +226,5 @@ def _ngrams(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     spaced = np.full(starts[-1], ord(" "), np.uint64)
     spaced[ranges(starts[:-1] + 1, lengths)] = packed.data.view("<u4")
     places = ranges(starts[:-1], lengths + 1)
-    hashes = np.stack([window_hashes(spaced, n)[places] for n in NGRAM_LENGTHS])
-    return ((hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64), offsets_of(lengths + 1)
+    hashes = (window_hashes(spaced, n).take(places) >> 32 for n in NGRAM_LENGTHS)
+    return [(row * n_buckets >> 32).view(np.int64) for row in hashes], offsets_of(lengths + 1)

@@ -7,7 +7,6 @@ from itertools import permutations
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from cofilter.llm.filter_audit import audit_edges, audit_orders, document_facts, lattice_edges
 from cofilter.llm.queries import filter_interactions
