@@ -1,9 +1,11 @@
 """One half-pass of alternating least squares, on the bounded block of ratings that a task holds.
 
-The blocks of one side solve their ids and send the vectors to the blocks of the other side that
-need them. Both ends know which vectors those are and keep them in id order, so messages hold no
-ids. A *hot* id has ratings in several blocks. Each of them sends its *share* of the id's normal
-equations in place of a vector, and whoever receives the shares adds them up and solves.
+Every id has a *home* block, which sends its vector to the blocks of the other side that need it.
+Both ends know which vectors those are and keep them in id order, so parcels hold no ids.
+
+A *hot* id has ratings in several blocks. Each of them works out its *share* of the id's normal
+equations, the relays of the grid add the shares up on their way home, and there the id is solved,
+once. From then on its vector travels like any other.
 
 The module is pickled by value, so executors need NumPy and PyArrow but not this package.
 """
@@ -16,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from cofilter.functions.block_grid import Grid, add_up, hold, unpack
 from cofilter.functions.linalg import to_lists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,120 +32,126 @@ class Layout(NamedTuple):
     Attributes:
         counts: each id's number of ratings in this block.
         hot: each id's number among the hot ids, or -1.
+        homes: each id's home block.
         stars: the ratings.
         partners: for each rating, the row of its other id among the vectors that arrive.
-        hot_partners: the numbers of the hot ids, whose vectors follow all others.
         sent: the positions of the ids whose vectors leave, in order of their `receivers`.
         receivers: the block of the other side that each of those goes to.
     """
 
     counts: np.ndarray
     hot: np.ndarray
+    homes: np.ndarray
     stars: np.ndarray
     partners: np.ndarray
-    hot_partners: np.ndarray
     sent: np.ndarray
     receivers: np.ndarray
 
     @classmethod
     def read(cls, stored: pa.Table) -> "Layout":
         """Unpack the row of a block. A block without ratings has none."""
-        return cls(*(_numbers(stored[name], _type_of(name)) for name in cls._fields))
+        packed = (stored[name][0].as_buffer() if len(stored) else b"" for name in cls._fields)
+        return cls(*map(np.frombuffer, packed, map(_type_of, cls._fields)))
 
 
 LAYOUT = "block int, ids array<string>, " + ", ".join(f"{name} binary" for name in Layout._fields)
-MESSAGE = "block int, sender int, vectors binary, shares binary"
-SOLUTION = "id string, n_ratings long, solution array<double>, share binary"
-
-
-def lay_out(ratings: pa.Table) -> pa.Table:
-    """Pack a block's ratings, each with the `id`, `block` and `hot` of itself and its partner."""
-    own, hot = _ranks(ratings["id"]), ratings["hot"].to_numpy()
-    partner, partner_hot = _ranks(ratings["partner_id"]), ratings["partner_hot"].to_numpy()
-    partner_block = ratings["partner_block"].to_numpy().astype(np.int64)
-    _, firsts, counts = np.unique(own, return_index=True, return_counts=True)
-
-    last = np.int64(2**62)
-    arrivals = np.where(partner_hot < 0, partner_block << 32 | partner, last + partner_hot)
-    arrivals, partners = np.unique(arrivals, return_inverse=True)
-    departures = np.unique((partner_block << 32 | own)[hot < 0])
-    order = np.lexsort((ratings["stars"].to_numpy(), partner, own))
+SOLUTION = "id string, n_ratings long, solution array<double>"
+
+
+def lay_out(rows: pa.Table, grid: Grid) -> pa.Table:
+    """Pack a block's ratings, each with the `id`, `block` and `home` of itself and its partner.
+
+    A row without `stars` only tells the home of a `hot` id about a block that needs its vector.
+    """
+    own, homes = _ranks(rows["id"]), rows["home"].to_numpy()
+    _, firsts = np.unique(own, return_index=True)
+    routes = rows["partner_block"].to_numpy().astype(np.int64) << 32 | own
+    departures = np.unique(routes[homes == rows["block"].to_numpy()])
+
+    is_rating = rows["stars"].is_valid().to_numpy()
+    ratings, own = rows.filter(is_rating), own[is_rating]
+    stars, partner = ratings["stars"].to_numpy(), _ranks(ratings["partner_id"])
+    senders = grid.arrival_order(ratings["partner_home"].to_numpy().astype(np.int64))
+    _, partners = np.unique(senders << 32 | partner, return_inverse=True)
+    order = np.lexsort((stars, partner, own))
     layout = Layout(
-        counts=counts,
-        hot=hot[firsts],
-        stars=ratings["stars"].to_numpy()[order],
+        counts=np.bincount(own, minlength=len(firsts)),
+        hot=rows["hot"].to_numpy()[firsts],
+        homes=homes[firsts],
+        stars=stars[order],
         partners=partners[order],
-        hot_partners=arrivals[arrivals >= last] - last,
         sent=departures & 2**32 - 1,
         receivers=departures >> 32,
     )
-    ids = pa.ListArray.from_arrays([0, len(firsts)], ratings["id"].take(firsts).combine_chunks())
+    ids = pa.ListArray.from_arrays([0, len(firsts)], rows["id"].take(firsts).combine_chunks())
     packed = {name: [a.astype(_type_of(name)).tobytes()] for name, a in layout._asdict().items()}
-    return pa.table({"block": ratings["block"][:1], "ids": ids, **packed})
+    return pa.table({"block": rows["block"][:1], "ids": ids, **packed})
 
 
 class BlockSolver(NamedTuple):
-    """The tasks of a fit. A vector holds the bias, if there is one, and then the factors.
+    """The tasks of one side. A vector holds the bias, if there is one, and then the factors.
 
-    A share is a row of the hot id's number, its count of ratings, and its normal equations.
+    On a side that `has_hot` ids, the other side's vectors go to `share`, and what that sends goes
+    to `answer` or `report`. Otherwise they go to those two directly. A share is a record of the hot
+    id's number, its count of ratings, and the upper triangle of its normal equations.
     """
 
-    n_blocks: int
+    grid: Grid
+    has_hot: bool
     width: int
     use_biases: bool
     mean: float
     regularization: float
 
-    def announce(self, key: tuple, stored: pa.Table, given: pa.Table) -> pa.Table:
+    def announce(self, block: int, stored: pa.Table, given: pa.Table) -> pa.Table:
         """Send the `vector` that is given for each `id`, and zeros for the block's other ids."""
+        layout = Layout.read(stored)
         vectors = given["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.width)
-        hot = given["hot"].to_numpy()
-        # These are the equations that the given vector of a hot id solves without any rating.
-        equations = np.zeros((np.sum(hot >= 0), self.width, self.width + 1))
-        equations[:, :, -1] = self.regularization * vectors[hot >= 0]
-        shares = self._shares(hot[hot >= 0], np.zeros(len(equations)), equations)
-
         rows = pc.index_in(pc.list_flatten(stored["ids"]), given["id"]).fill_null(len(given))
         vectors = np.vstack([vectors, np.zeros(self.width)])[rows.to_numpy()]
-        return self._messages(key[0].as_py(), Layout.read(stored), vectors, shares)
+        return self.grid.post(block, layout.receivers, vectors[layout.sent])
 
-    def relay(self, key: tuple, stored: pa.Table, inbox: pa.Table) -> pa.Table:
-        """Solve the block's ids from the other side's vectors, and send the results back."""
+    def share(self, block: int, stored: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Solve and hold back the block's ordinary ids, and send its shares of the hot ones."""
         layout = Layout.read(stored)
-        return self._messages(key[0].as_py(), layout, *self._solve(layout, inbox))
+        vectors, shares = self._solve(layout, inbox)
+        parcels = self.grid.post(block, layout.homes[_is_shard(layout)], shares)
+        return pa.concat_tables([hold(block, vectors), parcels])
 
-    def report(self, key: tuple, stored: pa.Table, inbox: pa.Table) -> pa.Table:
-        """Solve the block's ids and list them. A hot id gets its `share` in place of a solution."""
+    def answer(self, block: int, stored: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Send the block's new vectors to the other side."""
         layout = Layout.read(stored)
-        vectors, shares = self._solve(layout, inbox)
-        places = pa.array(np.cumsum(layout.hot >= 0) - 1, mask=layout.hot < 0)
-        return pa.table(
-            {
-                "id": pc.list_flatten(stored["ids"]),
-                "n_ratings": layout.counts.astype(np.int64),
-                "solution": to_lists(vectors),
-                "share": pa.array(map(np.ndarray.tobytes, shares), pa.binary()).take(places),
-            }
-        )
-
-    def combine(self, reported: pa.Table) -> pa.Table:
-        """Turn the rows that were reported for one hot id into its solution."""
-        shares = self._shares_in(reported["share"])
-        return pa.table(
-            {
-                "id": reported["id"][:1],
-                "n_ratings": [int(shares[:, 1].sum())],
-                "solution": to_lists(self._solve_hot(shares[:1, 0], shares)),
-                "share": pa.nulls(1, pa.binary()),
-            }
-        )
+        vectors, _ = self._solutions(layout, inbox)
+        return self.grid.post(block, layout.receivers, vectors[layout.sent])
+
+    def report(self, block: int, stored: pa.Table, inbox: pa.Table) -> pa.Table:
+        """List the new vectors of the ids that are at home in the block."""
+        layout = Layout.read(stored)
+        vectors, counts = self._solutions(layout, inbox)
+        ids = pc.list_flatten(stored["ids"])
+        solved = pa.table({"id": ids, "n_ratings": counts, "solution": to_lists(vectors)})
+        return solved.filter(layout.homes == block)
+
+    def _solutions(self, layout: Layout, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The vector and the whole count of ratings of each id that is at home in the block."""
+        counts = layout.counts.astype(np.int64)
+        if not self.has_hot:
+            return self._solve(layout, inbox)[0], counts
+        rows, columns = self._triangle()
+        _, totals = add_up(unpack(inbox).reshape(-1, 2 + len(rows)))
+        sums = np.zeros((len(totals), self.width + 1, self.width + 1))
+        sums[:, rows, columns] = sums[:, columns, rows] = totals[:, 2:]
+        penalty = self.regularization * totals[:, 1, None, None] * np.eye(self.width)
+
+        vectors = unpack(inbox, "held").reshape(-1, self.width)
+        _, hot, _ = np.intersect1d(layout.hot, totals[:, 0], return_indices=True)
+        vectors[hot] = np.linalg.solve(sums[:, :-1, :-1] + penalty, sums[:, :-1, -1:])[..., 0]
+        counts[hot] = totals[:, 1]
+        return vectors, counts
 
     def _solve(self, layout: Layout, inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of the block's ordinary ids, and its shares of the hot ones."""
-        inbox = inbox.sort_by("sender")
-        hot_vectors = self._solve_hot(layout.hot_partners, self._shares_in(inbox["shares"]))
-        features = np.vstack([_numbers(inbox["vectors"]).reshape(-1, self.width), hot_vectors])
-        targets = layout.stars - self.mean
+        features, targets = unpack(inbox).reshape(-1, self.width), layout.stars - self.mean
         if self.use_biases:
             targets -= features[layout.partners, 0]
             features[:, 0] = 1
@@ -156,12 +165,13 @@ class BlockSolver(NamedTuple):
                 rows = starts[ids, None] + np.arange(count)
                 vectors[ids] = self._ridge(features[layout.partners[rows]], targets[rows, None])
 
-        hot = np.flatnonzero(layout.hot >= 0)
-        equations = np.empty((len(hot), self.width, self.width + 1))
-        for own, start, count in zip(equations, starts[hot], layout.counts[hot]):
-            rows = features[layout.partners[start : start + count]]
-            own[:, :-1], own[:, -1] = rows.T @ rows, targets[start : start + count] @ rows
-        return vectors, self._shares(layout.hot[hot], layout.counts[hot], equations)
+        shards, triangle = np.flatnonzero(_is_shard(layout)), self._triangle()
+        equations = np.empty((len(shards), len(triangle[0])))
+        for own, start, count in zip(equations, starts[shards], layout.counts[shards]):
+            ratings = slice(start, start + count)
+            rows = np.column_stack([features[layout.partners[ratings]], targets[ratings]])
+            own[:] = (rows.T @ rows)[triangle]
+        return vectors, np.column_stack([layout.hot[shards], layout.counts[shards], equations])
 
     def _ridge(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Solve a stack of equally large regressions, in the dual form if that is the smaller."""
@@ -171,36 +181,12 @@ class BlockSolver(NamedTuple):
             return (transposed @ np.linalg.solve(features @ transposed + penalty, targets))[..., 0]
         return np.linalg.solve(transposed @ features + penalty, transposed @ targets)[..., 0]
 
-    def _solve_hot(self, numbers: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """The vectors of the hot ids with these ascending numbers."""
-        shares = shares[np.isin(shares[:, 0], numbers)]
-        totals = np.zeros((len(numbers), shares.shape[1]))
-        np.add.at(totals, np.searchsorted(numbers, shares[:, 0]), shares)
-        equations = totals[:, 2:].reshape(-1, self.width, self.width + 1)
-        penalty = self.regularization * np.maximum(totals[:, 1, None, None], 1) * np.eye(self.width)
-        return np.linalg.solve(equations[:, :, :-1] + penalty, equations[:, :, -1:])[..., 0]
-
-    def _shares(self, numbers: np.ndarray, counts: np.ndarray, equations: np.ndarray) -> np.ndarray:
-        flat = equations.reshape(-1, self.width * (self.width + 1))
-        return np.column_stack([numbers, counts, flat])
-
-    def _shares_in(self, packed: pa.ChunkedArray) -> np.ndarray:
-        return _numbers(packed).reshape(-1, 2 + self.width * (self.width + 1))
-
-    def _messages(
-        self, sender: int, layout: Layout, vectors: np.ndarray, shares: np.ndarray
-    ) -> pa.Table:
-        """One row for each block that needs any vector, or for all blocks if there are shares."""
-        blocks = np.arange(self.n_blocks) if len(shares) else np.unique(layout.receivers)
-        runs = np.split(layout.sent, np.searchsorted(layout.receivers, blocks))[1:]
-        return pa.table(
-            {
-                "block": blocks.astype(np.int32),
-                "sender": np.full(len(blocks), sender, np.int32),
-                "vectors": pa.array([vectors[run].tobytes() for run in runs], pa.binary()),
-                "shares": pa.array([shares.tobytes()] * len(blocks), pa.binary()),
-            }
-        )
+    def _triangle(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.triu_indices(self.width, m=self.width + 1)
+
+
+def _is_shard(layout: Layout) -> np.ndarray:
+    return (layout.hot >= 0) & (layout.counts > 0)
 
 
 def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
@@ -211,7 +197,3 @@ def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
 
 def _type_of(field: str) -> type:
     return np.float64 if field == "stars" else np.int32
-
-
-def _numbers(packed: pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
-    return np.frombuffer(b"".join(value.as_buffer() for value in packed), kind)

@@ -1,9 +1,10 @@
 """Alternating least squares with biases, from any starting vectors, and exact for hot ids.
 
 Spark ML's ALS offers none of the three: it solves every id inside one task. Here the ratings are
-dealt into blocks once for each side, and a half-pass is one shuffle of vectors followed by one
-task per block (`cofilter.functions.rating_blocks`). The sums of a hot id are split, never the id,
-so the model is the same for any number of blocks, apart from rounding.
+dealt into blocks once for each side. In a half-pass, the vectors of one side cross a grid of those
+blocks (`cofilter.functions.block_grid`), and one task per block solves the other side
+(`cofilter.functions.rating_blocks`). The sums of a hot id are split, never the id, so the model is
+the same for any number of blocks, apart from rounding.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofilter.functions.rating_blocks import LAYOUT, MESSAGE, SOLUTION, BlockSolver, lay_out
+from cofilter.functions.block_grid import MAIL, Grid, forward
+from cofilter.functions.rating_blocks import LAYOUT, SOLUTION, BlockSolver, lay_out
 from cofilter.functions.ratings import BUSINESS, KINDS, USER, opposite
 from cofilter.functions.scores import NEUTRAL_STARS
 from cofilter.models.rating_model import RatingModel
@@ -28,8 +30,8 @@ from cofilter.runtime.session import concurrently
 MIN_BLOCK_RATINGS = 25_000
 MAX_BLOCK_RATINGS = 1_000_000
 
-# An id is hot if its ratings would fill more than this share of a block.
-HOT_SHARE = 0.5
+# An id is hot if its ratings would fill more than this share of the largest block.
+HOT_SHARE = 0.25
 
 # After this many passes the vectors are written out, so a lost executor costs no more than those.
 PASSES_PER_TABLE = 8
@@ -51,7 +53,8 @@ class LeastSquares:
             math.ceil(n_ratings / MAX_BLOCK_RATINGS),
             min(self._spark.sparkContext.defaultParallelism, n_ratings // MIN_BLOCK_RATINGS + 1),
         )
-        self._hot = self._hot_ids(math.ceil(HOT_SHARE * n_ratings / self._n_blocks))
+        self._grid = Grid.of(self._n_blocks)
+        self._hot = self._hot_ids(math.ceil(HOT_SHARE * MAX_BLOCK_RATINGS))
         layouts = concurrently(self._spark, *(partial(self._lay_out, kind) for kind in KINDS))
         self._layouts = dict(zip(KINDS, layouts))
 
@@ -60,31 +63,29 @@ class LeastSquares:
 
         Users that the model lacks start from zero.
         """
-        solver = self._solver(model)
         inbox = self._announce(model, USER)
         for passes_left in reversed(range(passes - 1)):
             for kind in (BUSINESS, USER):
-                inbox = self._in_blocks(kind, inbox, solver.relay, MESSAGE)
+                inbox = self._answer(model, kind, inbox)
             if passes_left % PASSES_PER_TABLE == 0:
                 inbox = materialize(inbox)
-        last_inbox = self._in_blocks(BUSINESS, inbox, solver.relay, MESSAGE)
         users, businesses = concurrently(
             self._spark,
-            partial(self._table, USER, last_inbox, solver),
-            partial(self._table, BUSINESS, inbox, solver),
+            partial(self._report, model, USER, self._answer(model, BUSINESS, inbox)),
+            partial(self._report, model, BUSINESS, inbox),
         )
         return replace(model, users=users, businesses=businesses)
 
     def solve(self, model: RatingModel, kind: str) -> DataFrame:
         """The best `bias` and `factors` for each id of `kind`, given the model's other side."""
-        return self._table(kind, self._announce(model, opposite(kind)), self._solver(model))
+        return self._report(model, kind, self._announce(model, opposite(kind)))
 
     def _hot_ids(self, shard_ratings: int) -> dict[str, DataFrame]:
         """For the kinds that have any: each hot `id`, its number `hot` and its `n_shards`.
 
         A kind has fewer of them than `1 / HOT_SHARE` for each block, so they can be broadcast.
         """
-        if self._n_blocks == 1:
+        if self.n_ratings <= shard_ratings:
             return {}
         ends = ", ".join(f"struct('{kind}' AS kind, {kind}_id AS id)" for kind in KINDS)
         counts = self.rows.selectExpr(f"inline(array({ends}))").groupBy("kind", "id").count()
@@ -96,54 +97,65 @@ class LeastSquares:
         tables = {kind: pa.Table.from_pylist(hot) for kind, hot in found.items()}
         return {kind: self._spark.createDataFrame(table) for kind, table in tables.items()}
 
-    def _placed(self, rows: DataFrame, kind: str, salt: str = "0") -> DataFrame:
-        """Add `<kind>_hot`, which is -1 for an ordinary id, and the row's `<kind>_block`."""
+    def _home(self, id_column: str) -> str:
+        return f"int(pmod(xxhash64({id_column}), {self._n_blocks}))"
+
+    def _placed(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Add `<kind>_hot`, which is -1 for an ordinary id, `<kind>_home` and `<kind>_block`."""
         if kind in self._hot:
             hot = self._hot[kind].withColumnRenamed("id", f"{kind}_id")
             rows = rows.join(F.broadcast(hot), f"{kind}_id", "left")
         else:
             rows = rows.withColumns({"hot": F.lit(-1), "n_shards": F.lit(1)})
-        home = f"pmod(xxhash64({kind}_id), {self._n_blocks})"
-        shard = f"pmod({salt}, coalesce(n_shards, 1))"
+        home, shard = self._home(f"{kind}_id"), "pmod(salt, coalesce(n_shards, 1))"
         return rows.selectExpr(
             "* EXCEPT (hot, n_shards)",
             f"coalesce(hot, -1) AS {kind}_hot",
+            f"{home} AS {kind}_home",
             f"int(({home} + {shard}) % {self._n_blocks}) AS {kind}_block",
         )
 
     def _lay_out(self, kind: str) -> DataFrame:
         rows = self.rows.selectExpr("user_id", "business_id", "stars", "xxhash64(*) AS salt")
         for side in KINDS:
-            rows = self._placed(rows, side, "salt")
+            rows = self._placed(rows, side)
         roles = (
             f"{side}_{name} AS {role}{name}"
             for side, role in ((kind, ""), (opposite(kind), "partner_"))
-            for name in ("id", "block", "hot")
-        )
-        blocks = rows.selectExpr(*roles, "stars").repartitionById(self._n_blocks, "block")
-        return materialize(blocks.groupBy("block").applyInArrow(lay_out, LAYOUT))
-
-    def _solver(self, model: RatingModel) -> BlockSolver:
-        settings = model.settings
-        width = settings.use_biases + settings.n_factors
-        return BlockSolver(
-            self._n_blocks, width, settings.use_biases, model.mean, settings.regularization
+            for name in ("id", "block", "home")
         )
+        rows, grid = rows.selectExpr(*roles, f"{kind}_hot AS hot", "stars"), self._grid
+        if kind in self._hot:
+            routes = rows.where("block != home").select("id", "home", "hot", "partner_block")
+            routes = routes.distinct().withColumn("block", F.col("home"))
+            rows = rows.unionByName(routes, allowMissingColumns=True)
+        blocks = rows.repartitionById(self._n_blocks, "block").groupBy("block")
+        return materialize(blocks.applyInArrow(lambda block: lay_out(block, grid), LAYOUT))
+
+    def _solver(self, model: RatingModel, kind: str) -> BlockSolver:
+        use_biases, penalty = model.settings.use_biases, model.settings.regularization
+        width = use_biases + model.settings.n_factors
+        return BlockSolver(self._grid, kind in self._hot, width, use_biases, model.mean, penalty)
 
     def _announce(self, model: RatingModel, kind: str) -> DataFrame:
-        """The messages that bring one side's present vectors to the blocks of the other."""
+        """The parcels that bring one side's present vectors to the blocks of the other."""
         vector = "concat(array(bias), factors)" if model.settings.use_biases else "factors"
-        given = model.side(kind).selectExpr(f"id AS {kind}_id", f"{vector} AS vector")
-        given = self._placed(given, kind).toDF("id", "vector", "hot", "block")
-        return self._in_blocks(kind, given, self._solver(model).announce, MESSAGE, with_ids=True)
-
-    def _table(self, kind: str, inbox: DataFrame, solver: BlockSolver) -> DataFrame:
+        given = model.side(kind).selectExpr("id", f"{vector} AS vector")
+        given = given.withColumn("block", F.expr(self._home("id")))
+        task = self._solver(model, kind).announce
+        return self._relayed(self._in_blocks(kind, given, task, MAIL, with_ids=True))
+
+    def _answer(self, model: RatingModel, kind: str, inbox: DataFrame) -> DataFrame:
+        """The parcels of one side's best vectors, given those of the other side in its `inbox`."""
+        solver = self._solver(model, kind)
+        inbox = self._with_shares_summed(kind, inbox, solver)
+        return self._relayed(self._in_blocks(kind, inbox, solver.answer, MAIL))
+
+    def _report(self, model: RatingModel, kind: str, inbox: DataFrame) -> DataFrame:
+        """The same vectors as a table of the model."""
+        solver = self._solver(model, kind)
+        inbox, n_biases = self._with_shares_summed(kind, inbox, solver), int(solver.use_biases)
         solved = materialize(self._in_blocks(kind, inbox, solver.report, SOLUTION, with_ids=True))
-        if kind in self._hot:
-            shares = solved.where("share IS NOT NULL").groupBy("id")
-            combined = shares.applyInArrow(lambda reported: solver.combine(reported), SOLUTION)
-            solved = solved.where("share IS NULL").union(materialize(combined))
-        n_biases = int(solver.use_biases)
         return solved.selectExpr(
             "id",
             "n_ratings",
@@ -151,6 +163,18 @@ class LeastSquares:
             f"slice(solution, {n_biases + 1}, {solver.width - n_biases}) AS factors",
         )
 
+    def _with_shares_summed(self, kind: str, inbox: DataFrame, solver: BlockSolver) -> DataFrame:
+        if not solver.has_hot:
+            return inbox
+        return self._relayed(self._in_blocks(kind, inbox, solver.share, MAIL), summing=True)
+
+    def _relayed(self, posted: DataFrame, summing: bool = False) -> DataFrame:
+        """Take parcels over their first hop, so that they are addressed to their receivers."""
+        if self._grid.n_rows == 1:
+            return posted
+        relays = posted.repartitionById(math.prod(self._grid), "block").groupBy("block")
+        return relays.applyInArrow(lambda mail: forward(mail, summing), MAIL)
+
     def _in_blocks(
         self, kind: str, rows: DataFrame, task: Callable, returns: str, with_ids: bool = False
     ) -> DataFrame:
@@ -162,5 +186,5 @@ class LeastSquares:
             for side in (layouts.toDF(*layouts.columns), rows)
         )
         return stored.cogroup(addressed).applyInArrow(
-            lambda key, layout, inbox: task(key, layout, inbox), returns
+            lambda key, layout, inbox: task(key[0].as_py(), layout, inbox), returns
         )
