@@ -93,7 +93,7 @@ def _score(spark: SparkSession, args: Namespace) -> Figures:
 def _recommend(spark: SparkSession, args: Namespace) -> Figures:
     """Write each user's best unrated businesses under a saved model."""
     model, ratings = RatingModel.load(spark, args.model), read_ratings_csv(spark, args.ratings_csv)
-    lists = retrieval.recommend(model, ratings, args.k, args.min_support)
+    lists = retrieval.recommend(model, ratings, args.k, args.min_support, args.exact)
     return {"n_rows": write_table(lists, args.output).count()}
 
 
@@ -175,6 +175,7 @@ def build_parser() -> ArgumentParser:
     recommend = command(_recommend, "model", "ratings_csv", "output")
     recommend.add_argument("-k", type=int, default=LIST_LENGTH, help="businesses per user")
     recommend.add_argument("--min-support", type=int, default=THIN_SUPPORT + 1)
+    recommend.add_argument("--exact", action="store_true", help="miss no business, at any cost")
 
     command(_load_ratings, "ratings_csv", "output")
     command(_load_catalog, "catalog_json", "output")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cofilter.runtime.scratch import materialize
 
@@ -33,6 +34,16 @@ class Tiles(NamedTuple):
     n_rows: int
     n_pairs: float
 
+    def cogrouped(self, load: float) -> PandasCogroupedOps:
+        """The two sides of every tile, spread over as many tasks as `load` rows would need."""
+        tasks = task_count(self.left.sparkSession, load)
+        # The columns are named anew because both sides may come from the same table.
+        left, right = (
+            side.toDF(*side.columns).repartition(tasks, *self.keys).groupBy(*self.keys)
+            for side in (self.left, self.right)
+        )
+        return left.cogroup(right)
+
 
 def task_count(spark: SparkSession, n_rows: float) -> int:
     """How many tasks should share `n_rows` rows: full waves over the cores, up to a limit."""
