@@ -10,6 +10,8 @@ from cofilter.models.biases import fit_biases
 from cofilter.models.factors import fit_factors
 from cofilter.models.listing_features import predict_from_listings
 from cofilter.models.rating_model import BIASED_FACTORS, PLAIN_FACTORS
+from cofilter.models.reliability import reliability_scores
+from cofilter.models.segments import segment_users
 from cofilter.plans import predict
 from cofilter.plans.comparison import fit_blend
 from cofilter.plans.newcomers import best_by_city_and_category
@@ -107,6 +109,20 @@ def mf_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.nearest_businesses(fit_factors(read_train(spark, data_dir), BIASED_FACTORS))
 
 
+def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the users into ten segments by their factors; store the members and the centres."""
+    model = fit_factors(read_train(spark, data_dir), BIASED_FACTORS)
+    segments = segment_users(model.save(scratch_path(spark, "model")))
+    write_table(segments.summary, scratch_path(spark, "segments"))
+    return write_table(segments.members, scratch_path(spark, "members"))
+
+
+def rater_reliability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and list how reliable each user is, and each business's rating weighted by that."""
+    scores = reliability_scores(read_train(spark, data_dir))
+    return write_table(scores, scratch_path(spark, "reliability"))
+
+
 def blend_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how to mix the user-based, item-based and bias predictors, and test the mix."""
     return fit_blend(*read_split(spark, data_dir), scratch_path(spark, "blend"))

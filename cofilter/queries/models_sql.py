@@ -41,3 +41,22 @@ SELECT city, category,
        business_id, score, source, n_ratings
 FROM scored QUALIFY rank_no <= 10
 """
+
+_RELIABILITY_ROUNDS = ", ".join(
+    f"""
+business_{n} AS MATERIALIZED (
+    SELECT business_id, count(*), avg(stars), sum(score * stars) / sum(score) AS score
+    FROM cells JOIN user_{n - 1} USING (user_id) GROUP BY business_id
+),
+user_{n} AS MATERIALIZED (
+    SELECT user_id, count(*), avg(stars), (count(*) + 1) / (sum((stars - score) ** 2) + 1) AS score
+    FROM cells JOIN business_{n} USING (business_id) GROUP BY user_id
+)"""
+    for n in range(1, 11)
+)
+
+RATER_RELIABILITY_SCORES = f"""
+WITH {MATRIX}, user_0 AS (SELECT user_id, 1 AS score FROM users), {_RELIABILITY_ROUNDS}
+FROM (SELECT 'user', * FROM user_10 UNION ALL SELECT 'business', * FROM business_10)
+    AS scores(kind, id, n_ratings, mean_stars, score)
+"""

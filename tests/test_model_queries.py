@@ -172,6 +172,18 @@ def mf_similar_businesses(result, tables):
     assert any(own.isdisjoint(other) for own, other in pairs)
 
 
+@check
+def user_taste_segments(result, tables):
+    points, sizes = np.stack(result.factors), np.bincount(result.segment)
+    centres = np.array([points[result.segment == n].mean(axis=0) for n in range(10)])
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    assert dict(zip(result.user_id, result.n_ratings)) == dict(tables.train.user_id.value_counts())
+    assert len(sizes) == 10 and (np.diff(sizes) <= 0).all()
+    assert np.allclose(result.distance, distances[range(len(points)), result.segment])
+    assert np.mean(result.distance < distances.min(axis=1) + 1e-6) > 0.98
+    assert (result.distance**2).mean() < 0.92 * points.var(axis=0).sum()
+
+
 @check
 def mf_fold_in_users(result, tables):
     expected = tables.sql(

@@ -1,17 +1,19 @@
 """Factor models solve their equations, beat the mean on unseen ratings, and survive saving."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from cofilter.functions import rating_blocks
+from cofilter.functions import block_grid, rating_blocks
 from cofilter.functions.ratings import BUSINESS
 from cofilter.models import least_squares, selection
 from cofilter.models.blending import Blend
 from cofilter.models.factors import continue_training, fit_factors, fold_in_users
 from cofilter.models.least_squares import LeastSquares
 from cofilter.models.rating_model import BIASED_FACTORS, PLAIN_FACTORS, RatingModel
+from cofilter.models.segments import segment_users
 from cofilter.operators.ratings import feed_ratings, followed_by_feed, usable
 from cofilter.sources.tables import read_split, read_table, read_train
 from tests.support import assert_same_rows, frame, ratings_frame
@@ -81,7 +83,8 @@ def test_plain_fit_leaves_the_users_optimal(train):
 def split_into_blocks(monkeypatch):
     """Lower every limit, so that many ids on both sides are hot and spread over the blocks."""
 
-    def lower(block_ratings):
+    def lower(block_ratings, min_columns=1):
+        monkeypatch.setattr(block_grid, "MIN_COLUMNS", min_columns)
         monkeypatch.setattr(least_squares, "MAX_BLOCK_RATINGS", block_ratings)
         monkeypatch.setattr(least_squares, "HOT_SHARE", 0.1)
         monkeypatch.setattr(least_squares, "PASSES_PER_TABLE", 3)
@@ -90,15 +93,21 @@ def split_into_blocks(monkeypatch):
     return lower
 
 
-@pytest.mark.parametrize("settings", [PLAIN_FACTORS, BIASED_FACTORS], ids=["plain", "biased"])
-def test_the_model_is_the_same_for_any_limits(spark, awkward_dir, split_into_blocks, settings):
+@pytest.mark.parametrize(
+    ("settings", "min_columns"),
+    [(PLAIN_FACTORS, 1), (QUICK, 1), (BIASED_FACTORS, 32)],
+    ids=["plain", "biased", "biased_without_relays"],
+)
+def test_the_model_is_the_same_for_any_limits(
+    spark, awkward_dir, split_into_blocks, settings, min_columns
+):
     train, test = read_split(spark, awkward_dir)
 
     def scores():
         return dict(fit_factors(train, settings).score(test).select("seq", "score").collect())
 
     in_one_block = scores()
-    split_into_blocks(200)
+    split_into_blocks(200, min_columns)
     assert scores() == pytest.approx(in_one_block, abs=1e-6)
 
 
@@ -164,6 +173,17 @@ def test_folds_learn_nothing_from_each_other(spark):
         assert fold.rmse > fold.baseline_rmse
 
 
+@pytest.mark.parametrize("tastes", [[], [7.0], [5.0, 1.0, 3.0, 3.0, 1.0]])
+def test_fewer_tastes_than_segments(spark, tastes):
+    rows = [(f"u{n}", 1, [taste] * 3) for n, taste in enumerate(tastes)]
+    users = frame(spark, rows, "id string, n_ratings bigint, factors array<double>")
+    members, summary = segment_users(RatingModel(QUICK, 3.5, users, users))
+    by_size = list(enumerate(Counter(tastes).most_common()))
+    assert_same_rows(summary, [(n, size, [taste] * 3) for n, (taste, size) in by_size])
+    segments = {taste: n for n, (taste, _) in by_size}
+    assert_same_rows(members, [(*row, segments[row[2][0]], 0.0) for row in rows])
+
+
 def test_blend_of_collinear_predictors_is_the_shortest(spark, tmp_path):
     rows = [(1.0 + n % 4, 2.0 + 2 * (n % 4), 3.5, 1.0 + n * n % 5) for n in range(40)]
     blend = Blend.fit(frame(spark, rows, "a double, b double, c double, stars double"), "abc")
