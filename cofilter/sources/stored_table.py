@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cofilter.operators.reports import stacked
 from cofilter.runtime import files
+from cofilter.sources.buckets import FOLDERS, Lookup, bucket_count, in_buckets
 from cofilter.sources.versions import VersionedFolder
 
 # The newest parts of a table are merged once reading it would take more parts than this.
@@ -18,6 +21,14 @@ MAX_PARTS = 16
 KEEP_VERSIONS = 100
 
 
+class Part(NamedTuple):
+    """A subfolder, which holds its rows once, or once for each of its `lookups` in `n_buckets`."""
+
+    name: str
+    n_buckets: int = 1
+    lookups: Sequence[str] = ()
+
+
 class StoredTable:
     """A table with one row per key, kept as a base and the changes since, merged when read.
 
@@ -30,6 +41,8 @@ class StoredTable:
             column takes its latest value.
         keep_versions: how many of the latest versions stay readable. Parts that this object wrote,
             and that none of them uses, are removed. With None, everything stays.
+        lookups: the columns by which a few rows are to be read. All but the smallest parts are
+            stored once for each of them, in buckets (`cofilter.sources.buckets`).
     """
 
     def __init__(
@@ -40,13 +53,17 @@ class StoredTable:
         keys: Sequence[str],
         merge: Mapping[str, str] | None = None,
         keep_versions: int | None = KEEP_VERSIONS,
+        lookups: Sequence[str] = (),
     ) -> None:
         self._folder = VersionedFolder(spark, path)
-        self._schema = schema
+        self._schema = f"{schema}, _deleted boolean"
         self._fields = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._merge = dict(merge or {})
         self._recent_parts: deque[list[str]] = deque(maxlen=keep_versions or 0)
+        self._lookups = list(lookups)
+        # Parts never change, so the buckets of each need to be listed only once.
+        self._open = lru_cache(2 * MAX_PARTS * (len(lookups) + 1))(self._folder.read)
 
     def exists(self) -> bool:
         """Tell whether anything was ever stored."""
@@ -59,13 +76,14 @@ class StoredTable:
     def superseded_parts(self) -> list[str]:
         """The subfolders that the latest version does not use, also those of earlier runs."""
         spark, path = self._folder.spark, self._folder.path
-        unused = set(files.names_in(spark, path)).difference(self._state()[1])
+        unused = set(files.names_in(spark, path)).difference(p.name for p in self._state()[1])
         return sorted(files.child(path, name) for name in unused if not name.startswith("_"))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame.
 
-        With `among`, a table of key columns, only the rows with those keys are read and merged.
+        With `among`, a stored table of keys, only the rows with those keys are merged. If it has
+        one of the `lookups`, only their buckets are read.
         """
         _, parts, _ = self._state()
         if not parts:
@@ -76,8 +94,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, the whole table."""
         version, _, last_batch = self._state()
-        part = self._folder.stage(self._conformed(rows), "base")
-        self._commit(version + 1, [part], last_batch)
+        self._commit(version + 1, [self._staged(self._conformed(rows), "base")], last_batch)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, delete: str = "false") -> None:
         """Merge `rows`, one per key, into the table, and drop the keys of those that meet `delete`.
@@ -88,45 +105,71 @@ class StoredTable:
         version, parts, last_batch = self._state()
         if batch_id is not None and batch_id <= last_batch:
             return
-        parts = [*parts, self._folder.stage(self._conformed(rows, delete), "change")]
+        parts = [*parts, self._staged(self._conformed(rows, delete), "change")]
         if len(parts) > MAX_PARTS:
             parts = self._compacted(parts)
         self._commit(version + 1, parts, last_batch if batch_id is None else batch_id)
 
-    def _compacted(self, parts: list[str]) -> list[str]:
+    def _staged(self, rows: DataFrame, label: str) -> Part:
+        """Write a part. Its size on disk then tells whether to write it again, in buckets."""
+        plain = Part(self._folder.stage(rows, label))
+        if not self._lookups or (n_buckets := bucket_count(self._size(plain))) == 1:
+            return plain
+        copies = in_buckets(self._rows(plain), self._lookups, n_buckets)
+        name = self._folder.stage(copies, label, FOLDERS)
+        self._folder.withdraw(plain.name)
+        return Part(name, n_buckets, self._lookups)
+
+    def _size(self, part: Part) -> int:
+        n_bytes = files.size_of(self._folder.spark, files.child(self._folder.path, part.name))
+        return n_bytes // max(len(part.lookups), 1)
+
+    def _compacted(self, parts: list[Part]) -> list[Part]:
         """Merge the newest parts, back to one that is larger than all after it together.
 
         The base is thus rewritten only when the changes have grown as large as it is.
         """
-        spark, path = self._folder.spark, self._folder.path
-        sizes = [files.size_of(spark, files.child(path, part)) for part in parts]
-        first = len(parts) - 2
+        sizes, first = list(map(self._size, parts)), len(parts) - 2
         while first and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
         merged = self._merged(parts[first:])
         if first:
-            return [*parts[:first], self._folder.stage(merged, "change")]
-        return [self._folder.stage(merged.where("NOT _deleted"), "base")]
-
-    def _commit(self, version: int, parts: list[str], batch_id: int) -> None:
-        self._folder.commit(version, {"parts": parts, "batch_id": batch_id})
-        self._recent_parts.append(parts)
+            return [*parts[:first], self._staged(merged, "change")]
+        return [self._staged(merged.where("NOT _deleted"), "base")]
+
+    def _commit(self, version: int, parts: list[Part], batch_id: int) -> None:
+        names = [part.name for part in parts]
+        buckets = {part.name: [part.n_buckets, part.lookups] for part in parts if part.lookups}
+        self._folder.commit(version, {"parts": names, "buckets": buckets, "batch_id": batch_id})
+        self._recent_parts.append(names)
         if self._recent_parts:
             self._folder.retire(in_use=set().union(*self._recent_parts))
 
-    def _state(self) -> tuple[int, list[str], int]:
+    def _state(self) -> tuple[int, list[Part], int]:
         version = self._folder.latest()
         if not version:
             return 0, [], -1
         record = self._folder.record(version)
-        return version, record["parts"], record["batch_id"]
+        parts = [Part(name, *record.get("buckets", {}).get(name, ())) for name in record["parts"]]
+        return version, parts, record["batch_id"]
 
     def _conformed(self, rows: DataFrame, delete: str = "false") -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in self._fields)
         return rows.select(*columns, F.expr(f"({delete}) IS TRUE AS _deleted"))
 
-    def _merged(self, parts: list[str], among: DataFrame | None = None) -> DataFrame:
-        tables = [self._folder.read(part, f"{self._schema}, _deleted boolean") for part in parts]
+    def _rows(self, part: Part, lookup: Lookup | None = None) -> DataFrame:
+        if not part.lookups:
+            return self._open(part.name, self._schema)
+        can_prune = lookup is not None and lookup.column in part.lookups
+        column = lookup.column if can_prune else part.lookups[0]
+        copy = self._open(files.child(part.name, f"_lookup={column}"), self._schema)
+        return (lookup.prune(copy, part.n_buckets) if can_prune else copy).drop("_bucket")
+
+    def _merged(self, parts: list[Part], among: DataFrame | None = None) -> DataFrame:
+        largest = max(parts, key=lambda part: part.n_buckets)
+        columns = [name for name in largest.lookups if among is not None and name in among.columns]
+        lookup = Lookup.of(among, columns[0], largest.n_buckets) if columns else None
+        tables = [self._rows(part, lookup) for part in parts]
         if among is not None:
             tables = [part.join(among, among.columns, "semi").to(part.schema) for part in tables]
         rows = stacked(tables)

@@ -46,19 +46,23 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.path} has no version {version or 'yet'}")
         return files.read_json(self.spark, self._record_path(version))
 
-    def stage(self, rows: DataFrame, label: str) -> str:
+    def stage(self, rows: DataFrame, label: str, partition_by: list[str] | None = None) -> str:
         """Write rows that no version points to yet, and return the name of their subfolder."""
         name = f"{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(files.child(self.path, name))
+        rows.write.parquet(files.child(self.path, name), partitionBy=partition_by)
         self._staged.add(name)
         return name
 
     def retire(self, in_use: Collection[str]) -> None:
         """Remove those of the subfolders staged through this object that are not `in_use`."""
         for name in self._staged.difference(in_use):
-            system, location = files.locate(self.spark, files.child(self.path, name))
-            system.delete(location, True)
-            self._staged.remove(name)
+            self.withdraw(name)
+
+    def withdraw(self, name: str) -> None:
+        """Remove a subfolder that was staged through this object; any other is a `KeyError`."""
+        self._staged.remove(name)
+        system, location = files.locate(self.spark, files.child(self.path, name))
+        system.delete(location, True)
 
     def commit(self, version: int, record: dict[str, Any]) -> None:
         """Make `version` the current one."""
