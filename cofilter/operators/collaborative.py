@@ -27,7 +27,8 @@ from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
-from cofilter.operators.shortlists import MostAgreeing, Shortlist, by_pull
+from cofilter.operators.shortlists import MostAgreeing, Shortlist
+from cofilter.operators.strongest import contributions, strongest, strongest_with_hubs
 from cofilter.operators.votes import TALLY, add_up, tally_directions, vote
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -45,7 +46,8 @@ def predict(index: CoRatingIndex, pairs: DataFrame, default: float = NEUTRAL_STA
     """
 
     def votes(requests: DataFrame) -> DataFrame:
-        return _tally_all(index, requests, partial(index.ordinary_neighbors, requests))
+        linked = partial(index.hub_neighbors, requests, None)
+        return _tally_all(index, requests, partial(index.ordinary_neighbors, requests), linked)
 
     scored = _predict(index, pairs, votes, default)
     return scored.withColumn("is_fallback", F.expr("n_neighbors = 0")).drop("n_neighbors")
@@ -90,19 +92,14 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
     requests = index.requests(pairs)
     columns = [*_REQUEST, "peer", "peer_value", "weight"]
     ordinary = materialize(index.ordinary_neighbors(requests).where("weight != 0").select(columns))
-    neighbors, tallies = ordinary, _tally_all(index, requests, lambda: ordinary)
     if index.hubs:
-        max_mass = tallies.agg(F.max("mass")).first()[0]
-        strongest = Shortlist(depth=f"n_paths + {k}", rank=by_pull(max_mass or 0))
-        via_hubs = index.hub_neighbors(requests, strongest).where("weight != 0")
-        neighbors = ordinary.unionByName(via_hubs.select(columns))
-    shares = neighbors.join(tallies, _REQUEST).selectExpr(
-        *_REQUEST, "peer", "weight", "weight * peer_value / mass AS contribution"
-    )
-    order = [ranking_key(F.abs("contribution")).desc(), "peer"]
-    reasons = decode_column(
-        top_k(shares, _REQUEST, order, k), index.ids.side(index.kind), "peer", "neighbor_id"
-    )
+        linked = materialize(index.hub_neighbors(requests, None))
+        tallies = _tally_all(index, requests, lambda: ordinary, lambda: linked)
+        known = contributions(ordinary.union(linked.select(columns)).join(tallies, _REQUEST))
+        reasons = strongest_with_hubs(index, tallies, known, linked, k)
+    else:
+        reasons = strongest(contributions(ordinary.join(_tally(ordinary), _REQUEST)), k)
+    reasons = decode_column(reasons, index.ids.side(index.kind), "peer", "neighbor_id")
     explained = index.locate(pairs).join(materialize(reasons), _REQUEST)
     return explained.select(*pairs.columns, "rank_no", "neighbor_id", "weight", "contribution")
 
@@ -161,7 +158,10 @@ def _tally(neighbors: DataFrame) -> DataFrame:
 
 
 def _tally_all(
-    index: CoRatingIndex, requests: DataFrame, ordinary_neighbors: Callable[[], DataFrame]
+    index: CoRatingIndex,
+    requests: DataFrame,
+    ordinary_neighbors: Callable[[], DataFrame],
+    linked_neighbors: Callable[[], DataFrame],
 ) -> DataFrame:
     """Tally every neighbour of every request, without listing those that a hub brings."""
     if not index.hubs:
@@ -170,7 +170,7 @@ def _tally_all(
         requests.sparkSession,
         lambda: _tally(ordinary_neighbors()),
         lambda: _hub_votes(index, requests),
-        lambda: _hub_corrections(index, requests),
+        lambda: _hub_corrections(index, linked_neighbors()),
     )
     return add_up(stacked(tallies), _REQUEST)
 
@@ -208,8 +208,7 @@ def _hub_votes(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
     )
 
 
-def _hub_corrections(index: CoRatingIndex, requests: DataFrame) -> DataFrame:
+def _hub_corrections(index: CoRatingIndex, linked: DataFrame) -> DataFrame:
     """Swap the assumed vote for the true one, for neighbours that share more than hubs."""
-    linked = index.hub_neighbors(requests, None).withColumn("assumed", index.hubs.weight())
     swaps = [f"{true} - {assumed}" for true, assumed in zip(vote("weight"), vote("assumed"))]
-    return add_up(linked, _REQUEST, swaps)
+    return add_up(linked.withColumn("assumed", index.hubs.weight()), _REQUEST, swaps)
