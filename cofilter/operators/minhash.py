@@ -155,9 +155,9 @@ def collisions(
 
     The digest leads the keys because it sorts fast. On its own it may add a stray pair.
     """
-    sets = bands.select(*keys, "set_no", "size", "copies", "signature")
+    own = [name for name in bands.columns if name not in ("set_no", "digest", *BUCKET)]
     first, second = (
-        sets.toDF(*keys, f"set_{end}", f"size_{end}", f"copies_{end}", f"signature_{end}")
+        bands.selectExpr(*keys, f"set_no AS set_{end}", *(f"{c} AS {c}_{end}" for c in own))
         for end in (1, 2)
     )
     return tiled_join(first, second, keys, max_bucket).where("set_1 < set_2")
