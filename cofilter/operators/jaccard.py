@@ -1,9 +1,14 @@
 """The exact search for sets whose Jaccard similarity reaches a threshold.
 
-It follows Bayardo, Ma and Srikant (2007), "Scaling up all pairs similarity search". With the
-elements of every set ordered from rare to popular, two similar sets must share one of their first
-few. Popular elements come last and so hardly ever propose a candidate. The filters lose no pair,
-and every candidate is then measured on its whole sets.
+With the elements of every set ordered from rare to popular, two similar sets must share some of
+their first few (Bayardo, Ma and Srikant 2007, "Scaling up all pairs similarity search"). Popular
+elements come last and so hardly ever propose a candidate.
+
+A shared token is a *witness* only if what follows it in both sets can make up the rest of the
+overlap, going by the lengths of those suffixes and by how much they are known to differ. These are
+the positional and suffix filters of Xiao et al. (2008), "Efficient similarity joins for near
+duplicate detection", and they act before any pair is shuffled. Large sets need several witnesses.
+The filters lose no pair, and every candidate is then measured on its whole sets.
 """
 
 from __future__ import annotations
@@ -17,52 +22,65 @@ from pyspark.sql import functions as F
 from cofilter.functions.ratings import BUSINESS
 from cofilter.functions.scores import SIMILAR, as_fraction, jaccard, reaches
 from cofilter.operators.pairs import both_directions
+from cofilter.operators.prefixes import (
+    SUFFIX_WORDS,
+    least_overlap,
+    may_witness,
+    n_witnesses,
+    prefix_tokens,
+)
 from cofilter.operators.reports import side_by_side, total
 from cofilter.operators.sets import SetFamily, n_id_pairs
 from cofilter.operators.tiling import tiled_join
 from cofilter.runtime.scratch import materialize
+from cofilter.runtime.session import concurrently
 
 SWEEP_PERCENTS = tuple(range(20, 101, 10))
 
 
 def exact_candidates(
-    pages: DataFrame, threshold: float, larger_pages: DataFrame | None = None
+    pages: DataFrame, threshold: float, involving: DataFrame | None = None
 ) -> DataFrame:
     """List, as `set_1` and `set_2`, all pairs among a family's `pages` that may be similar.
 
-    With `larger_pages`, only the smaller set of a pair is from `pages`, and the larger from those.
+    With `involving`, a stored table of `set_no`, only the pairs that include one of those sets.
     """
     limit = as_fraction(threshold)
-    low, high = limit.numerator, limit.denominator
-    smaller = _rarest_tokens(pages, 2 * limit / (1 + limit), end=1)
-    larger = _rarest_tokens(pages if larger_pages is None else larger_pages, limit, end=2)
-    best_overlap = "(count + greatest(unseen_1, unseen_2))"
+    larger = prefix_tokens(pages, limit)
+    smaller = larger.where(may_witness(2 * limit / (1 + limit)))
+    if involving is None:
+        return _witnessed(smaller, larger, limit)
+    others = smaller.join(involving, "set_no", "anti")
+    as_smaller, as_larger = concurrently(
+        pages.sparkSession,
+        lambda: _witnessed(smaller.join(involving, "set_no", "semi"), larger, limit),
+        lambda: _witnessed(others, larger.join(involving, "set_no", "semi"), limit),
+    )
+    return as_smaller.union(as_larger)
+
+
+def _witnessed(smaller: DataFrame, larger: DataFrame, limit: Fraction) -> DataFrame:
+    """The pairs of a smaller and a larger set that have enough witnesses among these tokens."""
+    columns = ("size", "rest", *SUFFIX_WORDS)
+    first, second = (
+        side.selectExpr("token", f"set_no AS set_{end}", *(f"{c} AS {c}_{end}" for c in columns))
+        for end, side in ((1, smaller), (2, larger))
+    )
+    overlap = least_overlap("size_1 + size_2", limit / (1 + limit))
+    differing = " + ".join(f"bit_count({word}_1 ^ {word}_2)" for word in SUFFIX_WORDS)
+    still_possible = f"least(rest_1, rest_2, (rest_1 + rest_2 - ({differing})) DIV 2)"
     return (
-        tiled_join(smaller, larger, ["token"])
+        tiled_join(first, second, ["token"])
         .where("size_1 < size_2 OR (size_1 = size_2 AND set_1 < set_2)")
-        .where(f"size_1 * {high} >= size_2 * {low}")
-        .groupBy("set_1", "set_2", "size_1", "size_2", "unseen_1", "unseen_2")
+        .where(f"size_1 * {limit.denominator} >= size_2 * {limit.numerator}")
+        .where(f"{n_witnesses(overlap)} + {still_possible} >= {overlap}")
+        .groupBy("set_1", "set_2", F.expr(f"{n_witnesses(overlap)} AS n_witnesses"))
         .count()
-        .where(f"{best_overlap} * {low + high} >= (size_1 + size_2) * {low}")
+        .where("count >= n_witnesses")
         .select("set_1", "set_2")
     )
 
 
-def _rarest_tokens(pages: DataFrame, share: Fraction, end: int) -> DataFrame:
-    """The tokens of which a partner that holds `share` of the set must have at least one.
-
-    A set that spans several pages offers all of its tokens.
-    """
-    needed = f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
-    unseen = F.expr(f"IF(array_size(tokens) = size, {needed} - 1, 0)")
-    return pages.withColumn("unseen", unseen).selectExpr(
-        f"set_no AS set_{end}",
-        f"size AS size_{end}",
-        f"unseen AS unseen_{end}",
-        "explode(slice(tokens, 1, array_size(tokens) - int(unseen))) AS token",
-    )
-
-
 def verified(family: SetFamily, candidates: DataFrame, threshold: float) -> DataFrame:
     """The set pairs that reach the threshold, among the candidates and the sets with copies."""
     similar = family.measure(candidates).where(reaches(threshold))

@@ -5,18 +5,17 @@ Every update writes only the rows that change, becomes visible as a whole, and m
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import PAIR
 from cofilter.functions.scores import NOISE, SIMILAR
-from cofilter.operators.ids import narrowed
 from cofilter.operators.jaccard import exact_candidates, listed_pairs, similar_pairs_exact, verified
 from cofilter.operators.pairs import BUSINESS_PAIR, paired_ids
+from cofilter.operators.prefixes import SIZE_CLASS, with_company
 from cofilter.operators.ratings import current_ratings, followed_by_feed, interactions
 from cofilter.operators.reports import stacked
 from cofilter.operators.sets import SetFamily
@@ -95,11 +94,13 @@ class SimilarPairs:
     """All pairs of businesses that reach a similarity threshold, and the raters behind them."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = SIMILAR) -> None:
-        self.table = StoredTable(spark, child(path, "pairs"), PAIR_FILE_SCHEMA, BUSINESS_PAIR)
-        self._raters = StoredTable(spark, child(path, "raters"), _IDS, keys=[])
-        self._sizes = StoredTable(
-            spark, child(path, "sizes"), _SIZES, ["business_id"], {"count": "sum(count)"}
-        )
+        def stored(name: str, schema: str, keys: list[str], **options: Any) -> StoredTable:
+            return StoredTable(spark, child(path, name), schema, keys, **options)
+
+        business, sums = ["business_id"], {"count": "sum(count)"}
+        self.table = stored("pairs", PAIR_FILE_SCHEMA, BUSINESS_PAIR, lookups=BUSINESS_PAIR)
+        self._raters = stored("raters", _IDS, [], lookups=PAIR)
+        self._sizes = stored("sizes", _SIZES, business, merge=sums, lookups=business)
         self._threshold = threshold
 
     def exists(self) -> bool:
@@ -124,14 +125,14 @@ class SimilarPairs:
 
         Only pairs with a business that gained a rater can change, and a pair can only become
         similar if that rater has rated both. So the changed businesses are searched against their
-        stored partners and their new raters' other businesses. The stored tables are filtered by
-        those ids as they are scanned; none is shuffled or regrouped.
+        stored partners and their new raters' other businesses. Of the stored tables, only the
+        buckets of those ids are read.
 
         The raters are stored last. A run that stops before that must be repeated with the same
         ratings, and then finds the same work again.
         """
-        known, given = self._raters.read(), _distinct(interactions(ratings), *PAIR)
-        histories = narrowed(known, "user_id", given.select("user_id"))
+        given = _distinct(interactions(ratings), *PAIR)
+        histories = materialize(self._raters.read(_distinct(given, "user_id")))
         fresh = materialize(given.join(histories, PAIR, "left_anti"))
         if fresh.isEmpty():
             return
@@ -145,7 +146,9 @@ class SimilarPairs:
         )
         co_rated = histories.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
         involved = stacked([changed, paired_ids(old), co_rated.select("business_id")])
-        edges = narrowed(known.unionByName(fresh), "business_id", self._comparable(involved))
+        compared = self._comparable(involved)
+        gained = fresh.join(compared, "business_id", "left_semi")
+        edges = materialize(self._raters.read(compared).unionByName(gained))
 
         changes = pair_changes(old, self._pairs_of(changed, edges)).where("change != 'unchanged'")
         self.table.upsert(
@@ -159,26 +162,18 @@ class SimilarPairs:
         Sizes are compared by their powers of two. A business far larger than all others changes
         with every batch, but has nobody to compare with, and so its raters are never fetched.
         """
-        sizes = self._sizes.read(_distinct(businesses, "business_id"))
-        classes = materialize(sizes.selectExpr("business_id", "length(bin(count)) AS size_class"))
-        # There are at most 64 classes.
-        counts = Counter(dict(classes.groupBy("size_class").count().collect()))
-        reach = math.ceil(-math.log2(self._threshold))
-        company = {n: sum(counts[m] for m in range(n - reach, n + reach + 1)) for n in counts}
-        shared = [size_class for size_class, count in company.items() if count > 1]
+        sizes = self._sizes.read(_distinct(businesses, "business_id")).toDF("business_id", "size")
+        classes = materialize(sizes.selectExpr("business_id", f"{SIZE_CLASS} AS size_class"))
+        counts = dict(classes.groupBy("size_class").count().collect())
+        shared = with_company(counts, self._threshold)
         return classes.where(F.col("size_class").isin(shared)).select("business_id")
 
     def _pairs_of(self, changed: DataFrame, edges: DataFrame) -> DataFrame:
         """The similar pairs among the businesses of `edges` that include a changed one."""
         family = SetFamily.of(edges)
         sets = _distinct(family.members.join(changed.toDF("id"), "id"), "set_no")
-        moved, rest = (family.pages.join(sets, "set_no", how) for how in ("semi", "anti"))
-        candidates = concurrently(
-            edges.sparkSession,
-            partial(exact_candidates, moved, self._threshold, family.pages),
-            partial(exact_candidates, rest, self._threshold, moved),
-        )
-        similar = verified(family, stacked(candidates), self._threshold)
+        candidates = exact_candidates(family.pages, self._threshold, involving=sets)
+        similar = verified(family, candidates, self._threshold)
         pairs = listed_pairs(family, _touching(similar, set_1=sets, set_2=sets))
         return _touching(pairs, business_id_1=changed, business_id_2=changed)
 

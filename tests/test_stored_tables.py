@@ -1,12 +1,14 @@
 """Stored tables change as a whole, and updates can be repeated."""
 
+import random
+
 import pytest
 
 from cofilter.operators.jaccard import similar_pairs_exact
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.refresh import CurrentRatings, ItemPredictions, SimilarPairs
 from cofilter.queries.updates_sql import ITEM_CF_REFRESH
-from cofilter.sources import stored_table
+from cofilter.sources import buckets, stored_table
 from cofilter.sources.stored_table import StoredTable
 from cofilter.sources.tables import read_split, read_table
 from cofilter.sources.versions import VersionedFolder
@@ -41,6 +43,23 @@ def stop_before_commit(monkeypatch):
     return arm
 
 
+def rows_scanned(rows):
+    """Compute a DataFrame, and count the rows that its scans of buckets returned."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    pending, total = [execution.executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.nodeName().startswith("Scan parquet") and not step.partitionFilters().isEmpty():
+            total += step.metrics().apply("numOutputRows").value()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+    return total
+
+
 def test_a_new_table_is_empty(table):
     assert not table.exists()
     assert table.read().columns == ["id", "label", "amount"]
@@ -70,6 +89,27 @@ def test_small_changes_leave_a_large_base_alone_and_old_parts_go(spark, tmp_path
     assert_same_rows(some, [("3", "new", 3), ("4", "old", 4)])
 
 
+@pytest.mark.parametrize("max_pushed", [1, 1000])
+def test_lookups_read_only_their_buckets(spark, tmp_path, monkeypatch, max_pushed):
+    monkeypatch.setattr(buckets, "UNIT_BYTES", 32)
+    monkeypatch.setattr(buckets, "MAX_PUSHED_KEYS", max_pushed)
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
+    rows = {(f"k{n // 5}", f"v{n % 997}"): n for n in range(5000)}
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["id", "label"], lookups=["id", "label"])
+    table.replace(frame(spark, [(*key, n) for key, n in rows.items()], SCHEMA))
+    for change in [("k7", "v35", -1), ("k7", "v36", 0), ("new", "v35", -2)]:
+        table.upsert(frame(spark, [change], SCHEMA), delete="amount = 0")
+        rows[change[:2]] = change[2]
+    expected = [(*key, n) for key, n in rows.items() if key != ("k7", "v36")]
+
+    reopened = StoredTable(spark, str(tmp_path), SCHEMA, ["id", "label"])
+    assert_same_rows(reopened.read(), expected)
+    for column, values in [("id", ["k7", "new", None]), ("label", ["v35", "v36"]), ("id", [])]:
+        found = reopened.read(among=frame(spark, zip(values), f"{column} string"))
+        assert_same_rows(found, [row for row in expected if {*row} & {*values}])
+        assert bool(values) <= rows_scanned(found) < 5000 / 4
+
+
 def test_a_replayed_batch_counts_once(spark, table):
     for batch_id in (0, 0, 1, 1):
         table.upsert(frame(spark, [("a", "x", 1)], SCHEMA), batch_id)
@@ -141,6 +181,27 @@ def test_a_small_batch_searches_only_the_businesses_of_its_users(spark, tmp_path
     assert_same_rows(stored.table.read(), similar_pairs_exact(ratings_frame(spark, old + new)))
 
 
+def test_small_batches_read_few_buckets_and_equal_a_rebuild(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "UNIT_BYTES", 8)
+    draw, read, reads = random.Random(1), StoredTable.read, []
+    rated = [(f"u{n}", f"b{n // 3 * 2 + k}", 1.0) for n in range(9000) for k in range(2)]
+    rated = draw.sample(rated, 15_000)
+    stored = SimilarPairs(spark, str(tmp_path))
+    stored.build(ratings_frame(spark, rated))
+
+    def noting(table, among=None):
+        reads.append((rows_scanned(read(table, among)), read(table).count()))
+        return read(table, among)
+
+    for batch in ([("u0", "b2", 1.0)], [("guest", "b10", 1.0), ("visitor", "b10", 1.0)]):
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "read", noting)
+            stored.add(ratings_frame(spark, batch))
+        rated += batch
+    assert all(scanned < size / 8 for scanned, size in reads) and max(reads)[0] > 0
+    assert_same_rows(stored.table.read(), similar_pairs_exact(ratings_frame(spark, rated)))
+
+
 def test_a_stopped_prediction_refresh_can_be_repeated(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):
