@@ -1,8 +1,15 @@
 """Lexing source code and configuration into the literals that each name is given.
 
-One lexer covers what most languages share: `name = value`, `name: value`, `:=` and `=>`, quoted and
-subscripted names, type annotations, and quoted or bare values. A value may be built from earlier
-names by `+`, `$name`, `${name}` or `{name}`; their literals are then propagated to it.
+One lexer covers what most languages share:
+
+* `name = value`, `name: value`, `:=` and `=>`, with quoted or subscripted names and annotations;
+* `#define name value`, `<name>value</name>`, calls like `set("name", value)`, and a `value` that
+  follows a `name` or `key`;
+* quoted and bare values, also in parentheses or on the next line, and YAML's block scalars;
+* the default of a lookup, as in `getenv("X", value)` or `env.X || value`.
+
+A value may be built from adjacent literals and from earlier names, by `+`, `$name`, `${name}` or
+`{name}`; their literals are then propagated to it. The time is linear in the length of the text.
 """
 
 from __future__ import annotations
@@ -10,34 +17,65 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
+from operator import add
 
-# A value is judged by this many of its first characters. Constants that double each other would
-# otherwise grow without bound. The literals themselves are always reported whole.
-PREVIEW_CHARS = 256
+from cofilter.llm.contents import Content
 
 _NAME = r"[$@]?[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""(?<![\w.$@]) (?<!\w-) (?P<name>{_NAME}) ["']? \]? [ \t]*+
-         (?: : [ \t]*+ &? [A-Za-z][\w.\[\]<>?]*+ [ \t]++ (?==[ \t]) )?
-         (?P<operator> := | => | =(?!=) | :(?![:/]) )? [ \t]*+""",
+         (?: : [ \t]*+ &? [A-Za-z][\w.\[\]<>?]*+ [ \t]++ (?==\s) )?
+         (?: (?P<operator> := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+           | \( \s*+ ["'] (?P<argument>{_NAME}) ["'] \s*+ , \s*+ )?
+       | \#[ \t]*+ define [ \t]++ (?P<macro>{_NAME}) [ \t]++
+       | < (?P<tag>{_NAME}(?::{_NAME})?) (?:\s[^<>]*+)? > \s*+
+         (?P<element>[^<\s]++(?:\s++[^<\s]++)*+) \s*+ </ (?P=tag) >""",
+    re.VERBOSE,
+)
+_ACCESSOR = re.compile(r"(?i)get|set|put|env|fetch|define")
+
+_QUOTE = r"""[bfru]{0,2}["'`]"""
+_LINE_START = re.compile(r"^[ \t]*+(?:(?:export|set|ENV|-)[ \t]++)?", re.MULTILINE)
+
+# What may stand between an operator and the first term of its value.
+_LEAD = re.compile(
+    rf"""(?P<lookup>{_NAME}) \( \s*+ ["'] {_NAME} ["'] \s*+ , \s*+ (?:default=)? (?={_QUOTE})
+       | {_NAME} (?:[(\[]["']{_NAME}["'][)\]])? [ \t]++ (?:or|\|\||\?[?:]) \s++ (?={_QUOTE})
+       | (?: \( \s*+ )++
+       | \\\r?\n [ \t]*+
+       | \s++ (?={_QUOTE}) (?! ["']{_NAME}["'][ \t]*+[:=] )
+       | \r?\n [ \t]++ (?= \S++ (?<!:) [ \t\r]*+ (?:\n|\Z) )""",
     re.VERBOSE,
 )
+_BARE = rf"""(?: \$\{{\w+\}} | [?&](?!{_NAME}=)(?=[^\s&]) | [^\s"'`,;?&(){{}}\[\]] )++"""
 _TERM = re.compile(
-    r"""(?: [bfru]{0,2} (?P<fence>\"\"\"|'''|`) (?P<block>.*?) (?P=fence)
-          | [bfru]{0,2} (?P<quote>["']) (?P<line>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
-          | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&(){}\[\]])++) (?P<call>[(\[])? )
-        (?P<plus> [ \t]*+ \+ \s*+ )?""",
+    rf"""[bfru]{{0,2}} (?P<fence>\"\"\"|'''|`) (?P<block>.*?) (?P=fence)
+       | [bfru]{{0,2}} (?P<quote>["']) (?P<line>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+       | (?P<bare>{_BARE}) (?P<call>[(\[])?""",
     re.VERBOSE | re.DOTALL,
 )
+# In a line of its own, as in an environment file, a bare value holds any sign, unless it is a call.
+_WORD = re.compile(
+    rf"""(?! {_QUOTE} | [$@&*]?+[\w.:<>-]*+!? [(\[] (?![^\s"'()\[\]]*+[)\]][,;]?\w) )
+         (?P<bare> [^\s"'`{{] (?:[,;]*+[^\s,;])*+ )""",
+    re.VERBOSE,
+)
+_PLUS = re.compile(rf"[ \t]*+\+\s*+|\s++\+\s*+(?={_QUOTE})|[ \t]++\.\.?[ \t]++")
+_ADJACENT = re.compile(rf"(?:[ \t]|\\\r?\n)*+(?={_QUOTE})")
+_ADJACENT_IN_PARENTHESES = re.compile(rf"\s*+(?={_QUOTE})")
 _INSERTION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
+_BLOCK_HEADER = re.compile(r"(?<=[ \t])[|>][+\d-]{0,2}(?=[ \t\r]*+(?:\n|\Z))")
+_LINE = re.compile(r"^([ \t]*+)(\S++(?:[^\S\n]++\S++)*+)|\Z", re.MULTILINE)
+
 
 @dataclass(frozen=True, eq=False)
 class Value:
-    """A literal at `span`, or the concatenation of `parts`, and how its content begins."""
+    """A literal at `span`, or the concatenation of `parts`, with a summary of all its content."""
 
-    preview: str
+    content: Content
     quoted: bool
     span: tuple[int, int] | None = None
     parts: tuple[Value, ...] = ()
@@ -69,52 +107,121 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
     A name stands for the last value it was given. The result of a call is unknown.
     """
     constants: dict[str, Value] = {}
-    position = statement_end = 0
+    blocks = dict(_block_scalars(text)) if _BLOCK_HEADER.search(text) else {}
+    line_starts = {indent.end() for indent in _LINE_START.finditer(text)}
+    position, statement_end, label = 0, 0, None
     while target := _TARGET.search(text, position):
         position = target.end()
-        if not target["operator"]:
+        if not (name := _assigned_name(target)):
             continue
-        # Inside another statement only one term is read, so that no long sum is read many times.
-        terms = list(islice(_terms(text, position), 1 if position < statement_end else None))
-        parts = tuple(part for term in terms for part in _resolved(term, constants))
-        name = target["name"].lstrip("$@")
+        if target["element"]:
+            terms, parts = [], (_literal(text, *target.span("element"), quoted=True),)
+            position = target.end("tag")
+        elif position in blocks:
+            terms, parts = [], (blocks[position],)
+        else:
+            # Inside another statement only one term is read, so that no sum is read many times.
+            terms = _terms(text, position, target.start() in line_starts and not target["argument"])
+            terms = list(islice(terms, 1 if position < statement_end else None))
+            parts = tuple(part for term in terms for part in _resolved(term, constants))
+
+        name, label = label if label and name == "value" else name, None
         if parts:
-            preview = "".join(part.preview for part in parts)[:PREVIEW_CHARS]
-            constants[name] = Value(preview, any(part.quoted for part in parts), parts=parts)
+            content = reduce(add, (part.content for part in parts))
+            constants[name] = Value(content, any(part.quoted for part in parts), parts=parts)
             yield Assignment(name, target.start(), constants[name])
         else:
             constants.pop(name, None)
         if terms:
-            position = max(position, terms[0].end("bare"))
+            label = terms[0][0].strip("\"'") if name in ("name", "key") else None
+            position = max(position, _past_bare(terms[0]))
             statement_end = max(statement_end, terms[-1].end())
 
 
-def _terms(text: str, position: int) -> Iterator[re.Match]:
-    while term := _TERM.match(text, position):
+def _past_bare(term: re.Match) -> int:
+    """Where a bare term's first separator is. The name of a called function is read once more."""
+    short = _TERM.match(term.string, term.start())
+    if not short or short["call"] and re.fullmatch(_NAME, short["bare"]):
+        return 0
+    return short.end("bare")
+
+
+def _assigned_name(target: re.Match) -> str:
+    if target["argument"]:
+        return target["argument"] if _ACCESSOR.search(target["name"]) else ""
+    name = target["name"] if target["operator"] else target["macro"] or target["tag"] or ""
+    return name.lstrip("$@")
+
+
+def _terms(text: str, position: int, has_own_line: bool) -> Iterator[re.Match]:
+    """The literals, names and calls that the value at `position` joins."""
+    lead = _LEAD.match(text, position)
+    if lead and lead["lookup"] and not _ACCESSOR.search(lead["lookup"]):
+        lead = None
+    in_parentheses, position = lead and "(" in lead[0], lead.end() if lead else position
+    adjacent = _ADJACENT_IN_PARENTHESES if in_parentheses else _ADJACENT
+    term = has_own_line and not in_parentheses and _WORD.match(text, position)
+    while term := term or _TERM.match(text, position):
         yield term
-        if not term["plus"]:
+        joint = _PLUS.match(text, term.end())
+        if not (joint := joint or not term["bare"] and adjacent.match(text, term.end())):
             return
-        position = term.end()
+        term, position = None, joint.end()
 
 
 def _resolved(term: re.Match, constants: dict[str, Value]) -> Iterator[Value]:
     """The literals of one term, with known names replaced by their values."""
-    if term["call"]:
+    kind = term.lastgroup
+    if kind == "call":
         return
     if term["bare"] in constants:
         yield constants[term["bare"]]
         return
-    kind = next(kind for kind in ("block", "line", "bare") if term[kind] is not None)
     text, (position, end) = term.string, term.span(kind)
-
-    def literal(start: int, stop: int) -> Value:
-        return Value(text[start : min(stop, start + PREVIEW_CHARS)], kind != "bare", (start, stop))
-
     for insertion in _INSERTION.finditer(text, position, end):
         if inserted := constants.get(insertion[1] or insertion[2]):
             if position < insertion.start():
-                yield literal(position, insertion.start())
+                yield _literal(text, position, insertion.start(), kind != "bare")
             yield inserted
             position = insertion.end()
     if position < end:
-        yield literal(position, end)
+        yield _literal(text, position, end, kind != "bare")
+
+
+def _literal(text: str, start: int, end: int, quoted: bool) -> Value:
+    return Value(Content.of(text[start:end]), quoted, (start, end))
+
+
+@dataclass
+class _Block:
+    """A block scalar that is still being read, with its `content` from `start` to `end`."""
+
+    header: int
+    indent: int
+    start: int
+    end: int
+    content: Content = Content.of("")
+
+
+def _block_scalars(text: str) -> Iterator[tuple[int, Value]]:
+    """Each `|` or `>` that ends a line, with the lines after it that are indented further.
+
+    A block inside a block passes its content on, so that no line is read twice.
+    """
+    blocks: list[_Block] = []
+    last_end = 0
+    for line in _LINE.finditer(text):
+        indent = len(line[1] or "")
+        while blocks and indent <= blocks[-1].indent:
+            block = blocks.pop()
+            if block.start < last_end:
+                content = block.content + Content.of(text[block.end : last_end])
+                yield block.header, Value(content, True, (block.start, last_end))
+                for outer in blocks[-1:]:
+                    outer.content += Content.of(text[outer.end : block.start]) + content
+                    outer.end = last_end
+        if header := _BLOCK_HEADER.search(text, *line.span()):
+            following = _LINE.search(text, line.end())
+            start = following.start(2) if following[2] else len(text)
+            blocks.append(_Block(header.start(), indent, start, start))
+        last_end = line.end()

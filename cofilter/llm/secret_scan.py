@@ -7,9 +7,7 @@ reaches that name through other constants.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -49,11 +47,13 @@ DESCRIPTIVE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Placeholders are told by how they open and close, and mere names by their shape.
 _PLACEHOLDER = re.compile(
-    r"(?is)(.)\1*|<.*>|\[.*\]|(bearer )?\$?\{.*\}|%\(.*|\$[a-z_]+"
+    r"(?is)<.*>|\[.*\]|(bearer )?\$?\{.*\}|%\(.*"
     r"|(change.?me|your[ _-]|example|placeholder|redacted).*"
 )
-_IDENTIFIER = re.compile(r"[^\W\d]+([.-][^\W\d]+)*[.!?:]?")
+_VARIABLE_SHAPE = "$a"
+_NAME_SHAPE = re.compile("a[.!?:]?")
 
 # No text without a match of this can hold a finding.
 _WORTH_SCANNING = r"[:=]|AKIA|[0-9a-f]{24}"
@@ -74,8 +74,9 @@ class Finding(NamedTuple):
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add the `findings` of each whole `text`, by start and then in the order of `KINDS`.
 
-    A null or empty text has none. A score equal to `min_score` counts. Every row is scanned by
-    itself, without a shuffle, and a column of the same name is replaced.
+    A null or empty text has none. A score equal to `min_score` counts. Values of any length are
+    judged whole. Every row is scanned by itself, without a shuffle, so an empty table stays empty.
+    A column of the same name is replaced.
     """
     types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
     returns = pa.list_(pa.struct(list(zip(Finding._fields, types))))
@@ -124,13 +125,14 @@ def name_sensitivity(name: str) -> float:
 
 def value_plausibility(value: Value) -> float:
     """From 0 to 1 by its entropy; 0 for short values, placeholders, and bare words or names."""
-    content = value.preview
-    if len(content) < MIN_SECRET_CHARS or _PLACEHOLDER.fullmatch(content):
+    content = value.content
+    if content.is_shorter(MIN_SECRET_CHARS) or len(content.counts) == 1:
         return 0.0
-    if not value.quoted and _IDENTIFIER.fullmatch(content):
+    if _PLACEHOLDER.fullmatch(content.opening + content.last) or content.shape == _VARIABLE_SHAPE:
         return 0.0
-    bits = sum(n * math.log2(len(content) / n) for n in Counter(content).values())
-    return min(1.0, 0.6 + bits / 128)
+    if not value.quoted and _NAME_SHAPE.fullmatch(content.shape):
+        return 0.0
+    return min(1.0, 0.6 + content.bits() / 128)
 
 
 def _matched(text: str) -> Iterator[Finding]:
@@ -141,11 +143,13 @@ def _matched(text: str) -> Iterator[Finding]:
 
 
 def _assigned(text: str, min_score: float) -> Iterator[Finding]:
-    reported: set[Value] = set()
+    visited: set[Value] = set()
+    findings: dict[tuple[int, int], Finding] = {}
     for assignment in lex_assignments(text):
         sensitivity = name_sensitivity(assignment.name)
         score = sensitivity and sensitivity * value_plausibility(assignment.value)
         if score and score >= min_score:
-            for start, end in assignment.value.literals(reported):
+            for start, end in assignment.value.literals(visited):
                 kind = "literal" if start > assignment.start else "propagated"
-                yield Finding(kind, start, end, start, score)
+                findings.setdefault((start, end), Finding(kind, start, end, start, score))
+    yield from findings.values()

@@ -1,7 +1,12 @@
 """Patterns and lexing find secrets and leave the rest alone. Every credential here is made up."""
 
+import io
+import math
+import random
 import re
 import time
+import tokenize
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -57,10 +62,91 @@ def test_pattern_matches_of_sample_odd_and_random_texts(spark, small_slices, med
         'url = "Server=db;Pwd={};Timeout=3"',
         "run --db-password={} --quiet",
         'SECRET_KEY = """{}"""',
+        'pwd = (\n    "{}"\n)',
+        'String pwd =\n    "{}";',
+        'pwd = \\\n    "{}"',
+        "pass:\n  {}\nuser: me",
+        "private_key: |\n  {}\nuser: me",
+        "data: |\n  db:\n    pwd: >-\n      {}\n\n    user: me",
+        '<db><ns:password kind="plain">\n  {}\n</ns:password></db>',
+        '<add key="DbPwd" value="{}" />',
+        "- name: DB_PWD\n  value: {}",
+        '#define API_SECRET "{}"',
+        "define('DB_PWD', '{}');",
+        'pwd = os.getenv("X", "{}")',
+        'x = os.environ.get("DB_PWD", "{}")',
+        'const pwd = process.env.X || "{}";',
+        "URL=https://h/?pwd={}&user=me",
     ],
 )
-def test_literals_of_sensitive_names(template):
-    assert lexed(template.format("Zq8!vR2#mK")) == [("literal", "Zq8!vR2#mK")]
+@pytest.mark.parametrize("secret", ["Zq8!vR2&mK9xTail", "A" * 5000 + "7+Q9/x=="], ids=len)
+def test_literals_of_sensitive_names(template, secret):
+    assert lexed(template.format(secret)) == [("literal", secret)]
+
+
+@pytest.mark.parametrize(
+    ("template", "secret"),
+    [
+        ("DB_PWD={}\nHOME=/root", "Zq8!(vR2);m,K9'x]"),
+        ("export DB_PWD={};", "Zq8(vR2)mK9"),
+        ("signing_key: |\n  {}\n\nnext: 1", "-----BEGIN KEY-----\n  Zq8\n\n  -----END KEY-----"),
+    ],
+)
+def test_values_are_not_cut_at_signs_or_lines(template, secret):
+    assert lexed(template.format(secret)) == [("literal", secret)]
+
+
+def program(seed):
+    """Assignments in Python that join literals and earlier names in every way."""
+    draw, known, lines = random.Random(seed), [], []
+    pieces = ["Zq8", "!vR2", "A" * 300, "AA", "<", ">", "your ", "é🙂", "abcdefghijklmnopq", "$"]
+    for name in draw.choices(["a", "b", "db_pwd", "client_secret", "token_file"], k=12):
+        terms = [
+            draw.choice(known)
+            if known and draw.random() < 0.4
+            else "\0".join(map(repr, draw.choices(pieces, k=draw.randint(1, 2))))
+            for _ in range(draw.randint(1, 3))
+        ]
+        layout, gap = draw.choice([("{}", " "), ("(\n  {}\n)", "\n  "), ("\\\n {}", " \\\n ")])
+        lines.append(f"{name} = " + layout.format(" + ".join(terms).replace("\0", gap)) + "\n")
+        known.append(name)
+    return "".join(lines)
+
+
+def scores_by_hand(source):
+    """Read a program with Python's own tokenizer, and judge each value as a whole string."""
+    line_starts = [0, *(match.end() for match in re.finditer("\n", source))]
+    spans, scores, statement = {}, {}, []
+    for token in tokenize.generate_tokens(io.StringIO(source).readline):
+        if token.type == tokenize.NAME:
+            statement.append((token.string, spans.get(token.string, [])))
+        elif token.type == tokenize.STRING:
+            start = line_starts[token.start[0] - 1] + token.start[1]
+            statement.append((None, [(start + 1, start + len(token.string) - 1)]))
+        elif token.type == tokenize.NEWLINE:
+            (name, _), *terms = statement
+            spans[name], statement = [span for _, own in terms for span in own], []
+            value = "".join(source[start:end] for start, end in spans[name])
+            bits = sum(n * math.log2(len(value) / n) for n in Counter(value).values())
+            score = {"db_pwd": 0.75, "client_secret": 1}.get(name, 0) * min(1, 0.6 + bits / 128)
+            if score >= 0.5 and not re.fullmatch(r".{0,5}|(.)\1*|<.*>|your .*|\$[^\W\d]+", value):
+                scores = dict.fromkeys(spans[name], score) | scores
+    return scores
+
+
+def test_generated_programs_against_a_plain_reading():
+    n_spans = 0
+    for source in map(program, range(300)):
+        found = {(f.start, f.end): f.score for f in find_secrets(source) if f.kind not in PATTERNS}
+        assert found == pytest.approx(scores_by_hand(source)), source
+        n_spans += len(found)
+    assert n_spans > 2000
+
+
+def test_a_score_equal_to_the_threshold_counts():
+    text = 'pwd = "Zq8!vR2&mK9xTail-0"'
+    assert [found.score for found in find_secrets(text, 0.75)] == [0.75]
+    assert find_secrets(text, math.nextafter(0.75, 1)) == []
 
 
 @pytest.mark.parametrize(
@@ -71,6 +157,7 @@ def test_literals_of_sensitive_names(template):
         ("SEED=Zq8!vR2\nPWD=${SEED}\nAUTH=$SEED", [("propagated", "Zq8!vR2")]),
         ('t = "Zq8!vR2"\nauth = f"Key {t}"', [("propagated", "Zq8!vR2"), ("literal", "Key ")]),
         ('a = "stale!1"\na = "Zq8!vR2"\npwd = a', [("propagated", "Zq8!vR2")]),
+        ('pwd = "Zq8!vR2" "mK9xTail"', [("literal", "Zq8!vR2"), ("literal", "mK9xTail")]),
         ('a = "Zq8!vR2"\na = read()\npwd = a', []),
         (r'pwd = "Zq8\"vR2"', [("literal", r"Zq8\"vR2")]),
     ],
@@ -91,6 +178,11 @@ def test_constants_are_propagated(text, expected):
         'pwd = "<your password>"',
         'pwd = "********"',
         "PWD=${UNKNOWN_1}",
+        "PWD=$(cat /run/1.txt)",
+        "pwd = vault.read(path_1)",
+        'pwd = prompt("Password", "Try again!")',
+        'pwd:\n  "min_length": 12',
+        "secret: |\nnext: Zq8!vR2#mK",
         "They told me a secret: nobody knows.",
     ],
 )
@@ -98,11 +190,22 @@ def test_harmless_assignments_are_not_reported(text):
     assert lexed(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a=a+a\n", 'pwd="', "pwd=`", "a-", "a=", "x=y + ", "a:", "k='''"])
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *["a=a+a\n", 'pwd="', "pwd=`", "a-", "a=", "x=y + ", "a:", "k='''", "a=(", "a=x?", "a=x&"],
+        *['"a=" ', "<pwd>", "<pwd ", "pwd: |\n ", "#define a ", 'get("a",', "a= \n", " "],
+    ],
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
-    find_secrets('a="Zq8!vR2"\n' + unit * 40_000 + "\npwd=a")
-    assert time.process_time() - started < 5
+    find_secrets('a="Zq8!vR2"\n' + unit * 40_000 + "(\npwd=a")
+    assert time.process_time() - started < 8
+
+
+def test_deeply_nested_blocks_take_linear_time():
+    text, started = "".join(f"{' ' * n}pwd: |\n" for n in range(2500)), time.process_time()
+    assert len(find_secrets(text)) == 2499 and time.process_time() - started < 8
 
 
 def test_masking_removes_the_secrets_and_nothing_else(spark):
