@@ -1,155 +1,25 @@
 """Replacing personal data with pseudonyms of the same format.
 
-Each value is validated, and then permuted among the valid values of its shape under a secret key.
-So a card number stays a card number and a date a date, every text keeps its length, and equal
-values get equal pseudonyms in all documents without any lookup table or shuffle. Whoever holds the
-key can restore the originals.
+Each value is validated, and then permuted among the valid values of its shape under a secret key
+(`cofilter.llm.personal_formats`). So a card number stays a card number and a date a date, every
+text keeps its length, and equal values get equal pseudonyms in all documents without any lookup
+table or shuffle. Whoever holds the key can restore the originals.
 """
 
 from __future__ import annotations
 
 import re
-import string
-from collections.abc import Callable, Iterable
-from datetime import date
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cofilter.llm.feistel import Permutation
+from cofilter.llm.personal_formats import FORMATS
 from cofilter.llm.texts import Texts, per_text, with_fields
 
-FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
-
-# The lengths of international bank account numbers, by country.
-IBAN_LENGTHS = {
-    **{"AT": 20, "BE": 16, "CH": 21, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27},
-    **{"GB": 22, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24},
-}
-
-_DIGITS = string.digits
-_OCTETS = (range(10), range(10, 100), range(100, 256))
-_SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-
-
-def _refilled(value: str, places: str, fillings: Iterable[str]) -> str:
-    """Put the `fillings` where the pattern `places` matches, keeping all separators."""
-    fillings = iter(fillings)
-    return re.sub(places, lambda _: next(fillings), value)
-
-
-def _alphanumerics(value: str, permute: Permutation, domain: str) -> str:
-    """Permute letters among letters and digits among digits, whatever their case, and keep it."""
-    old = re.findall("[A-Za-z0-9]", value)
-    options = [_DIGITS if character.isdigit() else string.ascii_lowercase for character in old]
-    new = permute.choices("".join(old).lower(), options, domain)
-    cased = (after.upper() if before.isupper() else after for before, after in zip(old, new))
-    return _refilled(value, "[A-Za-z0-9]", cased)
-
-
-def _luhn_digit(digits: list[str]) -> str:
-    doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(digits)))
-    return str(-sum(number // 10 + number % 10 for number in doubled) % 10)
-
-
-def _card(value: str, permute: Permutation) -> str | None:
-    """Keeps the first digit, which tells the network, and a right check digit."""
-    network, *account, check = re.findall(r"\d", value)
-    if _luhn_digit([network, *account]) != check:
-        return None
-    digits = [network, *permute.choices(account, [_DIGITS] * len(account), f"card {network}")]
-    return _refilled(value, r"\d", [*digits, _luhn_digit(digits)])
-
-
-def _iban_check(country: str, account: str) -> str:
-    characters = f"{account}{country}00".replace(" ", "")
-    number = "".join(str(int(character, 36)) for character in characters)
-    return f"{98 - int(number) % 97:02}"
-
-
-def _iban(value: str, permute: Permutation) -> str | None:
-    """Keeps the country and right check digits."""
-    country, check, account = value[:2], value[2:4], value[4:]
-    if _iban_check(country, account) != check:
-        return None
-    account = _alphanumerics(account, permute, f"iban {country}")
-    return country + _iban_check(country, account) + account
-
-
-def _phone(value: str, permute: Permutation) -> str | None:
-    """Permutes the last ten digits, so a number stays linked with and without its country code."""
-    digits = re.findall(r"\d", value)
-    if not 8 <= len(digits) <= 15:
-        return None
-    n_kept = max(len(digits) - 10, int(value.startswith("+")))
-    digits[n_kept:] = permute.choices(digits[n_kept:], [_DIGITS] * (len(digits) - n_kept), "phone")
-    return _refilled(value, r"\d", digits)
-
-
-def _ssn(value: str, permute: Permutation) -> str | None:
-    """Stays among the areas, groups and serial numbers that can be issued."""
-    fields = [int(field) for field in value.split("-")]
-    if not all(field in allowed for field, allowed in zip(fields, _SSN_FIELDS)):
-        return None
-    return "{:03}-{:02}-{:04}".format(*permute.choices(fields, _SSN_FIELDS, "ssn"))
-
-
-def _ip_address(value: str, permute: Permutation) -> str | None:
-    """Keeps each octet's number of digits."""
-    octets = value.split(".")
-    options = [_OCTETS[len(octet) - 1] for octet in octets]
-    if not all(int(octet) in allowed for octet, allowed in zip(octets, options)):
-        return None
-    return ".".join(map(str, permute.choices(list(map(int, octets)), options, "ip")))
-
-
-def _date(value: str, permute: Permutation) -> str | None:
-    """Gives a day the same pseudonym in every notation."""
-    notation = "%Y-%m-%d" if "-" in value else "%d.%m.%Y" if "." in value else "%m/%d/%Y"
-    fields = dict(zip(re.findall(r"\w", notation), map(int, re.findall(r"\d+", value))))
-    try:
-        day = date(fields["Y"], fields["m"], fields["d"])
-    except ValueError:
-        return None
-    if not FIRST_DATE <= day <= LAST_DATE:
-        return None
-    days = range(FIRST_DATE.toordinal(), LAST_DATE.toordinal() + 1)
-    return date.fromordinal(*permute.choices([day.toordinal()], [days], "date")).strftime(notation)
-
-
-def _email(value: str, permute: Permutation) -> str | None:
-    """Keeps the punctuation and the top-level domain."""
-    address, _, top_level = value.rpartition(".")
-    return f"{_alphanumerics(address, permute, 'email')}.{top_level}"
-
-
-def _number(pattern: str) -> str:
-    """Match `pattern` only where it is not part of a longer word or number."""
-    return rf"(?<![\w+])(?<!\d[./-])(?:{pattern})(?![./-]\d)(?:(?!\w)|(?=T\d))"
-
-
-_IBANS = "|".join(rf"{land}\d\d(?: ?[A-Z\d]){{{n - 4}}}" for land, n in IBAN_LENGTHS.items())
-
-# Each kind's shape, and the function that returns a pseudonym or, if the value is invalid, nothing.
-FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (_number(_IBANS), _iban),
-    "card": (_number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"), _card),
-    "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "date": (_number(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"), _date),
-    "ip": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    "phone": (
-        _number(
-            r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
-            r"|\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d"
-        ),
-        _phone,
-    ),
-}
-
-_ANY_FORMAT = re.compile(
-    "|".join(f"(?P<{kind}>{shape})" for kind, (shape, _) in FORMATS.items()), re.ASCII
-)
+_ANY_SHAPE = re.compile("|".join(form.shape.pattern for form in FORMATS.values()), re.ASCII)
 
 # Every value has one of these within its first 65 characters, and is shorter than 640.
 _CLUE = "[0-9@]"
@@ -159,12 +29,22 @@ _BEFORE_CLUE, _AFTER_CLUE = 65, 640
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+class _Match(NamedTuple):
+    """A span that has the shape of a `kind`, and its `pseudonym` if it is valid too."""
+
+    kind: str
+    start: int
+    end: int
+    pseudonym: str | None
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the valid values of `FORMATS` in each whole `text`, and add their `pii_spans`.
 
     A span has the `kind`, `start` and exclusive `end` in code points, which hold before and after.
-    Where shapes overlap, the leftmost and then the first listed counts. Null and empty texts stay
-    as they are, without spans. Every row is treated by itself, and other columns pass through,
+    Where valid values overlap, the leftmost and then the first listed counts; an invalid one hides
+    nothing. Null and empty texts stay as they are, without spans, and long ones take linear time.
+    Every row is treated by itself, so an empty table stays empty. Other columns pass through,
     except one that is named `pii_spans` already.
     """
     return _permute_texts(docs, Permutation(key))
@@ -177,15 +57,64 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 
 def permute_text(text: str, permute: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its values permuted, and their spans."""
-    pieces, spans, done = [], [], 0
+    tangles = _overlapping(_matches(text, permute))
+    values = [value for tangle in tangles for value in _settled(text, tangle, permute)]
+    return _rewritten(text, 0, len(text), values), [value[:3] for value in values]
+
+
+def _matches(text: str, permute: Permutation) -> Iterator[_Match]:
+    """The valid values, and the invalid ones that were tried on the way, in order of start."""
     for stretch in _STRETCH.finditer(text):
-        start, end = max(stretch.start() - _BEFORE_CLUE, 0), stretch.end() + _AFTER_CLUE
-        for match in _ANY_FORMAT.finditer(text, start, end):
-            if pseudonym := FORMATS[match.lastgroup][1](match[0], permute):
-                pieces += [text[done : match.start()], pseudonym]
-                spans.append((match.lastgroup, *match.span()))
-                done = match.end()
-    return "".join([*pieces, text[done:]]), spans
+        position, end = max(stretch.start() - _BEFORE_CLUE, 0), stretch.end() + _AFTER_CLUE
+        while found := _ANY_SHAPE.search(text, position, end):
+            position = found.start() + 1
+            for kind, form in FORMATS.items():
+                if match := form.shape.match(text, found.start(), end):
+                    pseudonym = form.replace(match[0], permute)
+                    yield _Match(kind, *match.span(), pseudonym)
+                    if pseudonym:
+                        position = match.end()
+                        break
+
+
+def _overlapping(matches: Iterable[_Match]) -> Iterator[list[_Match]]:
+    tangle, end = [], 0
+    for match in matches:
+        if tangle and match.start >= end:
+            yield tangle
+            tangle = []
+        tangle.append(match)
+        end = max(end, match.end)
+    if tangle:
+        yield tangle
+
+
+def _settled(text: str, tangle: list[_Match], permute: Permutation) -> list[_Match]:
+    """The valid ones of overlapping matches, with pseudonyms that leave the others invalid.
+
+    Should a pseudonym complete another value by chance, the text would be read differently when it
+    is restored. The values then move on along their cycles, which going back retraces.
+    """
+    values = [match for match in tangle if match.pseudonym]
+    origin, end = tangle[0].start, max(match.end for match in tangle)
+    while values:
+        changed = _rewritten(text, origin, end, values)
+        if not any(
+            FORMATS[kind].replace(changed[start - origin : stop - origin], permute)
+            for kind, start, stop, pseudonym in tangle
+            if not pseudonym
+        ):
+            break
+        values = [_Match(*v[:3], FORMATS[v.kind].replace(v.pseudonym, permute)) for v in values]
+    return values
+
+
+def _rewritten(text: str, start: int, end: int, values: list[_Match]) -> str:
+    pieces = []
+    for value in values:
+        pieces += [text[start : value.start], value.pseudonym]
+        start = value.end
+    return "".join([*pieces, text[start:end]])
 
 
 def _permute_texts(docs: DataFrame, permute: Permutation) -> DataFrame:

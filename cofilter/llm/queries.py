@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import warnings
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Spark keeps settings with "secret" in their name out of its logs.
 KEY_SETTING = "spark.cofilter.pseudonyms.secret"
-_TRIAL_KEY = "a public key for trial runs"
+KEY_VARIABLE = "COFILTER_PSEUDONYM_SECRET"
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +104,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with pseudonyms for its personal data, under the key in `KEY_SETTING`."""
-    key = spark.conf.get(KEY_SETTING, _TRIAL_KEY)
-    if key == _TRIAL_KEY:
-        warnings.warn(f"{KEY_SETTING} is not set, so anyone can undo the pseudonyms", stacklevel=2)
+    """Each document with pseudonyms for its personal data.
+
+    Raises:
+        ValueError: if neither the setting `KEY_SETTING` nor the variable `KEY_VARIABLE` has a key.
+    """
+    if not (key := spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE)):
+        raise ValueError(f"Set {KEY_SETTING} or {KEY_VARIABLE} to a secret key")
     return pseudonymize(_texts(spark, data_dir), key.encode())
 
 

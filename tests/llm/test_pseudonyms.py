@@ -1,16 +1,20 @@
 """Pseudonyms keep formats and links, and can be undone. All personal data here is made up."""
 
+import ipaddress
 import random
 import re
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import product
+from unicodedata import category
 
 import pytest
 
 from cofilter.llm.feistel import Permutation
 from cofilter.llm.pseudonyms import permute_text, pseudonymize, restore
-from cofilter.llm.queries import KEY_SETTING, pseudonymized_documents
+from cofilter.llm.queries import KEY_SETTING, KEY_VARIABLE, pseudonymized_documents
 from cofilter.runtime.session import default_settings
-from tests.llm.samples import ODD_TEXTS, documents, prose, table_rows
+from tests.llm.samples import ODD_TEXTS, documents, noise, prose, table_rows
 from tests.support import assert_same_rows
 
 # Made up for the tests.
@@ -23,20 +27,26 @@ VALUES = [
     ("card", "3782 822463 10005"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("iban", "GB82WEST12345698765432"),
+    ("iban", "CZ65 0800 0000 1920 0014 5399"),
     ("ssn", "123-45-6789"),
     ("date", "1984-02-29"),
     ("date", "31.12.2099"),
     ("date", "07/04/1976"),
+    ("date", "25/12/1984"),
     ("ip", "192.0.2.17"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202-555-0143"),
     ("phone", "+44 20 7946 0958"),
+    ("phone", "(202) 555 0143"),
+    ("phone", "+49 (0)30 901820"),
+    ("email", "josé@example.com"),
+    ("email", "Иван@müller.example"),
     ("email", "Jo.Doe+7@mail.example.com"),
 ]
 
 
 def shape(value):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", value)))
+    return [(category(sign), sign.isascii()) if sign.isalnum() else sign for sign in value]
 
 
 def pseudonym(value):
@@ -101,6 +111,67 @@ def test_what_fails_validation_is_left_alone(text):
     assert permute_text(text, FORWARD) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("template", "values"),
+    [
+        ("paid in 2024 {}", ["4111 1111 1111 1111"]),
+        ("{}/12/27", ["4111111111111111"]),
+        ("{}/{}", ["2020-01-01", "2020-02-01"]),
+        ("{}-{}", ["01.01.2020", "31.12.2020"]),
+        ("{}/24", ["192.0.2.17"]),
+        ("{} 12 times", ["+44 20 7946 0958"]),
+        ("{} {}", ["+1 202 555 0143", "4111 1111 1111 1111"]),
+        ("{} {}", ["+49 30 901820", "4111 1111 1111 1111"]),
+    ],
+)
+def test_neighbouring_digits_neither_hide_a_value_nor_change_its_pseudonym(template, values):
+    for _ in range(50):
+        text, values = template.format(*values), list(map(pseudonym, values))
+        assert pseudonym(text) == template.format(*values) != text
+        assert permute_text(template.format(*values), BACKWARD)[0] == text
+
+
+def test_a_phone_number_of_unknown_length_keeps_its_pseudonym_before_other_digits():
+    assert pseudonym("+49 30 901820 12 times").startswith(pseudonym("+49 30 901820"))
+
+
+def is_valid_by_hand(piece):
+    """Cards, account numbers, dates and addresses, by the standard library and the checksums."""
+    compact = re.sub("[ -]", "", piece)
+    if re.fullmatch(r"[2-6]\d{3}(\d{9,15}|([ -]\d{4}){3}| \d{6} \d{5})", piece):
+        return passes_luhn(compact)
+    if re.fullmatch(r"(DE|GB)( ?\w){20}|CZ( ?\w){22}", piece, re.ASCII):
+        return int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1
+    for notation in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y") * (len(piece) == 10):
+        with suppress(ValueError):
+            return 1900 <= datetime.strptime(piece, notation).year < 2100
+    with suppress(ValueError):
+        return bool(ipaddress.IPv4Address(piece))
+    return False
+
+
+def test_a_scanner_that_tries_every_span_finds_nothing_left_in_clear():
+    draw, n_found = random.Random(1), 0
+    for _ in range(400):
+        parts = [draw.choice([value, value, draw.randrange(10_000), "und"]) for _, value in VALUES]
+        text = "".join(f"{part}{draw.choice('  /,')}" for part in draw.sample(parts, 6))
+        replaced, spans = permute_text(text, FORWARD)
+        assert permute_text(replaced, BACKWARD) == (text, spans)
+        for first, last in product(re.finditer(r"\w+", text), repeat=2):
+            piece = slice(first.start(), last.end())
+            if is_valid_by_hand(text[piece]):
+                assert replaced[piece] != text[piece], text
+                n_found += 1
+    assert n_found > 500
+
+
+def test_values_that_overlap_invalid_ones_can_be_restored():
+    pieces = ["2020-02-31", ".12.2020", "666-45-", "2020-01-01", ".1.1.1", "4111 ", "BE68 ", "+49 "]
+    for text in noise(1, [*pieces, "1111 " * 3, *"0-./ "], 3000, 8):
+        replaced, spans = permute_text(text, FORWARD)
+        assert permute_text(replaced, BACKWARD) == (text, spans)
+
+
 def test_odd_and_repeated_rows_go_there_and_back(spark, small_slices):
     draw = random.Random(1)
     long_text = " ".join(f"{prose(1, draw.randrange(1, 300))} {value}" for _, value in VALUES * 30)
@@ -127,7 +198,10 @@ def test_sample_documents_lose_their_personal_data_and_nothing_else(spark, mediu
     assert n_values > 50
 
 
-def test_empty_table_and_short_key(spark):
+def test_empty_table_and_short_or_missing_key(spark, small_dir, monkeypatch):
     assert pseudonymize(documents(spark, []), KEY).collect() == []
     with pytest.raises(ValueError, match="16 bytes"):
         pseudonymize(documents(spark, []), b"short")
+    monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=KEY_VARIABLE):
+        pseudonymized_documents(spark, small_dir)
