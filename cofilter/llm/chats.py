@@ -4,15 +4,15 @@ A service that logs the whole history with every request stores each conversatio
 Here every prefix of a conversation gets a rolling 128-bit hash, the XOR of its turns' hashes keyed
 by position, and an anti-join drops the conversations whose last hash is an earlier one of another.
 
-Everything is a built-in DataFrame operation. Texts move only to be rendered, and a conversation of
-any length is hashed and rendered in parts of `PART_TURNS` turns.
+Everything is a built-in DataFrame operation. Texts move only to be rendered, and every conversation
+is hashed and rendered in parts of a chosen number of turns, so none has to fit into one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cofilter.operators.ordering import number_within
@@ -34,6 +34,8 @@ class ChatTemplate:
     closing: str = "<|im_end|>"
     trained_role: str = "assistant"
     missing_role: str = "unknown"
+    system_role: str = "system"
+    prompt_role: str = "user"
 
     def defused(self, content: Column) -> Column:
         """Break the markers inside a role or text with a space, so that it cannot forge a turn."""
@@ -42,18 +44,27 @@ class ChatTemplate:
         return content
 
 
-def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Render each conversation that is not the beginning of a longer one.
+def format_chats(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Render each conversation that is not the beginning of a longer one, `part_turns` to a row.
 
     Returns `conv_id`, `part` from 0, that part's `n_turns`, `text` and `trained_spans` (the code
-    points of each reply with its closing marker, end exclusive), and the conversation's `n_copies`.
-    Of equal conversations the one with the smallest id stays.
+    points of each reply with its closing marker, end exclusive), and the conversation's `n_copies`
+    and `n_parts`. Of equal conversations the one with the smallest id stays.
+
+    Every part is a training example by itself. It repeats the last system turn before it and,
+    unless it opens with a prompt, the last prompt. These take its first `context_chars` code
+    points, and are neither counted nor trained on.
 
     Turns are compared by `role` and `text` in order of `turn`, whatever the numbers are. A null
     `turn` comes last, and rows with the same number are ordered by a hash of their content. A null
     role is the template's `missing_role`, a null text is empty, and a repeated row counts once.
-    Rows without a `conv_id` belong to no conversation. Other columns are ignored.
+    Rows without a `conv_id` belong to no conversation, so an empty table gives none. Other columns
+    are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     turns = (
         conversations.where("conv_id IS NOT NULL")
         .select(
@@ -64,27 +75,45 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
         )
         .withColumn("digest", F.expr("struct(xxhash64(1, role, text), xxhash64(2, role, text))"))
     )
-    turns = _with_parts(turns)
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    turns = _with_parts(turns, template, part_turns)
+    prefixes = _prefix_hashes(turns.where("NOT is_context"), part_turns)
+    entry = F.struct("turn", "digest", "role", "text", "is_context")
     kept = (
         turns.groupBy(*_PART)
-        .agg(in_order.alias("turns"))
-        .join(_maximal_parts(_prefix_hashes(turns)).hint("shuffle_hash"), _PART)
-        .selectExpr(*_PART, "n_copies", "posexplode(turns) AS (position, entry)")
+        .agg(F.sort_array(F.collect_set(entry)).alias("turns"))
+        .join(_maximal_parts(prefixes).hint("shuffle_hash"), _PART)
+        .selectExpr("* EXCEPT (turns)", "posexplode(turns) AS (position, entry)")
     )
-    return _rendered(kept.select("*", "entry.role", "entry.text"), template)
+    return _rendered(kept.select("*", "entry.*"), template)
+
 
+def _with_parts(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """Add each turn's `part`, and repeat it for the later parts in which it `is_context`.
 
-def _with_parts(turns: DataFrame) -> DataFrame:
-    """Add each turn's `part`. Only conversations that may need several are numbered for that."""
-    lengthy = materialize(turns.groupBy("conv_id").count().where(f"count > {PART_TURNS}"))
-    keys = spread_join(turns.select(*_TURN), lengthy, ["conv_id"], "count", ["turn", "digest"])
+    Only the keys of conversations that may have several parts are numbered for that.
+    """
+    lengthy = materialize(turns.groupBy("conv_id").count().where(f"count > {part_turns}"))
+    roles = {"system": template.system_role, "prompt": template.prompt_role}
+    keys = turns.select(*_TURN, *((F.col("role") == roles[name]).alias(name) for name in roles))
+    keys = spread_join(keys, lengthy, ["conv_id"], "count", ["turn", "digest"])
     numbered = number_within(materialize(keys.distinct()), ["conv_id"], ["turn", "digest"])
-    parts = numbered.selectExpr(*_TURN, f"int(position DIV {PART_TURNS}) AS part")
-    return turns.join(materialize(parts.where("part > 0")), _TURN, "left").fillna(0, ["part"])
+    own = numbered.withColumn("part", F.expr(f"int(position DIV {part_turns})"))
+
+    lasts = (F.max(F.when(F.col(name), F.struct("turn", "digest"))) for name in roles)
+    last_system, last_prompt = (F.max(last).over(_earlier_parts()) for last in lasts)
+    context = F.array(last_system, F.when(~F.min_by("prompt", "position"), last_prompt))
+    repeated = own.groupBy(*_PART).agg(context.alias("context"))
+    parts = own.selectExpr(*_PART, "turn", "digest", "false AS is_context").union(
+        repeated.selectExpr(*_PART, "inline(array_compact(context))", "true")
+    )
+    return turns.join(materialize(parts), _TURN, "left").fillna({"part": 0, "is_context": False})
+
+
+def _earlier_parts() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame, part_turns: int) -> DataFrame:
     """For each turn: the hashes of all turns up to it, and whether that prefix `is_whole`."""
     digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
     so_far = Window.partitionBy(*_PART).orderBy("position")
@@ -100,12 +129,11 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
 
     in_order = Window.partitionBy("conv_id").orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     seams = materialize(
-        within_parts.where(f"ends_part AND (part > 0 OR n_turns = {PART_TURNS})").select(
+        within_parts.where(f"ends_part AND (part > 0 OR n_turns = {part_turns})").select(
             *_PART,
             F.lead("part").over(in_order).alias("next_part"),
-            *(F.bit_xor(name).over(earlier).alias(f"carried_{name}") for name in _HASHES),
+            *(F.bit_xor(name).over(_earlier_parts()).alias(f"carried_{name}") for name in _HASHES),
         )
     )
     return within_parts.join(seams, _PART, "left").selectExpr(
@@ -123,11 +151,11 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
         .groupBy(*_HASHES)
         .agg(
             F.min("conv_id").alias("conv_id"),
-            F.max("part").alias("last_part"),
+            (F.max("part") + 1).alias("n_parts"),
             F.count("*").alias("n_copies"),
         )
         .join(continued, _HASHES, "anti")
-        .selectExpr("conv_id", "explode(sequence(0, last_part)) AS part", "n_copies")
+        .selectExpr("conv_id", "explode(sequence(0, n_parts - 1)) AS part", "n_copies", "n_parts")
     )
 
 
@@ -137,8 +165,10 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     turns = turns.select(
         *_PART,
         "n_copies",
+        "n_parts",
         "position",
-        (F.col("role") == template.trained_role).alias("trained"),
+        "is_context",
+        ((F.col("role") == template.trained_role) & ~F.col("is_context")).alias("trained"),
         F.length(header).alias("header_length"),
         F.concat(header, body, F.lit("\n")).alias("text"),
     )
@@ -150,9 +180,11 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         turns.withColumn("span", span)
         .groupBy(*_PART)
         .agg(
-            F.count("*").alias("n_turns"),
+            F.expr("count_if(NOT is_context) AS n_turns"),
             F.array_join(in_order["text"], "").alias("text"),
             F.sort_array(F.collect_list("span")).alias("trained_spans"),
             F.max("n_copies").alias("n_copies"),
+            F.max("n_parts").alias("n_parts"),
+            F.expr("sum(IF(is_context, length(text), 0)) AS context_chars"),
         )
     )

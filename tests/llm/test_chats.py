@@ -3,8 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from cofilter.llm import chats
-from cofilter.llm.chats import format_chats
+from cofilter.llm.chats import PART_TURNS, format_chats
 from cofilter.llm.queries import formatted_chats
 from tests.llm.samples import table_rows, with_clashes
 from tests.support import assert_same_rows, frame
@@ -32,15 +31,14 @@ def maximal_by_hand(rows):
 def whole_conversations(parts):
     texts, replies = defaultdict(str), defaultdict(list)
     for row in sorted(parts):
-        texts[row.conv_id, row.n_copies] += row.text
+        texts[row.conv_id, row.n_copies] += row.text[row.context_chars :]
         for start, end in row.trained_spans:
             assert row.text[start:end].endswith("<|im_end|>")
             replies[row.conv_id].append(row.text[start:end].removesuffix("<|im_end|>"))
     return [(conv_id, text, replies[conv_id], n) for (conv_id, n), text in texts.items()]
 
 
-def test_snapshots_branches_and_copies_across_parts(spark, monkeypatch):
-    monkeypatch.setattr(chats, "PART_TURNS", 3)
+def test_snapshots_branches_and_copies_across_parts(spark):
     draw, rows = random.Random(1), []
     histories = [draw.choices(["yes", "nö 🙂"], k=draw.randint(1, 11)) for _ in range(40)]
     histories += [["x" * 200_000], [str(n) for n in range(200)]]
@@ -52,19 +50,38 @@ def test_snapshots_branches_and_copies_across_parts(spark, monkeypatch):
     draw.shuffle(rows)
 
     turns = with_clashes(frame(spark, rows, TURNS), "position", "part", "digest", "n_copies")
-    parts = format_chats(turns).collect()
+    parts = format_chats(turns, part_turns=3).collect()
     assert max(row.n_turns for row in parts) == 3
     assert_same_rows(whole_conversations(parts), maximal_by_hand(rows))
 
 
-def test_conversations_that_end_where_a_part_does(spark, monkeypatch):
-    monkeypatch.setattr(chats, "PART_TURNS", 2)
+def test_conversations_that_end_where_a_part_does(spark):
     logs = ["ab", "abcd", "abcdef", "cdab", "xy", "xy", "ef"]
     rows = [(n, turn, "user", text) for n, log in enumerate(logs) for turn, text in enumerate(log)]
-    parts = format_chats(frame(spark, rows + rows[-2:], TURNS)).collect()
+    parts = format_chats(frame(spark, rows + rows[-2:], TURNS), part_turns=2).collect()
     assert_same_rows(whole_conversations(parts), maximal_by_hand(rows))
 
 
+def test_a_later_part_repeats_the_system_turn_and_the_prompt_of_its_first_reply(spark):
+    turns = [("system", "rules")]
+    turns += [(["user", "assistant"][n % 2], str(n)) for n in range(PART_TURNS + 2)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)] + [(2, 0, "user", "short")]
+    first, second, short = sorted(format_chats(frame(spark, rows, TURNS)).collect())
+    sizes = [(row.n_turns, row.n_parts) for row in (first, second, short)]
+    assert sizes == [(PART_TURNS, 2), (3, 2), (1, 1)]
+    assert (first.text, first.context_chars) == (rendered(turns[:-3]), 0)
+    assert second.text == rendered([turns[0], *turns[-4:]]) and len(second.trained_spans) == 2
+
+
+def test_context_comes_from_however_far_back_it_lies(spark):
+    roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
+    turns = [(roles[letter], str(n)) for n, letter in enumerate("suatatasuaa")]
+    logs = frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    expected = [[0, 1], [0, 1, 2, 3], [0, 1, 4, 5], [0, 1, 6, 7], [7, 8, 9], [7, 8, 10]]
+    texts = [row.text for row in sorted(format_chats(logs, part_turns=2).collect())]
+    assert texts == [rendered(turns[n] for n in part) for part in expected]
+
+
 def test_sample_conversations_need_no_python(spark, medium_dir):
     result = formatted_chats(spark, medium_dir)
     rows = [tuple(row.values()) for row in table_rows(medium_dir, "conversations")]
