@@ -49,11 +49,12 @@ class TextClassifier:
     base_rate: float
 
     def evidence(self) -> Column:
-        """The log-likelihood ratio of each row's `text`: its log-odds less those of training."""
+        """The log-odds of each row's `text` less those of training; null if it has no word."""
         weights, offset = self.weights, self.intercept - _log_odds(self.base_rate)
 
         def score(texts: Texts) -> pa.Array:
-            return pa.array((shape_features(texts) * weights).sum(axis=1) + offset)
+            blank = run_sums(~texts.blanks(), texts.offsets) == 0
+            return pa.array((shape_features(texts) * weights).sum(axis=1) + offset, mask=blank)
 
         return per_text(score, "double")
 
@@ -127,11 +128,13 @@ def classify_quality(
 
     Returns `doc_id`, `evidence`, `host_prior`, `path_prior`, the posterior probability `quality`,
     and `kept` if that reaches `min_quality`. A document is left out of its own priors, so that its
-    evidence counts once. A null text is empty, a null host or path is a site of its own, and
-    repeated rows each count. Other columns are ignored. Texts are read once and never shuffled.
+    evidence counts once. A text that is null or has no word has the `quality` 0, is never kept, has
+    no evidence or priors, and plays no part in those of others. A null host or path is a site of
+    its own, repeated rows each count, an empty table stays empty, and other columns are ignored.
+    Texts of any length are read once, whole, and never shuffled.
     """
     probability = _sigmoid(F.col("evidence") + _log_odds(classifier.base_rate))
-    scored = materialize(
+    rows = materialize(
         docs.select(
             "doc_id",
             F.xxhash64(host).alias("host"),
@@ -139,6 +142,8 @@ def classify_quality(
             classifier.evidence().alias("evidence"),
         ).withColumn("good", F.round(probability * _UNITS).cast("long"))
     )
+    scored = rows.where("evidence IS NOT NULL")
+    blank = rows.where("evidence IS NULL").selectExpr("doc_id", "0D AS quality", "false AS kept")
     paths = materialize(
         scored.groupBy("host", "path").agg(
             F.count("*").alias("path_docs"), F.sum("good").alias("path_good")
@@ -172,7 +177,7 @@ def classify_quality(
         path_prior.alias("path_prior"),
         quality.alias("quality"),
         (quality >= min_quality).alias("kept"),
-    )
+    ).unionByName(blank, allowMissingColumns=True)
 
 
 def _moments(level: str) -> list[Column]:

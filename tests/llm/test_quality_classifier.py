@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from types import SimpleNamespace
 
 import numpy as np
@@ -64,6 +65,40 @@ def test_the_strength_of_shrinkage_is_that_of_the_distribution_behind_the_hosts(
     assert np.abs(priors - best).max() < 0.03
 
 
+def strength_by_hand(parents):
+    """The moment estimate from parents, each a list of groups, each a list of probabilities."""
+    excess = most = 0
+    for groups in parents:
+        n = sum(map(len, groups))
+        share, freedom = sum(map(sum, groups)) / n, len(groups) - 1
+        scatter = sum(len(group) * (np.mean(group) - share) ** 2 for group in groups)
+        excess += scatter - share * (1 - share) * freedom
+        most += share * (1 - share) * (n - sum(len(group) ** 2 for group in groups) / n - freedom)
+    return round(most / excess - 1, 2)
+
+
+def test_priors_and_posteriors_equal_a_plain_version_that_skips_blank_texts(spark):
+    draw = random.Random(2)
+    sites = [(host, path) for host in [None, *"abcdefg"] for path in [None, "x", "y"]]
+    levels = {site: n // 3 / 2 - 2 + draw.gauss(0, 1.5) for n, site in enumerate(sites)}
+    rows = [(*site, draw.gauss(levels[site], 3)) for site in draw.choices(sites, k=900)]
+    goods, tree = [1 / (1 + math.exp(-row[2])) for row in rows], defaultdict(dict)
+    for (host, path, _), good in zip(rows, goods):
+        tree[host].setdefault(path, []).append(good)
+    hosts = {host: sum(paths.values(), []) for host, paths in tree.items()}
+    host_strength = strength_by_hand([hosts.values()])
+    path_strength = strength_by_hand(paths.values() for paths in tree.values())
+
+    verdicts = judge(spark, rows + [("a", "x", None)] * 300)
+    assert {row[1:] for row in verdicts[900:]} == {(None, None, None, 0, False)}
+    for (host, path, evidence), good, verdict in zip(rows, goods, verdicts):
+        priors = [(sum(goods) + 0.5) / 901]
+        for group, strength in [(hosts[host], host_strength), (tree[host][path], path_strength)]:
+            priors.append((sum(group) - good + strength * priors[-1]) / (len(group) - 1 + strength))
+        odds = math.exp(evidence) * priors[2] / (1 - priors[2])
+        assert verdict[2:] == pytest.approx((*priors[1:], odds / (1 + odds), odds >= 1), abs=1e-5)
+
+
 def test_odd_rows_get_verdicts_that_do_not_depend_on_partitioning(spark, small_slices):
     texts = [*varied_texts(), *(prose(n, 50).upper() for n in range(9))]
     hosts, paths = [None, "a", "b"], [None, "x"]
@@ -79,13 +114,16 @@ def test_odd_rows_get_verdicts_that_do_not_depend_on_partitioning(spark, small_s
     assert_same_rows(first, second)
     assert len(first) == 2 * len(rows) and all(0 <= row.quality <= 1 for row in first)
     assert {(row.doc_id, int(row.kept)) for row in first} >= set(labelled)
+    assert not any(row.kept for row in first if not (texts[row.doc_id or 0] or "").strip())
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "some words"]])
-def test_with_nothing_to_learn_from_everything_is_kept(spark, texts):
+def test_with_nothing_to_learn_from_every_text_with_words_is_kept(spark, texts):
     docs = documents(spark, texts, "source", "lang")
     verdicts = classify_quality(docs, fit_text_classifier(docs, frame(spark, [(2, 1)], LABELS)))
-    assert_same_rows(verdicts.select("evidence", "kept"), [(0.0, True)] * len(texts))
+    # That is a tie with the threshold.
+    expected = [(0.0, 0.5, True) if text else (None, 0.0, False) for text in texts]
+    assert_same_rows(verdicts.select("evidence", "quality", "kept"), expected)
 
 
 def test_sites_of_urls(spark):
