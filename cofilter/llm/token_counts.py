@@ -26,6 +26,9 @@ SPACE_MARK = "▁"
 # A character that is no piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
+# Sums of multiples of this are exact, so a tie is a tie wherever in a text it arises.
+_SCORE_STEP = 2.0**-20
+
 
 @dataclass(frozen=True)
 class UnigramVocabulary:
@@ -48,8 +51,9 @@ class UnigramVocabulary:
     def from_sentencepiece(cls, path: str | Path) -> UnigramVocabulary:
         """Take the ordinary pieces of a SentencePiece model with their scores.
 
-        The counts are the model's own if it is a unigram model. For a BPE model they are those of
-        the unigram tokenizer that has the same pieces and scores.
+        The counts are the model's own if it is a unigram model. A BPE model scores its pieces by
+        the order of its merges, which is that of their frequency. Those ranks are turned into
+        log-probabilities by Zipf's law, and the counts then come close to the model's.
         """
         model = SentencePieceProcessor(model_file=str(path))
         probe = " ﬁ  A\n"
@@ -59,15 +63,24 @@ class UnigramVocabulary:
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ordinary = (i for i in ids if not any(is_special(i) for is_special in special))
         scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            scores = _by_zipf(sorted(scores, key=scores.get, reverse=True))
         return cls(scores, any(map(model.is_byte, ids)))
 
 
+def _by_zipf(ranked: list[str]) -> dict[str, float]:
+    harmonic = math.fsum(1 / rank for rank in range(1, len(ranked) + 1))
+    logs = {piece: -math.log(harmonic * rank) for rank, piece in enumerate(ranked, start=1)}
+    return {piece: round(log / _SCORE_STEP) * _SCORE_STEP for piece, log in logs.items()}
+
+
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add `n_tokens` for each `text`, in place of any column of that name; 0 if null or empty.
 
-    Every row is counted by itself, without a shuffle. Scores add up in double precision, and of
-    two equally good segmentations the one with the longer last piece wins, as in the Unigram model
-    of the tokenizers library.
+    Every row is counted by itself, whole and without a shuffle, in time linear in its length; an
+    empty table stays empty. Scores add up in double precision, and of two equally good
+    segmentations the one with the longer last piece wins, as in the Unigram model of the tokenizers
+    library.
     """
     count = once_per_worker(docs.sparkSession, lambda: TokenCounter(vocabulary))
     return docs.withColumn("n_tokens", per_text(count, "long"))

@@ -62,8 +62,19 @@ def test_sentencepiece_counts_the_same_when_it_reads_the_file_as_a_unigram_model
     # Appended to a model file, these bytes set its type to unigram.
     as_unigram = tokenizer_file(PIECE_TOKENIZER).read_bytes() + b"\x12\x02\x18\x01"
     texts = [prose(seed, 50).replace("\n", "") for seed in range(50)]
-    expected = map(len, SentencePieceProcessor(model_proto=as_unigram).encode(texts))
-    assert TokenCounter(vocabulary)(Texts(pa.array(texts))).to_pylist() == list(expected)
+    model = SentencePieceProcessor(model_proto=as_unigram)
+    own_scores = {piece: model.get_score(model.piece_to_id(piece)) for piece in vocabulary.scores}
+    counts = TokenCounter(UnigramVocabulary(own_scores, True))(Texts(pa.array(texts)))
+    assert counts.to_pylist() == list(map(len, model.encode(texts)))
+
+
+def test_counts_by_merge_ranks_come_close_to_those_of_the_bpe_model(vocabulary, small_dir):
+    model = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_TOKENIZER)))
+    texts = ["The committee published its annual report on regional water management."]
+    texts += [row["text"] for row in table_rows(small_dir, "documents")]
+    counts = TokenCounter(vocabulary)(Texts(pa.array(texts))).to_pylist()
+    expected = list(map(len, model.encode(texts)))
+    assert counts[0] == expected[0] and sum(counts) == pytest.approx(sum(expected), rel=0.02)
 
 
 def test_empty_table(spark, vocabulary):
