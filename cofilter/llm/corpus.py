@@ -32,11 +32,30 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join documents to the ids in the first column of `ids`, without sorting their texts.
 
     `how` is "semi", "anti", or "left", which adds `listed`: true, or null for the other documents.
-    Up to `MAX_BROADCAST_IDS` ids are broadcast, so that no text moves. More are shuffled.
+    Up to `MAX_BROADCAST_IDS` ids are broadcast, so that no text moves. Of more, a Bloom filter of
+    that many words is, and only the documents that it lets through are shuffled to the exact join.
     """
     ids = materialize(ids.select(ids[0].alias("doc_id")).distinct())
-    strategy = "broadcast" if ids.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
-    return docs.join(ids.withColumn("listed", F.lit(True)).hint(strategy), "doc_id", how)
+    listed = ids.withColumn("listed", F.lit(True))
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(listed), "doc_id", how)
+
+    word, bits = _bloom_place("doc_id")
+    bloom = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    tested = docs.select("doc_id", F.struct("*").alias("row"), word.alias("word"))
+    tested = tested.join(F.broadcast(bloom), "word", "left")
+    maybe = F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = tested.where(maybe).select("row.*").join(listed.hint("shuffle_hash"), "doc_id", how)
+    if how == "semi":
+        return joined
+    return joined.unionByName(tested.where(~maybe).select("row.*"), allowMissingColumns=True)
+
+
+def _bloom_place(column: str) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that a value belongs to, and its three bits there."""
+    digest = f"xxhash64(string({column}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (40, 46, 52))
+    return F.expr(f"pmod({digest}, {max(MAX_BROADCAST_IDS, 1)})"), F.expr(bits)
 
 
 def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

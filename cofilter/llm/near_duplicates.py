@@ -95,7 +95,8 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     the threshold is missed with `MAX_MISS_CHANCE` at most, and closer ones far more rarely.
 
     A row without words, text or id is linked with nothing, and kept. An id must stand for one text;
-    repeated rows all get the same answer. Other columns are ignored.
+    repeated rows all get the same answer. Texts of any length are compared whole, other columns are
+    ignored, and an empty table stays empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = per_text(resemblance.sketch, "n_shingles long, digest binary, bands array<long>")

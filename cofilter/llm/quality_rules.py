@@ -88,7 +88,7 @@ def apply_quality_rules(
     Adds the `base_counts`; `log_ratio`, the mean over the text's n-grams; `base_failed`, for fewer
     than `MIN_WORDS` words or more than `MAX_REPEATED_PERCENT` repeated ones; and `kept`. A ratio
     equal to the threshold is kept. A null or empty text has zeros, and fails for its length.
-    Columns that have these names already are replaced.
+    Columns that have these names already are replaced, and an empty table stays empty.
     """
 
     def measure(texts: Texts) -> pa.Array:

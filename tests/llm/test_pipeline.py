@@ -68,6 +68,15 @@ def test_stages_pass_odd_rows_and_clashing_columns_through(spark, corpus_dir, na
     assert {None, 7} <= {row.doc_id for row in kept}
 
 
+def test_packing_places_every_odd_and_repeated_row(spark, corpus_dir):
+    rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
+    docs = with_clashes(frame(spark, rows * 2, DOCUMENTS), "offset", "length", "ids", "row")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, corpus_dir).collect()
+    assert sum(piece.piece == 0 for piece in pieces) == 2 * len(rows)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+    assert [piece.ids for piece in pieces if piece.doc_id in (None, 1)] == [bytes(4)] * 4
+
+
 def test_an_empty_corpus_from_the_command_line(spark, tmp_path):
     output = str(tmp_path / "sequences")
     corpus_pipeline.main([write_corpus(spark, tmp_path, {}), output])
