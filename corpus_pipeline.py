@@ -33,8 +33,9 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely bad than good. Rows without an id stay.
+    """Drop the documents that are more likely bad than good, and those without any word.
 
+    A null text has none. Repeated rows each count and share one verdict; rows without an id stay.
     The model learns from the unfiltered table, since the rules have removed most bad examples.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
@@ -55,7 +56,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of every row, piece by piece, with their places in the sequences."""
+    """Return the token ids of every row, piece by piece, with their places in the sequences.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows and
+    rows without an id each get places of their own. Other columns are ignored.
+    """
     packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
