@@ -138,15 +138,16 @@ class BpeEncoder:
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         added = "|".join(map(re.escape, sorted(model.added, key=len, reverse=True)))
         self._added = re.compile(f"({added or '(?!)'})")
-        self._by_stretch = Memo(self._encode_stretches)
+        self._by_stretch = Memo(self.encode_stretches)
 
     def __call__(self, texts: Texts) -> pa.Array:
-        stretches = texts.cut_before(_word_ends(texts))
+        stretches = texts.cut_before(word_ends(texts))
         lists = self._by_stretch(stretches.values)
         offsets = lists.offsets.take(stretches.offsets).cast(pa.int32())
         return pa.ListArray.from_arrays(offsets, lists.values)
 
-    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+    def encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        """The ids of each stretch of text by itself, without remembering any."""
         words, first_words, special = [], [0], {}
         for stretch in stretches.view(pa.large_string()).to_pylist():
             for nth, part in enumerate(self._added.split(stretch)):
@@ -168,7 +169,8 @@ def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:
     """Add the token `ids` of each `text`, in place of any column of that name.
 
     A null or empty text has no ids. Special strings in a text become their ids, and none is added.
-    Every row is encoded by itself, without a shuffle.
+    Every row is encoded by itself, without a shuffle, so an empty table stays empty. Texts of any
+    length are encoded whole; an unbroken word takes one round for each distinct merge in it.
     """
     encode = once_per_worker(docs.sparkSession, lambda: BpeEncoder(model))
     return docs.withColumn("ids", per_text(encode, "array<int>"))
@@ -209,7 +211,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_ends(texts: Texts) -> np.ndarray:
+def word_ends(texts: Texts) -> np.ndarray:
     """Mark the blanks that surely follow something other than white space; no token spans them."""
     blanks = texts.blanks()
     # All white space beyond ASCII has two bytes from C2 on, or three from E1, E2 or E3 on.

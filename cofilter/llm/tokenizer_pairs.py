@@ -6,9 +6,9 @@ text to both.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from array import array
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -17,26 +17,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
+from cofilter.llm.bpe import BpeEncoder, BpeModel, word_ends
+from cofilter.llm.text_stats import byte_set
 from cofilter.llm.texts import Memo, Texts, binary_runs, offsets_of, run_sums, struct_of
+from cofilter.llm.token_counts import SPACE_MARK
 
 _WORDS_PER_CALL = 1024
-_LAST_WHITE_SPACE = 0x3000
+_STOPS = ".,!?;:"
+
+# Appended to a model file, these bytes turn its `normalizer_spec.add_dummy_prefix` off.
+_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """The contents of A's `tokenizer.json` and of B's model file."""
+    """A's vocabulary, and the content of B's model file."""
 
-    byte_level: str
+    byte_level: BpeModel
     sentence_pieces: bytes
 
     @classmethod
     def from_files(cls, byte_level: Path | str, sentence_pieces: Path | str) -> TokenizerPair:
         """Read both files on the submitting machine."""
-        return cls(Path(byte_level).read_text("utf-8"), Path(sentence_pieces).read_bytes())
+        model = SentencePieceProcessor(model_file=str(sentence_pieces))
+        if model.normalize(" a ") != "  a ".replace(" ", SPACE_MARK):
+            raise ValueError(f"{sentence_pieces} drops spaces, or adds no leading one")
+        ordinary = replace(BpeModel.from_file(byte_level), added={})
+        return cls(ordinary, model.serialized_model_proto())
 
 
 class Tokens(NamedTuple):
@@ -48,28 +56,22 @@ class Tokens(NamedTuple):
 
 
 class Vocabulary:
-    """The bytes that each id stands for, and the function that gives the ids of several strings."""
+    """The bytes that each id stands for, and the function from words to their lists of ids."""
 
-    def __init__(self, tokens: list[bytes], encode: Callable[[list[str]], Iterable[list]]) -> None:
-        self.tokens, self._encode = pa.array(tokens, pa.large_binary()), encode
-        self._lengths = pc.binary_length(self.tokens).to_numpy()
+    def __init__(self, tokens: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self.tokens, self._encode = tokens, encode
+        self._lengths = pc.binary_length(tokens).to_numpy()
         self._id_type = np.min_scalar_type(len(tokens))
 
     def __len__(self) -> int:
         return len(self.tokens)
 
     def pack(self, words: pa.Array) -> pa.Array:
-        """Each word's ids as bytes; null unless its tokens spell a space and then the word."""
-        strings, ids, counts = words.view(pa.large_string()), [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = strings[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            lists = list(self._encode(batch.tolist()))
-            ids.extend(chain.from_iterable(lists))
-            counts.extend(map(len, lists))
-        ids, offsets = np.array(ids, self._id_type), offsets_of(np.array(counts, np.int64))
+        """Each word's ids as bytes; null unless its tokens spell the word."""
+        lists = self._encode(words)
+        ids, offsets = lists.values.to_numpy().astype(self._id_type), lists.offsets.to_numpy()
         spelled = Texts(self.tokens.take(ids))
-        spelled = binary_runs(spelled.data, spelled.offsets[offsets])
-        faithful = pc.equal(spelled, pc.binary_replace_slice(words, 0, 0, " "))
+        faithful = pc.equal(binary_runs(spelled.data, spelled.offsets[offsets]), words)
         return pc.if_else(faithful, binary_runs(ids, offsets), None).cast(pa.binary())
 
     def unpack(self, packed: pa.Array, word_offsets: np.ndarray) -> Tokens:
@@ -84,64 +86,50 @@ class PairEncoder:
     """Both tokenizers. They see each distinct word once, unless one of their tokens spans words."""
 
     def __init__(self, pair: TokenizerPair) -> None:
-        self.a, self.b = _byte_level(pair.byte_level), _sentence_pieces(pair.sentence_pieces)
+        self.a = Vocabulary(pair.byte_level.tokens, BpeEncoder(pair.byte_level).encode_stretches)
+        self.b = _sentence_pieces(pair.sentence_pieces)
         self._packed = Memo(lambda words: struct_of(a=self.a.pack(words), b=self.b.pack(words)))
         tokens = pa.concat_arrays([self.a.tokens, self.b.tokens])
-        self._works_by_word = not pc.match_substring_regex(tokens, r"\S ").true_count
-
-        self._ends_in_blank = np.zeros((256, 256), bool)
-        for blank in filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))):
-            *before, last = blank.encode()
-            self._ends_in_blank[before[-1] if before else slice(None), last] = True
+        spanning = pc.match_substring_regex(tokens, rf"[!-~][ \n]|[A-Za-z][{_STOPS}]")
+        self._works_by_word = not spanning.true_count
 
     def __call__(self, texts: Texts) -> tuple[Tokens, Tokens]:
         """The tokens of A and of B. A text that either cannot spell exactly has none of both."""
-        words = texts.runs(~self._separators(texts))
+        spaced = Texts(pc.binary_replace_slice(texts.values, 0, 0, " "))
+        words = spaced.cut_before(_word_ends(spaced) & self._works_by_word)
         packed_a, packed_b = self._packed(words.values).flatten()
         lost = pc.or_(packed_a.is_null(), packed_b.is_null()).to_numpy(zero_copy_only=False)
-        whole = run_sums(lost, words.offsets) == 0
+        whole = (run_sums(lost, words.offsets) == 0) & (np.diff(texts.offsets) > 0)
         kept, offsets = pa.array(np.repeat(whole, words.counts)), offsets_of(words.counts * whole)
         return (
             self.a.unpack(packed_a.filter(kept), offsets),
             self.b.unpack(packed_b.filter(kept), offsets),
         )
 
-    def _separators(self, texts: Texts) -> np.ndarray:
-        """The spaces inside a text that follow no white space; tokenizers start anew at those."""
-        marked, filled = texts.data == ord(" "), np.diff(texts.offsets) > 0
-        marked[texts.offsets[:-1][filled]] = marked[texts.offsets[1:][filled] - 1] = False
-        spaces = np.flatnonzero(marked)
-        marked[spaces[self._ends_in_blank[texts.data[spaces - 2], texts.data[spaces - 1]]]] = False
-        return marked & self._works_by_word
-
 
-def _byte_level(definition: str) -> Vocabulary:
-    # Spark runs one task on each core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    # The bytes that do not stand for themselves are written, in order, as U+0100 and onwards.
-    hidden = sorted(set(range(256)).difference(map(ord, ByteLevel.alphabet())))
-    as_bytes = dict(enumerate(hidden, start=0x100))
-    entries = (tokenizer.id_to_token(n) or "" for n in range(tokenizer.get_vocab_size()))
-
-    def encode(words: list[str]) -> Iterable[list]:
-        spaced = [f" {word}" for word in words]
-        return (one.ids for one in tokenizer.encode_batch_fast(spaced, add_special_tokens=False))
-
-    return Vocabulary([e.translate(as_bytes).encode("latin-1", "replace") for e in entries], encode)
+def _word_ends(texts: Texts) -> np.ndarray:
+    """Mark the spaces and line feeds that end a word, and the stops after an ASCII letter."""
+    lowered = np.roll(texts.data, 1) | 0x20
+    stops = byte_set(_STOPS.encode())[texts.data] & (lowered >= ord("a")) & (lowered <= ord("z"))
+    return stops | word_ends(texts) & ((texts.data == ord(" ")) | (texts.data == ord("\n")))
 
 
 def _sentence_pieces(definition: bytes) -> Vocabulary:
-    model = SentencePieceProcessor(model_proto=definition)
+    model = SentencePieceProcessor(model_proto=definition + _NO_LEADING_SPACE)
 
     def token(number: int) -> bytes:
         piece = model.id_to_piece(number)
         if model.is_byte(number):
             return bytes([int(piece.strip("<>"), 16)])
-        return piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
+        return piece.replace(SPACE_MARK, " ").encode()
+
+    def encode(words: pa.Array) -> pa.Array:
+        strings, ids, counts = words.view(pa.large_string()), array("i"), array("i")
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            batch = strings[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
+            lists = model.encode(batch.tolist(), num_threads=1)
+            ids.extend(chain.from_iterable(lists))
+            counts.extend(map(len, lists))
+        return pa.LargeListArray.from_arrays(offsets_of(np.array(counts)), np.array(ids))
 
-    tokens = list(map(token, range(model.get_piece_size())))
-    return Vocabulary(tokens, lambda words: model.encode(words, num_threads=1))
+    return Vocabulary(pa.array(map(token, range(len(model))), pa.large_binary()), encode)
