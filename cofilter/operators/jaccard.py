@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import BUSINESS
 from cofilter.functions.scores import SIMILAR, as_fraction, jaccard, reaches
-from cofilter.operators.pairs import both_directions
 from cofilter.operators.prefixes import (
     SUFFIX_WORDS,
     least_overlap,
@@ -29,38 +29,39 @@ from cofilter.operators.prefixes import (
     n_witnesses,
     prefix_tokens,
 )
-from cofilter.operators.reports import side_by_side, total
-from cofilter.operators.sets import SetFamily, n_id_pairs
+from cofilter.operators.sets import SetFamily
 from cofilter.operators.tiling import tiled_join
-from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
 
-SWEEP_PERCENTS = tuple(range(20, 101, 10))
-
 
 def exact_candidates(
-    pages: DataFrame, threshold: float, involving: DataFrame | None = None
+    pages: DataFrame,
+    threshold: float,
+    involving: DataFrame | None = None,
+    hub_tokens: Sequence[int] = (),
 ) -> DataFrame:
     """List, as `set_1` and `set_2`, all pairs among a family's `pages` that may be similar.
 
     With `involving`, a stored table of `set_no`, only the pairs that include one of those sets.
+    With `hub_tokens`, the family's last ones, only the pairs that also share another token.
     """
     limit = as_fraction(threshold)
-    larger = prefix_tokens(pages, limit)
+    witnessed = partial(_witnessed, limit=limit, n_excused=len(hub_tokens))
+    larger = prefix_tokens(pages, limit).where(~F.col("token").isin(list(hub_tokens)))
     smaller = larger.where(may_witness(2 * limit / (1 + limit)))
     if involving is None:
-        return _witnessed(smaller, larger, limit)
+        return witnessed(smaller, larger)
     others = smaller.join(involving, "set_no", "anti")
     as_smaller, as_larger = concurrently(
         pages.sparkSession,
-        lambda: _witnessed(smaller.join(involving, "set_no", "semi"), larger, limit),
-        lambda: _witnessed(others, larger.join(involving, "set_no", "semi"), limit),
+        partial(witnessed, smaller.join(involving, "set_no", "semi"), larger),
+        partial(witnessed, others, larger.join(involving, "set_no", "semi")),
     )
     return as_smaller.union(as_larger)
 
 
-def _witnessed(smaller: DataFrame, larger: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs of a smaller and a larger set that have enough witnesses among these tokens."""
+def _witnessed(smaller: DataFrame, larger: DataFrame, limit: Fraction, n_excused: int) -> DataFrame:
+    """The pairs of a smaller and a larger set that lack `n_excused` of their witnesses at most."""
     columns = ("size", "rest", *SUFFIX_WORDS)
     first, second = (
         side.selectExpr("token", f"set_no AS set_{end}", *(f"{c} AS {c}_{end}" for c in columns))
@@ -76,7 +77,7 @@ def _witnessed(smaller: DataFrame, larger: DataFrame, limit: Fraction) -> DataFr
         .where(f"{n_witnesses(overlap)} + {still_possible} >= {overlap}")
         .groupBy("set_1", "set_2", F.expr(f"{n_witnesses(overlap)} AS n_witnesses"))
         .count()
-        .where("count >= n_witnesses")
+        .where(f"count + {n_excused} >= n_witnesses")
         .select("set_1", "set_2")
     )
 
@@ -107,40 +108,3 @@ def similar_pairs_exact(
     candidates = exact_candidates(family.pages.where(f"size >= {min_size}"), threshold)
     similar = verified(family, candidates, threshold).where(f"n_union >= {min_size}")
     return listed_pairs(family, similar)
-
-
-def threshold_sweep(
-    ratings: DataFrame, requests: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS
-) -> DataFrame:
-    """For each threshold, count similar pairs, their businesses, and the requests naming those.
-
-    One search at the lowest threshold serves them all.
-    """
-    family = SetFamily.of(ratings)
-    set_pairs = exact_set_pairs(family, min(percents) / 100).selectExpr(
-        "*", "n_common * 100 DIV n_union AS percent"
-    )
-    per_business = requests.groupBy(F.col("business_id").alias("id")).count()
-    demand = family.members.join(per_business, "id").groupBy(F.col("set_no").alias("set_1"))
-    best_of_set = (
-        both_directions(set_pairs)
-        .groupBy("set_1", F.col("copies_1").alias("n_businesses"))
-        .agg(F.max("percent").alias("percent"))
-        .join(materialize(demand.agg(F.sum("count").alias("n_rows"))), "set_1", "left")
-    )
-    facts = set_pairs.withColumn("n_pairs", n_id_pairs()).unionByName(
-        best_of_set, allowMissingColumns=True
-    )
-    return side_by_side(
-        facts,
-        [
-            {
-                "threshold_pct": F.lit(percent),
-                "n_pairs_at_least": total("n_pairs", f"percent >= {percent}"),
-                "n_pairs_above": total("n_pairs", f"n_common * 100 > n_union * {percent}"),
-                "n_businesses": total("n_businesses", f"percent >= {percent}"),
-                "n_test_rows": total("n_rows", f"percent >= {percent}"),
-            }
-            for percent in percents
-        ],
-    )

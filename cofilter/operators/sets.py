@@ -92,6 +92,11 @@ class SetFamily:
             "*", F.expr(f"token & {2**NUMBER_BITS - 1} AS number")
         )
 
+    def last_tokens(self, limit: int, min_rows: int) -> list[int]:
+        """The `limit` highest tokens, as far as their elements have about `min_rows` rows."""
+        tokens = self.element_numbers().select("token").where(f"token >= {_popularity(min_rows)}")
+        return [token for (token,) in tokens.distinct().orderBy(F.desc("token")).take(limit)]
+
     def identical_pairs(self) -> DataFrame:
         """The set pairs that stand for ids with equal sets."""
         return self.sets.where("copies > 1").selectExpr(
@@ -153,9 +158,11 @@ class SetFamily:
 
 def _tokens(edges: DataFrame) -> DataFrame:
     numbered = dense_index(edges.groupBy(F.col("element").alias("id")).count())
-    return numbered.selectExpr(
-        "id AS element", f"shiftleft(floor(8 * log2(count)), {NUMBER_BITS}) + idx AS token"
-    )
+    return numbered.selectExpr("id AS element", f"{_popularity('count')} + idx AS token")
+
+
+def _popularity(n_rows: int | str) -> str:
+    return f"shiftleft(floor(8 * log2({n_rows})), {NUMBER_BITS})"
 
 
 def _distinct_sets(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

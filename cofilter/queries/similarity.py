@@ -8,6 +8,7 @@ from cofilter.functions.ratings import USER
 from cofilter.functions.scores import reaches
 from cofilter.operators import graph, jaccard, lsh_tuning, minhash, pairs, sketches
 from cofilter.operators.neighbor_lists import most_similar_businesses
+from cofilter.operators.threshold_sweep import threshold_sweep
 from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs
 from cofilter.runtime.scratch import materialize, scratch_path
 from cofilter.runtime.session import concurrently
@@ -113,7 +114,7 @@ def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many pairs, businesses and test rows each similarity threshold reaches."""
-    return jaccard.threshold_sweep(*read_split(spark, data_dir))
+    return threshold_sweep(*read_split(spark, data_dir))
 
 
 def requested_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,15 @@ import pytest
 
 from cofilter.functions.bitmaps import count_disjoint
 from cofilter.functions.scores import as_fraction
-from cofilter.operators import candidate_counts, minhash, sets
+from cofilter.operators import candidate_counts, hubs, jaccard, minhash, sets, threshold_sweep
 from cofilter.operators.candidate_counts import count_candidates
 from cofilter.operators.jaccard import exact_candidates
 from cofilter.operators.minhash import Banding, business_signatures, set_signatures
 from cofilter.operators.prefixes import prefix_tokens
 from cofilter.operators.sets import SetFamily
-from tests.support import as_tuples, assert_same_rows, ratings_frame
+from cofilter.queries.similarity import similarity_threshold_sweep
+from cofilter.queries.similarity_sql import SIMILARITY_THRESHOLD_SWEEP
+from tests.support import as_tuples, assert_same_rows, ratings_frame, run_sql, write_tables
 
 
 def overlapping_sets():
@@ -74,6 +76,25 @@ def test_a_set_far_larger_than_all_others_offers_no_token(spark):
     assert {row["size"] for row in tokens.collect()} == {2, 3}
 
 
+def test_a_sweep_counts_the_pairs_of_very_active_users_by_class(spark, tmp_path, monkeypatch):
+    draw, businesses, verified = random.Random(3), [f"b{n}" for n in range(1200)], []
+    rated = [(user, b) for b in businesses for user in "xyz" if draw.random() < 0.6]
+    rated += [(f"u{draw.randrange(700)}", b) for b in draw.choices(businesses, k=2500)]
+    rated += [(f"u{n}", b) for b in businesses[:12] for n in draw.sample(range(90), 30)]
+    rows = [(seq, *pair, 1.0) for seq, pair in enumerate(rated)]
+    data_dir = write_tables(tmp_path, {"train_ratings": rows, "test_ratings": rows[::7]})
+
+    def noting(family, candidates, threshold):
+        verified.append(candidates.count())
+        return jaccard.verified(family, candidates, threshold)
+
+    monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 100)
+    monkeypatch.setattr(threshold_sweep, "verified", noting)
+    expected = run_sql(data_dir, SIMILARITY_THRESHOLD_SWEEP)
+    assert_same_rows(similarity_threshold_sweep(spark, data_dir).toArrow(), expected)
+    assert verified[0] < 0.03 * max(expected["n_pairs_at_least"].to_pylist())
+
+
 @pytest.mark.parametrize("sizes", [(0, 3), (3, 0), (1, 1), (70, 200)])
 def test_bitmaps_count_weighted_disjoint_pairs(sizes):
     draw, weights = random.Random(1), [1, 1, 6, 10**6]
