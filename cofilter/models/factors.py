@@ -15,7 +15,6 @@ from cofilter.functions.scores import TYPICAL_STARS
 from cofilter.models.least_squares import LeastSquares
 from cofilter.models.rating_model import RatingModel, Settings
 from cofilter.operators.fallbacks import fill_predictions
-from cofilter.operators.ids import distinct_ids
 from cofilter.operators.ratings import usable
 from cofilter.runtime.scratch import materialize
 
@@ -37,7 +36,7 @@ def fit_from_scratch(problem: LeastSquares, settings: Settings) -> RatingModel:
         f"pmod(xxhash64(id, {settings.seed}, {k}), 1000) / 2000D + {lowest}D"
         for k in range(settings.n_factors)
     )
-    users = distinct_ids(problem.rows, USER).selectExpr(
+    users = problem.ids(USER).selectExpr(
         "id", "0D AS bias", f"cast(array({', '.join(draws)}) AS array<double>) AS factors"
     )
     mean = problem.mean if settings.use_biases else 0.0

@@ -58,6 +58,11 @@ class LeastSquares:
         layouts = concurrently(self._spark, *(partial(self._lay_out, kind) for kind in KINDS))
         self._layouts = dict(zip(KINDS, layouts))
 
+    def ids(self, kind: str) -> DataFrame:
+        """Each `id` of one kind, without reading the ratings again."""
+        ids = self._layouts[kind].selectExpr("block", "explode(ids) AS id")
+        return ids.where(f"block = {self._home('id')}").select("id")
+
     def improve(self, model: RatingModel, passes: int) -> RatingModel:
         """Solve the businesses and then the users, `passes` times. No pass raises the loss.
 

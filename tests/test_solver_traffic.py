@@ -78,5 +78,5 @@ def test_four_times_the_blocks(spark, monkeypatch):
         assert len(at_home["block"].unique()) == 1 and len(at_home) == n_blocks**0.5
         return sum(map(len, shuffles[False])), sum(unpack(hop).nbytes for hop in shuffles[True])
 
-    (few_parcels, few_bytes), (parcels, share_bytes) = traffic(9), traffic(36)
+    (few_parcels, few_bytes), (parcels, share_bytes) = traffic(4), traffic(16)
     assert parcels <= 8 * few_parcels and share_bytes <= 4 * few_bytes
