@@ -1,4 +1,4 @@
-"""A business with a third of all rows is split over many tasks, also in a plain session."""
+"""A key with a third of all rows is split over many tasks, also in a plain session."""
 
 import re
 from collections import Counter
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.models.biases import fit_biases
+from cofilter.models.listing_features import predict_from_listings
+from cofilter.operators import graph
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.fallbacks import attach_scores
 from cofilter.operators.ids import RatedIds, encode_ids
@@ -39,6 +41,8 @@ LOOKUPS = {
     "business_sets": (lambda rows: SetFamily.of(rows).pages, ["id"]),
     "user_sets": (lambda rows: SetFamily.of(rows, USER).pages, ["element"]),
     "recommend": (recommend_from_neighbors, ["business_idx"]),
+    "listings": (lambda rows: predict_from_listings(rows, rows, _listings(rows)), ["business_id"]),
+    "star": (lambda rows: graph.connected_components(_star(rows)), ["component"]),
 }
 
 
@@ -46,6 +50,15 @@ def _stats(rows):
     return materialize(rating_stats(rows, BUSINESS))
 
 
+def _listings(rows):
+    details = ("4D stars", "'town' city", "array('food') categories", "9 review_count", "1 is_open")
+    return _stats(rows).selectExpr("business_id", *details)
+
+
+def _star(rows):
+    return rows.where("business_id = 'hot'").selectExpr("user_id node_1", "business_id node_2")
+
+
 @pytest.fixture(scope="module")
 def ratings(spark):
     session = spark.newSession()
@@ -61,9 +74,9 @@ def ratings(spark):
     )
 
 
-@pytest.mark.parametrize("name", LOOKUPS)
-def test_the_final_plans_split_the_lookup(ratings, monkeypatch, name):
-    job, keys = LOOKUPS[name]
+@pytest.fixture
+def split(monkeypatch):
+    """For each key, how many of the tables written from now on split a join on it."""
     write, split = DataFrameWriter.parquet, Counter()
 
     def noting_splits(writer, path):
@@ -73,10 +86,41 @@ def test_the_final_plans_split_the_lookup(ratings, monkeypatch, name):
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_splits)
+    return split
+
+
+@pytest.mark.parametrize("name", LOOKUPS)
+def test_the_final_plans_split_the_lookup(ratings, split, name):
+    job, keys = LOOKUPS[name]
     materialize(job(ratings))
     assert split >= Counter(keys)
 
 
+class TestGiantComponent:
+    """Both graphs are one long chain, which is labelled here without the many passes it takes."""
+
+    @pytest.fixture(autouse=True)
+    def one_component(self, monkeypatch):
+        def label(edges):
+            nodes = edges.selectExpr("explode(array(node_1, node_2)) AS node").distinct()
+            return materialize(nodes.repartition(4).withColumn("component", F.lit(0)))
+
+        monkeypatch.setattr(graph, "connected_components", label)
+
+    def test_its_members_get_their_group_in_several_tasks(self, ratings, split):
+        chain = ratings.selectExpr(
+            "seq", "string(seq DIV 3 + seq % 3) user_id", "string(seq DIV 3) business_id", "stars"
+        )
+        assert graph.similar_groups(chain).where("group_size = 10000").count() == 10_000
+        assert split["component"]
+
+    def test_it_falls_in_several_tasks(self, ratings, split):
+        links = ratings.selectExpr("seq AS node_1", "seq + 1 AS node_2")
+        nodes = ratings.selectExpr("seq AS node")
+        assert graph._chain_reactions(nodes.where("node = 0"), nodes, links).count() == 30_000
+        assert split["component"]
+
+
 def test_a_salted_lookup_is_even_without_adaptive_execution(ratings):
     session = ratings.sparkSession.newSession()
     for name, value in (PLAIN_SESSION | {"spark.sql.adaptive.enabled": "false"}).items():
