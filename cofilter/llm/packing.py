@@ -4,6 +4,9 @@ Pieces of equal length are interchangeable, so the packing is planned on the his
 which has at most `capacity` rows however large the corpus is. Each piece then finds its place from
 its rank by length. The result is that of one sequential run over all pieces, on any partitioning.
 
+Bringing the places to the token ids costs a shuffle of those. `pack_in_place` avoids it: a bin
+without slack cannot be bettered, so tasks close those themselves and pass on only what is left.
+
 See Gupta and Ho (1999), "A new heuristic algorithm for the one-dimensional bin-packing problem",
 and Fleszar and Hindi (2002), who open each bin with the longest piece that is left.
 """
@@ -11,12 +14,14 @@ and Fleszar and Hindi (2002), who open each bin with the longest piece that is l
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofilter.llm.encoding import DocumentEncoder
@@ -34,7 +39,14 @@ from cofilter.runtime.scratch import materialize
 
 CAPACITY = 2048
 
+# A task looks for full bins among about this many bytes of pieces at a time.
+WINDOW_BYTES = 8 * 2**20
+
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACE = "sequence_id long, offset long"
+_IDS_PER_TASK = 2**36
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def pack_documents(
@@ -44,6 +56,26 @@ def pack_documents(
     return pack_pieces(cut_into_pieces(docs, tokenizer_path, capacity, end_id), capacity)
 
 
+def pack_in_place(
+    docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY, end_id: int = 0
+) -> DataFrame:
+    """Like `pack_documents`, but only the ids of pieces that their task cannot pack are shuffled.
+
+    The sequences are nearly as few. Their numbers have gaps, and which pieces share one depends on
+    the partitioning. Odd rows are treated as in `cut_into_pieces`, and no rows give no sequences.
+    """
+    cut = _cutter(docs.sparkSession, tokenizer_path, capacity, end_id)
+
+    def pack(batches: _Batches) -> _Batches:
+        first_id = (TaskContext.get().partitionId() + 1) * _IDS_PER_TASK
+        for pieces in close_full_bins(cut(batches), capacity, first_id):
+            yield from pieces.to_batches()
+
+    stored = materialize(_id_and_text(docs).mapInArrow(pack, f"{_PIECES}, {_PLACE}"))
+    is_left = F.col("sequence_id").isNull()
+    return stored.where(~is_left).unionByName(pack_pieces(stored.where(is_left), capacity))
+
+
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | Path, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
@@ -53,19 +85,8 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone. Every row is
     cut, also one that is repeated or lacks an id. Other columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = once_per_worker(docs.sparkSession, lambda: DocumentEncoder(definition, end_id))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in Texts(batch["text"]).slices():
-                ids, offsets = encode(texts)
-                yield _pieces(batch["doc_id"][done : done + len(texts)], ids, offsets, capacity)
-                done += len(texts)
-
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return rows.mapInArrow(cut, _PIECES)
+    cut = _cutter(docs.sparkSession, tokenizer_path, capacity, end_id)
+    return _id_and_text(docs).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -112,6 +133,26 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def close_full_bins(batches: _Batches, capacity: int, first_id: int) -> Iterator[pa.Table]:
+    """Add a `sequence_id` and `offset` to a stream of pieces; the id is null without a full bin.
+
+    What one window leaves tries again in the next, unless it would take up half of that.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        if not held or (batch is not None and sum(own.nbytes for own in held) < WINDOW_BYTES):
+            continue
+        window = pa.Table.from_batches(held)
+        bins, offsets = _full_bins(window["length"].to_numpy(), capacity)
+        placed = window.append_column("sequence_id", pa.array(first_id + bins, mask=bins < 0))
+        placed, left = placed.append_column("offset", pa.array(offsets)), window.filter(bins < 0)
+        waits = batch is not None and 2 * left.nbytes < WINDOW_BYTES
+        yield placed.filter(bins >= 0) if waits else placed
+        held, first_id = left.to_batches() if waits else [], first_id + bins.max() + 1
+
+
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Use up a histogram of lengths: each bin's count of every length, and how many such bins.
 
@@ -178,7 +219,46 @@ def _place(bins: list[tuple[Counter, int]]) -> Column:
             sequence_id=sequences[run] + nth_bin, offset=offsets[run] + nth_piece * lengths[run]
         )
 
-    return F.arrow_udf(look_up, "sequence_id long, offset long")("rank")
+    return F.arrow_udf(look_up, _PLACE)("rank")
+
+
+def _full_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Two rows: each piece's bin, or -1 if that would have slack, and its offset there."""
+    waiting: dict[int, list[int]] = {}
+    for piece, length in enumerate(lengths.tolist()):
+        waiting.setdefault(length, []).append(piece)
+    plan = plan_bins({length: len(pieces) for length, pieces in waiting.items()}, capacity)
+    full = (own for own, repeats in plan if sum(own.elements()) == capacity for _ in range(repeats))
+
+    places = [(-1, 0)] * len(lengths)
+    for number, combination in enumerate(full):
+        offset = 0
+        for length in combination.elements():
+            places[waiting[length].pop()] = number, offset
+            offset += length
+    return np.array(places).T
+
+
+def _id_and_text(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def _cutter(
+    spark: SparkSession, tokenizer_path: str | Path, capacity: int, end_id: int
+) -> Callable[[_Batches], _Batches]:
+    """The function from a task's batches of documents to batches of their pieces."""
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encode = once_per_worker(spark, lambda: DocumentEncoder(definition, end_id))
+
+    def cut(batches: _Batches) -> _Batches:
+        for batch in batches:
+            done = 0
+            for texts in Texts(batch["text"]).slices():
+                ids, offsets = encode(texts)
+                yield _pieces(batch["doc_id"][done : done + len(texts)], ids, offsets, capacity)
+                done += len(texts)
+
+    return cut
 
 
 def _pieces(
