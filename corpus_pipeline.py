@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cofilter.llm.corpus import read_corpus_table, tokenizer_file, without_rejected
 from cofilter.llm.near_duplicates import drop_near_duplicates
-from cofilter.llm.packing import assemble_sequences, pack_documents
+from cofilter.llm.packing import assemble_sequences, pack_in_place
 from cofilter.llm.quality_classifier import classify_quality, fit_text_classifier
 from cofilter.llm.quality_rules import judge_by_rules
 from cofilter.llm.queries import PACKING_TOKENIZER
@@ -61,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows and
     rows without an id each get places of their own. Other columns are ignored.
     """
-    packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    packed = pack_in_place(docs, tokenizer_file(PACKING_TOKENIZER))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
