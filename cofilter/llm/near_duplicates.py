@@ -3,14 +3,14 @@
 Candidate pairs are never listed as rows, since a group of n near copies would have n * n of them:
 
 1. Documents with equal shingle sets become one *node*, named by the smallest of their ids.
-2. Buckets that have the same smallest node are pooled into a *cell*. Any two nodes that agree on
-   a band thus share a cell, while a node travels to a few cells and not to one bucket per band.
-3. A cell is cut into blocks of bounded size, each of which also gets one node as the *pivot*. A
-   task compares the full sets of a block, and returns only links that span what is similar.
-4. That connects most of a large cell. While many *strays* remain outside its largest component,
-   those that cannot reach the threshold are counted out, and the most typical node is the pivot.
-5. The remaining strays are held against all blocks of their cell, so that no candidate is left out
-   that could still change a component. Only this step can cost more than linear time.
+2. Nodes that agree on a band share a *cell* (`cofilter.llm.cells`). Each node is first sent to just
+   one of its cells. A task compares the full sets of a block there, together with the cell's
+   *pivot*, and returns only links that span what is similar.
+3. That connects most cells. Those that remain divided are pooled where they overlap.
+4. While a cell has many *strays* outside its largest component, shingles are counted to rule out
+   nodes and pairs that cannot reach the threshold, and the most typical node is the next pivot.
+5. The remaining strays are held against all members that they could be linked with, so that no
+   candidate is left out that could change a component. Only this can cost more than linear time.
 """
 
 from __future__ import annotations
@@ -22,27 +22,22 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.linalg import to_lists
+from cofilter.llm import cells
 from cofilter.llm.components import LINKS, label_components, smallest_linked, with_component
 from cofilter.llm.corpus import join_ids, without_rejected
 from cofilter.llm.sketching import band_keys, band_width, shingle_sets, similarity_sketches
-from cofilter.llm.texts import Texts, binary_runs, per_text, struct_of
+from cofilter.llm.texts import Texts, binary_runs, per_text, ranges, struct_of
 from cofilter.operators.skew import spread_join
 from cofilter.runtime.scratch import materialize
 
-# A block holds about this many sets, or fewer if they would have more shingles than this. Blocks
-# that are compared with each other are larger, so that fewer copies of them are needed.
-PIVOT_BLOCK_SETS = 128
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 500_000
-
-# Up to this many blocks of strays, copying their cell for each costs less than counting shingles.
-FEW_STRAY_BLOCKS = 4
-
-_SHINGLES_PER_PRODUCT = 4096
+# A shingle in more sets of a tile than this is counted by matrix products, others pair by pair.
+_RARE_SETS = 16
+_SHINGLES_PER_PRODUCT = 1024
+_SETS_PER_STRIP = 128
 
 
 @dataclass(frozen=True)
@@ -81,10 +76,14 @@ class Resemblance:
         sizes = np.diff(sets.offsets) // 8
         common = _intersection_sizes(np.frombuffer(sets.data, np.uint64), sizes)
         share = Fraction(self.threshold).limit_denominator(10**6)
-        similar = common * share.denominator >= (sizes + sizes[:, None] - common) * share.numerator
+        roots = np.arange(len(sizes))
+        for strip in _strips(len(sizes)):
+            shared = common[strip, strip.start :].astype(np.int64)
+            unions = sizes[strip, None] + sizes[strip.start :] - shared
+            ends = np.nonzero(np.triu(shared * share.denominator >= unions * share.numerator, 1))
+            roots = smallest_linked(len(sizes), *(roots[strip.start + end] for end in ends))[roots]
         nodes = block["node"].to_numpy()
-        roots = nodes[smallest_linked(len(nodes), *np.nonzero(np.triu(similar, 1)))]
-        return pa.table({"node_1": nodes, "node_2": roots}).filter(nodes != roots)
+        return pa.table({"node_1": nodes, "node_2": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -111,7 +110,7 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
             F.first("bands").alias("bands"),
         )
     )
-    labels = _components(docs, _cell_members(nodes), resemblance)
+    labels = _components(docs, cells.cell_members(nodes), resemblance)
 
     classes = materialize(with_component(nodes.select("node", "digest", "copies"), labels))
     rows = sketches.drop("bands")
@@ -134,54 +133,29 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return join_ids(rest, repeated, "anti").union(once).to(docs.schema)
 
 
-def _cell_members(nodes: DataFrame) -> DataFrame:
-    """Each `cell` with every `node` of its buckets, and that node's `n_shingles`."""
-    bands = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = materialize(
-        bands.groupBy("bucket")
-        .agg(F.min("node").alias("cell"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    members = spread_join(bands, shared, ["bucket"], "size", ["node"])
-    return materialize(members.select("cell", "node", "n_shingles").distinct())
-
-
 def _components(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Label the nodes that have a link to another member of one of their cells."""
 
     def relabelled(seats: DataFrame, known: DataFrame) -> DataFrame:
         return label_components(_verified(docs, seats, resemblance).union(known))
 
-    cells = _cells(members, pivot="min(node)")
-    labels = label_components(_verified(docs, _seats_with_pivot(members, cells), resemblance))
-    if cells.where("n_blocks > 1").isEmpty():
+    labels = label_components(_verified(docs, cells.seats_by_affinity(members), resemblance))
+    divided, strays_before = cells.with_strays(members, labels), math.inf
+    if divided.isEmpty():
         return labels
 
-    crowd, strays_before = _with_cell(members, cells.where("n_blocks > 1")), math.inf
+    members = cells.pooled(divided)
     while True:
-        divided = _with_strays(materialize(with_component(crowd.select(members.columns), labels)))
-        strays = divided.where("stray").groupBy("cell").count().agg(F.max("count")).first()[0]
+        divided = cells.with_strays(members, labels)
+        strays = divided.agg(F.max("n_strays")).first()[0]
         if not strays:
             return labels
-        if strays <= FEW_STRAY_BLOCKS * BLOCK_SETS or 2 * strays > strays_before:
-            return relabelled(_seats_across_blocks(divided), labels)
-        crowd, strays_before = _without_hopeless(docs, divided, resemblance), strays
-        cells = _cells(crowd, pivot="min(struct(n_own, node)).node")
-        labels = relabelled(_seats_with_pivot(crowd, cells), labels)
-
-
-def _cells(members: DataFrame, pivot: str) -> DataFrame:
-    """Each cell's `size` and `n_blocks`, and the `pivot` that an SQL aggregate picks."""
-    sizes = (F.count("*").alias("size"), _n_blocks("true", PIVOT_BLOCK_SETS).alias("n_blocks"))
-    return materialize(members.groupBy("cell").agg(*sizes, F.expr(pivot).alias("pivot")))
-
-
-def _seats_with_pivot(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """Seat every member in one block of its cell, and the pivot in all of them."""
-    others = _with_cell(members, cells).where("node != pivot")
-    return others.selectExpr("cell", "node", "pmod(xxhash64(cell, node), n_blocks) AS tile").union(
-        cells.selectExpr("cell", "pivot", "explode(sequence(0L, n_blocks - 1))")
-    )
+        if strays <= cells.BLOCK_SETS or 2 * strays > strays_before:
+            return relabelled(cells.seats_across_blocks(divided), labels)
+        is_crowded, strays_before = F.col("n_strays") > cells.BLOCK_SETS, strays
+        crowd = _without_hopeless(docs, divided.where(is_crowded), resemblance)
+        labels = relabelled(cells.seats_with_pivot(crowd, "min(struct(n_own, node)).node"), labels)
+        members = crowd.unionByName(divided.where(~is_crowded), allowMissingColumns=True)
 
 
 def _verified(docs: DataFrame, seats: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -193,28 +167,13 @@ def _verified(docs: DataFrame, seats: DataFrame, resemblance: Resemblance) -> Da
     return materialize(tiles.applyInArrow(lambda tile: resemblance.spanning_links(tile), LINKS))
 
 
-def _with_strays(members: DataFrame) -> DataFrame:
-    """Keep the cells with several components, and mark what lies outside the largest as `stray`."""
-    mains = materialize(
-        members.groupBy("cell", "component_id")
-        .count()
-        .groupBy("cell")
-        .agg(
-            F.expr("max(struct(count, component_id)).component_id AS main"),
-            F.sum("count").alias("size"),
-            F.count("*").alias("n_components"),
-        )
-        .where("n_components > 1")
-    )
-    return _with_cell(members, mains).selectExpr(*members.columns, "component_id != main AS stray")
-
-
 def _without_hopeless(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Drop the members that share too few shingles with other components to be linked to any.
 
     Pages on one template crowd a cell without being similar. Counting shingles rules them out in
     linear time and without error: what a node shares bounds each of its intersections, and what
-    its partner does not share, `n_own`, adds to their union.
+    its partner does not share, `n_own`, adds to their union. A node is `core` if it could bear a
+    partner with as many own shingles as it has itself. Of two others, each would need the fewer.
     """
     nodes = materialize(members.select("node", "component_id").distinct())
     sets = _texts_of(docs, nodes).withColumn("set", per_text(resemblance.shingles, "array<long>"))
@@ -226,37 +185,16 @@ def _without_hopeless(docs: DataFrame, members: DataFrame, resemblance: Resembla
         shingles.groupBy("shingle").agg(F.count("*").alias("size"), is_shared).where("is_shared")
     )
     found = spread_join(shingles, shared, ["shingle"], "size", ["node"])
-    counted = materialize(members.join(found.groupBy("node").count(), "node"))
+    counted = materialize(members.select(*cells.MEMBER).join(found.groupBy("node").count(), "node"))
     counted = counted.withColumn("n_own", F.expr("n_shingles - count"))
     least_own = F.min("n_own").alias("least_own")
-    cells = materialize(counted.groupBy("cell").agg(F.count("*").alias("size"), least_own))
-    hopeful = f"count >= floor({resemblance.threshold} * (n_shingles + least_own))"
-    return _with_cell(counted, cells).where(hopeful).select(*members.columns, "n_own")
-
-
-def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Seat every stray in a tile with each other member of its cell.
-
-    Strays take the first blocks of a cell, and the rest the following ones. A tile is a block of
-    strays together with itself or with a later block.
-    """
-    layout = members.groupBy("cell").agg(
-        F.count("*").alias("size"),
-        _n_blocks("stray", BLOCK_SETS).alias("n_stray"),
-        _n_blocks("NOT stray", BLOCK_SETS).alias("n_main"),
-    )
-    block = "IF(stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_main))"
-    partners = "explode(sequence(0L, n_stray - 1 + IF(stray, n_main, 0)))"
-    tile = "shiftleft(least(own, other), 32) + greatest(own, other)"
-    return (
-        _with_cell(members, materialize(layout.where("n_stray > 0")))
-        .selectExpr("cell", "node", f"{block} AS own", f"{partners} AS other")
-        .selectExpr("cell", "node", f"{tile} AS tile")
+    least = materialize(counted.groupBy("cell").agg(F.count("*").alias("size"), least_own))
+    hopeful, core = (
+        F.expr(f"count >= floor({resemblance.threshold} * (n_shingles + {own}))")
+        for own in ("least_own", "n_own")
     )
-
-
-def _with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
-    return spread_join(members, cells, ["cell"], "size", ["node"])
+    left = cells.with_cell(counted, least).where(hopeful)
+    return left.withColumn("core", core).select(*cells.MEMBER, "n_own")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -264,25 +202,29 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.withColumnRenamed("doc_id", "node")
 
 
-def _n_blocks(condition: str, block_sets: int) -> Column:
-    """How many blocks the members of a cell need that meet a condition."""
-    by_sets = F.expr(f"count_if({condition})") / block_sets
-    by_shingles = F.expr(f"sum(IF({condition}, least(n_shingles, {BLOCK_SHINGLES}), 0))")
-    return F.ceil(F.greatest(by_sets, by_shingles / BLOCK_SHINGLES))
-
-
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles any two different sets share, by products of their incidence matrix."""
+    """How many shingles any two sets share. Only the entries above the diagonal are meaningful."""
     order = np.argsort(shingles, kind="stable")
     owners = np.repeat(np.arange(len(sizes)), sizes)[order]
-    first = np.append(True, np.diff(shingles[order]) != 0)
-    shared = ~(first & np.append(first[1:], True))
-    owners, columns = owners[shared], np.cumsum(first[shared]) - 1
-
-    common = np.zeros((len(sizes), len(sizes)), np.int64)
-    for start in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
-        low, high = np.searchsorted(columns, [start, start + _SHINGLES_PER_PRODUCT])
-        incidence = np.zeros((len(sizes), columns[high - 1] - start + 1), np.float32)
-        incidence[owners[low:high], columns[low:high] - start] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, np.diff(shingles[order]) != 0))
+    n_sets = np.diff(starts, append=len(order))
+    common, is_rare = np.zeros((len(sizes), len(sizes)), np.int32), n_sets <= _RARE_SETS
+
+    for step in range(1, n_sets[is_rare].max(initial=0)):
+        reaching = is_rare & (n_sets > step)
+        places = ranges(starts[reaching], n_sets[reaching] - step)
+        np.add.at(common.ravel(), owners[places] * len(sizes) + owners[places + step], np.int32(1))
+
+    starts, n_sets = starts[~is_rare], n_sets[~is_rare]
+    for part in _strips(len(starts), _SHINGLES_PER_PRODUCT):
+        columns = np.repeat(np.arange(len(n_sets[part])), n_sets[part])
+        incidence = np.zeros((len(sizes), columns[-1] + 1), np.float32)
+        incidence[owners[ranges(starts[part], n_sets[part])], columns] = 1
+        for strip in _strips(len(sizes)):
+            later = slice(strip.start, None)
+            common[strip, later] += (incidence[strip] @ incidence[later].T).astype(np.int32)
     return common
+
+
+def _strips(total: int, width: int = _SETS_PER_STRIP) -> list[slice]:
+    return [slice(start, start + width) for start in range(0, total, width)]

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cofilter.llm import components, corpus, near_duplicates
+from cofilter.llm import cells, components, corpus, near_duplicates
 from cofilter.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
 from cofilter.llm.queries import text_duplicate_groups
 from cofilter.llm.sketching import ShingleSets, similarity_sketches
@@ -60,9 +60,9 @@ def edited_copies():
 @pytest.mark.parametrize("low_limits", [False, True])
 def test_groups_equal_brute_force(spark, monkeypatch, width, percent, low_limits):
     if low_limits:
-        monkeypatch.setattr(near_duplicates, "PIVOT_BLOCK_SETS", 4)
-        monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
-        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
+        monkeypatch.setattr(cells, "PIVOT_BLOCK_SETS", 4)
+        monkeypatch.setattr(cells, "BLOCK_SETS", 4)
+        monkeypatch.setattr(cells, "BLOCK_SHINGLES", 1000)
         monkeypatch.setattr(components, "LINKS_PER_BLOCK", 150)
         monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 0)
         monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 2)
@@ -72,24 +72,70 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, low_limits
     assert_same_rows(found, groups_by_hand(dict(enumerate(texts)), width, percent))
 
 
-@pytest.mark.parametrize("original", [[], [prose(0, 150)]], ids=["unlinked", "linked"])
-def test_pages_that_resemble_only_their_template_are_not_all_compared(spark, monkeypatch, original):
-    texts = [f"{prose(0, 150)} {prose(n, 25)}" for n in range(1, 400)]
-    texts += [f"{text} again" for text in texts[100:120]] + original
-    verify, n_seats = near_duplicates._verified, []
+@pytest.fixture
+def n_seats(monkeypatch):
+    """How many sets each verification ships from now on."""
+    verify, counts = near_duplicates._verified, []
 
     def counting(docs, seats, resemblance):
-        n_seats.append(seats.count())
+        counts.append(seats.count())
         return verify(docs, seats, resemblance)
 
-    monkeypatch.setattr(near_duplicates, "PIVOT_BLOCK_SETS", 8)
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("original", [[], [prose(0, 150)]], ids=["unlinked", "linked"])
+def test_pages_that_resemble_only_their_template_are_not_all_compared(
+    spark, monkeypatch, n_seats, original
+):
+    texts = [f"{prose(0, 150)} {prose(n, 25)}" for n in range(1, 400)]
+    texts += [f"{text} again" for text in texts[100:120]] + original
+    monkeypatch.setattr(cells, "PIVOT_BLOCK_SETS", 8)
+    monkeypatch.setattr(cells, "BLOCK_SETS", 8)
     found = find_near_duplicates(documents(spark, texts), Resemblance(3, 0.85))
     assert_same_rows(found, groups_by_hand(dict(enumerate(texts)), 3, 85))
     assert sum(n_seats) <= 2 * n_seats[0]
 
 
+def crowd(size):
+    """Copies of a text of 100 words with three new words each, and all links between them."""
+    draw, original = np.random.default_rng(size), [f"w{n}" for n in range(100)]
+    edited = np.zeros((size, 100), bool)
+    np.put_along_axis(edited, draw.integers(100, size=(size, 3)), True, axis=1)
+    texts = [
+        " ".join(f"{word}by{n}" if is_new else word for word, is_new in zip(original, row))
+        for n, row in enumerate(edited.tolist())
+    ]
+    intact = (~(edited[:, :-2] | edited[:, 1:-1] | edited[:, 2:])).astype(np.float32)
+    links = []
+    for start in range(0, size, 500):
+        common = intact[start : start + 500] @ intact[start:].T
+        links += (start + np.argwhere(np.triu(100 * common >= 85 * (2 * 98 - common), 1))).tolist()
+    return texts, links
+
+
+def test_a_crowd_just_below_the_threshold_ships_a_few_sets_per_document(spark, n_seats):
+    texts, links = crowd(8000)
+    found = find_near_duplicates(documents(spark, texts), Resemblance(3, 0.85))
+    expected = smallest_reachable(range(len(texts)), links)
+    assert_same_rows(found.select("doc_id", "component_id"), expected.items())
+    assert len(links) > 100 and sum(n_seats) < 7 * len(texts)
+
+
+@pytest.mark.parametrize("kinds", ["0123", "1", "02", "13", "03", "112"])
+def test_a_stray_meets_every_member_unless_neither_is_core(spark, monkeypatch, kinds):
+    flags = [(kind in "01", kind in "12") for kind in kinds * 4]
+    rows = [(0, node, 1, len(flags), *own) for node, own in enumerate(flags)]
+    schema = "cell int, node bigint, n_shingles int, size int, stray boolean, core boolean"
+    monkeypatch.setattr(cells, "BLOCK_SETS", 4)
+    seats = cells.seats_across_blocks(frame(spark, rows, schema)).collect()
+    tiles = [{seat.tile for seat in seats if seat.node == node} for node in range(len(flags))]
+    for a, b in combinations(range(len(flags)), 2):
+        needed = all(map(any, zip(flags[a], flags[b])))
+        assert bool(tiles[a] & tiles[b]) == needed or (flags[a] == flags[b] and not needed)
+
+
 def test_sample_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small_dir, "documents")}
     expected = groups_by_hand(texts, 3, 85)
