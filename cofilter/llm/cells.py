@@ -20,6 +20,9 @@ PIVOT_BLOCK_SETS = 128
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 500_000
 
+# A node with no more cells than this goes to all of them at once.
+FEW_CELLS = 3
+
 # Of two linked members, one at least is `core`.
 MEMBER = ["cell", "node", "n_shingles", "core"]
 
@@ -35,7 +38,8 @@ _KINDS = {
 def cell_members(nodes: DataFrame) -> DataFrame:
     """The members of all cells, from each `node`'s `bands`.
 
-    A member's `affinity` adds up its buckets in the cell, of which small ones count the most.
+    Of a node's many cells, one `is_first`: that whose smallest node it most likely resembles, going
+    by their common buckets, of which small ones count the most.
     """
     bands = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = materialize(
@@ -45,14 +49,24 @@ def cell_members(nodes: DataFrame) -> DataFrame:
     )
     members = spread_join(bands, shared, ["bucket"], "size", ["node"])
     affinity = F.expr("sum(64 DIV length(bin(size))) AS affinity")
-    return materialize(members.withColumn("core", F.lit(True)).groupBy(*MEMBER).agg(affinity))
+    members = members.withColumn("core", F.lit(True)).groupBy(*MEMBER).agg(affinity)
+    own = Window.partitionBy("node")
+    closest = F.max(F.expr("struct(node != cell, affinity, cell)")).over(own)["cell"]
+    is_first = (F.count("*").over(own) <= FEW_CELLS) | (F.col("cell") == closest)
+    return materialize(members.withColumn("is_first", is_first))
+
+
+def first_seats(members: DataFrame) -> DataFrame:
+    """Seat the nodes in their first cells, with each cell's smallest node as its pivot."""
+    return seats_with_pivot(members.where("is_first AND node != cell"), "min(cell)")
 
 
-def seats_by_affinity(members: DataFrame) -> DataFrame:
-    """Seat every node once, with the smaller node that it most likely resembles as the pivot."""
-    closest = F.expr("max(struct(affinity, cell)).cell AS cell")
-    chosen = members.where("node != cell").groupBy("node", "n_shingles").agg(closest)
-    return seats_with_pivot(materialize(chosen), "min(cell)")
+def unsettled(members: DataFrame) -> DataFrame:
+    """The members of the cells that `first_seats` does not put whole into one tile."""
+    is_open = ~F.bool_and("is_first") | (_n_blocks("true", PIVOT_BLOCK_SETS) > 1)
+    cells = members.where("node != cell").groupBy("cell")
+    cells = cells.agg(F.count("*").alias("size"), is_open.alias("is_open"))
+    return with_cell(members, materialize(cells.where("is_open")))
 
 
 def seats_with_pivot(members: DataFrame, pivot: str) -> DataFrame:
@@ -101,9 +115,11 @@ def pooled(divided: DataFrame) -> DataFrame:
 def seats_across_blocks(divided: DataFrame) -> DataFrame:
     """Seat together any two members of `with_strays` of which one is a stray and one is core.
 
-    Each kind of member has blocks of its own, and a tile is two blocks.
+    Each kind of member has blocks of its own, and a tile is two blocks. Few strays are cheap to
+    copy, so their cell is cut into smaller blocks.
     """
-    counts = F.array(*(_n_blocks(kind, BLOCK_SETS) for kind in _KINDS)).alias("counts")
+    sets = F.expr(f"least(greatest(2 * count_if(stray), {PIVOT_BLOCK_SETS}), {BLOCK_SETS})")
+    counts = F.array(*(_n_blocks(kind, sets) for kind in _KINDS)).alias("counts")
     starts = "aggregate(counts, array(0L), (sums, n) -> sums || array(element_at(sums, -1) + n))"
     layout = divided.groupBy("cell", "size").agg(counts).withColumn("starts", F.expr(starts))
     runs = " ".join(
@@ -127,7 +143,7 @@ def with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
     return spread_join(members, cells, ["cell"], "size", ["node"])
 
 
-def _n_blocks(condition: str, block_sets: int) -> Column:
+def _n_blocks(condition: str, block_sets: Column | int) -> Column:
     """How many blocks the members of a cell need that meet a condition."""
     by_sets = F.expr(f"count_if({condition})") / block_sets
     by_shingles = F.expr(f"sum(IF({condition}, least(n_shingles, {BLOCK_SHINGLES}), 0))")

@@ -3,10 +3,10 @@
 Candidate pairs are never listed as rows, since a group of n near copies would have n * n of them:
 
 1. Documents with equal shingle sets become one *node*, named by the smallest of their ids.
-2. Nodes that agree on a band share a *cell* (`cofilter.llm.cells`). Each node is first sent to just
-   one of its cells. A task compares the full sets of a block there, together with the cell's
+2. Nodes that agree on a band share a *cell* (`cofilter.llm.cells`). A node with many cells is first
+   sent to just one. A task compares the full sets of a block there, together with the cell's
    *pivot*, and returns only links that span what is similar.
-3. That connects most cells. Those that remain divided are pooled where they overlap.
+3. That settles most cells. Those that remain divided are pooled where they overlap.
 4. While a cell has many *strays* outside its largest component, shingles are counted to rule out
    nodes and pairs that cannot reach the threshold, and the most typical node is the next pivot.
 5. The remaining strays are held against all members that they could be linked with, so that no
@@ -22,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.linalg import to_lists
@@ -39,6 +39,8 @@ _RARE_SETS = 16
 _SHINGLES_PER_PRODUCT = 1024
 _SETS_PER_STRIP = 128
 
+_Counts = np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -51,6 +53,11 @@ class Resemblance:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("needs shingle_words >= 1 and a threshold above 0, up to 1")
 
+    def is_reached(self, n_common: _Counts, n_union: _Counts) -> _Counts:
+        """Hold sizes of intersections and unions against the threshold, in whole numbers."""
+        share = Fraction(self.threshold).limit_denominator(10**6)
+        return n_common * share.denominator >= n_union * share.numerator
+
     def sketch(self, texts: Texts) -> pa.Array:
         """Each set's `n_shingles`, a 128-bit `digest` of all of it, and the keys of its `bands`."""
         sets = shingle_sets(texts, self.shingle_words)
@@ -75,12 +82,11 @@ class Resemblance:
         sets = Texts(block["shingles"].combine_chunks())
         sizes = np.diff(sets.offsets) // 8
         common = _intersection_sizes(np.frombuffer(sets.data, np.uint64), sizes)
-        share = Fraction(self.threshold).limit_denominator(10**6)
         roots = np.arange(len(sizes))
         for strip in _strips(len(sizes)):
             shared = common[strip, strip.start :].astype(np.int64)
             unions = sizes[strip, None] + sizes[strip.start :] - shared
-            ends = np.nonzero(np.triu(shared * share.denominator >= unions * share.numerator, 1))
+            ends = np.nonzero(np.triu(self.is_reached(shared, unions), 1))
             roots = smallest_linked(len(sizes), *(roots[strip.start + end] for end in ends))[roots]
         nodes = block["node"].to_numpy()
         return pa.table({"node_1": nodes, "node_2": nodes[roots]}).filter(nodes != nodes[roots])
@@ -139,8 +145,8 @@ def _components(docs: DataFrame, members: DataFrame, resemblance: Resemblance) -
     def relabelled(seats: DataFrame, known: DataFrame) -> DataFrame:
         return label_components(_verified(docs, seats, resemblance).union(known))
 
-    labels = label_components(_verified(docs, cells.seats_by_affinity(members), resemblance))
-    divided, strays_before = cells.with_strays(members, labels), math.inf
+    labels = label_components(_verified(docs, cells.first_seats(members), resemblance))
+    divided, strays_before = cells.with_strays(cells.unsettled(members), labels), math.inf
     if divided.isEmpty():
         return labels
 
@@ -190,7 +196,7 @@ def _without_hopeless(docs: DataFrame, members: DataFrame, resemblance: Resembla
     least_own = F.min("n_own").alias("least_own")
     least = materialize(counted.groupBy("cell").agg(F.count("*").alias("size"), least_own))
     hopeful, core = (
-        F.expr(f"count >= floor({resemblance.threshold} * (n_shingles + {own}))")
+        resemblance.is_reached(F.col("count"), F.col("n_shingles") + F.col(own))
         for own in ("least_own", "n_own")
     )
     left = cells.with_cell(counted, least).where(hopeful)
