@@ -24,6 +24,9 @@ LEAF_LEVEL = 10
 # More than the rounding error of a distance. Bounds closer than this decide nothing.
 SLACK = 1e-6
 
+# With this many nodes for each point, radii can save too little to be worth a further level.
+_NEARLY_LEAVES = 0.9
+
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
     """The distance of unit vectors that have this cosine."""
@@ -73,6 +76,10 @@ class Level(NamedTuple):
         chosen = ranges(first, last - first)
         return Level(self.starts[chosen], self.ends[chosen], self.radii[chosen])
 
+    def is_nearly_leaves(self) -> bool:
+        """Whether nearly all of these nodes are single points."""
+        return len(self.starts) >= _NEARLY_LEAVES * (self.ends - self.starts).sum()
+
 
 class CoverTree:
     """A stored tree with the measured covering radius of each of its nodes."""
@@ -94,13 +101,16 @@ def close_node_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np
 
     Returns four rows: the start and end of the left node, and those of the right one. Two nodes are
     dropped if their radii cannot bridge their distance, taken whole if even their furthest points
-    are close enough, and otherwise both replaced with their children.
+    are close enough, and otherwise both replaced with their children, down to the leaves.
     """
     reach = math.sqrt(max(2 - 2 * min_cosine, 0))
     found = []
     pending = [(0, left.levels[0], right.levels[0])]
     while pending:
         level, ours, theirs = pending.pop()
+        if ours.is_nearly_leaves() and theirs.is_nearly_leaves():
+            found.append(_close_leaves(left.points, ours, right.points, theirs, min_cosine))
+            continue
         i, j, cosines = _touching(left.points, ours, right.points, theirs, reach + SLACK)
         pairs = np.stack([ours.starts[i], ours.ends[i], theirs.starts[j], theirs.ends[j]])
         single = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
@@ -113,6 +123,21 @@ def close_node_pairs(left: CoverTree, right: CoverTree, min_cosine: float) -> np
     return np.hstack(found)
 
 
+def _close_leaves(
+    our_points: np.ndarray, ours: Level, their_points: np.ndarray, theirs: Level, min_cosine: float
+) -> np.ndarray:
+    """The close pairs among the points of these nodes, as pairs of leaves.
+
+    Single precision, given twice its worst rounding error, only picks the rows worth computing.
+    """
+    rows, columns = (ranges(nodes.starts, nodes.ends - nodes.starts) for nodes in (ours, theirs))
+    others = their_points[columns].T
+    highest = (our_points[rows].astype(np.float32) @ others.astype(np.float32)).max(axis=1)
+    rows = rows[highest >= min_cosine - (len(others) + 4) * 2.0**-23]
+    i, j = np.divmod(np.flatnonzero(our_points[rows] @ others >= min_cosine), len(columns))
+    return np.stack([rows[i], rows[i] + 1, columns[j], columns[j] + 1])
+
+
 def _touching(
     our_points: np.ndarray, ours: Level, their_points: np.ndarray, theirs: Level, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,10 +2,11 @@
 
 Equal vectors become one *node*. The nodes of a label are ordered by direction and cut into blocks,
 and each block is built into a cover tree once. Neighbouring trees form a *grove*, and a task takes
-two groves, so that a tree is copied once for each grove and not for each tree. Spark compares the
-roots, and sends a tree only where the covering radii allow a link. The task traverses the trees two
-at a time, and returns counts and spanning links in place of pairs, so a crowd of near copies costs
-no more than its size.
+two groves, so that a tree is copied once for each grove and not for each tree. Groves are sized by
+the pairs of trees, so that even a single label keeps all cores busy. Spark compares the roots, and
+sends a tree only where the covering radii allow a link. The task traverses the trees two at a time,
+and returns counts and spanning links in place of pairs, so a crowd of near copies costs no more
+than its size.
 
 The bounds save much on clustered or low-dimensional data. On vectors spread evenly over many
 dimensions they save little, and the time then grows with the square of a label's size.
@@ -13,6 +14,7 @@ dimensions they save little, and the time then grows with the square of a label'
 
 from __future__ import annotations
 
+import math
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
@@ -27,13 +29,13 @@ from cofilter.llm.cover_tree import SLACK, CoverTree, arrange, chord, close_node
 from cofilter.llm.texts import offsets_of
 from cofilter.operators.ordering import number_within
 from cofilter.operators.skew import spread_join
-from cofilter.operators.tiling import tiled_join
+from cofilter.operators.tiling import task_count, tiled_join
 from cofilter.runtime.scratch import materialize
 
 MIN_COSINE = 0.93
 BLOCK_VECTORS = 2048
 
-# A grove has as many trees as fit into this many components, which are 16 MB, and one at least.
+# A grove of several trees has this many components at most, which are 16 MB.
 GROVE_COMPONENTS = 2**21
 
 # Vectors are ordered by the signs of this many components, which near ones mostly share.
@@ -53,7 +55,8 @@ def find_embedding_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE
     Returns for each row `vec_id`, `n_links` to other rows, the smallest id that links lead to as
     `component_id`, and `kept` for that vector. A row is linked with nothing if its id or label is
     null, or its `embedding` is null, zero, or holds a null or non-finite value. An id must stand
-    for one vector; repeated rows count as linked copies. Other columns are ignored.
+    for one vector; repeated rows count as linked copies. Other columns are ignored, and an empty
+    table stays empty.
     """
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
@@ -108,8 +111,12 @@ def _build_trees(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _traverse(trees: DataFrame, min_cosine: float) -> DataFrame:
     """For each two groves that may touch: a linked `node`, its `n_close` there, and its `root`."""
-    grove = f"block DIV greatest({GROVE_COMPONENTS // BLOCK_VECTORS} DIV size(centre), 1) AS grove"
-    roots = trees.where("level = 0").selectExpr("space", grove, "block", "centre", "radius")
+    spark, roots = trees.sparkSession, trees.where("level = 0")
+    n_pairs = roots.selectExpr("coalesce(sum(block + 1), 0)").first()[0]
+    fair_share = math.isqrt(n_pairs // spark.sparkContext.defaultParallelism)
+    fitting = f"{GROVE_COMPONENTS // BLOCK_VECTORS} DIV size(centre)"
+    grove = f"block DIV greatest(least({fair_share}, {fitting}), 1) AS grove"
+    roots = roots.selectExpr("space", grove, "block", "centre", "radius")
     left, right = (roots.toDF("space", *(f"{c}_{n}" for c in roots.columns[1:])) for n in (1, 2))
     squares = "zip_with(centre_1, centre_2, (a, b) -> (a - b) * (a - b))"
     gap = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) - radius_1 - radius_2")
@@ -119,9 +126,14 @@ def _traverse(trees: DataFrame, min_cosine: float) -> DataFrame:
         .selectExpr(*_TILE, "stack(2, grove_1, block_1, grove_2, block_2) AS (grove, block)")
         .distinct()
     )
+    # Tiles are dealt in turn: a hash would pile some up, and so would merging them by their bytes.
+    n_tasks = task_count(spark, 2 * BLOCK_VECTORS * n_pairs)
+    task = f"int(pmod(hash(space) + grove_2 * (grove_2 + 1) DIV 2 + grove_1, {n_tasks}))"
     return (
         tiled_join(seats, trees.drop("radius", "centre"), ["space", "block"])
-        .groupBy(*_TILE)
+        .withColumn("task", F.expr(task))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", *_TILE)
         .applyInArrow(lambda tile: _findings(tile, min_cosine), _FINDINGS)
     )
 
@@ -161,6 +173,8 @@ def _findings(tile: pa.Table, min_cosine: float) -> pa.Table:
         if (groves[left], groves[right]) != (groves[0], groves[-1]):
             continue
         pairs = close_node_pairs(trees[left], trees[right], min_cosine)
+        if not pairs.size:
+            continue
         ours, theirs = pairs[:2] + left, pairs[2:] + right
         found = _painted(len(tile), *ours, weights[theirs[1]] - weights[theirs[0]])
         if left == right:

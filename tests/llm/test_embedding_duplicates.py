@@ -1,9 +1,11 @@
 """Cover trees find exactly the links that comparing all pairs finds."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cofilter.llm import embedding_duplicates
 from cofilter.llm.cover_tree import CoverTree, arrange, close_node_pairs
@@ -77,6 +79,41 @@ def test_sample_embeddings(spark, small_dir):
     assert_same_rows(embedding_duplicate_groups(spark, small_dir), groups_by_hand(rows))
 
 
+def test_sample_embeddings_with_near_copies(spark, small_dir, tmp_path):
+    rows = [tuple(row.values()) for row in table_rows(small_dir, "embeddings")]
+    draw = np.random.default_rng(4)
+    for n, (_, vector, label) in enumerate(rows[:40] * 3):
+        noise = draw.normal(size=len(vector)) * np.std(vector) * draw.uniform(0.1, 0.6)
+        rows.append((-1 - n, list(vector + noise), label))
+    frame(spark, rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = groups_by_hand(rows)
+    assert 40 < sum(not kept for *_, kept in expected) < 120
+    assert_same_rows(embedding_duplicate_groups(spark, str(tmp_path)), expected)
+
+
+def test_one_label_is_shared_among_all_cores(spark, monkeypatch):
+    traverse, tasks = embedding_duplicates._traverse, Counter()
+
+    def noting(trees, min_cosine):
+        findings = traverse(trees, min_cosine)
+        tasks.update(task for (task,) in findings.select(F.spark_partition_id()).collect())
+        return findings
+
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 20)
+    monkeypatch.setattr(embedding_duplicates, "_traverse", noting)
+    points = 1 + 0.2 * np.random.default_rng(5).normal(size=(320, 64))
+    rows = [(n, list(point), 0) for n, point in enumerate(points)]
+    assert_same_rows(find_embedding_duplicates(frame(spark, rows, VECTORS)), groups_by_hand(rows))
+    assert max(tasks.values()) < 1.5 * tasks.total() / spark.sparkContext.defaultParallelism
+
+
+def test_leaves_are_judged_in_double_precision():
+    axes = np.linalg.qr(np.random.default_rng(6).normal(size=(200, 200)))[0]
+    cosines = 0.93 + np.resize([1e-12, -1e-12], (100, 1))
+    turned = cosines * axes[:100] + np.sqrt(1 - cosines**2) * axes[100:]
+    assert close_node_pairs(tree_of(axes[:100]), tree_of(turned), 0.93).shape[1] == 50
+
+
 def test_odd_vectors(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [(n, vector, 1) for n, vector in enumerate([*broken, [1.0, 1.0, 0.0]])]
