@@ -24,14 +24,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     Each range partition numbers its own rows. Only one count per partition is collected, to find
     where its numbers start.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-    counts = dict(ordered.groupBy(F.expr(_PARTITION)).count().collect())
-    starts = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
-    all_starts = f"cast(split('{','.join(map(str, starts))}', ',') AS array<bigint>)"
-    number = F.expr(f"{all_starts}[{_PARTITION}] + {_ROW_IN_PARTITION}")
+    ordered = _in_slots(rows, order)
+    number = _before_partition(ordered, F.count("*")) + F.expr(_ROW_IN_PARTITION)
     return ordered.withColumn(name, number).drop("_slot")
 
 
+def sum_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Give each row the sum of `amount`, an integer that is never null, over all earlier rows.
+
+    As in `number_rows`, each range partition sums its own rows.
+    """
+    ordered = _in_slots(rows, order)
+    so_far = F.sum(amount).over(Window.partitionBy(F.expr(_PARTITION)).orderBy("_slot"))
+    total = _before_partition(ordered, F.sum(amount)) + so_far - F.col(amount)
+    return ordered.withColumn(name, total).drop("_slot")
+
+
 def number_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
@@ -76,3 +84,15 @@ def top_k(
     """
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+
+
+def _in_slots(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+
+
+def _before_partition(ordered: DataFrame, total: Column) -> Column:
+    """The sum of an aggregate over the range partitions that precede a row's own."""
+    totals = dict(ordered.groupBy(F.expr(_PARTITION)).agg(total).collect())
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    all_starts = f"cast(split('{','.join(map(str, starts))}', ',') AS array<bigint>)"
+    return F.expr(f"{all_starts}[{_PARTITION}]")

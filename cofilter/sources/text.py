@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofilter.operators.ordering import sum_before
 from cofilter.runtime.scratch import materialize
 
 # Lines are in the order of their files when they are sorted by these columns.
@@ -28,17 +28,17 @@ def numbered(scanned: DataFrame) -> DataFrame:
     """Store one row for each scanned line, and add its `seq` and the `first_line` of its file.
 
     `seq` counts from 1 through all files in the order of their names, however Spark splits them.
-    The lines are not shuffled: each split numbers its own, and only one row per split is collected
-    to find where its numbers start.
+    The lines are not sorted: each split numbers its own, and starts where a running total over the
+    splits says. Empty files add nothing.
     """
     lines = materialize(scanned)
     summary = ("count(*) AS n_lines", "max(slot) AS last", "min_by(line, slot) AS first_line")
-    splits = lines.groupBy(*_SPLIT).agg(*map(F.expr, summary)).toArrow()
-    splits = splits.sort_by([(name, "ascending") for name in _SPLIT])
-    offsets = pc.subtract(pc.cumulative_sum(splits["n_lines"]), splits["last"])
-    first_lines = splits["first_line"].take(pc.index_in(splits["file_name"], splits["file_name"]))
-    starts = splits.select(_SPLIT).append_column("offset", offsets)
-    starts = lines.sparkSession.createDataFrame(starts.append_column("first_line", first_lines))
+    splits = materialize(lines.groupBy(*_SPLIT).agg(*map(F.expr, summary)))
+    starts = materialize(
+        sum_before(splits.drop("first_line"), _SPLIT, "n_lines", "n_before")
+        .join(splits.where("split_start = 0").select("file_name", "first_line"), "file_name")
+        .selectExpr(*_SPLIT, "n_before + n_lines - last AS offset", "first_line")
+    )
     return lines.join(starts, _SPLIT).selectExpr(
         "slot + offset AS seq", "* EXCEPT (split_start, slot, offset)"
     )
