@@ -4,12 +4,16 @@ The symbols of many words lie in one flat array. Each round finds the rank of ne
 by binary search over the sorted pair keys, and merges the lowest-ranked pair of every word at once.
 A word leaves the array when it has nothing left to merge. See Sennrich, Haddow and Birch (2016),
 and Radford et al. (2019) for the byte-level form.
+
+A long word merges in many places at once. A pair can lose a symbol only to a token that grows from
+a pair of lower rank, so it is sure to merge if no such pair lies within the length of one token.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import sys
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -48,6 +52,7 @@ class BpeModel:
         pair_keys: `left * len(tokens) + right` for each merge, sorted, and then a sentinel.
         pair_ranks: the rank of the merge with each key.
         merged_ids: the id that the merge of each rank produces.
+        reach: the number of symbols beyond which one pair cannot keep another from merging.
     """
 
     tokens: pa.Array
@@ -56,6 +61,7 @@ class BpeModel:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    reach: int
 
     @classmethod
     def from_file(cls, path: str | Path) -> BpeModel:
@@ -79,7 +85,8 @@ class BpeModel:
         lefts, rights, merged = np.array(triples, np.int64).reshape(-1, 3).T
         keys = np.append(lefts * len(tokens) + rights, len(tokens) ** 2)
         ranks = np.argsort(keys).astype(np.int32)
-        return cls(tokens, added, symbol_ids, keys[ranks], ranks, merged.astype(np.int32))
+        reach = _reach(np.diff(Texts(tokens).offsets), lefts, rights, merged)
+        return cls(tokens, added, symbol_ids, keys[ranks], ranks, merged.astype(np.int32), reach)
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to `symbols`, given the ascending number of the word that each is in.
@@ -90,12 +97,10 @@ class BpeModel:
         ranks = self._ranks(symbols, words, np.arange(len(symbols)))
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
-            starts = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            lowest = np.minimum.reduceat(ranks, starts).repeat(np.diff(starts, append=len(words)))
-            staying = lowest != _NO_MERGE
+            due, staying = _due_pairs(ranks, words, self.reach)
             finished.append((symbols[~staying], words[~staying]))
 
-            lefts = _without_overlaps(np.flatnonzero(staying & (ranks == lowest)))
+            lefts = _without_overlaps(due, ranks)
             symbols[lefts] = self.merged_ids[ranks[lefts]]
             ranks[lefts] = -1
             staying[lefts + 1] = False
@@ -170,7 +175,7 @@ def encode_texts(docs: DataFrame, model: BpeModel) -> DataFrame:
 
     A null or empty text has no ids. Special strings in a text become their ids, and none is added.
     Every row is encoded by itself, without a shuffle, so an empty table stays empty. Texts of any
-    length are encoded whole; an unbroken word takes one round for each distinct merge in it.
+    length are encoded whole, and so are unbroken words, whose distant parts merge side by side.
     """
     encode = once_per_worker(docs.sparkSession, lambda: BpeEncoder(model))
     return docs.withColumn("ids", per_text(encode, "array<int>"))
@@ -220,7 +225,40 @@ def word_ends(texts: Texts) -> np.ndarray:
     return blanks & ~(np.roll(blanks, 1) | after_two | after_three)
 
 
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive positions, as in "aaaa", keep the first, the third and so on."""
-    run_starts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
-    return lefts[(lefts - run_starts) % 2 == 0]
+def _reach(lengths: np.ndarray, lefts: np.ndarray, rights: np.ndarray, merged: np.ndarray) -> int:
+    """The length of the longest merged token; unbounded if a merge outranks one of its parts."""
+    ranks, made_at = np.arange(len(merged)), np.full(len(lengths), -1)
+    np.maximum.at(made_at, merged, ranks)
+    in_order = (np.maximum(made_at[lefts], made_at[rights]) < ranks).all()
+    return int(lengths[merged].max(initial=1)) if in_order else sys.maxsize
+
+
+def _due_pairs(ranks: np.ndarray, words: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs that may merge now, and which symbols are in unfinished words.
+
+    Words are cut into segments at every multiple of `reach`. The lowest pairs of a segment are due
+    unless a neighbouring segment of the same word has a lower one.
+    """
+    opens_word = np.append(True, words[1:] != words[:-1])
+    opens_segment = opens_word.copy()
+    opens_segment[::reach] = True
+    starts = np.flatnonzero(opens_segment)
+    lengths, is_first = np.diff(starts, append=len(words)), opens_word[starts]
+
+    lowest = np.minimum.reduceat(ranks, starts)
+    unfinished = np.minimum.reduceat(lowest, np.flatnonzero(is_first)) != _NO_MERGE
+    later = np.flatnonzero(~is_first)
+    rise = lowest[later] - lowest[later - 1]
+    lowest[later[rise > 0]] = lowest[later[rise < 0] - 1] = -1
+    lowest[lowest == _NO_MERGE] = -1
+    due = np.flatnonzero(ranks == lowest.repeat(lengths))
+    return due, unfinished[np.cumsum(is_first) - 1].repeat(lengths)
+
+
+def _without_overlaps(due: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of pairs at consecutive positions, as in "aaaa", keep the first, the third and so on.
+
+    The whole run waits while its first pair is not due, as that may yet lose a symbol.
+    """
+    run_starts = np.maximum.accumulate(np.where(np.diff(due, prepend=-2) > 1, due, 0))
+    return due[((due - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[due])]

@@ -2,11 +2,16 @@
 
 import random
 from hashlib import sha256
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
+from cofilter.llm import bpe
 from cofilter.llm.bpe import BpeEncoder, BpeModel, decode_ids, encode_and_decode, encode_texts
 from cofilter.llm.corpus import tokenizer_file
 from cofilter.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, bpe_round_trip
@@ -47,6 +52,47 @@ def test_random_mixtures_of_white_space_letters_and_special_strings(model, libra
     assert BpeEncoder(model)(Texts(pa.array(texts))).to_pylist() == library_ids(library, texts)
 
 
+def made_up_tokenizer(folder, merges):
+    """The library's tokenizer with just these merges, and the model that is read from its file."""
+    tokens = dict.fromkeys([*sorted(ByteLevel.alphabet()), *map("".join, merges)])
+    library = Tokenizer(BPE({token: n for n, token in enumerate(tokens)}, merges))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    library.save(str(folder / "tokenizer.json"))
+    return library, BpeModel.from_file(folder / "tokenizer.json")
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_words_far_longer_than_any_token(tmp_path, seed):
+    draw, tokens, merges = random.Random(seed), list("abc"), []
+    while len(merges) < 25:
+        left, right = draw.choices(tokens, k=2)
+        if len(left + right) <= 3 + seed % 4 and left + right not in tokens:
+            tokens.append(left + right)
+            merges.append((left, right))
+    library, model = made_up_tokenizer(tmp_path, merges)
+    texts = noise(seed, [*tokens, "a" * 23, "b" * 16, "c" * 19, "ab" * 15], 200, 60)
+    assert model.reach <= 6
+    assert BpeEncoder(model)(Texts(pa.array(texts))).to_pylist() == library_ids(library, texts)
+
+
+def test_words_are_merged_as_a_whole_if_a_merge_outranks_its_parts(tmp_path):
+    library, model = made_up_tokenizer(tmp_path, [("ab", "c"), ("c", "c"), ("a", "b")])
+    texts = noise(1, list("abc"), 200, 200)
+    assert model.reach > 200
+    assert BpeEncoder(model)(Texts(pa.array(texts))).to_pylist() == library_ids(library, texts)
+
+
+def test_a_word_of_many_times_the_length_takes_hardly_more_rounds(model, library):
+    def n_rounds(length):
+        word = ["".join(random.Random(1).choices(ascii_lowercase, k=length))]
+        with patch.object(bpe, "_without_overlaps", wraps=bpe._without_overlaps) as step:
+            ids = BpeEncoder(model)(Texts(pa.array(word))).to_pylist()
+        assert ids == library_ids(library, word)
+        return step.call_count
+
+    assert n_rounds(64_000) < 1.3 * n_rounds(2000)
+
+
 def test_arbitrary_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(1)
     lists = [[draw.randrange(draw.choice([256, 50_300])) for _ in range(n)] for n in range(80)]
