@@ -23,7 +23,12 @@ from cofilter.plans.refresh import CurrentRatings
 from cofilter.plans.similar_pairs import compare_pair_files, find_similar_pairs_in_csv
 from cofilter.queries import all_queries, streams
 from cofilter.runtime.scratch import scratch_scope
-from cofilter.runtime.session import default_settings, local_settings, session_builder
+from cofilter.runtime.session import (
+    default_jvm_environment,
+    default_settings,
+    local_settings,
+    session_builder,
+)
 from cofilter.sources.outputs import SEPARATOR, write_table
 from cofilter.sources.rating_files import read_ratings_csv
 from cofilter.sources.text import read_lines
@@ -69,7 +74,7 @@ def _hybrid(spark: SparkSession, args: Namespace) -> Figures:
 
 def _train(spark: SparkSession, args: Namespace) -> Figures:
     """Train a model and save it as the next version in a folder."""
-    model = _TRAINERS[args.kind](read_ratings_csv(spark, args.train_csv))
+    model = _TRAINERS[args.kind](read_ratings_csv(spark, args.train_csv, ordered=False))
     return _model_size(model.save(args.model))
 
 
@@ -189,6 +194,7 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its scratch tables afterwards."""
     args = build_parser().parse_args(argv)
+    default_jvm_environment()
     spark = session_builder().getOrCreate()
     try:
         with default_settings(spark, local_settings(spark)), scratch_scope(spark):

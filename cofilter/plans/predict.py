@@ -21,7 +21,7 @@ from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
 from cofilter.operators.neighbor_scores import predict_from_lsh_neighbors
 from cofilter.runtime import files
 from cofilter.runtime.scratch import materialize
-from cofilter.runtime.session import concurrently
+from cofilter.runtime.session import concurrently, start_python_workers
 from cofilter.sources import outputs
 from cofilter.sources.catalog import read_catalog_json
 from cofilter.sources.rating_files import read_ratings_csv
@@ -177,11 +177,12 @@ def run_hybrid_on_files(
     """Run the hybrid predictor on a folder that holds the training CSV and the catalogue."""
     outputs.check_replaceable(spark, output)
     train_csv = files.only_match(spark, files.child(folder, TRAINING_FILE))
-    train, test, catalog = concurrently(
+    train, test, catalog, _ = concurrently(
         spark,
-        lambda: read_ratings_csv(spark, train_csv),
+        lambda: read_ratings_csv(spark, train_csv, ordered=False),
         lambda: read_ratings_csv(spark, test_csv),
-        lambda: read_catalog_json(spark, files.child(folder, CATALOG_FILE)),
+        lambda: materialize(read_catalog_json(spark, files.child(folder, CATALOG_FILE))),
+        lambda: start_python_workers(spark),
     )
     predictions = predict_hybrid(train, test, catalog, max_support)
     return publish_predictions(predictions, output, separator=separator)

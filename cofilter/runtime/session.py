@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,19 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a JVM that Python starts. Spark's own default of 1 GB is little for all cores of a machine,
+# and its regions are so small that every sort page would need some of its own.
+JVM_ENVIRONMENT = {
+    "SPARK_DRIVER_MEMORY": "4g",
+    "SPARK_SUBMIT_OPTS": "-XX:G1HeapRegionSize=16m -XX:+UseTransparentHugePages",
+}
+
+
+def default_jvm_environment() -> None:
+    """Set those variables of `JVM_ENVIRONMENT` that are unset. Spark's settings outrank them."""
+    for name, value in JVM_ENVIRONMENT.items():
+        os.environ.setdefault(name, value)
+
 
 def session_builder(app_name: str = "cofilter") -> SparkSession.Builder:
     """Return a session builder with the settings that the jobs run best with."""
@@ -58,6 +72,16 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def start_python_workers(spark: SparkSession) -> None:
+    """Have each core start the Python worker that later tasks reuse, which takes it seconds.
+
+    Run this `concurrently` with first steps that need no Python.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    idle = spark.range(cores, numPartitions=cores).mapInArrow(lambda batches: batches, "id long")
+    idle.write.format("noop").mode("append").save()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import PAIR, has_stars
 from cofilter.runtime.scratch import materialize
-from cofilter.sources.text import numbered, scan_lines
+from cofilter.sources.text import numbered, scan_lines, without_first_lines
 
 PADDING = " \t\r"
 STARS_PATTERN = r"\A[0-9]+([.][0-9]+)?\z"
@@ -89,13 +89,17 @@ def audit_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read training or test ratings from a CSV file or a folder of them, in file order.
+def read_ratings_csv(spark: SparkSession, path: str, ordered: bool = True) -> DataFrame:
+    """Read training or test ratings from a CSV file or a folder of them.
+
+    `seq` is the line number. A job that ignores the order, like a factor model, saves numbering the
+    lines with `ordered=False`, and gets a `seq` that only tells them apart.
 
     The stars may be absent, as in a file of pairs to score. Lines that spell out the column names
     are dropped wherever they stand, so exports with different headers may be concatenated.
     """
     parsed = _with_fields(scan_lines(spark, path)).drop("fields")
-    rows = numbered(parsed.withColumn("line", F.xxhash64("line")))
-    is_header = F.expr("line = first_line") | F.concat_ws(",", *PAIR).isin(*COLUMN_NAMES)
+    parsed = parsed.withColumn("line", F.xxhash64("line"))
+    rows = numbered(parsed).where("line != first_line") if ordered else without_first_lines(parsed)
+    is_header = F.concat_ws(",", *PAIR).isin(*COLUMN_NAMES)
     return rows.where(~is_header & ~F.col("is_blank")).select("seq", *PAIR, "stars")

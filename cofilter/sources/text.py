@@ -44,6 +44,17 @@ def numbered(scanned: DataFrame) -> DataFrame:
     )
 
 
+def without_first_lines(scanned: DataFrame) -> DataFrame:
+    """Store the scanned lines, and leave out the first of each file and its copies in that file.
+
+    This needs no running total, and so the added `seq` is unique but in no order.
+    """
+    lines = materialize(scanned).withColumnRenamed("slot", "seq")
+    openings = lines.where("split_start = 0").groupBy("file_name")
+    firsts = materialize(openings.agg(F.min_by("line", "seq").alias("line")))
+    return lines.join(firsts, firsts.columns, "left_anti")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a folder or a pattern as `seq` from 1, `file_name` and `line`."""
     return numbered(scan_lines(spark, path)).select("seq", "file_name", "line")

@@ -1,11 +1,13 @@
 """Scratch space and session handling."""
 
+import os
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from cofilter.runtime import scratch
-from cofilter.runtime.session import concurrently, default_settings
+from cofilter.runtime.session import concurrently, default_jvm_environment, default_settings
 
 
 def stand_in_session(master, settings):
@@ -44,6 +46,12 @@ def test_default_settings_yield_to_the_session(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_the_default_jvm_environment_yields_to_the_user():
+    with patch.dict(os.environ, {"SPARK_SUBMIT_OPTS": "-Xss2m"}, clear=True):
+        default_jvm_environment()
+        assert os.environ == {"SPARK_SUBMIT_OPTS": "-Xss2m", "SPARK_DRIVER_MEMORY": "4g"}
+
+
 def test_a_failing_step_fails_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
