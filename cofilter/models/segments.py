@@ -38,9 +38,9 @@ def segment_users(model: RatingModel, n_segments: int = N_SEGMENTS) -> Segments:
     clustered = users.withColumn("cluster", F.lit(0))
     if n_segments > 1 and model.settings.n_factors and not users.isEmpty():
         points = users.withColumn("features", array_to_vector("factors"))
-        k_means = KMeans(
-            k=n_segments, maxIter=MAX_STEPS, seed=model.settings.seed, predictionCol="cluster"
-        )
+        # Spark's block solver fails if it finds fewer than `k` distinct starting centres.
+        k_means = KMeans(k=n_segments, maxIter=MAX_STEPS, seed=model.settings.seed, solver="row")
+        k_means.setPredictionCol("cluster")
         clustered = materialize(k_means.fit(points).transform(points).drop("features"))
 
     components = range(model.settings.n_factors)

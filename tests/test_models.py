@@ -173,7 +173,7 @@ def test_folds_learn_nothing_from_each_other(spark):
         assert fold.rmse > fold.baseline_rmse
 
 
-@pytest.mark.parametrize("tastes", [[], [7.0], [5.0, 1.0, 3.0, 3.0, 1.0]])
+@pytest.mark.parametrize("tastes", [[], [7.0], [2.0] * 40, [5.0, 1.0, 3.0, 3.0, 1.0]])
 def test_fewer_tastes_than_segments(spark, tastes):
     rows = [(f"u{n}", 1, [taste] * 3) for n, taste in enumerate(tastes)]
     users = frame(spark, rows, "id string, n_ratings bigint, factors array<double>")
