@@ -29,6 +29,8 @@ def save_index(index: CoRatingIndex, path: str) -> None:
 def load_index(spark: SparkSession, path: str) -> CoRatingIndex:
     """Read the latest index that `save_index` published."""
     tables, facts = VersionedFolder(spark, path).fetch()
+    if "community" not in tables["profiles"].columns:
+        tables["profiles"] = tables["profiles"].selectExpr("*", "bigint(NULL) AS community")
     return CoRatingIndex(
         kind=facts["kind"],
         ids=RatedIds(tables["users"], tables["businesses"]),

@@ -2,7 +2,8 @@
 
 There are far more such paths than ratings, so they are never shuffled one by one. The peers of each
 via are packed into pages, the pages travel to the subject's partition, and the paths are unpacked
-there. A subject whose `load`, its number of paths, is too much for one task is split by peer.
+there. The subjects of one `community` share a partition, and a page travels there once for all of
+them. A subject whose `load`, its number of paths, is too much for one task is split by peer.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofilter.operators.communities import deal
 from cofilter.operators.tiling import MAX_TASKS, ROWS_PER_TASK, task_count
 from cofilter.runtime.scratch import materialize
-from cofilter.runtime.session import concurrently
 
 PAGE_PEERS = 1024
 MAX_BROADCAST_BYTES = 96 * 2**20
 MAX_SUBJECT_LOAD = ROWS_PER_TASK // 2
 
+_PAGE_HEAD = ("via", "via_support", "page")
+
+# These fields never exceed the number of ratings, so pages mostly need only four bytes for them.
+_COUNTS = ("peer", "peer_degree")
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -47,7 +53,7 @@ class PeerPages:
     """The peers of every via.
 
     Attributes:
-        table: `via`, `page`, and parallel arrays: `peers`, and likewise one for each further field.
+        table: `via`, `via_support`, `page`, and parallel arrays: `peers`, and one for each field.
         n_bytes: an upper bound on the size of the table in memory.
     """
 
@@ -56,46 +62,92 @@ class PeerPages:
 
     @classmethod
     def pack(cls, entries: DataFrame, vias: DataFrame) -> PeerPages:
-        """Pack rows of `via`, `via_support`, `peer` and further fields of eight bytes each.
+        """Pack rows of `via`, `via_support`, `peer`, `peer_degree` and further fields of doubles.
 
         `vias` has the support of every via as `n_ratings`.
         """
         fields = [name for name in entries.columns if name not in ("via", "via_support")]
         page = F.expr(f"pmod(xxhash64(peer), ceil(via_support / {PAGE_PEERS})) AS page")
+        words = vias.selectExpr(f"sum(n_ratings + 5 * ceil(n_ratings / {PAGE_PEERS}))")
+        n_words = words.first()[0] or 0
+        if n_words < 2**31:
+            entries = entries.withColumns({name: F.col(name).cast("int") for name in _COUNTS})
         pages = (
-            entries.groupBy("via", page)
+            entries.groupBy("via", "via_support", page)
             .agg(F.collect_list(F.struct(*fields)).alias("entries"))
-            .selectExpr("via", "page", *(f"entries.{name} AS {name}s" for name in fields))
+            .selectExpr(*_PAGE_HEAD, *(f"entries.{name} AS {name}s" for name in fields))
         )
-        words = vias.selectExpr(f"sum(n_ratings + 5 * ceil(n_ratings / {PAGE_PEERS}))")
-        table, (n_words,) = concurrently(vias.sparkSession, lambda: materialize(pages), words.first)
-        return cls(table, 8 * len(fields) * (n_words or 0))
+        return cls(materialize(pages), 8 * len(fields) * n_words)
 
     def is_small(self) -> bool:
         """Tell whether the pages are sure to fit into a broadcast."""
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
-    def walk(self, links: DataFrame, spread: Spread) -> DataFrame:
-        """Repeat links of `subject`, `load`, `via` and `via_support` for the via's other peers.
+    def entries(self, *page_columns: str) -> DataFrame:
+        """The rows that were packed, with further SQL expressions over their whole page."""
+        return self._unpacked(self.table.selectExpr("*", *page_columns))
+
+    def without(self, field: str) -> PeerPages:
+        """The same pages with one field less."""
+        n_fields = len(self._fields())
+        return PeerPages(self.table.drop(f"{field}s"), self.n_bytes // n_fields * (n_fields - 1))
+
+    def settle(self, subjects: DataFrame, spread: Spread) -> DataFrame:
+        """Add the `home` partition to stored subjects that have a `load` and a `community`."""
+        if self.is_small():
+            return subjects.withColumn("home", F.lit(0))
+        load = f"IF(load <= {MAX_SUBJECT_LOAD}, load, 0)"
+        dealt = deal(subjects, "subject", spread.tasks, load)
+        return materialize(dealt.withColumnRenamed("part", "home").drop("community"))
+
+    def walk(self, links: DataFrame, spread: Spread, *carried: str) -> DataFrame:
+        """Repeat the `subject`, `via` and `carried` columns of links for the via's other peers.
+
+        A link also has `via_support`, and the `load` and `home` of its settled subject. The result
+        is partitioned by `part`, which is the same for all rows of one subject and peer, so joins
+        and aggregations whose keys include it need no further shuffle.
+        """
+        own = ["subject", *carried]
+        if self.is_small():
+            paths = self._broadcast(links, spread)
+        else:
+            paths = self._shuffled(links, spread, own)
+        return paths.where("subject != peer").select("part", "via", *own, *self._fields())
+
+    def _shuffled(self, links: DataFrame, spread: Spread, own: list[str]) -> DataFrame:
+        """Unpack the `parcels` where they arrive."""
+        arrived = self.parcels(links, spread, own).repartitionById(spread.tasks, "part")
+        seated = arrived.selectExpr("*", "posexplode(own_subject) AS (seat, member)").selectExpr(
+            "part",
+            "via",
+            *(f"own_{name}[seat] AS {name}" for name in own),
+            *(f"{field}s" for field in self._fields()),
+        )
+        return self._unpacked(seated)
+
+    def parcels(self, links: DataFrame, spread: Spread, own: list[str]) -> DataFrame:
+        """What a walk ships: each page once to every `part` that needs it, with that part's links.
 
-        The result is partitioned by `part`, which is the same for all rows of one subject and peer,
-        so joins and aggregations whose keys include it need no further shuffle.
+        A heavy subject is a party of its own, with a negative number, and gets single peers.
         """
-        paths = self._broadcast(links, spread) if self.is_small() else self._shuffled(links, spread)
-        return paths.where("subject != peer")
-
-    def _shuffled(self, links: DataFrame, spread: Spread) -> DataFrame:
-        """Send whole pages to a light subject's partition, and single peers for a heavy one."""
-        page = F.expr(f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1))")
-        fetched = links.withColumn("page", page).join(self.table.hint("merge"), ["via", "page"])
-        light = fetched.where(f"load <= {MAX_SUBJECT_LOAD}").selectExpr("*", spread.part("subject"))
-        heavy = self._unpacked(fetched.where(f"load > {MAX_SUBJECT_LOAD}")).selectExpr(
-            *links.columns,
-            *(f"array({field}) AS {field}s" for field in self._fields()),
-            spread.part("subject", "peer"),
+        pages = f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1)) AS page"
+        party = f"IF(load <= {MAX_SUBJECT_LOAD}, home, -1 - subject) AS party"
+        parties = (
+            links.selectExpr("via", party, *own, pages)
+            .repartition("via", "page")
+            .groupBy("via", "page", "party")
+            .agg(F.collect_list(F.struct(*own)).alias("links"))
+        )
+        fetched = parties.join(self.table.hint("merge"), ["via", "page"]).selectExpr(
+            "*", "explode(IF(party < 0, sequence(1, size(peers)), array(0))) AS single"
+        )
+        scattered = f"pmod(xxhash64(party, get(peers, single - 1)), {spread.tasks})"
+        return fetched.selectExpr(
+            f"int(IF(party < 0, {scattered}, party)) AS part",
+            "via",
+            *(f"links.{name} AS own_{name}" for name in own),
+            *(f"IF(party < 0, slice({f}s, single, 1), {f}s) AS {f}s" for f in self._fields()),
         )
-        packed = light.drop("page").unionByName(heavy)
-        return self._unpacked(packed.repartitionById(spread.tasks, "part"))
 
     def _broadcast(self, links: DataFrame, spread: Spread) -> DataFrame:
         """Move only the links; a heavy subject's to several partitions that share its peers."""
@@ -105,14 +157,15 @@ class PeerPages:
             .selectExpr("*", f"{n_shares} AS n_shares", spread.part("subject", "share"))
             .repartitionById(spread.tasks, "part")
         )
-        peers = self._unpacked(placed.join(F.broadcast(self.table), "via"))
+        peers = self._unpacked(placed.join(F.broadcast(self.table.drop("via_support")), "via"))
         return peers.where("n_shares = 1 OR peer % n_shares = share")
 
     def _fields(self) -> list[str]:
-        return [name[:-1] for name in self.table.columns if name not in ("via", "page")]
+        return [name[:-1] for name in self.table.columns if name not in _PAGE_HEAD]
 
     def _unpacked(self, packed: DataFrame) -> DataFrame:
         entries = {f"{field}s": f"{field}s[slot] AS {field}" for field in self._fields()}
+        entries |= {f"{field}s": f"bigint({field}s[slot]) AS {field}" for field in _COUNTS}
         return packed.selectExpr("*", "posexplode(peers) AS (slot, entry)").selectExpr(
             *(entries.get(name, name) for name in packed.columns)
         )
