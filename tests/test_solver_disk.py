@@ -60,6 +60,14 @@ def test_a_vector_travels_to_few_blocks(spark, monkeypatch):
         assert n_sent < 1.5 * problem.ids(kind).count() and largest < 1.25 * 600
 
 
+def test_a_task_holds_about_a_quarter_of_a_million_ratings(spark):
+    ratings = spark.range(1_000_000).selectExpr(
+        "string(id DIV 8) AS user_id", "string(id % 50021) AS business_id", "4D AS stars"
+    )
+    for layouts in LeastSquares(ratings)._layouts.values():
+        assert layouts.selectExpr("max(length(stars)) / 8").first()[0] < 275_000
+
+
 def test_the_cleanup_setting_is_restored_and_a_choice_is_kept(spark):
     session = spark.newSession()
     with releasing_shuffles(session):
