@@ -60,6 +60,13 @@ def test_a_vector_travels_to_few_blocks(spark, monkeypatch):
         assert n_sent < 1.5 * problem.ids(kind).count() and largest < 1.25 * 600
 
 
+def test_large_towns_are_found_whole(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "MAX_BLOCK_RATINGS", 6000)
+    layouts = LeastSquares(ratings_frame(spark, town_ratings(25, 160, 60)))._layouts
+    n_sent = sum(layouts[kind].selectExpr("sum(length(sent)) / 4").first()[0] for kind in KINDS)
+    assert n_sent < 1.6 * 25 * (160 + 60)
+
+
 def test_a_task_holds_about_a_quarter_of_a_million_ratings(spark):
     ratings = spark.range(1_000_000).selectExpr(
         "string(id DIV 8) AS user_id", "string(id % 50021) AS business_id", "4D AS stars"
