@@ -21,7 +21,7 @@ from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
 from cofilter.operators.neighbor_scores import predict_from_lsh_neighbors
 from cofilter.runtime import files
 from cofilter.runtime.scratch import materialize
-from cofilter.runtime.session import concurrently, start_python_workers
+from cofilter.runtime.session import concurrently, releasing_shuffles, start_python_workers
 from cofilter.sources import outputs
 from cofilter.sources.catalog import read_catalog_json
 from cofilter.sources.rating_files import read_ratings_csv
@@ -121,13 +121,14 @@ def publish_predictions(
 ) -> PredictionRun:
     """Write the prediction file in test order, with its RMSE in a summary next to it."""
     spark = predictions.sparkSession
-    predictions = materialize(predictions)
-    evaluated = labelled(predictions if counts_fallbacks else predictions.where("NOT is_fallback"))
-    (n_evaluated, error), _ = concurrently(
-        spark,
-        evaluated.agg(F.count("*"), rmse()).first,
-        lambda: outputs.write_prediction_file(predictions, output, separator),
-    )
+    with releasing_shuffles(spark):
+        predictions = materialize(predictions)
+        evaluated = predictions if counts_fallbacks else predictions.where("NOT is_fallback")
+        (n_evaluated, error), _ = concurrently(
+            spark,
+            labelled(evaluated).agg(F.count("*"), rmse()).first,
+            lambda: outputs.write_prediction_file(predictions, output, separator),
+        )
     run = PredictionRun(predictions, n_evaluated, error)
     outputs.write_summary(spark, output, run.summary())
     log.info("Wrote %s, with RMSE %s over %d rows", output, error, n_evaluated)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cofilter.models import factors
+from cofilter.plans import predict
 from cofilter.runtime import scratch
 from tests.support import ratings_frame
 from tests.test_models import QUICK
@@ -19,6 +20,11 @@ def ratings(spark):
     return ratings_frame(spark, town_ratings(2))
 
 
+@pytest.fixture(scope="module")
+def model(ratings):
+    return factors.fit_factors(ratings, ONE_PASS)
+
+
 @pytest.fixture
 def left_behind(spark, monkeypatch):
     """Counts the scratch tables and the shuffle files that the test has made and not removed."""
@@ -36,3 +42,8 @@ def test_a_fit_leaves_only_its_two_tables(ratings, left_behind):
     fitted = factors.fit_factors(ratings, ONE_PASS)
     assert left_behind() == (2, 0)
     assert len(fitted.export().collect()) == 60
+
+
+def test_publishing_frees_the_shuffles_of_scoring(model, ratings, tmp_path, left_behind):
+    run = predict.publish_predictions(model.predict(ratings), str(tmp_path / "out"))
+    assert left_behind() == (1, 0) and run.n_evaluated == 240
