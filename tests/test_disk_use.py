@@ -47,3 +47,9 @@ def test_a_fit_leaves_only_its_two_tables(ratings, left_behind):
 def test_publishing_frees_the_shuffles_of_scoring(model, ratings, tmp_path, left_behind):
     run = predict.publish_predictions(model.predict(ratings), str(tmp_path / "out"))
     assert left_behind() == (1, 0) and run.n_evaluated == 240
+
+
+def test_folding_in_leaves_only_the_new_users(spark, model, left_behind):
+    extended = factors.fold_in_users(model, ratings_frame(spark, [("new", "b0_0", 5.0)]))
+    assert left_behind() == (1, 0)
+    assert len(extended.users.collect()) == 41
