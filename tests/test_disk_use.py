@@ -53,3 +53,9 @@ def test_folding_in_leaves_only_the_new_users(spark, model, left_behind):
     extended = factors.fold_in_users(model, ratings_frame(spark, [("new", "b0_0", 5.0)]))
     assert left_behind() == (1, 0)
     assert len(extended.users.collect()) == 41
+
+
+def test_further_training_leaves_only_the_new_model(model, ratings, left_behind):
+    refreshed = factors.continue_training(model, ratings, passes=1)
+    assert left_behind() == (2, 0)
+    assert len(refreshed.export().collect()) == 60
