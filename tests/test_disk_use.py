@@ -1,12 +1,14 @@
 """Jobs hold only what they still need on disk. All ratings and vectors are made up."""
 
+import threading
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from cofilter.models import factors
+from cofilter.models import factors, least_squares
 from cofilter.plans import predict
+from cofilter.queries.accuracy import predict_all_cases
 from cofilter.runtime import scratch
 from tests.support import ratings_frame
 from tests.test_models import QUICK
@@ -59,3 +61,17 @@ def test_further_training_leaves_only_the_new_model(model, ratings, left_behind)
     refreshed = factors.continue_training(model, ratings, passes=1)
     assert left_behind() == (2, 0)
     assert len(refreshed.export().collect()) == 60
+
+
+def test_large_cases_take_turns_and_keep_no_tables(spark, awkward_dir, left_behind, monkeypatch):
+    threads = set()
+
+    def constant(train, test):
+        threads.add(threading.current_thread())
+        return test.selectExpr("*", "3D AS prediction")
+
+    monkeypatch.setattr(least_squares, "BLOCKS_PER_CORE", 0)
+    monkeypatch.setattr(predict, "CASES", dict.fromkeys((1, 2), predict.Case("three", constant)))
+    report = predict_all_cases(spark, awkward_dir)
+    assert left_behind()[0] == 0 and len(threads) == 1
+    assert [row.n_written > 0 for row in report.collect()] == [True, True]
