@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from cofilter.models import factors, least_squares
+from cofilter.models import factors, least_squares, retrieval
+from cofilter.models.inverted_file import InvertedFile
+from cofilter.operators import tiling
 from cofilter.plans import predict
 from cofilter.queries.accuracy import predict_all_cases
 from cofilter.runtime import scratch
-from tests.support import ratings_frame
+from tests.support import assert_same_rows, ratings_frame
 from tests.test_models import QUICK
 from tests.test_solver_disk import shuffle_files, town_ratings
 
@@ -40,6 +42,11 @@ def left_behind(spark, monkeypatch):
     return lambda: (sum(map(Path.exists, tables)), len(shuffle_files(spark) - earlier))
 
 
+def force_two_slices(monkeypatch):
+    monkeypatch.setattr(tiling, "SLICE_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(tiling, "MAX_SLICES", 2)
+
+
 def test_a_fit_leaves_only_its_two_tables(ratings, left_behind):
     fitted = factors.fit_factors(ratings, ONE_PASS)
     assert left_behind() == (2, 0)
@@ -75,3 +82,17 @@ def test_large_cases_take_turns_and_keep_no_tables(spark, awkward_dir, left_behi
     report = predict_all_cases(spark, awkward_dir)
     assert left_behind()[0] == 0 and len(threads) == 1
     assert [row.n_written > 0 for row in report.collect()] == [True, True]
+
+
+def test_users_get_the_same_recommendations_slice_by_slice(model, ratings, monkeypatch):
+    expected = retrieval.recommend(model, ratings).toArrow()
+    estimate, sizes = InvertedFile.estimate, []
+
+    def counting(index, probes):
+        sizes.append(probes.count())
+        return estimate(index, probes)
+
+    force_two_slices(monkeypatch)
+    monkeypatch.setattr(InvertedFile, "estimate", counting)
+    assert_same_rows(retrieval.recommend(model, ratings).toArrow(), expected)
+    assert max(sizes) < sum(sizes) == 40
