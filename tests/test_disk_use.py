@@ -4,15 +4,16 @@ import threading
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from cofilter.models import factors, least_squares, retrieval
+from cofilter.models import factors, least_squares, neighbor_graph, retrieval
 from cofilter.models.inverted_file import InvertedFile
 from cofilter.operators import tiling
 from cofilter.plans import predict
 from cofilter.queries.accuracy import predict_all_cases
 from cofilter.runtime import scratch
-from tests.support import assert_same_rows, ratings_frame
+from tests.support import assert_same_rows, frame, ratings_frame
 from tests.test_models import QUICK
 from tests.test_solver_disk import shuffle_files, town_ratings
 
@@ -96,3 +97,15 @@ def test_users_get_the_same_recommendations_slice_by_slice(model, ratings, monke
     monkeypatch.setattr(InvertedFile, "estimate", counting)
     assert_same_rows(retrieval.recommend(model, ratings).toArrow(), expected)
     assert max(sizes) < sum(sizes) == 40
+
+
+def test_rooms_find_the_same_links_slice_by_slice(spark, monkeypatch):
+    units = np.random.default_rng(5).normal(size=(120, 6))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    nodes = frame(spark, enumerate(units.tolist()), "node bigint, vector array<double>")
+    monkeypatch.setattr(neighbor_graph, "SEATS_PER_GROUP", 50)
+    graph = neighbor_graph.NeighborGraph.of(nodes, degree=3)
+    expected, earlier = graph.refined().links.toArrow(), shuffle_files(spark)
+    force_two_slices(monkeypatch)
+    assert_same_rows(graph.refined().links.toArrow(), expected)
+    assert shuffle_files(spark) <= earlier
