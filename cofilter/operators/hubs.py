@@ -58,6 +58,14 @@ class Hubs:
         cases = " ".join(f"WHEN {key} THEN {name}" for key, name in zip(self.keys, self.columns()))
         return f"CASE {column} {cases} END"
 
+    def peer_has_any(self, mask: str) -> str:
+        """True where the peer has one of the hubs in `mask`."""
+        tests = (
+            f"(({mask} & {1 << n}) != 0 AND {name} IS NOT NULL)"
+            for n, name in enumerate(self.columns("peer_"))
+        )
+        return f"({' OR '.join(tests) or 'false'})"
+
     def largest(self) -> str:
         """The largest absolute value among the hub columns."""
         return f"greatest(0D, {', '.join(f'abs({name})' for name in self.columns())})"

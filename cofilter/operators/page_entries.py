@@ -19,10 +19,15 @@ def page_entries(rows: DataFrame, ids: RatedIds, kind: str, hubs: Hubs) -> DataF
     """One row per rated pair: `via`, `via_support`, and the id of `kind` as a `peer`.
 
     A peer has its current `peer_rating`, that as a `peer_value`, its degree and its hub columns.
+    Its `peer_id` is its `name` in the shortened `ids`.
     """
     own_id, via_id = f"{kind}_id", f"{opposite(kind)}_id"
     peers = ids.side(kind).selectExpr(
-        f"id AS {own_id}", "idx AS peer", "mean_stars", f"ceil(n_ratings / {SHARD_RATINGS}) shards"
+        f"id AS {own_id}",
+        "idx AS peer",
+        "name AS peer_id",
+        "mean_stars",
+        f"ceil(n_ratings / {SHARD_RATINGS}) AS shards",
     )
     vias = ids.side(opposite(kind)).selectExpr(
         f"id AS {via_id}", "idx AS via", "n_ratings AS via_support"
@@ -53,6 +58,7 @@ def page_entries(rows: DataFrame, ids: RatedIds, kind: str, hubs: Hubs) -> DataF
     entries = cells.select(
         via_id,
         "peer",
+        "peer_id",
         _value("stars").alias("peer_value"),
         F.col("degree").alias("peer_degree"),
         *(_value(name).alias(f"peer_{name}") for name in hubs.columns()),

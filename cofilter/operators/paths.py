@@ -62,9 +62,9 @@ class PeerPages:
 
     @classmethod
     def pack(cls, entries: DataFrame, vias: DataFrame) -> PeerPages:
-        """Pack rows of `via`, `via_support`, `peer`, `peer_degree` and further fields of doubles.
+        """Pack rows of `via`, `via_support`, `peer`, `peer_degree` and further fields.
 
-        `vias` has the support of every via as `n_ratings`.
+        `vias` has the support of every via as `n_ratings`. `n_bytes` leaves out any text.
         """
         fields = [name for name in entries.columns if name not in ("via", "via_support")]
         page = F.expr(f"pmod(xxhash64(peer), ceil(via_support / {PAGE_PEERS})) AS page")

@@ -15,7 +15,7 @@ from cofilter.operators.neighbor_scores import neighbor_scores
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.predict import predict_by_items, run_case
 from cofilter.runtime.scratch import scratch_path
-from cofilter.runtime.session import concurrently
+from cofilter.runtime.session import concurrently, releasing_shuffles
 from cofilter.sources.outputs import write_table
 from cofilter.sources.tables import read_catalog, read_split, read_train
 
@@ -94,7 +94,9 @@ def business_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights between users that predicting the test pairs takes."""
     train, test = read_split(spark, data_dir)
-    return collaborative.needed_weights(CoRatingIndex.of(train, USER), test)
+    with releasing_shuffles(spark):
+        index = CoRatingIndex.of(train, USER, named=True)
+    return collaborative.needed_weights(index, test)
 
 
 def top_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
