@@ -87,7 +87,7 @@ def item_cf_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the weight of every two businesses that have a rater in common."""
-    index = CoRatingIndex.of(read_train(spark, data_dir), BUSINESS)
+    index = CoRatingIndex.of(read_train(spark, data_dir), BUSINESS, named=True)
     return save_weights(index, scratch_path(spark, "weights"))
 
 

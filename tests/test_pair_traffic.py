@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cofilter.operators import hubs, paths
 from cofilter.queries import neighborhood, neighborhood_sql
@@ -25,9 +26,28 @@ def shuffled(rows):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The columns of each shuffle behind the tables that are written from now on."""
+    write, found = DataFrameWriter.parquet, []
+
+    def noting(writer, path, **options):
+        found.extend(shuffled(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return found
+
+
 def test_needed_weights_are_never_shuffled(large, awkward_dir, monkeypatch):
     monkeypatch.setattr(hubs, "MAX_HUBS", 2)
     monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 20)
     weights = neighborhood.user_pair_weights(large, awkward_dir)
     assert shuffled(weights) and "weight" not in set().union(*shuffled(weights))
     assert_same_rows(weights.toArrow(), run_sql(awkward_dir, neighborhood_sql.USER_PAIR_WEIGHTS))
+
+
+def test_stored_weights_are_never_shuffled(large, awkward_dir, shuffles):
+    weights = neighborhood.business_pair_weights(large, awkward_dir).toArrow()
+    assert shuffles and "weight" not in set().union(*shuffles)
+    assert_same_rows(weights, run_sql(awkward_dir, neighborhood_sql.BUSINESS_PAIR_WEIGHTS))
