@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cofilter.functions.ratings import BUSINESS, USER, opposite
 from cofilter.functions.scores import NEUTRAL_STARS
 from cofilter.models.rating_model import BIASES_ONLY, RatingModel, Settings
+from cofilter.operators.ids import RatedIds
 from cofilter.operators.ratings import usable
 from cofilter.runtime.scratch import materialize
 
@@ -17,14 +18,19 @@ def overall_mean(rows: DataFrame) -> float:
     return rows.agg(F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))).first()[0]
 
 
-def fit_biases(ratings: DataFrame, settings: Settings = BIASES_ONLY) -> RatingModel:
+def fit_biases(
+    ratings: DataFrame, settings: Settings = BIASES_ONLY, ids: RatedIds | None = None
+) -> RatingModel:
     """Fit regularised offsets from the overall mean, starting from zero.
 
     Each pass sets every business's bias, and then every user's, to its best value given the other
-    side: the mean of what is left of its ratings, divided by `1 + regularization`.
+    side: the mean of what is left of its ratings, divided by `1 + regularization`. If the `ids` of
+    the usable ratings are at hand, the passes shuffle short keys in place of the strings.
     """
     rows = usable(ratings)
     mean = overall_mean(rows)
+    if ids:
+        rows, ids = ids.shortened(rows)
 
     def best_biases(kind: str, others: DataFrame | None) -> DataFrame:
         other_id = f"{opposite(kind)}_id"
@@ -43,4 +49,10 @@ def fit_biases(ratings: DataFrame, settings: Settings = BIASES_ONLY) -> RatingMo
     for _ in range(settings.passes):
         businesses = best_biases(BUSINESS, users)
         users = best_biases(USER, businesses)
+    if ids:
+        users, businesses = (
+            side.join(keys.select("id", "name"), "id").withColumn("id", F.col("name")).drop("name")
+            for side, keys in ((users, ids.users), (businesses, ids.businesses))
+        )
+        users, businesses = materialize(users), materialize(businesses)
     return RatingModel(settings, mean, users, businesses)

@@ -34,11 +34,11 @@ def compare_neighborhood_predictors(train: DataFrame, test: DataFrame, output: s
 
 def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
     """Fit and save a blend on the test rows with even `seq`, and measure it on the others."""
-    rows = labelled(test)
+    rows, ids = labelled(test), RatedIds.of(usable(train))
     predictions, by_biases = concurrently(
         train.sparkSession,
-        partial(_by_agreement, train, rows),
-        partial(predict_by_biases, train, rows),
+        partial(_by_agreement, train, rows, ids),
+        partial(predict_by_biases, train, rows, ids),
     )
     predictions["bias_baseline"] = by_biases
     for name, predicted in predictions.items():
@@ -48,8 +48,10 @@ def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
     return blend.report(rows.where("pmod(seq, 2) = 1"))
 
 
-def _by_agreement(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
-    ids = RatedIds.of(usable(train))
+def _by_agreement(
+    train: DataFrame, test: DataFrame, ids: RatedIds | None = None
+) -> dict[str, DataFrame]:
+    ids = ids or RatedIds.of(usable(train))
 
     def predict(kind: str) -> DataFrame:
         return collaborative.predict(CoRatingIndex.of(train, kind, ids), test)

@@ -18,6 +18,7 @@ from cofilter.operators import collaborative
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.evaluation import labelled, rmse
 from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
+from cofilter.operators.ids import RatedIds
 from cofilter.operators.neighbor_scores import predict_from_lsh_neighbors
 from cofilter.runtime import files
 from cofilter.runtime.scratch import materialize
@@ -48,9 +49,9 @@ def predict_by_items(train: DataFrame, test: DataFrame) -> DataFrame:
     return collaborative.predict(CoRatingIndex.of(train, BUSINESS), test)
 
 
-def predict_by_biases(train: DataFrame, test: DataFrame) -> DataFrame:
+def predict_by_biases(train: DataFrame, test: DataFrame, ids: RatedIds | None = None) -> DataFrame:
     """Predict from the overall mean and the two biases; a fallback row lacks at least one."""
-    scored = fit_biases(train).predict(test)
+    scored = fit_biases(train, ids=ids).predict(test)
     return scored.withColumn("is_fallback", F.expr("known != 'both'")).drop("known")
 
 

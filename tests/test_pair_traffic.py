@@ -1,13 +1,18 @@
 """Compared pairs stay where they are formed, and little else travels. All ratings are made up."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cofilter.models.biases import fit_biases
+from cofilter.models.rating_model import BIASES_ONLY
 from cofilter.operators import hubs, paths
+from cofilter.operators.ids import RatedIds
 from cofilter.queries import neighborhood, neighborhood_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, ratings_frame, run_sql
+from tests.test_solver_disk import town_ratings
 
 
 @pytest.fixture
@@ -51,3 +56,9 @@ def test_stored_weights_are_never_shuffled(large, awkward_dir, shuffles):
     weights = neighborhood.business_pair_weights(large, awkward_dir).toArrow()
     assert shuffles and "weight" not in set().union(*shuffles)
     assert_same_rows(weights, run_sql(awkward_dir, neighborhood_sql.BUSINESS_PAIR_WEIGHTS))
+
+
+def test_biases_fitted_on_short_keys_are_the_same(spark):
+    ratings, settings = ratings_frame(spark, town_ratings(2)), replace(BIASES_ONLY, passes=1)
+    on_keys = fit_biases(ratings, settings, RatedIds.of(ratings))
+    assert_same_rows(on_keys.export().toArrow(), fit_biases(ratings, settings).export().toArrow())
