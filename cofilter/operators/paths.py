@@ -8,6 +8,7 @@ them. A subject whose `load`, its number of paths, is too much for one task is s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -100,6 +101,16 @@ class PeerPages:
         dealt = deal(subjects, "subject", spread.tasks, load)
         return materialize(dealt.withColumnRenamed("part", "home").drop("community"))
 
+    def lightened(self, links: DataFrame, *carried: str) -> DataFrame:
+        """For subjects that are peers of their via, blank what its only page holds about them.
+
+        A `walk` fills those `carried` columns in again where the page arrives.
+        """
+        held = [] if self.is_small() else self._held(carried)
+        return links.withColumns(
+            {name: F.expr(f"IF(via_support > {PAGE_PEERS}, {name}, NULL)") for name in held}
+        )
+
     def walk(self, links: DataFrame, spread: Spread, *carried: str) -> DataFrame:
         """Repeat the `subject`, `via` and `carried` columns of links for the via's other peers.
 
@@ -117,10 +128,14 @@ class PeerPages:
     def _shuffled(self, links: DataFrame, spread: Spread, own: list[str]) -> DataFrame:
         """Unpack the `parcels` where they arrive."""
         arrived = self.parcels(links, spread, own).repartitionById(spread.tasks, "part")
+        values = {name: f"own_{name}[seat]" for name in own}
+        for name in self._held(own):
+            in_page = f"get(peer_{name}s, int(array_position(peers, member)) - 1)"
+            values[name] = f"coalesce({values[name]}, {in_page})"
         seated = arrived.selectExpr("*", "posexplode(own_subject) AS (seat, member)").selectExpr(
             "part",
             "via",
-            *(f"own_{name}[seat] AS {name}" for name in own),
+            *(f"{value} AS {name}" for name, value in values.items()),
             *(f"{field}s" for field in self._fields()),
         )
         return self._unpacked(seated)
@@ -163,6 +178,10 @@ class PeerPages:
     def _fields(self) -> list[str]:
         return [name[:-1] for name in self.table.columns if name not in _PAGE_HEAD]
 
+    def _held(self, columns: Sequence[str]) -> list[str]:
+        """Those of a subject's columns that the pages have for every peer."""
+        return [name for name in columns if f"peer_{name}" in self._fields()]
+
     def _unpacked(self, packed: DataFrame) -> DataFrame:
         entries = {f"{field}s": f"{field}s[slot] AS {field}" for field in self._fields()}
         entries |= {f"{field}s": f"bigint({field}s[slot]) AS {field}" for field in _COUNTS}

@@ -6,9 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cofilter.functions.ratings import USER
 from cofilter.models.biases import fit_biases
 from cofilter.models.rating_model import BIASES_ONLY
 from cofilter.operators import hubs, paths
+from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import RatedIds
 from cofilter.queries import neighborhood, neighborhood_sql
 from tests.support import assert_same_rows, ratings_frame, run_sql
@@ -62,3 +64,17 @@ def test_biases_fitted_on_short_keys_are_the_same(spark):
     ratings, settings = ratings_frame(spark, town_ratings(2)), replace(BIASES_ONLY, passes=1)
     on_keys = fit_biases(ratings, settings, RatedIds.of(ratings))
     assert_same_rows(on_keys.export().toArrow(), fit_biases(ratings, settings).export().toArrow())
+
+
+def test_a_value_travels_only_in_its_page(spark, monkeypatch):
+    index = CoRatingIndex.of(ratings_frame(spark, town_ratings(2)), USER)
+    expected, parcels, sent = index.pairs().toArrow(), paths.PeerPages.parcels, []
+
+    def counting(pages, links, *arguments):
+        sent.extend(links.selectExpr("count(*)", "count(value)", "count(degree)").first())
+        return parcels(pages, links, *arguments)
+
+    monkeypatch.setattr(paths, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(paths.PeerPages, "parcels", counting)
+    assert_same_rows(index.pairs().toArrow(), expected)
+    assert sent == [240, 0, 0]
