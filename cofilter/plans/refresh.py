@@ -86,7 +86,7 @@ class ItemPredictions:
         hardly any pair could be spared.
         """
         stored = self.table.read().withColumnRenamed("prediction", "stored")
-        predicted = predict_by_items(materialize(followed_by_feed(train, feed)), stored)
+        predicted = predict_by_items(followed_by_feed(train, feed), stored)
         self.table.upsert(predicted.where(f"abs(prediction - stored) > {NOISE}"))
 
 

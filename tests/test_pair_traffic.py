@@ -12,7 +12,9 @@ from cofilter.models.rating_model import BIASES_ONLY
 from cofilter.operators import hubs, paths
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import RatedIds
+from cofilter.operators.ratings import followed_by_feed
 from cofilter.queries import neighborhood, neighborhood_sql
+from cofilter.sources.tables import read_table, read_train
 from tests.support import assert_same_rows, ratings_frame, run_sql
 from tests.test_solver_disk import town_ratings
 
@@ -78,3 +80,8 @@ def test_a_value_travels_only_in_its_page(spark, monkeypatch):
     monkeypatch.setattr(paths.PeerPages, "parcels", counting)
     assert_same_rows(index.pairs().toArrow(), expected)
     assert sent == [240, 0, 0]
+
+
+def test_ratings_with_the_feed_are_read_without_a_shuffle(spark, awkward_dir):
+    feed = read_table(spark, awkward_dir, "rating_feed")
+    assert not shuffled(followed_by_feed(read_train(spark, awkward_dir), feed))
