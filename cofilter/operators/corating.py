@@ -99,8 +99,11 @@ class CoRatingIndex:
         return cls(kind, ids, hubs, cells, materialize(profiles), pages)
 
     def restricted_to(self, pairs: DataFrame) -> CoRatingIndex:
-        """The part of a large index that a few pairs need, so that the rest is never shuffled."""
-        if self.pages.is_small():
+        """The part of a large index that a few pairs need, so that the rest is never shuffled.
+
+        Pairs that outnumber the subjects need too much of it for a copy to pay.
+        """
+        if self.pages.is_small() or pairs.count() > self.profiles.count():
             return self
         ids = RatedIds(
             narrowed(self.ids.users, "id", pairs.select("user_id")),

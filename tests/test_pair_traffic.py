@@ -85,3 +85,9 @@ def test_a_value_travels_only_in_its_page(spark, monkeypatch):
 def test_ratings_with_the_feed_are_read_without_a_shuffle(spark, awkward_dir):
     feed = read_table(spark, awkward_dir, "rating_feed")
     assert not shuffled(followed_by_feed(read_train(spark, awkward_dir), feed))
+
+
+def test_a_large_batch_reads_the_index_without_copying_it(large):
+    ratings = ratings_frame(large, town_ratings(2))
+    index = CoRatingIndex.of(ratings, USER)
+    assert index.restricted_to(ratings) is index
