@@ -13,7 +13,7 @@ from cofilter.operators import hubs, paths
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import RatedIds
 from cofilter.operators.ratings import followed_by_feed
-from cofilter.queries import neighborhood, neighborhood_sql
+from cofilter.queries import accuracy, accuracy_sql, neighborhood, neighborhood_sql
 from cofilter.sources.tables import read_table, read_train
 from tests.support import assert_same_rows, ratings_frame, run_sql
 from tests.test_solver_disk import town_ratings
@@ -91,3 +91,9 @@ def test_a_large_batch_reads_the_index_without_copying_it(large):
     ratings = ratings_frame(large, town_ratings(2))
     index = CoRatingIndex.of(ratings, USER)
     assert index.restricted_to(ratings) is index
+
+
+def test_errors_by_support_count_the_ratings_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr("cofilter.operators.ratings.stats_tables")
+    expected = run_sql(awkward_dir, accuracy_sql.ERROR_BY_SUPPORT)
+    assert_same_rows(accuracy.error_by_support(spark, awkward_dir).toArrow(), expected)
