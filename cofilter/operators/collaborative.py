@@ -28,7 +28,7 @@ from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
 from cofilter.operators.reports import stacked
 from cofilter.operators.shortlists import MostAgreeing, Shortlist
-from cofilter.operators.strongest import contributions, strongest, strongest_with_hubs
+from cofilter.operators.strongest import contenders, contributions, strongest, strongest_with_hubs
 from cofilter.operators.votes import TALLY, add_up, tally_directions, vote
 from cofilter.runtime.scratch import materialize
 from cofilter.runtime.session import concurrently
@@ -91,14 +91,15 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
     """
     requests = index.requests(pairs)
     columns = [*_REQUEST, "peer", "peer_value", "weight"]
-    ordinary = materialize(index.ordinary_neighbors(requests).where("weight != 0").select(columns))
+    ordinary = materialize(contenders(index.ordinary_votes(requests), k))
+    listed = ordinary.where("peer IS NOT NULL").select(columns)
     if index.hubs:
         linked = materialize(index.hub_neighbors(requests, None))
         tallies = _tally_all(index, requests, lambda: ordinary, lambda: linked)
-        known = contributions(ordinary.union(linked.select(columns)).join(tallies, _REQUEST))
+        known = contributions(listed.union(linked.select(columns)).join(tallies, _REQUEST))
         reasons = strongest_with_hubs(index, tallies, known, linked, k)
     else:
-        reasons = strongest(contributions(ordinary.join(_tally(ordinary), _REQUEST)), k)
+        reasons = strongest(contributions(listed.join(_tally(ordinary), _REQUEST)), k)
     reasons = decode_column(reasons, index.ids.side(index.kind), "peer", "neighbor_id")
     explained = index.locate(pairs).join(materialize(reasons), _REQUEST)
     return explained.select(*pairs.columns, "rank_no", "neighbor_id", "weight", "contribution")

@@ -178,6 +178,11 @@ class CoRatingIndex:
             "subject", "via", "peer", "peer_value", "n_common", "weight", "degree", "peer_degree"
         )
 
+    def ordinary_votes(self, requests: DataFrame) -> DataFrame:
+        """Those of the `ordinary_neighbors` that have a weight, still partitioned by `part`."""
+        found = self._ordinary_neighbors(requests, self.profiles, "via_support")
+        return found.where("weight != 0").select("part", *LINK, "peer", "peer_value", "weight")
+
     def hub_neighbors(self, requests: DataFrame, shortlist: Shortlist | None) -> DataFrame:
         """The `neighbors` of those requests whose via is a hub, with both sides' hub columns.
 

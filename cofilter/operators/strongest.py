@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofilter.functions.scores import ranking_key
@@ -37,6 +37,27 @@ def contributions(neighbors: DataFrame) -> DataFrame:
     return shares.withColumn("strength", ranking_key(F.abs("contribution")))
 
 
+def contenders(votes: DataFrame, k: int) -> DataFrame:
+    """Thin the `ordinary_votes` of each `part` out to those that may be among the `k` strongest.
+
+    The others become one row without a `peer`, whose weight keeps the request's mass. That mass
+    is at most `via_support`, which bounds how far apart two pulls can be that round alike.
+    """
+    pull, in_part = F.expr("abs(weight * peer_value)"), ["part", *_REQUEST]
+    so_far = Window.partitionBy(*in_part).orderBy(pull.desc())
+    bar = F.nth_value(pull, max(k, 1)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    is_beaten = ranking_key((bar - pull) / F.col("via_support")) > 1
+    return (
+        votes.withColumn("peer", F.when(is_beaten, None).otherwise(F.col("peer")))
+        .groupBy(*in_part, "peer")
+        .agg(
+            F.max("peer_value").alias("peer_value"),
+            F.expr("sum(IF(peer IS NULL, abs(weight), weight)) AS weight"),
+        )
+        .drop("part")
+    )
+
+
 def strongest(shares: DataFrame, k: int) -> DataFrame:
     """The `k` largest `contributions` of each request, with their `rank_no`; ties by `peer`."""
     return top_k(shares, _REQUEST, [F.desc("strength"), "peer"], k)

@@ -13,9 +13,10 @@ from cofilter.operators import hubs, paths
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import RatedIds
 from cofilter.operators.ratings import followed_by_feed
+from cofilter.operators.strongest import contenders
 from cofilter.queries import accuracy, accuracy_sql, neighborhood, neighborhood_sql
 from cofilter.sources.tables import read_table, read_train
-from tests.support import assert_same_rows, ratings_frame, run_sql
+from tests.support import assert_same_rows, frame, ratings_frame, run_sql
 from tests.test_solver_disk import town_ratings
 
 
@@ -97,3 +98,12 @@ def test_errors_by_support_count_the_ratings_once(spark, awkward_dir, monkeypatc
     monkeypatch.delattr("cofilter.operators.ratings.stats_tables")
     expected = run_sql(awkward_dir, accuracy_sql.ERROR_BY_SUPPORT)
     assert_same_rows(accuracy.error_by_support(spark, awkward_dir).toArrow(), expected)
+
+
+def test_beaten_votes_leave_only_their_mass_and_near_ties_stay(spark):
+    weights = {1: 0.5 - 1e-11, 2: -0.9, 3: 0.5, 4: -0.25, 5: 0.125}
+    votes = frame(spark, weights.items(), "peer bigint, weight double").selectExpr(
+        "*", "0 AS part", "7 AS subject", "8 AS via", "6 AS via_support", "1D AS peer_value"
+    )
+    expected = [(1, weights[1]), (2, -0.9), (3, 0.5), (None, 0.375)]
+    assert_same_rows(contenders(votes, 2).select("peer", "weight"), expected)
