@@ -19,7 +19,7 @@ def page_entries(rows: DataFrame, ids: RatedIds, kind: str, hubs: Hubs) -> DataF
     """One row per rated pair: `via`, `via_support`, and the id of `kind` as a `peer`.
 
     A peer has its current `peer_rating`, that as a `peer_value`, its degree and its hub columns.
-    Its `peer_id` is its `name` in the shortened `ids`.
+    Its `peer_id` is its `name` in the shortened `ids`. The rows were last joined on `via_key`.
     """
     own_id, via_id = f"{kind}_id", f"{opposite(kind)}_id"
     peers = ids.side(kind).selectExpr(
@@ -64,7 +64,7 @@ def page_entries(rows: DataFrame, ids: RatedIds, kind: str, hubs: Hubs) -> DataF
         *(_value(name).alias(f"peer_{name}") for name in hubs.columns()),
         F.col("stars").alias("peer_rating"),
     )
-    return entries.join(vias, via_id).drop(via_id)
+    return entries.join(vias, via_id).withColumnRenamed(via_id, "via_key")
 
 
 def _value(stars: str) -> Column:

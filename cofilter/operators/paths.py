@@ -22,6 +22,9 @@ PAGE_PEERS = 1024
 MAX_BROADCAST_BYTES = 96 * 2**20
 MAX_SUBJECT_LOAD = ROWS_PER_TASK // 2
 
+# One task may pack this many pages of a via. Beyond that, a further shuffle spreads them.
+MAX_PAGES_IN_PLACE = 8
+
 _PAGE_HEAD = ("via", "via_support", "page")
 
 # These fields never exceed the number of ratings, so pages mostly need only four bytes for them.
@@ -65,16 +68,18 @@ class PeerPages:
     def pack(cls, entries: DataFrame, vias: DataFrame) -> PeerPages:
         """Pack rows of `via`, `via_support`, `peer`, `peer_degree` and further fields.
 
-        `vias` has the support of every via as `n_ratings`. `n_bytes` leaves out any text.
+        `vias` has the support of every via as `n_ratings`. `n_bytes` leaves out any text. Rows that
+        come from a join on their `via_key` are packed in its tasks, unless a via is too large.
         """
-        fields = [name for name in entries.columns if name not in ("via", "via_support")]
+        fields = [name for name in entries.columns if name not in ("via_key", *_PAGE_HEAD)]
         page = F.expr(f"pmod(xxhash64(peer), ceil(via_support / {PAGE_PEERS})) AS page")
-        words = vias.selectExpr(f"sum(n_ratings + 5 * ceil(n_ratings / {PAGE_PEERS}))")
-        n_words = words.first()[0] or 0
+        words = f"sum(n_ratings + 5 * ceil(n_ratings / {PAGE_PEERS}))"
+        n_words, largest = (n or 0 for n in vias.selectExpr(words, "max(n_ratings)").first())
+        in_place = ["via_key"] if largest <= MAX_PAGES_IN_PLACE * PAGE_PEERS else []
         if n_words < 2**31:
             entries = entries.withColumns({name: F.col(name).cast("int") for name in _COUNTS})
         pages = (
-            entries.groupBy("via", "via_support", page)
+            entries.groupBy(*in_place, "via", "via_support", page)
             .agg(F.collect_list(F.struct(*fields)).alias("entries"))
             .selectExpr(*_PAGE_HEAD, *(f"entries.{name} AS {name}s" for name in fields))
         )

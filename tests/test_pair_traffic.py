@@ -107,3 +107,9 @@ def test_beaten_votes_leave_only_their_mass_and_near_ties_stay(spark):
     )
     expected = [(1, weights[1]), (2, -0.9), (3, 0.5), (None, 0.375)]
     assert_same_rows(contenders(votes, 2).select("peer", "weight"), expected)
+
+
+def test_pages_are_packed_where_their_entries_were_joined(large, shuffles):
+    index = CoRatingIndex.of(ratings_frame(large, town_ratings(2)), USER)
+    assert shuffles and "page" not in set().union(*shuffles)
+    assert index.cells.count() == 240
