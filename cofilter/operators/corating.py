@@ -235,17 +235,24 @@ class CoRatingIndex:
         seekers = seekers.withColumn("load", F.col("n_paths"))
         spread, own = Spread.of(seekers), [*carried, "degree", *self.hubs.columns()]
         settled = self.pages.settle(seekers, spread)
-        paths, keys = self._paths(settled, spread, *own, *self._names("")), _PAIR
-        if self.hubs and shortlist:
-            eligible = f"n_hubs > 0 AND ({shortlist.eligible})"
-            if not seekers.where(eligible).isEmpty():
-                links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
-                extra = shortlist.pair_up(self.hubs, links, self.hub_members(eligible))
-                paths, keys = paths.unionByName(extra, allowMissingColumns=True), _PAIR[1:]
         constants = [*own, "peer_degree", *self.hubs.columns("peer_")]
-        kept = (F.expr(f"max({name}) AS {name}") for name in constants)
-        sums = paths.groupBy(*keys, *self._names(*_ENDS)).agg(*kept, *_path_sums())
-        return self._with_weight(sums)
+        kept = [F.expr(f"max({name}) AS {name}") for name in constants]
+
+        def paths_where(condition: str) -> DataFrame:
+            return self._paths(settled.where(condition), spread, *own, *self._names(""))
+
+        def compared(paths: DataFrame, keys: list[str]) -> DataFrame:
+            sums = paths.groupBy(*keys, *self._names(*_ENDS)).agg(*kept, *_path_sums())
+            return self._with_weight(sums.drop("part"))
+
+        eligible = self.hubs and shortlist and f"n_hubs > 0 AND ({shortlist.eligible})"
+        if not eligible or seekers.where(eligible).isEmpty():
+            return compared(paths_where("true"), _PAIR)
+        links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
+        extra = shortlist.pair_up(self.hubs, links, self.hub_members(eligible))
+        # Only the subjects that get a shortlist need a shuffle to merge it with their paths.
+        merged = paths_where(eligible).unionByName(extra, allowMissingColumns=True)
+        return compared(merged, _PAIR[1:]).union(compared(paths_where(f"NOT ({eligible})"), _PAIR))
 
     def _with_weight(self, sums: DataFrame) -> DataFrame:
         """Add the hubs' share to the sums over paths, and take the cosine."""

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from cofilter.functions.ratings import USER
 from cofilter.models.biases import fit_biases
@@ -113,3 +114,19 @@ def test_pages_are_packed_where_their_entries_were_joined(large, shuffles):
     index = CoRatingIndex.of(ratings_frame(large, town_ratings(2)), USER)
     assert shuffles and "page" not in set().union(*shuffles)
     assert index.cells.count() == 240
+
+
+def test_only_subjects_with_a_shortlist_are_merged_with_it(spark, monkeypatch):
+    hub = [(f"fan{n}", "hub", 1.0 + n % 5) for n in range(30)] + [("u0_0", "hub", 5.0)]
+    ratings, union, merged = ratings_frame(spark, town_ratings(2) + hub), DataFrame.unionByName, []
+    expected = CoRatingIndex.of(ratings, USER).pairs().toArrow()
+
+    def noting(upper, lower, allowMissingColumns=False):
+        if "part" in upper.columns:
+            merged.append(upper.select("subject").distinct().count())
+        return union(upper, lower, allowMissingColumns)
+
+    monkeypatch.setattr(hubs, "MIN_HUB_SUPPORT", 25)
+    monkeypatch.setattr(DataFrame, "unionByName", noting)
+    assert_same_rows(CoRatingIndex.of(ratings, USER).pairs().toArrow(), expected)
+    assert merged == [1]
