@@ -268,8 +268,8 @@ class CoRatingIndex:
 
     def _paths(self, seekers: DataFrame, spread: Spread, *carried: str) -> DataFrame:
         """One row per seeker, peer and via other than a hub, with `value` and `peer_value`."""
-        cells = self.pages.lightened(self.cells.where(f"NOT {self.hubs.include('via')}"), "value")
-        links = self.pages.lightened(cells.join(seekers, "subject"), *carried)
+        cells = self.cells.where(f"NOT {self.hubs.include('via')}").join(seekers, "subject")
+        links = self.pages.lightened(cells, "value", *carried)
         return self.pages.walk(links, spread, "value", *carried)
 
 

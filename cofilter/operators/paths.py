@@ -109,12 +109,12 @@ class PeerPages:
     def lightened(self, links: DataFrame, *carried: str) -> DataFrame:
         """For subjects that are peers of their via, blank what its only page holds about them.
 
-        A `walk` fills those `carried` columns in again where the page arrives.
+        A `walk` fills those `carried` columns in again where the page arrives. A heavy subject gets
+        no whole pages, and so keeps them.
         """
         held = [] if self.is_small() else self._held(carried)
-        return links.withColumns(
-            {name: F.expr(f"IF(via_support > {PAGE_PEERS}, {name}, NULL)") for name in held}
-        )
+        whole = f"via_support <= {PAGE_PEERS} AND load <= {MAX_SUBJECT_LOAD}"
+        return links.withColumns({name: F.expr(f"IF({whole}, NULL, {name})") for name in held})
 
     def walk(self, links: DataFrame, spread: Spread, *carried: str) -> DataFrame:
         """Repeat the `subject`, `via` and `carried` columns of links for the via's other peers.
