@@ -41,7 +41,8 @@ def segment_users(model: RatingModel, n_segments: int = N_SEGMENTS) -> Segments:
         # Spark's block solver fails if it finds fewer than `k` distinct starting centres.
         k_means = KMeans(k=n_segments, maxIter=MAX_STEPS, seed=model.settings.seed, solver="row")
         k_means.setPredictionCol("cluster")
-        clustered = materialize(k_means.fit(points).transform(points).drop("features"))
+        # Finding the nearest centre twice is cheaper than storing all factors once more.
+        clustered = k_means.fit(points).transform(points).drop("features")
 
     components = range(model.settings.n_factors)
     means = ", ".join(f"avg(factors[{n}])" for n in components)

@@ -11,6 +11,7 @@ from cofilter.models import factors, least_squares, neighbor_graph, retrieval
 from cofilter.models.inverted_file import InvertedFile
 from cofilter.operators import tiling
 from cofilter.plans import predict
+from cofilter.queries import models
 from cofilter.queries.accuracy import predict_all_cases
 from cofilter.runtime import scratch
 from tests.support import assert_same_rows, frame, ratings_frame
@@ -109,3 +110,12 @@ def test_rooms_find_the_same_links_slice_by_slice(spark, monkeypatch):
     force_two_slices(monkeypatch)
     assert_same_rows(graph.refined().links.toArrow(), expected)
     assert shuffle_files(spark) <= earlier
+
+
+def test_segments_keep_no_spare_copy_of_the_factors(spark, awkward_dir, left_behind, monkeypatch):
+    monkeypatch.setattr(models, "BIASED_FACTORS", ONE_PASS)
+    members = models.user_taste_segments(spark, awkward_dir).toPandas()
+    assert left_behind()[0] == 1 and members.segment.nunique() == 10
+    for _, segment in members.groupby("segment"):
+        points = np.stack(segment.factors)
+        assert np.allclose(np.linalg.norm(points - points.mean(axis=0), axis=1), segment.distance)
