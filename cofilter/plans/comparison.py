@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cofilter.functions.ratings import BUSINESS, USER
+from cofilter.functions.ratings import BUSINESS, PAIR, USER, is_usable
 from cofilter.functions.scores import reaches
 from cofilter.models.blending import Blend
 from cofilter.operators import collaborative
@@ -14,22 +15,25 @@ from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.evaluation import compare, labelled
 from cofilter.operators.ids import RatedIds
 from cofilter.operators.jaccard import exact_set_pairs
-from cofilter.operators.neighbor_scores import neighbor_scores, predict_from_scores
+from cofilter.operators.neighbor_scores import neighbor_scores, predict_from_scores, rated_members
 from cofilter.operators.ratings import usable
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.predict import predict_by_biases
+from cofilter.runtime.scratch import working_space
 from cofilter.runtime.session import concurrently
 from cofilter.sources.outputs import write_report
 
 
 def compare_neighborhood_predictors(train: DataFrame, test: DataFrame, output: str) -> DataFrame:
     """Write a report on the coverage and the error of the four neighbourhood predictors."""
-    by_agreement, by_overlap = concurrently(
-        train.sparkSession,
-        partial(_by_agreement, train, labelled(test)),
-        partial(_by_overlap, train, test),
-    )
-    return write_report(compare(by_agreement | by_overlap), output)
+    with working_space(train.sparkSession):
+        ids = RatedIds.of(usable(train))
+        by_agreement, by_overlap = concurrently(
+            train.sparkSession,
+            partial(_by_agreement, train, labelled(test), ids),
+            partial(_by_overlap, train, test, ids),
+        )
+        return write_report(compare(by_agreement | by_overlap), output)
 
 
 def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
@@ -48,11 +52,7 @@ def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
     return blend.report(rows.where("pmod(seq, 2) = 1"))
 
 
-def _by_agreement(
-    train: DataFrame, test: DataFrame, ids: RatedIds | None = None
-) -> dict[str, DataFrame]:
-    ids = ids or RatedIds.of(usable(train))
-
+def _by_agreement(train: DataFrame, test: DataFrame, ids: RatedIds) -> dict[str, DataFrame]:
     def predict(kind: str) -> DataFrame:
         return collaborative.predict(CoRatingIndex.of(train, kind, ids), test)
 
@@ -62,13 +62,20 @@ def _by_agreement(
     return {"user_cf": by_users, "item_cf": by_items}
 
 
-def _by_overlap(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
+def _by_overlap(train: DataFrame, test: DataFrame, ids: RatedIds) -> dict[str, DataFrame]:
+    """The predictions of the similar businesses, on short keys, as the report names no id."""
+    test = test.withColumn("user_id", F.lit(None).cast(train.schema["user_id"].dataType))
+    unusable = train.where(~is_usable().eqNullSafe(True))
+    keys = ids.short_keys(unusable.select(*PAIR).union(test.select(*PAIR)))
+    train, test = train.withColumns(keys), test.withColumns(keys)
     family = SetFamily.of(train)
-    similar = exact_set_pairs(family)
+    similar, rated = concurrently(
+        train.sparkSession, partial(exact_set_pairs, family), partial(rated_members, train, family)
+    )
 
     def predict(inclusive: bool) -> DataFrame:
         neighbors = similar.where(reaches(inclusive=inclusive))
-        return predict_from_scores(test, neighbor_scores(train, family, neighbors))
+        return predict_from_scores(test, neighbor_scores(train, family, neighbors, rated))
 
     strict, inclusive = concurrently(
         train.sparkSession, partial(predict, False), partial(predict, True)
