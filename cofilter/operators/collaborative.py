@@ -47,7 +47,7 @@ def predict(index: CoRatingIndex, pairs: DataFrame, default: float = NEUTRAL_STA
 
     def votes(requests: DataFrame) -> DataFrame:
         linked = partial(index.hub_neighbors, requests, None)
-        return _tally_all(index, requests, partial(index.ordinary_neighbors, requests), linked)
+        return _tally_all(index, requests, partial(index.ordinary_votes, requests), linked)
 
     scored = _predict(index, pairs, votes, default)
     return scored.withColumn("is_fallback", F.expr("n_neighbors = 0")).drop("n_neighbors")
@@ -91,7 +91,7 @@ def explain(index: CoRatingIndex, pairs: DataFrame, k: int = N_REASONS) -> DataF
     """
     requests = index.requests(pairs)
     columns = [*_REQUEST, "peer", "peer_value", "weight"]
-    ordinary = materialize(contenders(index.ordinary_votes(requests), k))
+    ordinary = materialize(contenders(index.ordinary_votes(requests, "via_support"), k))
     listed = ordinary.where("peer IS NOT NULL").select(columns)
     if index.hubs:
         linked = materialize(index.hub_neighbors(requests, None))

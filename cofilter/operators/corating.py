@@ -23,7 +23,7 @@ from cofilter.operators.communities import MAX_VOTER_LINKS, elect, founded_by
 from cofilter.operators.hubs import Hubs
 from cofilter.operators.ids import RatedIds, narrowed
 from cofilter.operators.page_entries import page_entries
-from cofilter.operators.paths import PeerPages, Spread
+from cofilter.operators.paths import COMPARED, PeerPages, Spread
 from cofilter.operators.ratings import usable
 from cofilter.operators.shortlists import Shortlist
 from cofilter.operators.tiling import STREAMED_PAIRS_PER_ROW
@@ -32,8 +32,6 @@ from cofilter.runtime.session import concurrently
 
 LINK = ["subject", "via", "via_support"]
 
-_PAIR = ["part", "subject", "peer"]
-
 # The prefixes of the subject's and of the peer's columns.
 _ENDS = ("", "peer_")
 
@@ -53,7 +51,7 @@ class CoRatingIndex:
     Attributes:
         cells: one row per rated pair: `subject`, `via`, `via_support`, `stars` and `value`.
         profiles: per `subject`, its `degree`, `n_hubs`, `n_paths`, hub columns and `community`.
-        pages: the peers of each via, with their values, degrees and hub columns.
+        pages: the peers of each via, with their ratings, values, degrees and hub columns.
     """
 
     kind: str
@@ -91,7 +89,7 @@ class CoRatingIndex:
             n_hubs=f"int({hubs.include('via')})",
             n_paths=f"IF({hubs.include('via')}, 0, via_support)",
         )
-        cells, pages = cells.select(*LINK, "stars", "value"), pages.without("peer_rating")
+        cells, pages = cells.select(*LINK, "stars", "value"), pages.sized_for_walks()
         if named:
             profiles = profiles.join(ids.side(kind).selectExpr("idx AS subject", "id"), "subject")
             text = ids.side(kind).selectExpr("sum(n_ratings * (octet_length(id) + 7))")
@@ -151,7 +149,7 @@ class CoRatingIndex:
         found = (
             self._ordinary_neighbors(requests, seekers, "asked")
             .where(f"NOT {by_hub}")
-            .groupBy(*_PAIR, *names)
+            .groupBy(*COMPARED, *names)
             .agg(F.max("n_common").alias("n_common"), F.max("weight").alias("weight"))
             .drop("part")
         )
@@ -174,14 +172,17 @@ class CoRatingIndex:
 
     def ordinary_neighbors(self, requests: DataFrame) -> DataFrame:
         """The `neighbors` of those requests whose via is not a hub."""
-        return self._ordinary_neighbors(requests, self.profiles).select(
+        return self._ordinary_neighbors(requests, self.profiles, "degree").select(
             "subject", "via", "peer", "peer_value", "n_common", "weight", "degree", "peer_degree"
         )
 
-    def ordinary_votes(self, requests: DataFrame) -> DataFrame:
-        """Those of the `ordinary_neighbors` that have a weight, still partitioned by `part`."""
-        found = self._ordinary_neighbors(requests, self.profiles, "via_support")
-        return found.where("weight != 0").select("part", *LINK, "peer", "peer_value", "weight")
+    def ordinary_votes(self, requests: DataFrame, *carried: str) -> DataFrame:
+        """Those of the `ordinary_neighbors` that have a weight, still partitioned by `part`.
+
+        In place of the degrees, they have some `carried` columns of the request or its subject.
+        """
+        found = self._ordinary_neighbors(requests, self.profiles, *carried).where("weight != 0")
+        return found.select(*COMPARED, "via", *carried, "peer_value", "n_common", "weight")
 
     def hub_neighbors(self, requests: DataFrame, shortlist: Shortlist | None) -> DataFrame:
         """The `neighbors` of those requests whose via is a hub, with both sides' hub columns.
@@ -218,13 +219,23 @@ class CoRatingIndex:
         )
         spread = Spread.of(seekers)
         seekers = self.pages.settle(seekers, spread)
-        own = [*carried, "degree", *self.hubs.columns(), *self._names("")]
-        wanted = self.pages.walk(requests.join(seekers, "subject"), spread, *own)
-        paths = self._paths(seekers, spread).join(spread.hashed(wanted), _PAIR, "left_semi")
-        sums = paths.groupBy(*_PAIR).agg(*_path_sums())
-        compared = wanted.join(spread.hashed(sums), _PAIR, "left" if self.hubs else "inner")
+        own = [*carried, *self.hubs.columns(), *self._names("")]
+        if self.pages.walks_jointly():
+            wanted, paths = self.pages.joint_walk(self._links(requests, seekers), spread, own)
+        else:
+            wanted = self.pages.walk(requests.join(seekers, "subject"), spread, *own)
+            paths = self._paths(seekers, spread).join(spread.hashed(wanted), COMPARED, "left_semi")
+        sums = paths.groupBy(*COMPARED).agg(*_path_sums())
+        compared = wanted.join(spread.hashed(sums), COMPARED, "left" if self.hubs else "inner")
         return self._with_weight(compared)
 
+    def _links(self, requests: DataFrame, seekers: DataFrame) -> DataFrame:
+        """The seekers' requests, and with `stars` their ratings outside the hubs."""
+        rated = self.cells.where(f"NOT {self.hubs.include('via')}").select(*LINK, "stars")
+        links = rated.unionByName(requests.select(LINK), allowMissingColumns=True)
+        means = self.ids.side(self.kind).selectExpr("idx AS subject", "mean_stars AS mean")
+        return links.join(materialize(seekers.join(means, "subject")), "subject")
+
     def _pairs(
         self,
         seekers: DataFrame,
@@ -247,12 +258,13 @@ class CoRatingIndex:
 
         eligible = self.hubs and shortlist and f"n_hubs > 0 AND ({shortlist.eligible})"
         if not eligible or seekers.where(eligible).isEmpty():
-            return compared(paths_where("true"), _PAIR)
+            return compared(paths_where("true"), COMPARED)
         links = hub_links.select("subject", "via").join(seekers.where(eligible), "subject")
         extra = shortlist.pair_up(self.hubs, links, self.hub_members(eligible))
         # Only the subjects that get a shortlist need a shuffle to merge it with their paths.
         merged = paths_where(eligible).unionByName(extra, allowMissingColumns=True)
-        return compared(merged, _PAIR[1:]).union(compared(paths_where(f"NOT ({eligible})"), _PAIR))
+        others = paths_where(f"NOT ({eligible})")
+        return compared(merged, COMPARED[1:]).union(compared(others, COMPARED))
 
     def _with_weight(self, sums: DataFrame) -> DataFrame:
         """Add the hubs' share to the sums over paths, and take the cosine."""
