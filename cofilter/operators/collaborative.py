@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofilter.functions.ratings import USER
-from cofilter.functions.scores import NEUTRAL_STARS, SIMILAR, ranking_key, reaches
+from cofilter.functions.scores import NEUTRAL_STARS, SIMILAR, as_fraction, ranking_key, reaches
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
@@ -78,8 +78,9 @@ def predict_from_similar(
 
     def votes(requests: DataFrame) -> DataFrame:
         mostly_hubs = Shortlist(eligible=f"n_hubs >= floor(degree * {threshold})")
-        neighbors = index.neighbors(requests, mostly_hubs).withColumn("n_union", union_size())
-        return _tally(neighbors.where(reaches(threshold)))
+        # Two sets are at most as similar as the smaller size is to the larger.
+        neighbors = index.neighbors(requests, mostly_hubs, as_fraction(threshold))
+        return _tally(neighbors.withColumn("n_union", union_size()).where(reaches(threshold)))
 
     return _predict(index, pairs, votes, default)
 

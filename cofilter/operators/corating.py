@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from cofilter.operators.communities import MAX_VOTER_LINKS, elect, founded_by
 from cofilter.operators.hubs import Hubs
 from cofilter.operators.ids import RatedIds, narrowed
 from cofilter.operators.page_entries import page_entries
-from cofilter.operators.paths import COMPARED, PeerPages, Spread
+from cofilter.operators.paths import COMPARED, PeerPages, Spread, of_like_degree
 from cofilter.operators.ratings import usable
 from cofilter.operators.shortlists import Shortlist
 from cofilter.operators.tiling import STREAMED_PAIRS_PER_ROW
@@ -159,20 +160,23 @@ class CoRatingIndex:
         pairs = self._pairs(seekers.where("asked != 0"), hub_requests, Shortlist(), ["asked"])
         return found.union(pairs.where(by_hub).select(found.columns))
 
-    def neighbors(self, requests: DataFrame, shortlist: Shortlist = Shortlist()) -> DataFrame:
+    def neighbors(
+        self, requests: DataFrame, shortlist: Shortlist = Shortlist(), ratio: Fraction | None = None
+    ) -> DataFrame:
         """For each of the `requests`, compare the subject with the other peers of the via.
 
         Adds the columns of `pairs` and `peer_value`, the peer's value at the requested via. Peers
-        that share nothing with the subject are left out.
+        that share nothing with the subject are left out. With a `ratio`, so are those at vias
+        other than hubs for which the smaller degree is less than that share of the larger.
         """
-        found = self.ordinary_neighbors(requests)
+        found = self.ordinary_neighbors(requests, ratio)
         if not self.hubs:
             return found
         return found.unionByName(self.hub_neighbors(requests, shortlist).select(found.columns))
 
-    def ordinary_neighbors(self, requests: DataFrame) -> DataFrame:
+    def ordinary_neighbors(self, requests: DataFrame, ratio: Fraction | None = None) -> DataFrame:
         """The `neighbors` of those requests whose via is not a hub."""
-        return self._ordinary_neighbors(requests, self.profiles, "degree").select(
+        return self._ordinary_neighbors(requests, self.profiles, "degree", ratio=ratio).select(
             "subject", "via", "peer", "peer_value", "n_common", "weight", "degree", "peer_degree"
         )
 
@@ -208,7 +212,7 @@ class CoRatingIndex:
         return [f"{end}id" for end in ends if "id" in self.profiles.columns]
 
     def _ordinary_neighbors(
-        self, requests: DataFrame, profiles: DataFrame, *carried: str
+        self, requests: DataFrame, profiles: DataFrame, *carried: str, ratio: Fraction | None = None
     ) -> DataFrame:
         requests = requests.where(f"NOT {self.hubs.include('via')}")
         seekers = materialize(
@@ -221,10 +225,13 @@ class CoRatingIndex:
         seekers = self.pages.settle(seekers, spread)
         own = [*carried, *self.hubs.columns(), *self._names("")]
         if self.pages.walks_jointly():
-            wanted, paths = self.pages.joint_walk(self._links(requests, seekers), spread, own)
+            links = self._links(requests, seekers)
+            wanted, paths = self.pages.joint_walk(links, spread, own, ratio)
         else:
             wanted = self.pages.walk(requests.join(seekers, "subject"), spread, *own)
             paths = self._paths(seekers, spread).join(spread.hashed(wanted), COMPARED, "left_semi")
+        if ratio:
+            wanted = wanted.where(of_like_degree(ratio, "degree", "degree", "peer_degree"))
         sums = paths.groupBy(*COMPARED).agg(*_path_sums())
         compared = wanted.join(spread.hashed(sums), COMPARED, "left" if self.hubs else "inner")
         return self._with_weight(compared)

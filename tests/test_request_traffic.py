@@ -8,7 +8,7 @@ import pytest
 from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.operators import collaborative, hubs, paths
 from cofilter.operators.corating import CoRatingIndex
-from cofilter.queries import neighborhood_sql
+from cofilter.queries import neighborhood, neighborhood_sql
 from cofilter.sources.tables import read_split
 from tests import test_pair_traffic
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -38,3 +38,22 @@ def test_stars_between_the_halves_travel_unrounded(large, tmp_path, kind):
     sql = neighborhood_sql.USER_CF_PREDICT if kind == USER else neighborhood_sql.ITEM_CF_PREDICT
     predictions = collaborative.predict(CoRatingIndex.of(train, kind), test.drop("stars"))
     assert_same_rows(predictions, run_sql(data_dir, sql))
+
+
+def test_businesses_too_unlike_in_size_are_not_shipped(large, tmp_path, monkeypatch):
+    sizes = {"tiny": 3, "half": 4, "target": 8, "double": 16, "huge": 17}
+    rows = [(f"u{n}", b, 1.0 + n * size % 5) for b, size in sizes.items() for n in range(size)]
+    tables = {
+        "train_ratings": [(seq, *row) for seq, row in enumerate(rows)],
+        "test_ratings": [(0, "u1", "target", 3.0)],
+    }
+    data_dir, addressed, shipped = write_tables(tmp_path, tables), paths._addressed, []
+
+    def counting(fetched, *arguments):
+        shipped.append(fetched.selectExpr("sum(size(peers))").first()[0])
+        return addressed(fetched, *arguments)
+
+    monkeypatch.setattr(paths, "_addressed", counting)
+    found = neighborhood.item_cf_similar_only_predict(large, data_dir).toArrow()
+    assert_same_rows(found, run_sql(data_dir, neighborhood_sql.ITEM_CF_SIMILAR_ONLY_PREDICT))
+    assert shipped == [4 + 8 + 8] and found["n_neighbors"].to_pylist() == [2]
