@@ -30,7 +30,7 @@ def compare_neighborhood_predictors(train: DataFrame, test: DataFrame, output: s
         ids = RatedIds.of(usable(train))
         by_agreement, by_overlap = concurrently(
             train.sparkSession,
-            partial(_by_agreement, train, labelled(test), ids),
+            partial(_by_agreement, train, labelled(test), ids, keep=["stars"]),
             partial(_by_overlap, train, test, ids),
         )
         return write_report(compare(by_agreement | by_overlap), output)
@@ -52,9 +52,11 @@ def fit_blend(train: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
     return blend.report(rows.where("pmod(seq, 2) = 1"))
 
 
-def _by_agreement(train: DataFrame, test: DataFrame, ids: RatedIds) -> dict[str, DataFrame]:
+def _by_agreement(
+    train: DataFrame, test: DataFrame, ids: RatedIds, keep: list[str] | None = None
+) -> dict[str, DataFrame]:
     def predict(kind: str) -> DataFrame:
-        return collaborative.predict(CoRatingIndex.of(train, kind, ids), test)
+        return collaborative.predict(CoRatingIndex.of(train, kind, ids), test, keep=keep)
 
     by_users, by_items = concurrently(
         train.sparkSession, partial(predict, USER), partial(predict, BUSINESS)

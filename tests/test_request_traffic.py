@@ -8,7 +8,7 @@ import pytest
 from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.operators import collaborative, hubs, paths
 from cofilter.operators.corating import CoRatingIndex
-from cofilter.queries import neighborhood, neighborhood_sql
+from cofilter.queries import accuracy, accuracy_sql, neighborhood, neighborhood_sql
 from cofilter.sources.tables import read_split
 from tests import test_pair_traffic
 from tests.support import assert_same_rows, run_sql, write_tables
@@ -57,3 +57,18 @@ def test_businesses_too_unlike_in_size_are_not_shipped(large, tmp_path, monkeypa
     found = neighborhood.item_cf_similar_only_predict(large, data_dir).toArrow()
     assert_same_rows(found, run_sql(data_dir, neighborhood_sql.ITEM_CF_SIMILAR_ONLY_PREDICT))
     assert shipped == [4 + 8 + 8] and found["n_neighbors"].to_pylist() == [2]
+
+
+def test_a_report_looks_its_pairs_up_once(large, awkward_dir, monkeypatch):
+    locate, calls = CoRatingIndex.locate, []
+
+    def counting(index, pairs):
+        calls.append(pairs)
+        return locate(index, pairs)
+
+    monkeypatch.setattr(CoRatingIndex, "locate", counting)
+    report = accuracy.prediction_bounding_report(large, awkward_dir)
+    assert len(calls) == 1
+    assert not {"user_id", "business_id"} & set().union(*test_pair_traffic.shuffled(report))
+    expected = run_sql(awkward_dir, accuracy_sql.PREDICTION_BOUNDING_REPORT)
+    assert_same_rows(report.toArrow(), expected)
