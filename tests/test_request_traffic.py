@@ -72,3 +72,11 @@ def test_a_report_looks_its_pairs_up_once(large, awkward_dir, monkeypatch):
     assert not {"user_id", "business_id"} & set().union(*test_pair_traffic.shuffled(report))
     expected = run_sql(awkward_dir, accuracy_sql.PREDICTION_BOUNDING_REPORT)
     assert_same_rows(report.toArrow(), expected)
+
+
+def test_worst_businesses_shuffle_neither_tallied_votes_nor_users(large, awkward_dir, shuffles):
+    worst = accuracy.worst_predicted_businesses(large, awkward_dir)
+    assert shuffles and "n_votes" not in set().union(*shuffles)
+    assert not [columns for columns in shuffles if {"subject", "community", "count"} <= columns]
+    assert "user_id" not in set().union(*test_pair_traffic.shuffled(worst))
+    assert_same_rows(worst.toArrow(), run_sql(awkward_dir, accuracy_sql.WORST_PREDICTED_BUSINESSES))
