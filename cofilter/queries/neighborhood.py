@@ -9,9 +9,11 @@ from cofilter.models.neighborhood import save_weights
 from cofilter.operators import collaborative
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.operators.fallbacks import thin_listings, with_catalog_fallback
+from cofilter.operators.ids import RatedIds
 from cofilter.operators.jaccard import exact_set_pairs
 from cofilter.operators.neighbor_lists import most_agreeing_users, recommend_from_neighbors
 from cofilter.operators.neighbor_scores import neighbor_scores
+from cofilter.operators.ratings import usable
 from cofilter.operators.sets import SetFamily
 from cofilter.plans.predict import predict_by_items, run_case
 from cofilter.runtime.scratch import scratch_path
@@ -69,10 +71,11 @@ def item_cf_similar_only_predict(spark: SparkSession, data_dir: str) -> DataFram
 def item_cf_catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict item-based, but from the catalogue for unseen and thinly rated businesses."""
     train, test = read_split(spark, data_dir)
+    ids = RatedIds.of(usable(train))
     predictions, listings = concurrently(
         spark,
-        lambda: predict_by_items(train, test),
-        lambda: thin_listings(train, read_catalog(spark, data_dir)),
+        lambda: predict_by_items(train, test, ids),
+        lambda: thin_listings(train, read_catalog(spark, data_dir), ids=ids),
     )
     return with_catalog_fallback(predictions, listings).select(*PREDICTION_COLUMNS, "source")
 

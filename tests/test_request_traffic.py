@@ -80,3 +80,9 @@ def test_worst_businesses_shuffle_neither_tallied_votes_nor_users(large, awkward
     assert not [columns for columns in shuffles if {"subject", "community", "count"} <= columns]
     assert "user_id" not in set().union(*test_pair_traffic.shuffled(worst))
     assert_same_rows(worst.toArrow(), run_sql(awkward_dir, accuracy_sql.WORST_PREDICTED_BUSINESSES))
+
+
+def test_the_catalogue_fallback_counts_the_ratings_once(spark, awkward_dir, monkeypatch):
+    monkeypatch.delattr("cofilter.operators.fallbacks.rating_stats")
+    expected = run_sql(awkward_dir, neighborhood_sql.ITEM_CF_CATALOG_FALLBACK)
+    assert_same_rows(neighborhood.item_cf_catalog_fallback(spark, awkward_dir).toArrow(), expected)
