@@ -26,6 +26,7 @@ from cofilter.functions.scores import NEUTRAL_STARS, SIMILAR, as_fraction, ranki
 from cofilter.operators.corating import LINK, CoRatingIndex, requests_of
 from cofilter.operators.ids import decode_column
 from cofilter.operators.ordering import top_k
+from cofilter.operators.paths import stays_whole
 from cofilter.operators.reports import stacked
 from cofilter.operators.shortlists import MostAgreeing, Shortlist
 from cofilter.operators.strongest import contenders, contributions, strongest, strongest_with_hubs
@@ -68,8 +69,12 @@ def predict_from_top_k(
     """
 
     def votes(requests: DataFrame) -> DataFrame:
-        agreeing = index.neighbors(requests, MostAgreeing.top(k)).where("weight > 0")
-        return _tally(top_k(agreeing, _REQUEST, by_agreement(), k))
+        finalists = _finalists(index.ordinary_votes(requests, "load").where("weight > 0"), k)
+        if index.hubs:
+            linked = index.hub_neighbors(requests, MostAgreeing.top(k)).where("weight > 0")
+            ballots = linked.withColumns(dict(zip(TALLY, map(F.expr, vote("weight")))))
+            finalists = finalists.union(ballots.select(finalists.columns))
+        return add_up(top_k(finalists, _REQUEST, by_agreement(), k), _REQUEST)
 
     return _predict(index, pairs, votes, default)
 
@@ -161,6 +166,21 @@ def _predict(
     )
 
 
+def _finalists(votes: DataFrame, k: int) -> DataFrame:
+    """The best `k` of a request's `ordinary_votes` in each `part`, each with its own `TALLY`.
+
+    Where one part has all votes of a request, its best are final, and are summed into one row.
+    """
+    in_part = ["part", *_REQUEST]
+    rivalry = (
+        F.expr(f"IF({stays_whole()}, NULL, {name}) AS {name}")
+        for name in ("peer", "n_common", "weight")
+    )
+    sums = (F.expr(f"sum({term}) AS {name}") for term, name in zip(vote("weight"), TALLY))
+    best = top_k(votes, in_part, by_agreement(), k)
+    return best.groupBy(*in_part, *rivalry).agg(*sums).drop("part")
+
+
 def _tally(neighbors: DataFrame) -> DataFrame:
     return add_up(neighbors, _REQUEST, vote("weight"))
 

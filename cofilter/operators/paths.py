@@ -247,6 +247,11 @@ class PeerPages:
         )
 
 
+def stays_whole() -> str:
+    """True for a subject whose `load` lets all its paths end in one partition."""
+    return f"load <= {MAX_SUBJECT_LOAD}"
+
+
 def of_like_degree(ratio: Fraction, low: str, high: str, peer_degree: str) -> str:
     """True where `peer_degree` is within a `ratio` of some degree from `low` to `high`."""
     p, q = ratio.as_integer_ratio()
@@ -267,7 +272,7 @@ def _thinned(pages: DataFrame, fields: Sequence[str], condition: str) -> DataFra
 def _parties(links: DataFrame, own: Sequence[str], *totals: str) -> DataFrame:
     """Per `via`, `page` and `party` that needs it, the `own` columns of its `links`, and totals."""
     pages = f"explode(sequence(0L, ceil(via_support / {PAGE_PEERS}) - 1)) AS page"
-    party = f"IF(load <= {MAX_SUBJECT_LOAD}, home, -1 - subject) AS party"
+    party = f"IF({stays_whole()}, home, -1 - subject) AS party"
     return (
         links.selectExpr("*", party, pages)
         .repartition("via", "page")

@@ -11,7 +11,7 @@ from cofilter.operators.corating import CoRatingIndex
 from cofilter.queries import accuracy, accuracy_sql, neighborhood, neighborhood_sql
 from cofilter.sources.tables import read_split
 from tests import test_pair_traffic
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, ratings_frame, run_sql, write_tables
 from tests.test_solver_disk import town_ratings
 
 large, shuffles = test_pair_traffic.large, test_pair_traffic.shuffles
@@ -86,3 +86,19 @@ def test_the_catalogue_fallback_counts_the_ratings_once(spark, awkward_dir, monk
     monkeypatch.delattr("cofilter.operators.fallbacks.rating_stats")
     expected = run_sql(awkward_dir, neighborhood_sql.ITEM_CF_CATALOG_FALLBACK)
     assert_same_rows(neighborhood.item_cf_catalog_fallback(spark, awkward_dir).toArrow(), expected)
+
+
+def test_the_best_neighbours_are_summed_where_they_are_found(large, monkeypatch):
+    ratings, top_k, ranked = ratings_frame(large, town_ratings(2)), collaborative.top_k, []
+    index = CoRatingIndex.of(ratings, BUSINESS)
+
+    def counting(rows, group, *arguments):
+        if "part" not in group:
+            ranked.append(rows.groupBy(*group).count().agg({"count": "max"}).first()[0])
+        return top_k(rows, group, *arguments)
+
+    monkeypatch.setattr(collaborative, "top_k", counting)
+    whole = collaborative.predict_from_top_k(index, ratings, 2).toArrow()
+    monkeypatch.setattr(paths, "MAX_SUBJECT_LOAD", 1)
+    assert_same_rows(collaborative.predict_from_top_k(index, ratings, 2).toArrow(), whole)
+    assert ranked[0] == 1 and ranked[1] > 2
