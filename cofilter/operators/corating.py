@@ -317,8 +317,9 @@ def _page_vote() -> str:
 
 
 def _path_sums() -> list[Column]:
+    """The `_SUMS` over paths. Their `part` tells them from shortlists, so counts need no values."""
     terms = {name: term.format(own="value", peer="peer_value") for name, term in _SUMS.items()}
-    return [F.expr(f"sum(IF(value IS NULL, 0, {term})) AS {name}") for name, term in terms.items()]
+    return [F.expr(f"sum(IF(part IS NULL, 0, {term})) AS {name}") for name, term in terms.items()]
 
 
 def _as_peer(*columns: str) -> list[str]:

@@ -9,6 +9,8 @@ from cofilter.functions.ratings import BUSINESS, USER
 from cofilter.operators import collaborative, hubs, paths
 from cofilter.operators.corating import CoRatingIndex
 from cofilter.queries import accuracy, accuracy_sql, neighborhood, neighborhood_sql
+from cofilter.queries.similarity import top_similar_businesses
+from cofilter.queries.similarity_sql import TOP_SIMILAR_BUSINESSES
 from cofilter.sources.tables import read_split
 from tests import test_pair_traffic
 from tests.support import assert_same_rows, ratings_frame, run_sql, write_tables
@@ -102,3 +104,10 @@ def test_the_best_neighbours_are_summed_where_they_are_found(large, monkeypatch)
     monkeypatch.setattr(paths, "MAX_SUBJECT_LOAD", 1)
     assert_same_rows(collaborative.predict_from_top_k(index, ratings, 2).toArrow(), whole)
     assert ranked[0] == 1 and ranked[1] > 2
+
+
+def test_shared_raters_are_counted_without_shipping_their_values(large, awkward_dir):
+    lists = top_similar_businesses(large, awkward_dir)
+    columns = set().union(*test_pair_traffic.shuffled(lists))
+    assert "peers" in columns and "peer_values" not in columns
+    assert_same_rows(lists.toArrow(), run_sql(awkward_dir, TOP_SIMILAR_BUSINESSES))
