@@ -111,3 +111,10 @@ def test_shared_raters_are_counted_without_shipping_their_values(large, awkward_
     columns = set().union(*test_pair_traffic.shuffled(lists))
     assert "peers" in columns and "peer_values" not in columns
     assert_same_rows(lists.toArrow(), run_sql(awkward_dir, TOP_SIMILAR_BUSINESSES))
+
+
+def test_hits_are_counted_without_decoding_the_lists(large, awkward_dir):
+    rates = accuracy.recommendation_hit_rate(large, awkward_dir)
+    lists = [columns for columns in test_pair_traffic.shuffled(rates) if "rank_no" in columns]
+    assert lists == [{"user_idx", "rank_no", "business_idx"}]
+    assert_same_rows(rates.toArrow(), run_sql(awkward_dir, accuracy_sql.RECOMMENDATION_HIT_RATE))
