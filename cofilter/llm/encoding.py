@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import weakref
 from array import array
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -17,6 +19,9 @@ from cofilter.llm.texts import Memo, Parts, Texts
 _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 
+# The worker also holds the tokenizer, so it keeps only a part of the usual memo.
+_MEMO_COST = 6
+
 
 class DocumentEncoder:
     """A tokenizer that encodes each distinct word once, if it makes nothing of white space."""
@@ -29,8 +34,10 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._ends_word = self._word_ends()
-        encode_words = self._ids_by_word_ends if self._ends_word.any() else self._ids
-        self._by_word = Memo(encode_words) if self._works_by_word() else None
+        # A cycle would keep the tokenizer and the memo in the worker during its next job.
+        encode_words = type(self)._ids_by_word_ends if self._ends_word.any() else type(self)._ids
+        memo = Memo(partial(encode_words, weakref.proxy(self)), _MEMO_COST)
+        self._by_word = memo if self._works_by_word() else None
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text's with the end id, and their offsets."""

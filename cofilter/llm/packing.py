@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofilter.llm.corpus import small_batches
 from cofilter.llm.encoding import DocumentEncoder
 from cofilter.llm.texts import (
     Texts,
@@ -71,7 +72,8 @@ def pack_in_place(
         for pieces in close_full_bins(cut(batches), capacity, first_id):
             yield from pieces.to_batches()
 
-    stored = materialize(_id_and_text(docs).mapInArrow(pack, f"{_PIECES}, {_PLACE}"))
+    with small_batches(docs.sparkSession):
+        stored = materialize(_id_and_text(docs).mapInArrow(pack, f"{_PIECES}, {_PLACE}"))
     is_left = F.col("sequence_id").isNull()
     return stored.where(~is_left).unionByName(pack_pieces(stored.where(is_left), capacity))
 
@@ -96,15 +98,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     `piece`, and repeated rows each get their own. Other columns pass through, unless they have one
     of the two new names. No pieces give no sequences.
     """
-    stored = materialize(
-        pieces.select(
-            F.monotonically_increasing_id().alias("row_id"),
-            "doc_id",
-            "piece",
-            "length",
-            F.struct("*").alias("row"),
+    with small_batches(pieces.sparkSession):
+        stored = materialize(
+            pieces.select(
+                F.monotonically_increasing_id().alias("row_id"),
+                "doc_id",
+                "piece",
+                "length",
+                F.struct("*").alias("row"),
+            )
         )
-    )
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
@@ -253,7 +256,7 @@ def _cutter(
     def cut(batches: _Batches) -> _Batches:
         for batch in batches:
             done = 0
-            for texts in Texts(batch["text"]).slices():
+            for texts in Texts(batch["text"]).slices(cost=2):
                 ids, offsets = encode(texts)
                 yield _pieces(batch["doc_id"][done : done + len(texts)], ids, offsets, capacity)
                 done += len(texts)

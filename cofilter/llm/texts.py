@@ -161,28 +161,39 @@ class Texts:
 class Memo:
     """Apply a function from column to column to each distinct value once, remembering its results.
 
-    What is remembered is dropped whenever it outgrows `MEMO_BYTES`, which changes no result.
+    Whenever it outgrows `MEMO_BYTES / cost`, it forgets the values that have not come again since
+    the last time, or all if the rest would take up half of that. This changes no result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], cost: int = 1) -> None:
+        self._compute, self._max_bytes = compute, MEMO_BYTES // cost
         self._nothing = self._known = self._computed(pa.array([], pa.large_binary()))
+        self._came_again = np.zeros(0, bool)
 
     def __call__(self, values: pa.Array) -> pa.Array:
-        if self._known.nbytes > MEMO_BYTES:
-            self._known = self._nothing
+        if self._known.nbytes > self._max_bytes:
+            self._make_room()
         encoded = values.dictionary_encode()
         places = pc.index_in(self._known["value"], encoded.dictionary)
-        remembered = self._known["result"].filter(places.is_valid())
+        is_asked = places.is_valid()
+        self._came_again |= is_asked.to_numpy()
+        remembered = self._known["result"].filter(is_asked)
         places = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(encoded.dictionary)), places)
 
         new = self._computed(encoded.dictionary.take(missing))
         if len(new):
             self._known = pa.concat_tables([self._known, new])
+            self._came_again = np.append(self._came_again, np.zeros(len(new), bool))
         results = pa.concat_arrays([*remembered.chunks, *new["result"].chunks])
         return results.take(np.argsort(np.append(places, missing))[encoded.indices.to_numpy()])
 
+    def _make_room(self) -> None:
+        common = self._known.filter(self._came_again)
+        fits = len(common) and 2 * common.nbytes <= self._max_bytes
+        self._known = common.combine_chunks() if fits else self._nothing
+        self._came_again = np.zeros(len(self._known), bool)
+
     def _computed(self, values: pa.Array) -> pa.Table:
         return pa.table({"value": values, "result": self._compute(values)})
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofilter.llm.corpus import read_corpus_table, tokenizer_file, without_rejected
+from cofilter.llm.corpus import read_corpus_table, small_batches, tokenizer_file, without_rejected
 from cofilter.llm.near_duplicates import drop_near_duplicates
 from cofilter.llm.packing import assemble_sequences, pack_in_place
 from cofilter.llm.quality_classifier import classify_quality, fit_text_classifier
@@ -28,7 +28,8 @@ from cofilter.sources.outputs import check_replaceable, write_table
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose text is null, too short, repetitive, or unlike the trusted documents."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    judged = judge_by_rules(rows, read_corpus_table(spark, sf_dir, "labels"))
+    with small_batches(spark):
+        judged = judge_by_rules(rows, read_corpus_table(spark, sf_dir, "labels"))
     return judged.where("kept").select("row.*")
 
 
@@ -39,7 +40,8 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The model learns from the unfiltered table, since the rules have removed most bad examples.
     """
     examples, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return without_rejected(docs, classify_quality(docs, fit_text_classifier(examples, labels)))
+    with small_batches(spark):
+        return without_rejected(docs, classify_quality(docs, fit_text_classifier(examples, labels)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without words or without an id stay.
     """
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +80,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -1,5 +1,8 @@
 """The encoder's shortcuts never change an id. All texts are made up."""
 
+import gc
+import weakref
+
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -7,7 +10,7 @@ from tokenizers import Tokenizer
 from cofilter.llm.corpus import tokenizer_file
 from cofilter.llm.encoding import DocumentEncoder
 from cofilter.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER
-from cofilter.llm.texts import Texts
+from cofilter.llm.texts import Memo, Texts
 from tests.llm.samples import noise
 
 PARTS = [*"abSt.,.,'!1é×ß日  \n\u00a0", "'s", "the", ". ", ", ", "<|endoftext|>"]
@@ -26,3 +29,38 @@ def test_ids_equal_those_of_whole_texts(small_slices, name, alphabet):
         for text, start, end in zip(texts.strings().to_pylist(), offsets, offsets[1:]):
             expected = tokenizer.encode(text, add_special_tokens=False).ids
             assert ids[start:end].tolist() == [*expected, 0]
+
+
+def test_a_dropped_encoder_does_not_wait_for_the_garbage_collector():
+    definition = tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8")
+    gc.disable()
+    try:
+        encode = DocumentEncoder(definition, end_id=0)
+        encode(Texts(pa.array(["a few words"])))
+        alive = weakref.ref(encode)
+        del encode
+        assert alive() is None
+    finally:
+        gc.enable()
+
+
+def test_an_encoder_stays_small_among_ever_new_words():
+    encode = DocumentEncoder(tokenizer_file(PACKING_TOKENIZER).read_text(encoding="utf-8"), 0)
+    before = pa.total_allocated_bytes()
+    for start in range(0, 32_000, 1000):
+        encode(Texts(pa.array([f"{n:0200}" for n in range(start, start + 1000)])))
+        assert pa.total_allocated_bytes() - before < 20 * 2**20
+
+
+def test_a_full_memo_forgets_rare_values_and_keeps_common_ones(small_slices):
+    computed = []
+
+    def copy(values):
+        computed.extend(values.to_pylist())
+        return values
+
+    memo = Memo(copy)
+    for call in [*range(50), 0]:
+        values = [b"common", *(b"rare %d %d" % (call, n) for n in range(40)), b"common"]
+        assert memo(pa.array(values, pa.large_binary())).to_pylist() == values
+    assert computed.count(b"common") == 1 and computed.count(b"rare 0 0") == 2
